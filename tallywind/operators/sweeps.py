@@ -58,7 +58,7 @@ def accumulate(
     levels = changes.select(
         *keys, "at", *(running_total(name, keys).alias(name) for name in measures)
     )
-    return repeat_until_next(levels, keys, until).drop("age")
+    return repeat_until_next(levels, keys, until).select(*levels.columns)
 
 
 def active_totals(

@@ -2,7 +2,7 @@
 
 The statements lie in the ``sql`` folder beside each query's code, named for what they compute.
 They favour the obvious formulation over the fast one, and the tests compare the Spark jobs with
-them. A statement can read others as tables, which it names in a first line ``-- uses: a, b``.
+them. A statement can read others as tables, which it names in lines such as ``-- uses: a, b``.
 """
 
 from functools import cache
@@ -23,9 +23,9 @@ def statement(name: str) -> str:
 
 
 def _with_inputs(name: str) -> list[str]:
-    header = _texts()[name].splitlines()[0]
-    used = header.removeprefix(USES).split(",") if header.startswith(USES) else []
-    inputs = [each for direct in used for each in _with_inputs(direct.strip())]
+    headers = [line for line in _texts()[name].splitlines() if line.startswith(USES)]
+    used = [each.strip() for line in headers for each in line.removeprefix(USES).split(",")]
+    inputs = [each for direct in used for each in _with_inputs(direct)]
     return list(dict.fromkeys([*inputs, name]))
 
 

@@ -1,8 +1,8 @@
 -- uses: source_cells
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-    count(DISTINCT if(column_name = 'wind_speed_ms' AND value = '-0.0', '0.0', value))
-        AS distinct_count,
-    max(length(value)::INT)
-        FILTER (NOT regexp_matches(column_name, '(^|_)(at|ts|date|gbp|kw|ms|hours)$')) AS max_length
-FROM source_cells
-GROUP BY ALL
+SELECT table_name, column_name, count(c.column_name) AS row_count,
+    row_count - count(value) AS null_count,
+    count(DISTINCT if(data_type = 'DOUBLE' AND value = '-0.0', '0.0', value)) AS distinct_count,
+    max(length(value)::INT) FILTER (data_type = 'VARCHAR') AS max_length
+FROM information_schema.columns LEFT JOIN source_cells c USING (table_name, column_name)
+WHERE starts_with(table_name, 'raw_')
+GROUP BY table_name, column_name

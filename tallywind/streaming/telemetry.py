@@ -101,9 +101,12 @@ def stream_asset_status(
     register = dim_asset(spark, source_dir).select("asset_id")
 
     def store(last_readings: DataFrame, batch_id: int) -> None:
-        with cached(register.join(last_readings, "asset_id", "left")) as known:
-            board = _board(known).withColumn("shard", F.pmod(F.hash("asset_id"), BOARD_SHARDS))
-            table.merge(str(batch_id), board, lambda _, changes: changes)
+        with cached(last_readings):
+            # Spark saves its state only as a batch is read, so even a repeated batch must be.
+            last_readings.count()
+            board = _board(register.join(last_readings, "asset_id", "left"))
+            sharded = board.withColumn("shard", F.pmod(F.hash("asset_id"), BOARD_SHARDS))
+            table.merge(str(batch_id), sharded, lambda _, changes: changes)
 
     last_readings = (
         stg_telemetry(job.feed("telemetry"))
