@@ -30,11 +30,9 @@ from tallywind.warehouse import queries as warehouse
 
 Command = Callable[..., DataFrame]
 
-MODULES = (
-    *(daily, landing, build, quarantine, incremental, backfill, published),
-    *(warehouse, reporting, quality, revenue, product, fleet, learning),
-    *(events, telemetry, outages),
-)
+JOBS = (daily, landing, build, quarantine, incremental, backfill)
+REPORTS = (published, warehouse, reporting, quality, revenue, product, fleet, learning)
+STREAMS = (events, telemetry, outages)
 
 # For the commands that can fail without an error, the result rows that mean failure.
 FAILURES = {
@@ -51,7 +49,7 @@ def commands() -> dict[str, Command]:
     """The public functions of the job and query modules that turn a session into a DataFrame."""
     return {
         name: function
-        for module in MODULES
+        for module in (*JOBS, *REPORTS, *STREAMS)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -103,8 +101,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
 
-    if parameter.default is parameter.empty:
+    # A scratch folder would vanish with the process, so here a job must be told where to write.
+    if parameter.default is parameter.empty or parameter.name.endswith("_dir"):
         parser.add_argument(parameter.name)
+    elif kind is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.name == "as_of":
         today = datetime.now(timezone.utc).date()
         parser.add_argument(flag, type=PARSERS[date], default=today, help="default: today in UTC")

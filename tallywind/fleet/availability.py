@@ -1,11 +1,12 @@
 """How much of the fleet reported, and how much of its capacity was available."""
 
-from datetime import datetime
+import math
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywind.functions.times import midnight, timestamp
+from tallywind.functions.times import HOUR, timestamp
 from tallywind.operators.joins import union_all
 from tallywind.operators.sweeps import accumulate
 from tallywind.sources.scratch import materialize
@@ -47,12 +48,14 @@ def asset_hour_grid(
     silent_day = F.array_repeat(F.lit(0).cast("long"), HOURS_PER_DAY)
     hours = days.join(counts, ["asset_id", "day"], "left").select(
         "asset_id",
-        midnight("day").alias("midnight"),
+        F.datediff("day", first_day).alias("days"),
         F.posexplode(F.coalesce("counts", silent_day)).alias("hour", "readings"),
     )
-    ts = F.col("midnight") + F.col("hour").cast("interval hour")
-    grid = hours.select("asset_id", ts.alias("ts"), "readings")
-    return grid.where(F.col("ts").between(timestamp(start), timestamp(end)))
+    origin = datetime.combine(start.date(), time.min)
+    position = F.col("days") * HOURS_PER_DAY + F.col("hour")
+    in_span = position.between(math.ceil((start - origin) / HOUR), (end - origin) // HOUR)
+    ts = timestamp(origin) + position.cast("interval hour")
+    return hours.where(in_span).select("asset_id", ts.alias("ts"), "readings")
 
 
 def telemetry_completeness(assets: DataFrame, telemetry: DataFrame) -> DataFrame:

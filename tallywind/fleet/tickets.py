@@ -1,6 +1,6 @@
 """Outages as staff record them. ``incidents`` holds the current version of each ticket."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.functions.times import (
@@ -114,7 +114,7 @@ def incident_cause_totals(incidents: DataFrame, assets: DataFrame) -> DataFrame:
         .groupBy("region", "cause", hours.alias("hours"))
         .agg(F.count("*").alias("n"), F.count_if(F.col("severity") == "high").alias("high"))
     )
-    level = F.expr("element_at(array('cause', 'region', 'all'), 1 + grouping(region) + grouping(cause))")
+    level = F.expr("array('cause', 'region', 'all')[grouping(region) + grouping(cause)]")
     levels = [["region", "cause", "hours"], ["region", "hours"], ["hours"]]
     subtotals = counts.groupingSets(levels, "region", "cause", "hours").agg(
         level.alias("level"), F.sum("n").alias("n"), F.sum("high").alias("high")

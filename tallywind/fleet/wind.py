@@ -93,54 +93,58 @@ def fill_missing_wind(telemetry: DataFrame, reach: timedelta = MAX_INTERPOLATION
     before and after it, if both lie within ``reach``.
 
     An asset's history is never sorted as a whole. It is cut into slots as wide as the reach, and
-    each slot borrows the one nearest measurement from either neighbour.
+    only the slots with a bad value, and their neighbours, take part in the repair.
     """
-    points = (
-        telemetry.groupBy("asset_id", "ts")
-        .agg(F.avg(F.when(has_plausible_wind(), F.col("wind_speed_ms"))).alias("wind"))
-        .withColumn("slot", time_slot("ts", reach))
+    wind = F.when(has_plausible_wind(), F.col("wind_speed_ms"))
+    readings = telemetry.select(
+        "asset_id", "ts", wind.alias("wind"), time_slot("ts", reach).alias("slot")
     )
-    borrowed = (
-        points.where("wind IS NOT NULL")
-        .groupBy("asset_id", "slot")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.min_by("wind", "ts").alias("first_wind"),
-            F.max("ts").alias("last_ts"),
-            F.max_by("wind", "ts").alias("last_wind"),
-        )
-        .selectExpr(
-            "asset_id",
-            "true AS borrowed",
-            "stack(2, slot - 1, first_ts, first_wind, slot + 1, last_ts, last_wind)"
-            " AS (slot, ts, wind)",
-        )
+    measured = (
+        readings.where("wind IS NOT NULL")
+        .groupBy("asset_id", "ts")
+        .agg(F.avg("wind").alias("wind_ms"), F.lit("measured").alias("origin"))
     )
-    in_slot = "IGNORE NULLS OVER (PARTITION BY asset_id, slot ORDER BY ts)"
-    neighbours = (
-        union_all([points, borrowed])
-        .withColumn("measured_ts", F.when(F.isnotnull("wind"), F.col("ts")))
-        .selectExpr(
-            "*",
-            f"lag(measured_ts) {in_slot} AS ts_before",
-            f"lag(wind) {in_slot} AS wind_before",
-            f"lead(measured_ts) {in_slot} AS ts_after",
-            f"lead(wind) {in_slot} AS wind_after",
-        )
-        .where("borrowed IS NULL")
+    around_gaps = materialize(
+        readings.where("wind IS NULL")
+        .selectExpr("asset_id", "explode(array(slot - 1, slot, slot + 1)) AS slot")
+        .distinct()
     )
-    since = seconds_between("ts_before", "ts").cast("double")
-    until = seconds_between("ts", "ts_after").cast("double")
-    before, after = F.col("wind_before"), F.col("wind_after")
+    points = (
+        lookup(readings, around_gaps, ["asset_id", "slot"], "left_semi")
+        .groupBy("asset_id", "slot", "ts")
+        .agg(F.avg("wind").alias("wind"))
+    )
+    since = seconds_between("before.ts", "ts").cast("double")
+    until = seconds_between("ts", "after.ts").cast("double")
+    before, after = F.col("before.wind"), F.col("after.wind")
     in_reach = (since <= reach.total_seconds()) & (until <= reach.total_seconds())
-    line = F.when(in_reach, before + (after - before) * since / (since + until))
-    origin = F.when(F.isnotnull("wind"), "measured").when(in_reach, "interpolated")
-    return neighbours.select(
+    repaired = _gaps_with_neighbours(points).select(
         "asset_id",
         "ts",
-        F.coalesce("wind", line).alias("wind_ms"),
-        origin.otherwise("missing").alias("origin"),
+        F.when(in_reach, before + (after - before) * since / (since + until)).alias("wind_ms"),
+        F.when(in_reach, "interpolated").otherwise("missing").alias("origin"),
+    )
+    return measured.unionByName(repaired)
+
+
+def _gaps_with_neighbours(points: DataFrame) -> DataFrame:
+    """The points without wind, each with the measured points ``before`` and ``after`` it.
+
+    Every slot borrows the one nearest measurement from the slot on either side.
+    """
+    points = points.withColumn("measured", F.when(F.isnotnull("wind"), F.struct("ts", "wind")))
+    borrowed = (
+        points.where("wind IS NOT NULL")
+        .groupBy("asset_id", "slot")
+        .agg(F.min("measured").alias("first"), F.max("measured").alias("last"))
+        .selectExpr("asset_id", "stack(2, slot - 1, first, slot + 1, last) AS (slot, measured)")
+        .withColumn("ts", F.col("measured.ts"))
+    )
+    nearest = "IGNORE NULLS OVER (PARTITION BY asset_id, slot ORDER BY ts)"
+    neighbours = union_all([points, borrowed]).selectExpr(
+        "*", f"lag(measured) {nearest} AS before", f"lead(measured) {nearest} AS after"
     )
+    return neighbours.where("measured IS NULL")
 
 
 def approx_wind_quantiles(telemetry: DataFrame, assets: DataFrame) -> DataFrame:
@@ -158,28 +162,41 @@ def approx_wind_quantiles(telemetry: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def fit_wind_baselines(telemetry: DataFrame, assets: DataFrame) -> DataFrame:
-    """Each region's least-squares baseline and daily swing of wind, in one aggregation.
+    """Each region's least-squares baseline and daily swing of wind.
 
-    Regions whose readings cover fewer than three hours of the day are left out, as those may not
+    The fit needs only a few sums, which are taken per asset before the assets are joined. Regions
+    whose readings cover fewer than three hours of the day are left out, as those may not
     determine the swing.
     """
-    hour = F.hour("ts")
-    readings = regional_wind(telemetry, assets).select(
-        "region", F.col("wind_speed_ms").alias("wind"), hour.alias("hour"), daily_cycle(hour).alias("cycle")
+    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+    per_asset = (
+        telemetry.where(has_plausible_wind())
+        .select("asset_id", F.hour("ts").alias("hour"), F.col("wind_speed_ms").alias("y"))
+        .withColumn("x", daily_cycle(F.col("hour")))
+        .groupBy("asset_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("bit_or(shiftleft(1, hour))").alias("hours"),
+            *(F.expr(f"sum({term})").alias(name) for name, term in terms.items()),
+        )
     )
-    moments = readings.groupBy("region").agg(
-        F.count("*").alias("readings"),
-        F.expr("bit_count(bit_or(shiftleft(1, hour)))").alias("hours_covered"),
-        F.avg("wind").alias("mean_wind"),
-        F.avg("cycle").alias("mean_cycle"),
-        F.var_pop("wind").alias("wind_variance"),
-        F.covar_pop("wind", "cycle").alias("covariance"),
-        F.try_divide(F.covar_pop("wind", "cycle"), F.var_pop("cycle")).alias("amplitude_ms"),
+    means = (
+        per_asset.join(assets, "asset_id")
+        .groupBy("region")
+        .agg(
+            F.sum("n").alias("readings"),
+            F.bit_count(F.bit_or("hours")).alias("hours_covered"),
+            *(F.expr(f"sum({name}) / sum(n)").alias(name) for name in terms),
+        )
     )
-    return moments.where("hours_covered >= 3").selectExpr(
-        "region",
-        "readings",
-        "mean_wind - amplitude_ms * mean_cycle AS baseline_ms",
-        "amplitude_ms",
-        "sqrt(greatest(wind_variance - amplitude_ms * covariance, 0)) AS rmse_ms",
+    return (
+        means.where("hours_covered >= 3")
+        .withColumn("slope", F.expr("(xy - x * y) / (xx - x * x)"))
+        .selectExpr(
+            "region",
+            "readings",
+            "y - slope * x AS baseline_ms",
+            "slope AS amplitude_ms",
+            "sqrt(greatest(yy - y * y - slope * (xy - x * y), 0)) AS rmse_ms",
+        )
     )

@@ -1,7 +1,5 @@
 """Cleaning of category text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +10,6 @@ SPACE_SEPARATORS = (
 )
 
 
-def clean_label(column: str, already_clean: Sequence[str]) -> Column:
-    """Lower-case a label and strip the space separators around it.
-
-    Nearly every row holds one of the ``already_clean`` values, and recognising those is several
-    times cheaper than folding and trimming them.
-    """
-    label = F.col(column)
-    cleaned = F.btrim(F.lower(label), F.lit(SPACE_SEPARATORS))
-    return F.when(label.isin(*already_clean), label).otherwise(cleaned)
+def clean_label(column: str) -> Column:
+    """Lower-case a label and strip the space separators around it."""
+    return F.btrim(F.lower(column), F.lit(SPACE_SEPARATORS))

@@ -1,11 +1,12 @@
 """Days on which a KPI leaves its usual pattern, and the segments that account for it.
 
 Data checks only show that a figure is well-formed. This finds figures that are well-formed but
-surprising. Everything is learned from earlier days and with medians, so one bad day neither hides
-the next nor taints the days after it.
+surprising. Each KPI is split into parts that add up to it, and the total and every part are
+compared with their own past. Medians are used throughout, so one bad day neither hides the next
+nor taints the days after it. Every series has one row per day, which bounds all windows here.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,20 +24,23 @@ from tallywind.sources.scratch import materialize
 class Pattern:
     """What is usual for a KPI: the median of its values ``lags`` days before, plus recent drift.
 
-    ``total`` gives the KPI from the sum of its segments' parts, and ``when_absent`` its value on
-    a day without rows. ``min_noise`` keeps a very calm series from making tiny moves look large.
+    ``min_noise`` keeps a very calm series from making tiny moves look large. The KPI is ``base``
+    plus the sum of its parts, and ``when_absent`` is that sum on a day without any rows.
     """
 
-    lags: tuple[int, ...]
+    lags: Sequence[int]
     min_noise: str
-    total: str = "part"
-    when_absent: str = "0d"
+    base: float = 0.0
+    when_absent: float | None = 0.0
 
 
 PATTERNS = {
-    "mrr_gbp": Pattern((1,), min_noise="greatest(0.002 * expected, 25)"),
-    "dau": Pattern((7, 14, 21, 28), min_noise="sqrt(greatest(expected, 1))"),
-    "uptime_pct": Pattern(tuple(range(1, 15)), "0.005", total="1 + part", when_absent="NULL"),
+    # Yesterday's revenue; a handful of subscriptions coming or going is never unusual.
+    "mrr_gbp": Pattern([1], min_noise="greatest(sqrt(abs(expected)), 100)"),
+    # The same weekday in recent weeks; both the count and that median vary as counts do.
+    "dau": Pattern([7, 14, 21, 28], min_noise="sqrt(1.5 * greatest(expected, 9))"),
+    # The last four weeks; without readings there is no uptime to compare.
+    "uptime_pct": Pattern(range(1, 29), min_noise="0.002", base=1.0, when_absent=None),
 }
 
 THRESHOLD = 4.0
@@ -44,6 +48,9 @@ LEARNING_DAYS = 56
 MIN_LEARNING_DAYS = 14
 MIN_SHARE = 0.2
 
+SERIES = ["kpi", "dimension", "segment"]
+TOTAL = "total"
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_SPREAD = 1.349
 
@@ -80,80 +87,86 @@ def uptime_parts(daily: DataFrame, assets: DataFrame) -> DataFrame:
     return _by_dimension(cells, "uptime_pct", ["region", "asset_type"])
 
 
-def explain_anomalies(parts: list[DataFrame], as_of: date, threshold: float = THRESHOLD) -> DataFrame:
+def explain_anomalies(
+    parts: Iterable[DataFrame], as_of: date, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per unusual day before ``as_of`` and segment that is responsible for it.
 
-    ``score`` is the day's distance from ``expected`` in units of the usual noise. In each
-    dimension the segment that moved furthest in the KPI's direction is named, and so is any other
-    whose ``share`` of the movement in that direction is at least a fifth.
+    A score is the distance from what was expected, in units of the usual noise. A day is unusual
+    if the KPI's score reaches ``threshold``, or if one segment's does and takes the KPI beyond its
+    noise, as when a storm hits one region. In each dimension the segment that moved furthest in
+    the KPI's direction is named, and any other whose ``share`` of that movement is a fifth or more.
     """
-    series = materialize(union_all(parts).where(F.col("at") < as_of))
-    unusual = materialize(_scored_days(series, as_of).where(F.abs("score") >= threshold))
-    # There is at most one unusual day per KPI and date, so they are safe to broadcast.
-    changes = _segment_changes(series, unusual).join(F.broadcast(unusual), ["kpi", "date_day"])
-    push = F.greatest(F.col("segment_change") * F.signum("score"), F.lit(0.0))
+    scored = materialize(_score(union_all(parts), as_of))
+    base = _per_kpi(lambda pattern: F.lit(pattern.base))
+    is_total = F.col("dimension") == TOTAL
+    days = scored.where(is_total & (F.abs("score") >= 1)).select(
+        "kpi",
+        "date_day",
+        (base + F.col("part")).alias("value"),
+        (base + F.col("expected")).alias("expected"),
+        "score",
+    )
+    segments = scored.where(~is_total).selectExpr(
+        *SERIES,
+        "date_day",
+        "part - coalesce(expected, 0) AS segment_change",
+        "score AS segment_score",
+    )
+    direction = F.signum("score")
+    push = F.greatest(F.col("segment_change") * direction, F.lit(0.0))
     peers = Window.partitionBy("kpi", "date_day", "dimension")
+    evidence = F.greatest(F.abs("score"), F.col("segment_score") * direction)
     return (
-        changes.withColumn("share", F.try_divide(push, F.sum(push).over(peers)))
+        segments.join(days, ["kpi", "date_day"])
+        .withColumn("evidence", F.max(evidence).over(Window.partitionBy("kpi", "date_day")))
+        .where(F.col("evidence") >= threshold)
+        .withColumn("share", F.try_divide(push, F.sum(push).over(peers)))
         .withColumn("place", F.row_number().over(peers.orderBy(push.desc(), "segment")))
         .where((F.col("place") == 1) | (F.col("share") >= MIN_SHARE))
-        .select(*unusual.columns, "dimension", "segment", "segment_change", "share")
+        .select(*days.columns, "dimension", "segment", "segment_change", "segment_score", "share")
     )
 
 
 def _by_dimension(cells: DataFrame, kpi: str, dimensions: list[str]) -> DataFrame:
     return (
-        cells.unpivot(["at", "part"], dimensions, "dimension", "segment")
+        cells.withColumn(TOTAL, F.lit(TOTAL))
+        .unpivot(["at", "part"], [TOTAL, *dimensions], "dimension", "segment")
         .groupBy(F.lit(kpi).alias("kpi"), "dimension", "segment", "at")
         .agg(F.sum("part").alias("part"))
     )
 
 
-def _scored_days(series: DataFrame, as_of: date) -> DataFrame:
-    """Each KPI's daily ``value`` beside what its earlier days lead one to expect."""
-    totals = series.groupBy("kpi", "at").agg(
-        (F.sum("part") / F.count_distinct("dimension")).alias("part")
+def _score(parts: DataFrame, as_of: date) -> DataFrame:
+    """Every series on every day since its first, beside what its earlier days let one expect."""
+    in_order = Window.partitionBy(*SERIES).orderBy("at")
+    absent = F.when(F.col("dimension") != TOTAL, 0.0).otherwise(
+        _per_kpi(lambda pattern: F.lit(pattern.when_absent))
     )
-    in_order = Window.partitionBy("kpi").orderBy("at")
-    recent = in_order.rowsBetween(-LEARNING_DAYS, -1)
-    value = _per_kpi(lambda each: F.expr(f"if(age = 0, {each.total}, {each.when_absent})"))
-    earlier = _per_kpi(lambda each: F.array(*(F.lag("value", n).over(in_order) for n in each.lags)))
-    noise = F.greatest(
-        F.expr(f"(quartiles[2] - quartiles[0]) / {QUARTILE_SPREAD}"),
-        _per_kpi(lambda each: F.expr(each.min_noise)),
+    longest_lag = max(max(pattern.lags) for pattern in PATTERNS.values())
+    # Wrapped in a struct, a null keeps its place in the list.
+    past = F.collect_list(F.struct("part")).over(in_order.rowsBetween(-longest_lag, -1))
+    earlier = _per_kpi(
+        lambda pattern: F.transform(
+            F.lit(list(pattern.lags)), lambda days: F.try_element_at("past", -days).part
+        )
     )
-    return (
-        repeat_until_next(totals, ["kpi"], F.lit(as_of))
-        .withColumn("value", value)
-        .withColumn("earlier", F.sort_array(F.array_compact(earlier)))
-        .withColumn("usual", _median("earlier"))
-        .withColumn("miss", F.col("value") - F.col("usual"))
-        .withColumn("quartiles", F.percentile("miss", [0.25, 0.5, 0.75]).over(recent))
-        .withColumn("learned_days", F.count("miss").over(recent))
-        .where(F.col("learned_days") >= MIN_LEARNING_DAYS)
-        .withColumn("expected", F.expr("usual + quartiles[1]"))
-        .withColumn("score", (F.col("value") - F.col("expected")) / noise)
-        .selectExpr("kpi", "at AS date_day", "value", "expected", "score")
+    misses = F.collect_list(F.col("part") - F.col("usual")).over(
+        in_order.rowsBetween(-LEARNING_DAYS, -1)
     )
-
-
-def _segment_changes(series: DataFrame, unusual: DataFrame) -> DataFrame:
-    """How far each segment lies from its own usual part on the unusual days."""
-    lags = _per_kpi(lambda each: F.lit([0, *each.lags]))
-    compared = unusual.select(
-        "kpi", "date_day", (F.size(lags) - 1).alias("lags"), F.explode(lags).alias("lag")
-    ).withColumn("at", F.date_sub("date_day", "lag"))
-    # A segment has no row on a day on which its part is zero.
-    with_zeros = F.expr("sort_array(concat(earlier, array_repeat(0d, lags - size(earlier))))")
+    spread = (_quantile("misses", 0.75) - _quantile("misses", 0.25)) / QUARTILE_SPREAD
+    noise = F.greatest(spread, _per_kpi(lambda pattern: F.expr(pattern.min_noise)))
+    score = (F.col("part") - F.col("expected")) / noise
     return (
-        series.join(F.broadcast(compared), ["kpi", "at"])
-        .groupBy("kpi", "date_day", "lags", "dimension", "segment")
-        .agg(
-            F.expr("sum(if(lag = 0, part, 0)) AS part"),
-            F.expr("collect_list(if(lag > 0, part, NULL)) AS earlier"),
-        )
-        .withColumn("earlier", with_zeros)
-        .withColumn("segment_change", F.col("part") - _median("earlier"))
+        repeat_until_next(parts, SERIES, F.lit(as_of))
+        .withColumn("part", F.when(F.col("age") == 0, F.col("part")).otherwise(absent))
+        .withColumn("past", past)
+        .withColumn("earlier", F.sort_array(F.array_compact(earlier)))
+        .withColumn("usual", _quantile("earlier", 0.5))
+        .withColumn("misses", F.sort_array(misses))
+        .withColumn("expected", F.col("usual") + F.coalesce(_quantile("misses", 0.5), F.lit(0)))
+        .withColumn("score", F.when(F.size("misses") >= MIN_LEARNING_DAYS, score))
+        .selectExpr(*SERIES, "at AS date_day", "part", "expected", "score")
     )
 
 
@@ -163,7 +176,8 @@ def _per_kpi(define: Callable[[Pattern], Column]) -> Column:
     )
 
 
-def _median(ordered: str) -> Column:
-    """The median of a sorted array column, or null if it is empty."""
-    size = f"size({ordered})"
-    return F.expr(f"(get({ordered}, int(({size} - 1) / 2)) + get({ordered}, int({size} / 2))) / 2")
+def _quantile(ordered: str, share: float) -> Column:
+    """A quantile of a sorted array column, midway between its two neighbours; null if empty."""
+    position = f"(size({ordered}) - 1) * {share}"
+    below, above = (f"get({ordered}, int({edge}({position})))" for edge in ("floor", "ceil"))
+    return F.expr(f"({below} + {above}) / 2")

@@ -2,13 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import has_plausible_wind
 from tallywind.functions.times import as_hours, seconds_between, time_slot
-from tallywind.learning.classifier import as_features, one_hot, train
+from tallywind.learning.classifier import StoredModel, as_features, one_hot
 from tallywind.operators.joins import lookup
 from tallywind.sources.scratch import materialize
 from tallywind.vocabulary import ASSET_TYPES, CAUSES, SEVERITIES
@@ -52,19 +51,14 @@ def describe_incidents(incidents: DataFrame, assets: DataFrame, telemetry: DataF
     )
 
 
-def classify_incident_cause(described: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def classify_incident_cause(described: DataFrame, cutoff: date, stored: StoredModel) -> DataFrame:
     """Train on tickets with a cause that start before ``cutoff``, and classify all others."""
     rows = materialize(described)
     is_example = (F.col("start_day") < cutoff) & F.isnotnull("recorded_cause")
     label = F.array_position(F.lit(list(CAUSES)), F.col("recorded_cause")) - 1
     examples = rows.where(is_example).withColumn("label", label)
-    model = train(examples, list(FEATURES), "label", model_path, classes=len(CAUSES))
-    return score(model, rows.where(~is_example))
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply a trained model to the result of ``describe_incidents``."""
+    model = stored.obtain(examples, FEATURES, "label", classes=len(CAUSES))
     cause = F.get(F.lit(list(CAUSES)), F.col("prediction").cast("int"))
-    return model.transform(rows).select(
+    return model.transform(rows.where(~is_example)).select(
         "incident_id", cause.alias("predicted_cause"), "recorded_cause"
     )

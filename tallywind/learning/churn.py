@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import is_active_on
-from tallywind.learning.classifier import as_features, train, with_score
+from tallywind.learning.classifier import StoredModel, as_features, with_score
 from tallywind.revenue.customers import paid_periods
 from tallywind.sources.scratch import materialize
 
@@ -53,7 +52,8 @@ def snapshots(
         .where("twelfths IS NOT NULL")
     )
     activity = (
-        usage.withColumn("snapshot", _each_of(days))
+        usage.where(F.col("date_day").between(min(days) - timedelta(days=USAGE_DAYS), max(days)))
+        .withColumn("snapshot", _each_of(days))
         .withColumn("age", F.datediff(snapshot, "date_day"))
         .where(F.col("age").between(0, USAGE_DAYS - 1))
         .groupBy("user_id", "snapshot")
@@ -74,7 +74,7 @@ def snapshots(
 
 
 def predict_churn(
-    users: DataFrame, subscriptions: DataFrame, usage: DataFrame, day: date, model_path: str
+    users: DataFrame, subscriptions: DataFrame, usage: DataFrame, day: date, stored: StoredModel
 ) -> DataFrame:
     """Train on monthly snapshots whose outcome was known by ``day``; score that day's payers."""
     past = [
@@ -82,13 +82,9 @@ def predict_churn(
         for number in range(TRAINING_SNAPSHOTS)
     ]
     rows = materialize(snapshots(users, subscriptions, usage, [day, *past]))
-    model = train(rows.where(F.col("snapshot") < day), list(FEATURES), "churned", model_path)
-    return score(model, rows.where(F.col("snapshot") == day))
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply a trained model to the ``snapshots`` of one day."""
-    return with_score(model, rows).select("user_id", "score", "churned")
+    model = stored.obtain(rows.where(F.col("snapshot") < day), FEATURES, "churned")
+    scored = with_score(model, rows.where(F.col("snapshot") == day))
+    return scored.select("user_id", "score", "churned")
 
 
 def _each_of(days: Sequence[date]) -> Column:

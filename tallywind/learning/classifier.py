@@ -1,6 +1,7 @@
 """The logistic regression behind every prediction here: training, storing and scoring."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -28,27 +29,41 @@ def one_hot(column: str, values: Sequence[str]) -> dict[str, str]:
     return {f"is_{value}": f"{column} = '{value}'" for value in values}
 
 
-def train(
-    examples: DataFrame, features: Sequence[str], label: str, path: str, classes: int = 2
-) -> PipelineModel:
-    """Fit ``label``, a class number from 0, and store the model for ``PipelineModel.load``.
+@dataclass(frozen=True)
+class StoredModel:
+    """Where a model is kept, and whether this run trains it anew or scores with it as it is."""
+
+    path: str
+    retrain: bool = True
+
+    def obtain(
+        self, examples: DataFrame, features: Iterable[str], label: str, classes: int = 2
+    ) -> PipelineModel:
+        """Train on the examples and store the model, or else load it and leave them unread."""
+        spark = examples.sparkSession
+        if not self.retrain:
+            return PipelineModel.read().session(spark).load(self.path)
+        model = train(examples, list(features), label, classes)
+        with draft_of(spark, self.path) as draft:
+            model.write().session(spark).save(draft)
+            publish(spark, draft, self.path)
+        return model
+
+
+def train(examples: DataFrame, features: list[str], label: str, classes: int) -> PipelineModel:
+    """Fit ``label``, a class number from 0, to the feature columns.
 
     One blank example of every class is added. That is nothing beside real data, but it keeps the
     model defined when a class has never been seen, or when there are no examples at all.
     """
-    spark = examples.sparkSession
-    blanks = spark.range(classes, numPartitions=1).selectExpr(
+    blanks = examples.sparkSession.range(classes, numPartitions=1).selectExpr(
         *(f"0d AS {name}" for name in features), f"int(id) AS {label}"
     )
     stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(labelCol=label, regParam=PENALTY, tol=TOLERANCE),
     ]
-    model = Pipeline(stages=stages).fit(examples.select(*features, label).unionByName(blanks))
-    with draft_of(spark, path) as draft:
-        model.write().session(spark).save(draft)
-        publish(spark, draft, path)
-    return model
+    return Pipeline(stages=stages).fit(examples.select(*features, label).unionByName(blanks))
 
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywind.learning.classifier import as_features, one_hot, train, with_score
+from tallywind.learning.classifier import StoredModel, as_features, one_hot, with_score
 from tallywind.revenue.customers import CONVERSION_DAYS, first_payments
 from tallywind.sources.scratch import materialize
 from tallywind.vocabulary import SIGNUP_CHANNELS
@@ -50,16 +49,12 @@ def signups(users: DataFrame, subscriptions: DataFrame, usage: DataFrame) -> Dat
 
 
 def predict_conversion(
-    signup_rows: DataFrame, trained_before: date, scored_from: date, model_path: str
+    signup_rows: DataFrame, trained_before: date, scored_from: date, stored: StoredModel
 ) -> DataFrame:
     """Train on the ``signups`` before one day, and score those from a later day on."""
     if (scored_from - trained_before).days < CONVERSION_DAYS:
         raise ValueError(f"training outcomes take {CONVERSION_DAYS} days to become known")
     rows, signup_day = materialize(signup_rows), F.col("signup_day")
-    model = train(rows.where(signup_day < trained_before), list(FEATURES), "converted", model_path)
-    return score(model, rows.where(signup_day >= scored_from))
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply a trained model to ``signups``."""
-    return with_score(model, rows).select("user_id", "score", "converted")
+    model = stored.obtain(rows.where(signup_day < trained_before), FEATURES, "converted")
+    scored = with_score(model, rows.where(signup_day >= scored_from))
+    return scored.select("user_id", "score", "converted")

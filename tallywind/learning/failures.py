@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import has_plausible_wind, is_down
-from tallywind.learning.classifier import as_features, one_hot, train, with_score
+from tallywind.learning.classifier import StoredModel, as_features, one_hot, with_score
 from tallywind.sources.scratch import materialize
 from tallywind.vocabulary import ASSET_TYPES
 
@@ -49,14 +48,9 @@ def asset_days(telemetry: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def predict_asset_outage(day_rows: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_asset_outage(day_rows: DataFrame, cutoff: date, stored: StoredModel) -> DataFrame:
     """Train on ``asset_days`` whose outcome lies before ``cutoff``; score the days from then on."""
     rows, day = materialize(day_rows), F.col("date_day")
     known = rows.where((day + 1 < cutoff) & F.isnotnull("down_next_day"))
-    model = train(known, list(FEATURES), "down_next_day", model_path)
-    return score(model, rows.where(day >= cutoff))
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply a trained model to ``asset_days``."""
-    return with_score(model, rows).select("asset_id", "date_day", "score", "down_next_day")
+    scored = with_score(stored.obtain(known, FEATURES, "down_next_day"), rows.where(day >= cutoff))
+    return scored.select("asset_id", "date_day", "score", "down_next_day")

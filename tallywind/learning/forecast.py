@@ -24,8 +24,10 @@ def forecast_dau(
         .groupBy(F.to_date("event_ts").alias("date_day"))
         .agg(F.count_distinct("user_id").alias("actual_dau"))
     )
-    calendar = events.sparkSession.range(-history_days, days, numPartitions=1).select(
-        F.col("id").alias("offset"), F.date_add(F.lit(first_day), F.expr("int(id)")).alias("date_day")
+    calendar = (
+        events.sparkSession.range(-history_days, days, numPartitions=1)
+        .selectExpr("int(id) AS offset")
+        .withColumn("date_day", F.date_add(F.lit(first_day), "offset"))
     )
     series = calendar.join(observed, "date_day", "left").fillna({"actual_dau": 0})
 

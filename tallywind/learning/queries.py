@@ -1,7 +1,7 @@
 """Training and scoring over a folder of feeds.
 
-Models are stored in ``model_dir`` under the name that each function gives. To score later without
-training, load one with ``PipelineModel.load`` and pass it to ``score`` in the model's own module.
+Models are stored in ``model_dir`` under the name that each function gives. With ``retrain=False``
+a function scores with the model stored there instead of training a new one.
 """
 
 import posixpath
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywind import defaults
 from tallywind.fleet.queries import current_incidents
 from tallywind.learning import anomalies, causes, churn, conversion, failures, forecast, segments
+from tallywind.learning.classifier import StoredModel
 from tallywind.sources.scratch import scratch_folder
 from tallywind.sources.tables import write_table
 from tallywind.warehouse.catalog import open_models
@@ -23,10 +24,11 @@ def predict_churn(
     source_dir: str,
     model_dir: str | None = None,
     day: date = defaults.CHURN_SCORING_DAY,
+    retrain: bool = True,
 ) -> DataFrame:
     """The chance that each user paying on ``day`` has stopped 60 days later. Stores ``churn``."""
-    path = _model_path(spark, model_dir, "churn")
-    return churn.predict_churn(*_accounts(spark, source_dir), day, path)
+    stored = StoredModel(_model_path(spark, model_dir, "churn"), retrain)
+    return churn.predict_churn(*_accounts(spark, source_dir), day, stored)
 
 
 def predict_conversion(
@@ -35,11 +37,12 @@ def predict_conversion(
     model_dir: str | None = None,
     trained_before: date = defaults.CONVERSION_TRAINED_BEFORE,
     scored_from: date = defaults.CONVERSION_SCORED_FROM,
+    retrain: bool = True,
 ) -> DataFrame:
     """The chance that each recent signup pays within 60 days. Stores ``conversion``."""
     signups = conversion.signups(*_accounts(spark, source_dir))
-    path = _model_path(spark, model_dir, "conversion")
-    return conversion.predict_conversion(signups, trained_before, scored_from, path)
+    stored = StoredModel(_model_path(spark, model_dir, "conversion"), retrain)
+    return conversion.predict_conversion(signups, trained_before, scored_from, stored)
 
 
 def predict_asset_outage(
@@ -47,10 +50,12 @@ def predict_asset_outage(
     source_dir: str,
     model_dir: str | None = None,
     cutoff: date = defaults.FLEET_TRAINED_BEFORE,
+    retrain: bool = True,
 ) -> DataFrame:
     """The chance, for each asset and day, that it goes down the day after. Stores ``outage``."""
     days = failures.asset_days(stg_telemetry(spark, source_dir), dim_asset(spark, source_dir))
-    return failures.predict_asset_outage(days, cutoff, _model_path(spark, model_dir, "outage"))
+    stored = StoredModel(_model_path(spark, model_dir, "outage"), retrain)
+    return failures.predict_asset_outage(days, cutoff, stored)
 
 
 def classify_incident_cause(
@@ -58,6 +63,7 @@ def classify_incident_cause(
     source_dir: str,
     model_dir: str | None = None,
     cutoff: date = defaults.FLEET_TRAINED_BEFORE,
+    retrain: bool = True,
 ) -> DataFrame:
     """The likely cause of recent tickets and of those without a usable one. Stores ``cause``."""
     described = causes.describe_incidents(
@@ -65,7 +71,8 @@ def classify_incident_cause(
         dim_asset(spark, source_dir),
         stg_telemetry(spark, source_dir),
     )
-    return causes.classify_incident_cause(described, cutoff, _model_path(spark, model_dir, "cause"))
+    stored = StoredModel(_model_path(spark, model_dir, "cause"), retrain)
+    return causes.classify_incident_cause(described, cutoff, stored)
 
 
 def segment_users(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -6,5 +6,6 @@ WITH days AS (
 )
 SELECT today.asset_id, today.date_day, tomorrow.down AS down_next_day
 FROM days today
-LEFT JOIN days tomorrow ON tomorrow.asset_id = today.asset_id AND tomorrow.date_day = today.date_day + 1
+LEFT JOIN days tomorrow
+    ON tomorrow.asset_id = today.asset_id AND tomorrow.date_day = today.date_day + 1
 WHERE today.date_day >= DATE '2026-01-10'

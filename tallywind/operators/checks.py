@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import any_of
-from tallywind.operators.joins import lookup
+from tallywind.operators.joins import fits_broadcast, lookup
+from tallywind.sources.scratch import materialize
 
 
 def is_missing(columns: Sequence[str]) -> Column:
@@ -61,9 +62,17 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> Dat
 def check_relationships(
     child: DataFrame, column: str, parent: DataFrame, field: str | None = None
 ) -> DataFrame:
-    """Each child row whose key is not in the parent's ``field``, by default of the same name."""
+    """Each child row whose key is not in the parent's ``field``, by default of the same name.
+
+    If the parent is too large to broadcast, only the child's distinct keys are shuffled to meet
+    it. The missing keys are usually few, and then their rows are fetched without any shuffle.
+    """
+    rows = child.where(F.isnotnull(column))
     keys = parent.select(F.col(field or column).alias(column))
-    return lookup(child.where(F.isnotnull(column)), keys, [column], "left_anti")
+    if fits_broadcast(keys):
+        return lookup(rows, keys, [column], "left_anti")
+    missing = materialize(rows.select(column).distinct().join(keys, column, "left_anti"))
+    return lookup(rows, missing, [column], "left_semi")
 
 
 def check_range(

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywind.sources.tables import estimated_bytes
+
 # A key with at least this share of the rows is spread over all tasks, so at most 200 keys are.
 HOT_KEY_SHARE = 0.005
 
@@ -30,8 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, going by its files, is within ``autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallywind.functions.times import midnight, timestamp
 from tallywind.sources.feeds import read_feed
 from tallywind.sources.files import unique_name
 from tallywind.sources.merged import MergedTable
-from tallywind.sources.scratch import materialize, scratch_folder
+from tallywind.sources.scratch import cached, materialize, scratch_folder
 from tallywind.warehouse.staging import stg_telemetry
 
 # A day is first published at 06:00 on the day after.
@@ -79,8 +79,9 @@ def _update(table: MergedTable, figures: DataFrame) -> None:
     table.recover()
     stored = table.read().select(*KEY, F.col("total_hours").alias("stored_hours"))
     newer = figures.join(stored, KEY, "left").where("total_hours > coalesce(stored_hours, 0)")
-    table.merge(
-        unique_name(),
-        newer,
-        lambda kept, changes: kept.join(changes, KEY, "left_anti").unionByName(changes),
-    )
+    with cached(newer.drop("stored_hours")) as changes:
+        table.merge(unique_name(), changes, _replace_asset_days)
+
+
+def _replace_asset_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.join(changes, KEY, "left_anti").unionByName(changes)

@@ -66,8 +66,7 @@ def merge_usage_daily(
     table = _table(spark, output_dir, "usage_daily", USAGE_SCHEMA, "date_day")
     for batch, events in unmerged_batches(table, read_feed(spark, source_dir, "events"), cuts):
         staged = stg_events(events, keep=["loaded_at"])
-        usage = usage_by_day(staged, F.max("loaded_at").alias("last_loaded_at"))
-        table.merge(batch, usage, _add_usage)
+        table.merge(batch, staged.withColumn("date_day", F.to_date("event_ts")), _add_usage)
     return table.read()
 
 
@@ -83,12 +82,8 @@ def upsert_telemetry(
     """
     table = _table(spark, output_dir, "current_telemetry", TELEMETRY_SCHEMA, "date_day")
     for batch, rows in unmerged_batches(table, read_feed(spark, source_dir, "telemetry"), cuts):
-        readings = _latest_readings(stg_telemetry(rows, keep=["loaded_at"]))
-        table.merge(
-            batch,
-            readings.withColumn("date_day", F.to_date("ts")),
-            lambda stored, changes: _latest_readings(stored.unionByName(changes)),
-        )
+        staged = stg_telemetry(rows, keep=["loaded_at"])
+        table.merge(batch, staged.withColumn("date_day", F.to_date("ts")), _latest_readings)
     return table.read().drop("date_day")
 
 
@@ -105,10 +100,10 @@ def upsert_incidents(
     """
     table = _table(spark, output_dir, "current_incidents", INCIDENTS_SCHEMA, "start_week")
     for batch, rows in unmerged_batches(table, read_feed(spark, source_dir, "incidents"), cuts):
-        tickets = current_incidents(stg_incidents(rows, keep=["loaded_at"]))
+        versions = stg_incidents(rows, keep=["loaded_at"])
         table.merge(
             batch,
-            tickets.withColumn("start_week", F.trunc("start_ts", "week")),
+            versions.withColumn("start_week", F.trunc("start_ts", "week")),
             lambda stored, changes: current_incidents(stored.unionByName(changes)),
             superseded=lambda stored, changes: stored.join(changes, "incident_id", "left_semi"),
         )
@@ -122,9 +117,9 @@ def _table(
     return MergedTable(spark, path, schema, partition)
 
 
-def _add_usage(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _add_usage(stored: DataFrame, events: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(changes)
+        stored.unionByName(usage_by_day(events, F.max("loaded_at").alias("last_loaded_at")))
         .groupBy("user_id", "date_day")
         .agg(
             *(F.sum(name).alias(name) for name in USAGE_COUNTS),
@@ -133,5 +128,7 @@ def _add_usage(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _latest_readings(readings: DataFrame) -> DataFrame:
-    return greatest_per_key(readings, ["asset_id", "ts"], ["loaded_at", "status", "wind_speed_ms"])
+def _latest_readings(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    readings = stored.unionByName(deliveries)
+    # Spark sorts on the first eight bytes of the first key, and times differ there more than ids.
+    return greatest_per_key(readings, ["ts", "asset_id"], ["loaded_at", "status", "wind_speed_ms"])

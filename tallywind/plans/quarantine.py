@@ -34,7 +34,7 @@ EXTRA_CHECKS = {
     "incidents": [*not_null("duration_hours"), non_negative("duration_hours")],
 }
 # A feed that is not listed is keyed by its id alone.
-COMPOSITE_KEYS = {"telemetry": ("asset_id", "ts")}
+COMPOSITE_KEYS = {"telemetry": ("ts", "asset_id")}
 
 DUPLICATE, CONFLICT = "duplicate", "conflicting_key"
 
@@ -132,5 +132,6 @@ def _with_repeats_marked(rows: DataFrame, key: Sequence[str], columns: Sequence[
         )
         .where("n > 1")
     )
-    repeat = first_reason([(CONFLICT, F.col("disagree")), (DUPLICATE, position != F.col("original"))])
+    is_copy = position != F.col("original")
+    repeat = first_reason([(CONFLICT, F.col("disagree")), (DUPLICATE, is_copy)])
     return lookup(rows, verdicts, key, "left").withColumn("reason", F.coalesce("reason", repeat))

@@ -1,9 +1,9 @@
 """The company's metrics, each defined once and served at any time grain."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywind.functions.times import periods
@@ -12,14 +12,15 @@ from tallywind.operators.joins import union_all
 
 @dataclass(frozen=True)
 class Metric:
-    """An aggregate over the rows of a daily fact that meet a condition.
+    """An ``aggregate`` of a ``column`` over the rows of a daily fact that meet a condition.
 
     ``slices`` maps the entities and dimensions that the metric can be grouped by to their columns.
     """
 
     description: str
     fact: str
-    aggregate: str
+    aggregate: Callable[[str], Column]
+    column: str
     slices: Mapping[str, str]
     condition: str = "true"
 
@@ -29,20 +30,23 @@ METRICS = {
         "Sum of the daily snapshots of recurring revenue. A month adds about thirty of them; "
         "for a month's own revenue see mart_revenue_summary_monthly.",
         fact="fct_mrr_daily",
-        aggregate="sum(mrr_gbp)",
+        aggregate=F.sum,
+        column="mrr_gbp",
         slices={"revenue_day": "date_day"},
     ),
     "dau": Metric(
         "Distinct users active in the period: by week or month a total, not a mean of days.",
         fact="fct_usage_daily",
-        aggregate="count(DISTINCT user_id)",
+        aggregate=F.count_distinct,
+        column="user_id",
         slices={"user": "user_id", "is_active": "is_active"},
         condition="is_active = 1",
     ),
     "uptime_pct": Metric(
         "Mean uptime from 0 to 1, in which every day of every asset weighs the same.",
         fact="fct_asset_uptime_daily",
-        aggregate="avg(uptime_pct)",
+        aggregate=F.avg,
+        column="uptime_pct",
         slices={"asset": "asset_id"},
     ),
 }
@@ -73,19 +77,29 @@ def metrics_at_grains(
         _validate(name, by)
     in_periods = periods("date_day", grains)
     keys = ["grain", "metric_time", *(METRICS[metrics[0]].slices[each] for each in by)]
-
-    def measure(name: str) -> DataFrame:
-        metric = METRICS[name]
-        rows = facts[metric.fact].where(metric.condition).select("*", in_periods)
-        return rows.groupBy(*keys).agg(F.expr(metric.aggregate).alias(name))
-
-    stacked = union_all(map(measure, metrics))
+    stacked = union_all(_measure(facts, name, in_periods, keys, len(grains)) for name in metrics)
     if len(metrics) == 1:
         return stacked
     # Grouping lines the metrics up as a full outer join would, and also matches null periods.
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in metrics))
 
 
+def _measure(
+    facts: Mapping[str, DataFrame], name: str, in_periods: Column, keys: list[str], grains: int
+) -> DataFrame:
+    metric = METRICS[name]
+    rows, aggregate = facts[metric.fact].where(metric.condition), metric.aggregate
+    if aggregate is F.count_distinct and grains > 1:
+        # Counting each value on its first day in a period takes one shuffle of the daily rows,
+        # where a distinct count would shuffle them once for every grain.
+        history = Window.partitionBy(metric.column, *keys[2:]).orderBy("date_day")
+        rows = rows.withColumn("previous", F.lag("date_day").over(history)).select("*", in_periods)
+        rows, aggregate = rows.where("previous IS NULL OR previous < metric_time"), F.count
+    else:
+        rows = rows.select("*", in_periods)
+    return rows.groupBy(*keys).agg(aggregate(metric.column).alias(name))
+
+
 def _validate(name: str, by: Sequence[str]) -> None:
     if name not in METRICS:
         raise ValueError(f"unknown metric {name!r}; choose from {', '.join(METRICS)}")

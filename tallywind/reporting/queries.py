@@ -1,7 +1,8 @@
 """Metrics, dashboard panels and SQL over a folder of feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallywind.reporting.dashboard import DASHBOARD_MODELS, DEFAULT_DAYS_BACK
 from tallywind.sources.scratch import materialize, scratch_folder
 from tallywind.sources.tables import write_tables
 from tallywind.warehouse.catalog import open_models
-from tallywind.warehouse.facts import fct_usage_daily
+from tallywind.warehouse.facts import activity
 
 
 def query_metrics(
@@ -37,8 +38,7 @@ def metric_mrr_monthly(spark: SparkSession, source_dir: str, as_of: date = AS_OF
 
 def metric_active_users_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The active-user metric by week, sliced by its activity dimension."""
-    models = open_models(spark, source_dir)
-    return metric_layer.query_metrics(models, ["dau"], "week", ["is_active"])
+    return metric_dau(spark, source_dir, "week", ["is_active"])
 
 
 def metric_uptime_weekly_by_asset(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,9 +47,12 @@ def metric_uptime_weekly_by_asset(spark: SparkSession, source_dir: str) -> DataF
     return metric_layer.query_metrics(models, ["uptime_pct"], "week", ["asset"])
 
 
-def metric_dau(spark: SparkSession, source_dir: str, grain: str = "day") -> DataFrame:
+def metric_dau(
+    spark: SparkSession, source_dir: str, grain: str = "day", by: Sequence[str] = ()
+) -> DataFrame:
     """The active-user metric over the whole history, by day unless another grain is named."""
-    return metric_layer.query_metrics(open_models(spark, source_dir), ["dau"], grain)
+    usage = activity(open_models(spark, source_dir)["stg_events"])
+    return metric_layer.query_metrics({"fct_usage_daily": usage}, ["dau"], grain, by)
 
 
 def metric_uptime_pct(spark: SparkSession, source_dir: str, grain: str = "week") -> DataFrame:
@@ -75,7 +78,7 @@ def recent_dau(
     # Stated on the timestamp itself, the cut-off lets the Parquet reader skip older events.
     is_recent = F.col("event_ts") >= timestamp(as_of - timedelta(days=days_back))
     events = open_models(spark, source_dir)["stg_events"].where(is_recent)
-    return dashboard.recent_dau(fct_usage_daily(events), as_of, days_back)
+    return dashboard.recent_dau(activity(events), as_of, days_back)
 
 
 def region_uptime_trend(
@@ -107,9 +110,17 @@ def refresh_dashboard(
 
 
 def warehouse_sql(
-    spark: SparkSession, source_dir: str, region: str = "north_sea", min_hours: int = 3
+    spark: SparkSession,
+    source_dir: str,
+    text: str | None = None,
+    parameters: Mapping[str, Any] | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
-    """A region's assets that had long incidents, answered in SQL over the models as views."""
-    parameters = {"region": region, "min_hours": min_hours}
-    models = open_models(spark, source_dir)
-    return adhoc.run_sql(spark, models, adhoc.LONG_INCIDENTS_BY_ASSET, parameters)
+    """Run SQL over all models as views of the feeds, with values bound to ``:name`` markers.
+
+    Without a ``text`` it asks which assets of a ``region`` had incidents of at least ``min_hours``.
+    """
+    if text is None:
+        text = adhoc.LONG_INCIDENTS_BY_ASSET
+        parameters = {"region": "north_sea", "min_hours": 3, **(parameters or {})}
+    return adhoc.run_sql(spark, open_models(spark, source_dir, as_of), text, parameters)

@@ -21,7 +21,8 @@ moves AS (
 ),
 chances AS (
     FROM moves
-    UNION ALL SELECT DISTINCT state, state, (state NOT IN (SELECT state FROM moves))::INT FROM observed
+    UNION ALL
+    SELECT DISTINCT state, state, (state NOT IN (SELECT state FROM moves))::INT FROM observed
 ),
 projection AS (
     SELECT 0 AS months_ahead, state,

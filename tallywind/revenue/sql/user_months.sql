@@ -2,9 +2,9 @@
 FROM (
     SELECT m.user_id, month, coalesce(sum(twelfths), 0) AS mrr
     FROM (
-        SELECT user_id, unnest(
-            generate_series(date_trunc('month', min(start_date)), DATE '2026-01-01', INTERVAL 1 MONTH)
-        )::DATE AS month
+        SELECT user_id, unnest(generate_series(
+            date_trunc('month', min(start_date)), DATE '2026-01-01', INTERVAL 1 MONTH
+        ))::DATE AS month
         FROM paid_periods
         GROUP BY user_id
     ) m

@@ -33,13 +33,23 @@ def build_session(
     """Start a session: on ``local_cores`` cores of this machine, or where spark-submit says."""
     conf = SparkConf().setAppName("tallywind").setAll(list(SETTINGS.items()))
     if local_cores:
-        conf.setMaster(f"local[{local_cores}]")
-        conf.set("spark.sql.shuffle.partitions", str(local_cores))
-        conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(local_cores))
+        conf.setMaster(f"local[{local_cores}]").setAll(list(_local_settings(local_cores).items()))
     conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def _local_settings(cores: int) -> dict[str, str]:
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Local files are cheap to open, so even one of a few megabytes is read by several cores.
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.driver.defaultJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
+    }
+
+
 def run_together(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywind.functions.times import timestamp
-from tallywind.sources.tables import overwrite_partitions, partition_values, read_partitions
+from tallywind.sources.tables import partition_values, read_partitions
 
 PARTITIONS = ("month", "batch_id")
 
@@ -39,14 +39,14 @@ class AppendedTable:
         return rows.where(F.col(self._time).between(timestamp(first), timestamp(last)))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows of a batch as they are."""
+        """Store the rows of a batch as they are, in one file per task and month."""
         dated = rows.select(
             *self._columns,
             F.trunc(self._time, "month").alias("month"),
             F.lit(batch_id).alias("batch_id"),
         )
-        arranged = dated.hint("rebalance", "month").sortWithinPartitions(*PARTITIONS, self._time)
-        overwrite_partitions(arranged, self._path, PARTITIONS)
+        writer = dated.sortWithinPartitions(*PARTITIONS, self._time).write.partitionBy(*PARTITIONS)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
 
     def append_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the distinct rows that no earlier batch brought, and return them as stored.

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -36,13 +37,24 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        if not self._system.mkdirs(self._path(folder)):
+            raise OSError(f"could not make {folder}")
+
     def move(self, source: str, target: str) -> None:
-        """Rename ``source`` to ``target``, which must not exist yet."""
+        """Rename ``source`` to ``target``, a free name in an existing folder."""
         if self.exists(target):
             raise FileExistsError(target)
-        self._system.mkdirs(self._path(posixpath.dirname(target) or "."))
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        self._rename(self._path(source), self._path(target))
+
+    def replace(self, source: str, target: str, keep_as: str) -> None:
+        """Rename ``source`` to ``target``, keeping what was there under the name ``keep_as``."""
+        place = self._path(target)
+        if self._system.exists(place):
+            self.make_folder(posixpath.dirname(keep_as))
+            self._rename(place, self._path(keep_as))
+        self._rename(self._path(source), place)
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file."""
@@ -52,14 +64,6 @@ class Files:
         finally:
             stream.close()
 
-    def read_text(self, path: str) -> str:
-        """Read a small text file."""
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
     def session_folder(self, parent: str) -> str:
         """Make a new folder in ``parent`` that is removed when the application ends."""
         folder = self._new_folder(parent)
@@ -84,6 +88,9 @@ class Files:
 
     def _new_folder(self, parent: str) -> str:
         folder = posixpath.join(parent, unique_name())
-        if not self._system.mkdirs(self._path(folder)):
-            raise OSError(f"could not make {folder}")
+        self.make_folder(folder)
         return folder
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if not self._system.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")

@@ -1,13 +1,11 @@
 """A partitioned Parquet table into which batches are merged exactly once.
 
-A merge reads and rewrites only the partitions that its batch touches, with Spark's dynamic
-partition overwrite. That overwrite is not atomic, so the merged rows are first saved under
-``_pending``: a merge that is stopped half-way is completed from there, never computed again from
-a half-changed table. Finished batches are noted under ``_batches``. One job writes at a time.
+A merge reads only the partitions that its batch touches, writes their new content under
+``_pending`` and renames that into place, as ``write_table`` does with a whole table. A merge that
+is stopped among the renames is completed by the next, never computed again from a half-changed
+table. Finished batches are noted under ``_batches``. One job writes to a table at a time.
 """
 
-import json
-import math
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
 
@@ -16,21 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywind.sources.files import Files
-from tallywind.sources.scratch import cached
-from tallywind.sources.tables import (
-    NULL_PARTITION,
-    draft_of,
-    overwrite_partitions,
-    partition_values,
-    publish,
-    read_partitions,
-)
+from tallywind.sources.tables import NULL_PARTITION, REPLACED, estimated_bytes, read_partitions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 FINISHED = "_batches"
 PENDING = "_pending"
-ROWS_PER_TASK = 5_000_000
+READY = "ready-"
+
+# A merge within both limits is small enough for any of its partitions to be one task's work.
+SMALL_BATCH_ROWS = 2_000_000
+SMALL_STORED_BYTES = 64 * 2**20
 
 
 def adding_up(keys: Sequence[str]) -> Combine:
@@ -59,77 +53,70 @@ class MergedTable:
 
     def finished_batches(self) -> list[str]:
         """Names of the batches that have changed the table, in sorted order."""
-        return self._files.names(posixpath.join(self._path, FINISHED))
+        return self._files.names(self._inside(FINISHED))
 
     def recover(self) -> None:
-        """Complete a merge that was stopped after its rows had been saved."""
-        parent = posixpath.join(self._path, PENDING)
-        for name in self._files.names(parent):
-            pending = posixpath.join(parent, name)
-            if self._files.exists(posixpath.join(pending, "ready.json")):
-                self._complete(pending)
+        """Complete a merge that was stopped after its partitions had been written."""
+        for name in self._files.names(self._inside(PENDING)):
+            for entry in self._files.names(self._inside(PENDING, name)):
+                if entry.startswith(READY):
+                    self._swap_in(self._inside(PENDING, name), entry.removeprefix(READY))
 
     def merge(
         self, batch: str, changes: DataFrame, combine: Combine, superseded: Combine | None = None
     ) -> None:
         """Merge a batch, unless one of that name has been merged before.
 
-        ``changes`` are the rows that the batch alone would give, and ``combine(stored, changes)``
-        returns the new content of their partitions. If a change can replace a row in another
-        partition, ``superseded(table, changes)`` must return at least those stored rows.
+        ``changes`` must have the partition column, and are read twice: cache them if they are
+        costly. ``combine(stored, changes)`` returns the new content of their partitions. If a
+        change can replace a row in another partition, ``superseded(table, changes)`` must return
+        at least those stored rows.
         """
         self.recover()
-        if self._is_finished(batch):
+        if self._files.exists(self._inside(FINISHED, batch)):
+            return
+        sizes = self._partition_sizes(changes)
+        if not sizes:
             return
-        with cached(changes.select(*self._schema.names)) as changes:
-            sizes = self._partition_sizes(changes)
-            if not sizes:
-                return
-            if not self._files.exists(self._path):
-                self._create(batch, changes, sizes)
-                return
-            touched = set(sizes)
-            if superseded:
-                touched.update(self._partition_sizes(superseded(self.read(), changes)))
-            self._replace(batch, combine(self.read(touched), changes), touched)
-
-    def _create(self, batch: str, rows: DataFrame, sizes: dict[str, int]) -> None:
-        with draft_of(self._spark, self._path) as draft:
-            self._spread(rows, sizes).write.partitionBy(self._partition).parquet(draft)
-            self._files.write_text(posixpath.join(draft, FINISHED, batch), "")
-            publish(self._spark, draft, self._path)
-
-    def _replace(self, batch: str, rows: DataFrame, partitions: set[str]) -> None:
-        with self._files.recovery_folder(posixpath.join(self._path, PENDING)) as pending:
-            rows.select(*self._schema.names).write.parquet(posixpath.join(pending, "rows"))
-            note = posixpath.join(pending, "draft.json")
-            self._files.write_text(note, json.dumps([batch, sorted(partitions)]))
-            self._files.move(note, posixpath.join(pending, "ready.json"))
-            self._complete(pending)
-
-    def _complete(self, pending: str) -> None:
-        batch, partitions = json.loads(self._files.read_text(posixpath.join(pending, "ready.json")))
-        if self._is_finished(batch):
+        touched = set(sizes)
+        if superseded and self._files.exists(self._inside(FINISHED)):
+            touched.update(self._partition_sizes(superseded(self.read(), changes)))
+        stored = self.read(touched)
+        rows = combine(stored, changes).to(self._schema)
+        is_small = sum(sizes.values()) <= SMALL_BATCH_ROWS
+        if is_small and estimated_bytes(stored) <= SMALL_STORED_BYTES:
+            # Opening files is most of the work here, and rebalancing would leave it to one task.
+            cores = self._spark.sparkContext.defaultParallelism
+            rows = rows.repartition(min(len(touched), cores), self._partition)
+        else:
+            rows = rows.hint("rebalance", self._partition)
+        self._replace(batch, rows, touched if superseded else ())
+
+    def _replace(self, batch: str, rows: DataFrame, maybe_emptied: Iterable[str]) -> None:
+        with self._files.recovery_folder(self._inside(PENDING)) as pending:
+            draft = posixpath.join(pending, "draft")
+            rows.write.partitionBy(self._partition).parquet(draft)
+            for value in maybe_emptied:
+                self._files.make_folder(posixpath.join(draft, f"{self._partition}={value}"))
+            # With this rename the batch has happened; what follows can be repeated by any run.
+            self._files.move(draft, posixpath.join(pending, READY + batch))
+            self._swap_in(pending, batch)
+
+    def _swap_in(self, pending: str, batch: str) -> None:
+        if self._files.exists(self._inside(FINISHED, batch)):
             return
-        rows = self._spark.read.schema(self._schema).parquet(posixpath.join(pending, "rows"))
-        sizes = self._partition_sizes(rows)
-        overwrite_partitions(self._spread(rows, sizes), self._path, [self._partition])
-        # A dynamic overwrite passes over partitions for which no row is left.
-        for emptied in set(partitions) - set(sizes):
-            folder = posixpath.join(self._path, f"{self._partition}={emptied}")
-            rows.drop(self._partition).where("false").write.mode("overwrite").parquet(folder)
-        self._files.write_text(posixpath.join(self._path, FINISHED, batch), "")
-
-    def _is_finished(self, batch: str) -> bool:
-        return self._files.exists(posixpath.join(self._path, FINISHED, batch))
+        ready = posixpath.join(pending, READY + batch)
+        earlier = self._inside(REPLACED, posixpath.basename(pending))
+        for name in self._files.names(ready):
+            if name.startswith(f"{self._partition}="):
+                self._files.replace(
+                    posixpath.join(ready, name), self._inside(name), posixpath.join(earlier, name)
+                )
+        self._files.write_text(self._inside(FINISHED, batch), "")
 
     def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         counts = rows.groupBy(self._partition).count().collect()
         return {NULL_PARTITION if value is None else str(value): n for value, n in counts}
 
-    def _spread(self, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
-        """Arrange rows so that small partitions share a task and large ones get several."""
-        cores = self._spark.sparkContext.defaultParallelism
-        tasks = max(min(len(sizes), cores), math.ceil(sum(sizes.values()) / ROWS_PER_TASK), 1)
-        order = [self._partition, *(name for name in rows.columns if name != self._partition)]
-        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    def _inside(self, *names: str) -> str:
+        return posixpath.join(self._path, *names)

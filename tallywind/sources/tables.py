@@ -58,10 +58,8 @@ def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Make a completely written draft the table at ``path``."""
-    files = Files(spark, path)
-    if files.exists(path):
-        files.move(path, posixpath.join(_earlier_versions(path), unique_name()))
-    files.move(draft, path)
+    keep_as = posixpath.join(_earlier_versions(path), unique_name())
+    Files(spark, path).replace(draft, path, keep_as)
 
 
 def restore(spark: SparkSession, path: str) -> None:
@@ -96,10 +94,9 @@ def read_partitions(
     return rows.select(*schema.names)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``rows`` fall into, and leave all others as they are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files read, scaled to the columns kept."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

@@ -29,7 +29,8 @@ def stream_ingest_events(
     def store(batch: DataFrame, batch_id: int) -> None:
         events = _with_rejection_reason(batch)
         clean.append_new(batch_id, events.where("reason IS NULL"))
-        rejected.append(batch_id, events.where("reason IS NOT NULL").select("raw.*", "reason"))
+        unusable = events.where("reason IS NOT NULL").select("raw.*", "reason")
+        rejected.append(batch_id, unusable)
 
     job.run(job.feed("events"), store)
     return clean.read()
@@ -53,8 +54,6 @@ def stream_daily_active_users(
             changes = (
                 user_days.selectExpr("date_day", "0 AS dau", "count AS event_count")
                 .unionByName(sightings.selectExpr("date_day", "1 AS dau", "0 AS event_count"))
-                .groupBy("date_day")
-                .agg(F.sum("dau").alias("dau"), F.sum("event_count").alias("event_count"))
                 .withColumn("year", F.year("date_day"))
             )
             daily.merge(str(batch_id), changes, adding_up(["year", "date_day"]))

@@ -12,7 +12,9 @@ from tallywind.sources.scratch import cached
 from tallywind.streaming.runner import CATCH_UP, Pace, StreamJob
 from tallywind.warehouse.staging import stg_incidents, stg_telemetry
 
-RUNS_SCHEMA = "asset_id string, start timestamp_ntz, end timestamp_ntz, end_week date"
+OUTAGES_SCHEMA = """
+    asset_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, duration_hours int, end_week date
+"""
 TICKETS_SCHEMA = "incident_id string, asset_id string, start_ts timestamp_ntz, end_ts timestamp_ntz"
 READINGS_SCHEMA = "asset_id string, ts timestamp_ntz"
 EVIDENCE_SCHEMA = "incident_id string, asset_id string, ts timestamp_ntz"
@@ -25,20 +27,21 @@ def stream_outages(
     pace: Pace = CATCH_UP,
     min_hours: int = 2,
 ) -> DataFrame:
-    """Keep all outages in the table ``outage_runs`` and return those of at least ``min_hours``.
+    """Keep all outages in the table ``outages`` and return those of at least ``min_hours``.
 
-    Short runs are stored too, because a late reading can lengthen one or unite two. A batch can
-    only touch runs that end at or after its earliest reading, so older weeks are left alone.
+    Short ones are stored too, because a late reading can lengthen one or unite two. A batch can
+    only touch outages that end at or after its earliest reading, so older weeks are left alone.
     """
     job = StreamJob(spark, "outages", source_dir, output_dir, pace)
-    table = job.merged_table("outage_runs", RUNS_SCHEMA, "end_week")
+    table = job.merged_table("outages", OUTAGES_SCHEMA, "end_week")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(str(batch_id), _with_week(down_runs(batch)), _unite_runs, _runs_within_reach)
+        with cached(_as_stored(down_runs(batch))) as found:
+            table.merge(str(batch_id), found, _unite_outages, _outages_within_reach)
 
     down = stg_telemetry(job.feed("telemetry")).where(is_down())
     job.run(down.select("asset_id", "ts", "status"), store)
-    return as_outages(table.read()).where(F.col("duration_hours") >= min_hours)
+    return table.read().drop("end_week").where(F.col("duration_hours") >= min_hours)
 
 
 def stream_incident_evidence(
@@ -78,17 +81,18 @@ def stream_incident_evidence(
     return evidence.read()
 
 
-def _with_week(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("end_week", F.trunc("end", "week"))
+def _as_stored(runs: DataFrame) -> DataFrame:
+    return as_outages(runs).withColumn("end_week", F.trunc("end_ts", "week"))
 
 
-def _unite_runs(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """On each side an asset has at most one run per hour, which bounds what a task sorts."""
-    return _with_week(unite_intervals(stored.unionByName(changes), ["asset_id"]))
+def _unite_outages(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """On each side an asset has at most one outage per hour, which bounds what a task sorts."""
+    runs = stored.unionByName(changes).withColumnsRenamed({"start_ts": "start", "end_ts": "end"})
+    return _as_stored(unite_intervals(runs, ["asset_id"]))
 
 
-def _runs_within_reach(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    (first_week,) = changes.agg(F.trunc(F.min("start"), "week")).first()
+def _outages_within_reach(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    (first_week,) = changes.agg(F.trunc(F.min("start_ts"), "week")).first()
     return stored.where(F.col("end_week") >= first_week)
 
 

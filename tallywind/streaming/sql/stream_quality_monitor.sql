@@ -5,7 +5,8 @@ SELECT date_trunc('hour', loaded_at) AS load_hour, count(*) AS row_count,
 FROM (
     SELECT loaded_at, asset_id IS NULL OR ts IS NULL AS null_key,
         status IS NULL OR lower(status) NOT IN ('up', 'down') AS bad_status,
-        asset_id IS NOT NULL AND NOT EXISTS (FROM raw_assets a WHERE a.asset_id = t.asset_id) AS orphan
+        asset_id IS NOT NULL
+            AND NOT EXISTS (FROM raw_assets a WHERE a.asset_id = t.asset_id) AS orphan
     FROM raw_telemetry t
 )
 GROUP BY ALL

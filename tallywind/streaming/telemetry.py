@@ -19,7 +19,7 @@ BOARD_SHARDS = 4
 
 UPTIME_SCHEMA = """
     hour_start timestamp_ntz, region string, asset_type string,
-    readings bigint, down_readings bigint, month date
+    readings bigint, down_readings bigint, uptime_pct double, month date
 """
 QUALITY_SCHEMA = """
     load_hour timestamp_ntz, row_count bigint, null_key_rows bigint, bad_status_rows bigint,
@@ -31,12 +31,16 @@ BOARD_SCHEMA = "asset_id string, last_ts timestamp_ntz, state string, shard int"
 def stream_region_uptime(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep readings per hour, region and asset type in ``region_uptime``; return their uptime."""
+    """Keep uptime per hour, region and asset type in the table ``region_uptime`` and return it."""
     job = StreamJob(spark, "region_uptime", source_dir, output_dir, pace)
     table = job.merged_table("region_uptime", UPTIME_SCHEMA, "month")
     assets = dim_asset(spark, source_dir)
     keys = ["hour_start", "region", "asset_type"]
 
+    def add_readings(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        counts = adding_up(["month", *keys])(stored.drop("uptime_pct"), changes)
+        return counts.withColumn("uptime_pct", F.expr("(readings - down_readings) / readings"))
+
     def store(batch: DataFrame, batch_id: int) -> None:
         changes = (
             lookup(batch, assets.select("asset_id", "region", "asset_type"), ["asset_id"])
@@ -44,14 +48,14 @@ def stream_region_uptime(
             .agg(F.count("*").alias("readings"), F.count_if("down").alias("down_readings"))
             .withColumn("month", F.trunc("hour_start", "month"))
         )
-        table.merge(str(batch_id), changes, adding_up(["month", *keys]))
+        with cached(changes):
+            table.merge(str(batch_id), changes, add_readings)
 
     readings = stg_telemetry(job.feed("telemetry")).select(
         "asset_id", hour_start("ts").alias("hour_start"), (~is_up()).alias("down")
     )
     job.run(readings, store)
-    uptime = F.expr("(readings - down_readings) / readings")
-    return table.read().drop("month").withColumn("uptime_pct", uptime)
+    return table.read().drop("month")
 
 
 def stream_quality_monitor(
@@ -76,7 +80,8 @@ def stream_quality_monitor(
             )
             .withColumn("month", F.trunc("load_hour", "month"))
         )
-        table.merge(str(batch_id), changes, adding_up(["month", "load_hour"]))
+        with cached(changes):
+            table.merge(str(batch_id), changes, adding_up(["month", "load_hour"]))
 
     rows = standardise(job.feed("telemetry"), "telemetry", keep=["loaded_at"]).select(
         "asset_id",

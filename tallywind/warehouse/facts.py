@@ -50,6 +50,15 @@ def fct_usage_daily(events: DataFrame) -> DataFrame:
     return usage_by_day(events).withColumn("is_active", F.lit(1))
 
 
+def activity(events: DataFrame) -> DataFrame:
+    """The usage fact's user, day and ``is_active``, once per event instead of once per day.
+
+    Where repeats do not matter, as in a distinct count, this stands in for the fact and saves the
+    shuffle that builds it.
+    """
+    return events.selectExpr("user_id", "to_date(event_ts) AS date_day", "1 AS is_active")
+
+
 def revenue_by_day(subscriptions: DataFrame, keys: Sequence[str], until: Column) -> DataFrame:
     """``mrr_gbp`` and ``paying_users`` per key on each day before ``until`` with an active period.
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywind.functions.predicates import any_of
 from tallywind.operators.joins import lookup
 
 # Days after signup, both ends included, in which any activity counts as retained.
@@ -90,6 +91,7 @@ def mart_retention_cohorts(
     }
     retained = (
         days_since_signup(users, usage)
+        .where(any_of(in_window.values()))
         .groupBy("user_id")
         .agg(*(F.bool_or(condition).alias(name) for name, condition in in_window.items()))
     )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywind.defaults import AS_OF
+from tallywind.warehouse import dimensions, facts
 from tallywind.warehouse.catalog import open_models
 
 
@@ -50,7 +51,13 @@ def dim_asset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_time_spine(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A gap-free daily calendar that covers the revenue, usage and uptime facts."""
-    return open_models(spark, source_dir, as_of)["dim_time_spine"]
+    models = open_models(spark, source_dir, as_of)
+    # Only the first and last day matter, so events and readings need not be summed up per day.
+    return dimensions.dim_time_spine(
+        models["fct_mrr_daily"],
+        facts.activity(models["stg_events"]),
+        models["stg_telemetry"].selectExpr("to_date(ts) AS date_day"),
+    )
 
 
 def fct_asset_uptime_hourly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,8 +17,13 @@ def _as_int(column: str) -> Column:
     return F.col(column).cast("int")
 
 
+def _is_known(event_type: str) -> Column:
+    """True of nearly every event, and several times cheaper to test than cleaning its type."""
+    return F.col(event_type).isin(*EVENT_TYPES)
+
+
 def _event_type(column: str) -> Column:
-    return clean_label(column, EVENT_TYPES)
+    return F.when(_is_known(column), F.col(column)).otherwise(clean_label(column))
 
 
 # For each feed, the columns that staging rewrites. All other columns keep their values.
@@ -60,8 +65,8 @@ def standardise(raw: DataFrame, feed: str, keep: Sequence[Column | str] = ()) ->
 
 
 def has_usable_type() -> Column:
-    """The cleaned event type is neither empty nor a placeholder. Null for a null type."""
-    return ~F.col("event_type").isin(*EVENT_TYPE_PLACEHOLDERS)
+    """The event type, once cleaned, is neither empty nor a placeholder. Null for a null type."""
+    return _is_known("event_type") | ~clean_label("event_type").isin(*EVENT_TYPE_PLACEHOLDERS)
 
 
 def stg_users(users: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def stg_subscriptions(subscriptions: DataFrame) -> DataFrame:
 
 def stg_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Events that have an id and a usable type. Unknown types and null users or times stay."""
-    return standardise(events, "events", keep).where(F.isnotnull("event_id") & has_usable_type())
+    return standardise(events.where(F.isnotnull("event_id") & has_usable_type()), "events", keep)
 
 
 def stg_assets(assets: DataFrame) -> DataFrame:

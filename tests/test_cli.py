@@ -27,14 +27,18 @@ def test_every_command_has_help(capsys):
         assert "usage: tallywind" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(
-    "command", ["build_warehouse", "quality_report", "daily_full_run", "check_range"]
-)
+@pytest.mark.parametrize("command", ["quality_report", "check_range"])
 def test_violations_give_a_failure_status(spark, clean_dir, odd_dir, command):
     assert main([command, clean_dir], spark) == 0
     assert main([command, odd_dir], spark) == 1
 
 
+@pytest.mark.parametrize("command", ["build_warehouse", "daily_full_run"])
+def test_unbuilt_models_give_a_failure_status(spark, clean_dir, odd_dir, tmp_path, command):
+    assert main([command, clean_dir, str(tmp_path)], spark) == 0
+    assert main([command, odd_dir, str(tmp_path)], spark) == 1
+
+
 def test_metrics_are_served_from_a_warehouse(result_of, warehouse_dir):
     options = ["--metrics", "uptime_pct", "--grain", "year", "--by", "asset"]
     uptime = pytest.approx((16 / 24 + 4 / 6) / 2)
@@ -71,6 +75,6 @@ def test_sql_parameters_are_values_and_never_sql(result_of, warehouse_dir):
     assert tuples(result_of(*command, "region=x' OR '1' = '1")) == []
 
 
-def test_streams_take_their_pace_from_options(result_of, clean_dir):
-    outages = result_of("stream_outages", clean_dir, "--max-files", "1", "--min-hours", "2")
+def test_streams_take_their_pace_from_options(result_of, clean_dir, tmp_path):
+    outages = result_of("stream_outages", clean_dir, str(tmp_path), "--max-files", "1")
     assert_same(outages, by_plain_sql(clean_dir, "stream_outages"))

@@ -6,7 +6,6 @@ import pytest
 
 from tallywind.plans.backfill import backfill_uptime_daily
 from tallywind.plans.incremental import merge_usage_daily, upsert_incidents, upsert_telemetry
-from tallywind.sources import merged
 from tallywind.sources.files import Files
 from tallywind.sources.merged import MergedTable, adding_up
 from tallywind.sources.tables import small_table
@@ -42,28 +41,28 @@ def test_a_batch_counts_once_and_leaves_other_days_alone(counts, add, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step", "after"),
-    [
-        (Files, "move", False),
-        (merged, "overwrite_partitions", False),
-        (merged, "overwrite_partitions", True),
-    ],
+    ("step", "after"), [("move", False), ("move", True), ("replace", True), ("write_text", False)]
 )
-def test_a_stopped_merge_counts_once_even_if_another_comes_between(counts, add, owner, step, after):
-    add("a", FIRST)
-    with stopped_at(owner, step, after=after):
+@pytest.mark.parametrize("earlier_batches", ["", "a"])
+def test_a_stopped_merge_counts_once_even_if_another_comes_between(
+    counts, add, earlier_batches, step, after
+):
+    for batch in earlier_batches:
+        add(batch, FIRST)
+    with stopped_at(Files, step, after=after):
         add("b", FIRST, SECOND)
     add("c", FIRST)
     add("b", FIRST, SECOND)
-    assert tuples(counts.read()) == [(FIRST, 3), (SECOND, 1)]
+    assert tuples(counts.read()) == [(FIRST, 2 + len(earlier_batches)), (SECOND, 1)]
 
 
-@pytest.mark.parametrize("after", [False, True])
-def test_a_stopped_first_batch_counts_once(counts, add, after):
-    with stopped_at(merged, "publish", after=after):
-        add("a", FIRST)
+def test_a_stop_while_a_partition_is_out_of_place_loses_nothing(counts, add):
     add("a", FIRST)
-    assert tuples(counts.read()) == [(FIRST, 1)]
+    with stopped_at(Files, "_rename", when=lambda _, source, target: "ready-b/" in str(source)):
+        add("b", FIRST)
+    counts.recover()
+    assert tuples(counts.read()) == [(FIRST, 2)]
+    assert counts.finished_batches() == ["a", "b"]
 
 
 @pytest.mark.parametrize(
@@ -81,7 +80,7 @@ def test_a_load_goes_on_where_it_stopped_whatever_the_new_cuts(spark, tmp_path,
     job(spark, source_dir, output_dir, cuts=[])
 
     deliver(tmp_path, feed, [row for row in rows if row[-1] >= turn])
-    with stopped_at(merged, "overwrite_partitions", after=True):
+    with stopped_at(Files, "replace", after=True):
         job(spark, source_dir, output_dir, cuts=[at("2026-01-02")])
     table = job(spark, source_dir, output_dir, cuts=[at("2025-12-29"), at("2026-01-01")])
     assert_matches_sql(table, source_dir, job.__name__)

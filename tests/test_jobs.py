@@ -100,7 +100,9 @@ def test_nothing_is_built_if_landing_fails(spark, clean_dir, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
-@pytest.mark.parametrize(("session", "feeds"), [("spark", "sample_dir"), ("strict_spark", "odd_dir")])
+@pytest.mark.parametrize(
+    ("session", "feeds"), [("spark", "sample_dir"), ("strict_spark", "odd_dir")]
+)
 def test_quarantine_keeps_the_sound_rows_and_accounts_for_the_rest(
     request, session, feeds, tmp_path
 ):
@@ -146,7 +148,8 @@ def test_unapplied_plan_changes_are_set_aside_and_a_rerun_applies_none_twice(spa
             ("S1", day.date(), 20),
             ("S2", None, 1200),
         ]
-    assert [(row[0], row[-1]) for row in tuples(pq.read_table(tmp_path / "unapplied_plan_changes"))] == [
+    unapplied = pq.read_table(tmp_path / "unapplied_plan_changes")
+    assert tuples(unapplied.select(["new_subscription_id", "reason"])) == [
         ("N2", "lost_to_earlier_request"),
         ("N3", "unknown_old_subscription"),
         ("N4", "missing_change_date"),

@@ -8,15 +8,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 
-from tallywind import defaults, plain_sql
-from tallywind.learning import churn, queries
+from tallywind import plain_sql
+from tallywind.learning import queries
 from tallywind.learning.segments import SHARES, usage_profiles
 from tallywind.vocabulary import CAUSES
 from tallywind.warehouse.catalog import open_models
 from tests.feeds import at, write_feeds
-from tests.support import connect, started, tuples
+from tests.support import assert_same, connect, started, tuples
 
 CLASSIFIERS = [
     queries.predict_churn,
@@ -118,13 +117,12 @@ def test_the_forecast_is_close(results):
     assert (rows.forecast_dau - rows.actual_dau).abs().sum() <= 0.15 * rows.actual_dau.sum()
 
 
-def test_a_stored_model_scores_without_training(spark, results, sample_dir, model_dir):
-    trained = results(queries.predict_churn)
-    models = open_models(spark, sample_dir)
-    tables = [models[name] for name in ("dim_user", "stg_subscriptions", "fct_usage_daily")]
-    rows = churn.snapshots(*tables, [defaults.CHURN_SCORING_DAY])
-    scored = churn.score(PipelineModel.load(str(model_dir / "churn")), rows)
-    assert tuples(scored) == [pytest.approx(row) for row in tuples(trained)]
+@pytest.mark.parametrize("learner", CLASSIFIERS)
+def test_a_stored_model_scores_without_training(spark, results, sample_dir, model_dir, learner):
+    trained = results(learner)
+    scored = learner(spark, sample_dir, str(model_dir), retrain=False)
+    assert_same(scored.toArrow(), trained)
+    assert not (model_dir / "_replaced").exists()
 
 
 @pytest.mark.parametrize(

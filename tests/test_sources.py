@@ -81,7 +81,7 @@ def test_a_table_is_restored_after_a_stop_between_the_two_renames(spark, tmp_pat
     path = str(tmp_path / "numbers")
     write_table(spark.range(1), path)
     write_table(spark.range(2), path)
-    with stopped_at(Files, "move", when=lambda _, source, target: target == path):
+    with stopped_at(Files, "_rename", when=lambda _, source, target: str(target) == path):
         write_table(spark.range(3), path)
     restore(spark, path)
     assert tuples(pq.read_table(path)) == [(0,), (1,)]

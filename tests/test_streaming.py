@@ -89,7 +89,7 @@ def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, tmp_pat
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
-        while not (tmp_path / "outage_runs" / "_batches" / str(number)).exists():
+        while not (tmp_path / "outages" / "_batches" / str(number)).exists():
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
