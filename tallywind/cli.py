@@ -1,7 +1,7 @@
 """The command line: every job and report is a command, and its parameters are the options.
 
 A command prints its result, or stores it with ``--save``. It ends with status 1 if a model was not
-built or a check found violations, so that a scheduler can act on it.
+built or a check found violations, and with status 2 if its arguments or its input were refused.
 """
 
 import argparse
@@ -61,7 +61,8 @@ def commands() -> dict[str, Command]:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     command = commands()[options.pop("command")]
     cores, save, rows = (options.pop(name) for name in ("local_cores", "save", "rows"))
     if "interval" in options:
@@ -69,7 +70,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.get("parameters"):
         options["parameters"] = dict(options["parameters"])
 
-    result = command(spark or build_session(cores), **options)
+    try:
+        result = command(spark or build_session(cores), **options)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))
     if save:
         result = write_table(result, save)
     else:

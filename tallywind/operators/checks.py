@@ -62,17 +62,25 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> Dat
 def check_relationships(
     child: DataFrame, column: str, parent: DataFrame, field: str | None = None
 ) -> DataFrame:
-    """Each child row whose key is not in the parent's ``field``, by default of the same name.
+    """Each child row whose key is not in the parent's ``field``, by default of the same name."""
+    keys = parent.select(F.col(field or column).alias(column))
+    return mark_orphans(child, column, keys, "_orphan").where("_orphan").select(*child.columns)
+
+
+def mark_orphans(child: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
+    """Add the column ``flag``: whether the row has a key that the parent's ``column`` lacks.
 
     If the parent is too large to broadcast, only the child's distinct keys are shuffled to meet
-    it. The missing keys are usually few, and then their rows are fetched without any shuffle.
+    it. The missing keys are usually few, and then the rows are marked without being shuffled.
     """
-    rows = child.where(F.isnotnull(column))
-    keys = parent.select(F.col(field or column).alias(column))
+    keys = parent.select(column)
     if fits_broadcast(keys):
-        return lookup(rows, keys, [column], "left_anti")
-    missing = materialize(rows.select(column).distinct().join(keys, column, "left_anti"))
-    return lookup(rows, missing, [column], "left_semi")
+        known = keys.distinct().withColumn(flag, F.lit(False))
+        marked = lookup(child, known, [column], "left")
+        return marked.withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
+    missing = materialize(child.select(column).distinct().join(keys, column, "left_anti"))
+    marked = lookup(child, missing.withColumn(flag, F.lit(True)), [column], "left")
+    return marked.withColumn(flag, F.isnotnull(flag))
 
 
 def check_range(

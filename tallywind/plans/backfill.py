@@ -27,24 +27,23 @@ def backfill_uptime_daily(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    first_day: date | None = None,
+    first_day: date = date.min,
 ) -> DataFrame:
     """Bring the table ``uptime_daily`` up to date and report each asset-day that had late readings.
 
     The table first receives the figures as they stood at publication, and then the restated
     ones, after which it equals a full rebuild. Only days with a changed row are rewritten, so a
-    second run writes nothing. With ``first_day``, older readings are not even read.
+    second run writes nothing. Days before ``first_day`` are not even read.
     """
     telemetry = stg_telemetry(read_feed(spark, source_dir, "telemetry"), keep=["loaded_at"])
-    if first_day:
-        telemetry = telemetry.where(F.col("ts") >= timestamp(first_day))
-    counts = materialize(_reading_counts(telemetry))
+    counts = materialize(_reading_counts(telemetry.where(F.col("ts") >= timestamp(first_day))))
     restated = counts.where("readings > timely_readings")
 
     path = posixpath.join(output_dir or scratch_folder(spark), "uptime_daily")
     table = MergedTable(spark, path, UPTIME_SCHEMA, "date_day")
-    _update(table, _uptime(counts.where("timely_readings > 0"), "timely_up", "timely_readings"))
-    _update(table, _uptime(restated, "up", "readings"))
+    published = _uptime(counts.where("timely_readings > 0"), "timely_up", "timely_readings")
+    for figures in (published, _uptime(restated, "up", "readings")):
+        _update(table, figures, first_day)
 
     return restated.selectExpr(
         *KEY,
@@ -74,10 +73,11 @@ def _uptime(counts: DataFrame, up: str, readings: str) -> DataFrame:
     )
 
 
-def _update(table: MergedTable, figures: DataFrame) -> None:
+def _update(table: MergedTable, figures: DataFrame, first_day: date) -> None:
     """Store the figures that rest on more readings than the stored ones do."""
     table.recover()
-    stored = table.read().select(*KEY, F.col("total_hours").alias("stored_hours"))
+    recent = table.read().where(F.col("date_day") >= F.to_date(timestamp(first_day)))
+    stored = recent.select(*KEY, F.col("total_hours").alias("stored_hours"))
     newer = figures.join(stored, KEY, "left").where("total_hours > coalesce(stored_hours, 0)")
     with cached(newer.drop("stored_hours")) as changes:
         table.merge(unique_name(), changes, _replace_asset_days)

@@ -105,7 +105,7 @@ def upsert_incidents(
             batch,
             versions.withColumn("start_week", F.trunc("start_ts", "week")),
             lambda stored, changes: current_incidents(stored.unionByName(changes)),
-            superseded=lambda stored, changes: stored.join(changes, "incident_id", "left_semi"),
+            superseded=_revised_tickets,
         )
     return table.read().drop("start_week")
 
@@ -132,3 +132,7 @@ def _latest_readings(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     readings = stored.unionByName(deliveries)
     # Spark sorts on the first eight bytes of the first key, and times differ there more than ids.
     return greatest_per_key(readings, ["ts", "asset_id"], ["loaded_at", "status", "wind_speed_ms"])
+
+
+def _revised_tickets(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    return stored.join(versions.select("incident_id").distinct(), "incident_id", "left_semi")

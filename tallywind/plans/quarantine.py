@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywind.defaults import AS_OF
 from tallywind.functions.predicates import first_reason
-from tallywind.operators.checks import is_unlisted
+from tallywind.operators.checks import is_unlisted, mark_orphans
 from tallywind.operators.joins import lookup
 from tallywind.plans.build import for_each_model
 from tallywind.quality.rules import (
@@ -106,10 +106,9 @@ def _with_broken_rule(rows: DataFrame, rules: Sequence[Check], models: Models) -
         elif isinstance(rule, ValueCheck):
             reasons.append((str(rule), is_unlisted(rule.column, rule.accepted)))
         elif isinstance(rule, ParentCheck):
-            flag = f"in_{rule.parent}"
-            keys = models[rule.parent].select(rule.column, F.lit(True).alias(flag))
-            rows = lookup(rows, keys, [rule.column], "left")
-            reasons.append((str(rule), F.isnull(flag)))
+            flag = f"not_in_{rule.parent}"
+            rows = mark_orphans(rows, rule.column, models[rule.parent], flag)
+            reasons.append((str(rule), F.col(flag)))
     return rows.withColumn("reason", first_reason(reasons))
 
 

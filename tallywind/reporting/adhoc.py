@@ -36,5 +36,5 @@ def run_sql(
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run SQL in which every model is a view. Each ``:name`` is bound to a value, never to SQL."""
-    register_views(models)
+    register_views(spark, models)
     return spark.sql(text, args=dict(parameters or {}))

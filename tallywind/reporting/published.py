@@ -10,9 +10,16 @@ from tallywind.defaults import AS_OF
 from tallywind.reporting.adhoc import run_sql
 from tallywind.reporting.dashboard import DASHBOARD_MODELS, DEFAULT_DAYS_BACK, load_panels
 from tallywind.reporting.metrics import METRICS, query_metrics
+from tallywind.sources.tables import small_table
 from tallywind.warehouse.stored import read_warehouse
 
 
+def list_metrics(spark: SparkSession) -> DataFrame:
+    """The defined metrics, with what they mean and what they can be sliced by."""
+    rows = [(name, list(metric.slices), metric.description) for name, metric in METRICS.items()]
+    return small_table(spark, rows, "metric string, slices array<string>, description string")
+
+
 def show_metrics(
     spark: SparkSession,
     warehouse_dir: str,
@@ -35,7 +42,7 @@ def show_dashboard(
 ) -> DataFrame:
     """Every dashboard panel from a published warehouse."""
     tables = read_warehouse(spark, warehouse_dir, DASHBOARD_MODELS)
-    return load_panels(tables, as_of, days_back, region)
+    return load_panels(tables, as_of, days_back, region).orderBy("panel", "region", "date_day")
 
 
 def sql(

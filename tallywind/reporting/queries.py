@@ -31,9 +31,31 @@ def query_metrics(
     return metric_layer.metrics_at_grains(models, metrics, grains, by)
 
 
+def metric_mrr_gbp(
+    spark: SparkSession, source_dir: str, grain: str = "day", as_of: date = AS_OF
+) -> DataFrame:
+    """The recurring revenue metric, by day unless another grain is named."""
+    return metric_layer.query_metrics(open_models(spark, source_dir, as_of), ["mrr_gbp"], grain)
+
+
+def metric_dau(
+    spark: SparkSession, source_dir: str, grain: str = "day", by: Sequence[str] = ()
+) -> DataFrame:
+    """The active-user metric, by day unless another grain is named."""
+    usage = activity(open_models(spark, source_dir)["stg_events"])
+    return metric_layer.query_metrics({"fct_usage_daily": usage}, ["dau"], grain, by)
+
+
+def metric_uptime_pct(
+    spark: SparkSession, source_dir: str, grain: str = "week", by: Sequence[str] = ()
+) -> DataFrame:
+    """The uptime metric, by week unless another grain is named."""
+    return metric_layer.query_metrics(open_models(spark, source_dir), ["uptime_pct"], grain, by)
+
+
 def metric_mrr_monthly(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The recurring revenue metric by month, which is a sum of daily snapshots."""
-    return metric_layer.query_metrics(open_models(spark, source_dir, as_of), ["mrr_gbp"], "month")
+    return metric_mrr_gbp(spark, source_dir, "month", as_of)
 
 
 def metric_active_users_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,21 +65,7 @@ def metric_active_users_weekly(spark: SparkSession, source_dir: str) -> DataFram
 
 def metric_uptime_weekly_by_asset(spark: SparkSession, source_dir: str) -> DataFrame:
     """The uptime metric by week, sliced by asset."""
-    models = open_models(spark, source_dir)
-    return metric_layer.query_metrics(models, ["uptime_pct"], "week", ["asset"])
-
-
-def metric_dau(
-    spark: SparkSession, source_dir: str, grain: str = "day", by: Sequence[str] = ()
-) -> DataFrame:
-    """The active-user metric over the whole history, by day unless another grain is named."""
-    usage = activity(open_models(spark, source_dir)["stg_events"])
-    return metric_layer.query_metrics({"fct_usage_daily": usage}, ["dau"], grain, by)
-
-
-def metric_uptime_pct(spark: SparkSession, source_dir: str, grain: str = "week") -> DataFrame:
-    """The uptime metric of the whole fleet, by week unless another grain is named."""
-    return metric_layer.query_metrics(open_models(spark, source_dir), ["uptime_pct"], grain)
+    return metric_uptime_pct(spark, source_dir, "week", ["asset"])
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import posixpath
 from collections.abc import Collection
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,20 +121,11 @@ def read_feed(spark: SparkSession, folder: str, feed: str, arrival: bool = True)
     """
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     path = locate(spark, folder, feed)
-    rows = spark.read.parquet(path)
-    stored = dict(rows.dtypes)
     declared = {
         name: kind for name, kind in SCHEMAS[feed].items() if arrival or name != ARRIVAL_COLUMN
     }
-    missing = [name for name in declared if name not in stored]
-    if missing:
-        raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
-    return rows.select(
-        *(
-            name if stored[name] == kind else _convert(name, stored[name], kind).alias(name)
-            for name, kind in declared.items()
-        )
-    )
+    parts = [_conform(part, declared, path) for part in _read_by_schema(spark, [path])]
+    return reduce(lambda top, bottom: top.union(bottom), parts)
 
 
 def read_feeds(
@@ -146,7 +140,8 @@ def stream_feed(
     spark: SparkSession, folder: str, feed: str, max_files: int | None = None
 ) -> DataFrame:
     """Follow the files of a feed as they arrive, at most ``max_files`` in one batch."""
-    reader = spark.readStream.schema(ddl(feed))
+    # By default Spark ignores a file whose time stamp is a week older than the newest one's.
+    reader = spark.readStream.schema(ddl(feed)).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     parent, name = posixpath.split(locate(spark, folder, feed))
@@ -154,6 +149,30 @@ def stream_feed(
     return reader.parquet(posixpath.join(parent, "{" + name + "}"))
 
 
+def _read_by_schema(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """Read files in groups that agree on their types, as after a producer changed its format."""
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*paths)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    files = sorted(map(unquote, spark.read.parquet(*paths).inputFiles()))
+    half = len(files) // 2
+    return _read_by_schema(spark, files[:half]) + _read_by_schema(spark, files[half:])
+
+
+def _conform(rows: DataFrame, declared: dict[str, str], path: str) -> DataFrame:
+    stored = dict(rows.dtypes)
+    missing = [name for name in declared if name not in stored]
+    if missing:
+        raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
+    columns = [
+        name if stored[name] == kind else _convert(name, stored[name], kind).alias(name)
+        for name, kind in declared.items()
+    ]
+    return rows.select(*columns)
+
+
 def _convert(name: str, stored: str, declared: str) -> Column:
     if declared == TIME and stored == "bigint":
         return _from_micros(f"({name} - pmod({name}, 1000)) div 1000")

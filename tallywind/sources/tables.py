@@ -99,10 +99,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> None:
+def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     """Expose each table to ``spark.sql`` under its name."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    run_together(spark, lambda name: tables[name].createOrReplaceTempView(name), tables)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

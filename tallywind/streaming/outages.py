@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywind.fleet.outages import as_outages, down_runs
 from tallywind.functions.predicates import is_down
-from tallywind.functions.times import HOUR, time_slot, timestamp
+from tallywind.functions.times import HOUR, hour_start, timestamp
 from tallywind.operators.intervals import unite_intervals
 from tallywind.operators.joins import union_all
 from tallywind.sources.scratch import cached
@@ -99,17 +99,24 @@ def _outages_within_reach(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def _pair(tickets: DataFrame, readings: DataFrame) -> DataFrame:
     """Join on asset and clock hour, so that a ticket only meets the readings around its own time.
 
-    Tickets are first cut to the span of the readings, which tames any with a mistyped year.
+    Tickets are cut to the span of the readings, which tames any with a mistyped year. Within each
+    hour a ticket's versions are united, so that a reading meets it once however often it changed.
     """
     first, last = readings.agg(F.min("ts"), F.max("ts")).first()
-    first, last = (timestamp(each) if each else F.lit(None) for each in (first, last))
-    hours = F.sequence(
-        time_slot(F.greatest("start_ts", first), HOUR), time_slot(F.least("end_ts", last), HOUR)
-    )
-    return (
+    if first is None:
+        return readings.withColumn("incident_id", F.lit(None).cast("string"))
+    first, last, step = timestamp(first), timestamp(last), F.lit(HOUR)
+    hours = F.sequence(hour_start(F.greatest("start_ts", first)), F.least("end_ts", last), step)
+    keys = ["incident_id", "asset_id", "hour"]
+    pieces = (
         tickets.where((F.col("start_ts") <= last) & (F.col("end_ts") > first))
         .withColumn("hour", F.explode(hours))
-        .join(readings.withColumn("hour", time_slot("ts", HOUR)), ["asset_id", "hour"])
-        .where("start_ts <= ts AND ts < end_ts")
+        .groupBy(*keys, F.greatest("start_ts", "hour").alias("start"))
+        .agg(F.max("end_ts").alias("end"))
+    )
+    return (
+        unite_intervals(pieces, keys)
+        .join(readings.withColumn("hour", hour_start("ts")), ["asset_id", "hour"])
+        .where("start <= ts AND ts < end")
         .select("incident_id", "asset_id", "ts")
     )

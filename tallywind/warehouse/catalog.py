@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -247,18 +248,20 @@ MODELS = {model.name: model for model in (*_STAGING, *_DIMENSIONS_AND_FACTS, *_M
 
 
 class Models(Mapping[str, DataFrame]):
-    """The models by name, as lazy DataFrames that are defined when they are first asked for."""
+    """The models by name, as lazy DataFrames that are defined when any thread first asks."""
 
     def __init__(self, read: Callable[[str], DataFrame], as_of: date = AS_OF):
         """``read`` returns the raw rows of the feed with a given name."""
         self._read = read
         self._as_of = as_of
         self._frames: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in MODELS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames.setdefault(name, self.define(name))
-        return self._frames[name]
+        with self._locks[name]:
+            if name not in self._frames:
+                self._frames[name] = self.define(name)
+            return self._frames[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(MODELS)
@@ -274,7 +277,8 @@ class Models(Mapping[str, DataFrame]):
 
     def use(self, name: str, rows: DataFrame) -> None:
         """Let ``rows``, usually a stored copy, stand for the model from now on."""
-        self._frames[name] = rows
+        with self._locks[name]:
+            self._frames[name] = rows
 
 
 def open_models(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> Models:

@@ -39,6 +39,18 @@ def test_unbuilt_models_give_a_failure_status(spark, clean_dir, odd_dir, tmp_pat
     assert main([command, odd_dir, str(tmp_path)], spark) == 1
 
 
+def test_a_refused_request_is_explained(spark, warehouse_dir, capsys):
+    with pytest.raises(SystemExit) as stop:
+        main(["show_metrics", warehouse_dir, "--metrics", "arr"], spark)
+    assert stop.value.code == 2
+    assert "unknown metric 'arr'" in capsys.readouterr().err
+
+
+def test_the_metrics_are_listed(result_of):
+    names = result_of("list_metrics")["metric"].to_pylist()
+    assert sorted(names) == ["dau", "mrr_gbp", "uptime_pct"]
+
+
 def test_metrics_are_served_from_a_warehouse(result_of, warehouse_dir):
     options = ["--metrics", "uptime_pct", "--grain", "year", "--by", "asset"]
     uptime = pytest.approx((16 / 24 + 4 / 6) / 2)

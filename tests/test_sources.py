@@ -39,6 +39,16 @@ def test_times_read_the_same_however_they_are_stored(strict_spark, tmp_path, val
     assert tuples(assets.select("installed_at")) == [(at(expected),)]
 
 
+def test_a_folder_may_mix_nanoseconds_and_microseconds(spark, tmp_path):
+    folder = tmp_path / "with space" / "raw_users"
+    folder.mkdir(parents=True)
+    users = arrow_table("users", clean_feeds()["users"])
+    in_nanos = users.set_column(1, "created_at", users["created_at"].cast(pa.timestamp("ns")))
+    for number, table in enumerate([in_nanos, users, users, in_nanos]):
+        pq.write_table(table, folder / f"part-{number}.parquet")
+    assert tuples(read_feed(spark, str(folder.parent), "users")) == sorted(tuples(users) * 4)
+
+
 def test_other_types_are_converted_and_extra_columns_dropped(spark, tmp_path):
     day = at("2025-01-01")
     folder = write_assets(tmp_path, [day], asset_id=[7], capacity_kw=[11.6], note=["z"])

@@ -1,5 +1,6 @@
 """Streams end with the batch answer, whatever the order of arrival, the cuts and the restarts."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -64,10 +65,12 @@ def test_unusable_events_are_set_aside_unchanged(spark, tmp_path):
     assert tuples(stored.drop("month", "batch_id")) == rejected
 
 
-def test_a_late_reading_unites_outages_across_the_end_of_a_week(spark, tmp_path):
+def test_a_reading_in_an_old_file_unites_outages_across_the_end_of_a_week(spark, tmp_path):
     source_dir = deliver(tmp_path, "telemetry", down("2026-01-04 22:00", "2026-01-05 00:00"))
     assert outages.stream_outages(spark, source_dir, str(tmp_path)).isEmpty()
     deliver(tmp_path, "telemetry", down("2026-01-04 23:00"))
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(tmp_path / "raw_telemetry.parquet" / "part-1.parquet", (a_year_ago, a_year_ago))
     assert tuples(outages.stream_outages(spark, source_dir, str(tmp_path))) == [
         ("A1", at("2026-01-04 22:00"), at("2026-01-05 01:00"), 3)
     ]
