@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywind.operators.joins import union_all
 from tallywind.sources.scratch import materialize
 
 
@@ -13,24 +14,30 @@ def trace_to_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     has the column ``root``. Loops, and chains that begin elsewhere, are left out.
 
     Every pass lets each unresolved node jump to its ancestor's ancestor, so a chain of length n
-    takes about log2(n) passes. Unresolved nodes never share an ancestor, so no join key is hot.
-    A pass that resolves nothing proves that no deeper node exists.
+    takes about log2(n) passes, and each pass writes only the nodes that jumped. Unresolved nodes
+    never share an ancestor, so no join key is hot.
     """
-    state = materialize(
+    latest = materialize(
         links.join(roots, F.col("parent") == F.col("root"), "left").selectExpr(
             "node", "parent AS ancestor", "1 AS depth", "root IS NOT NULL AS resolved"
         )
     )
-    previously, unresolved = None, state.where("NOT resolved").count()
-    while unresolved and unresolved != previously:
-        state = materialize(state.where("resolved").unionByName(_jump(state)))
-        previously, unresolved = unresolved, state.where("NOT resolved").count()
-    return state.where("resolved").selectExpr("node", "ancestor AS root", "depth")
+    resolved = [latest.where("resolved")]
+    while _may_go_deeper(latest):
+        unresolved = latest.where("NOT resolved")
+        latest = materialize(_jump(unresolved, union_all([*resolved, unresolved])))
+        resolved.append(latest.where("resolved"))
+    return union_all(resolved).selectExpr("node", "ancestor AS root", "depth")
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    """Move unresolved nodes on; those whose ancestor is neither a root nor a node drop out."""
-    below, above = state.where("NOT resolved").alias("below"), state.alias("above")
+def _may_go_deeper(latest: DataFrame) -> bool:
+    """Some nodes are left, and the last pass resolved others: if not, none can lie below those."""
+    return bool(latest.agg(F.bool_or("resolved") & ~F.bool_and("resolved")).first()[0])
+
+
+def _jump(unresolved: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move nodes on to their ancestor's ancestor. Those whose ancestor is unknown drop out."""
+    below, above = unresolved.alias("below"), nodes.alias("above")
     return below.join(above, F.expr("below.ancestor = above.node")).selectExpr(
         "below.node", "above.ancestor", "below.depth + above.depth AS depth", "above.resolved"
     )

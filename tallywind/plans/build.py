@@ -22,7 +22,7 @@ from tallywind.sources.tables import (
     write_tables,
 )
 from tallywind.warehouse.catalog import MODELS, Model, Models, open_models
-from tallywind.warehouse.stored import laid_out
+from tallywind.warehouse.stored import write_model
 
 BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
 
@@ -104,8 +104,7 @@ def _check_and_publish(model: Model, models: Models, path: str) -> Audit:
             models.use(model.name, write_table(rows, path))
         return result
     with draft_of(rows.sparkSession, path) as draft:
-        laid_out(rows).write.parquet(draft)
-        result = audit(read_like(rows, draft), model.checks, models)
+        result = audit(write_model(model.name, rows, draft), model.checks, models)
         if not result.failed_checks:
             publish(rows.sparkSession, draft, path)
             models.use(model.name, read_like(rows, path))

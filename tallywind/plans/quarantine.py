@@ -1,6 +1,5 @@
 """A build that publishes every model, by first moving offending rows into quarantine tables."""
 
-import posixpath
 from collections.abc import Sequence
 from datetime import date
 
@@ -23,10 +22,10 @@ from tallywind.quality.rules import (
 )
 from tallywind.sources.feeds import id_column, read_feed
 from tallywind.sources.scratch import materialize, scratch_folder
-from tallywind.sources.tables import small_table, write_table, write_tables
+from tallywind.sources.tables import small_table, write_tables
 from tallywind.warehouse.catalog import Model, Models, open_models
 from tallywind.warehouse.staging import staged_columns, standardise
-from tallywind.warehouse.stored import laid_out
+from tallywind.warehouse.stored import replace_model
 
 # Rules that later models would fail on, applied here on top of the staging model's own checks.
 EXTRA_CHECKS = {
@@ -52,8 +51,8 @@ def build_warehouse_quarantined(
 
     def build(model: Model, _: Sequence[tuple]) -> tuple[str, int, int]:
         if model.parents:
-            path = posixpath.join(warehouse_dir, model.name)
-            stored, quarantined_rows = write_table(laid_out(models.define(model.name)), path), 0
+            stored = replace_model(model.name, models.define(model.name), warehouse_dir)
+            quarantined_rows = 0
         else:
             (feed,) = model.inputs
             kept, rejected = screen(read_feed(spark, source_dir, feed), model, models)

@@ -7,12 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywind.session import run_together
 from tallywind.sources.files import Files
+from tallywind.sources.tables import draft_of, estimated_bytes, publish, read_like
 from tallywind.warehouse.catalog import MODELS
 
+# The facts that grow with both the calendar and the number of users or assets.
+LARGE_DAILY_FACTS = ("fct_usage_daily", "fct_asset_uptime_daily")
 
-def laid_out(rows: DataFrame) -> DataFrame:
-    """Sort a daily model's files by day, so that a filter on days skips most of their pages."""
-    return rows.sortWithinPartitions("date_day") if "date_day" in rows.columns else rows
+# Below this size, a folder for each day would hold files too small to be worth opening.
+PARTITION_FROM_BYTES = 32 * 2**30
+
+
+def write_model(name: str, rows: DataFrame, path: str) -> DataFrame:
+    """Write a model to a new folder so that a filter on days reads little, and read it back.
+
+    A large daily fact is partitioned by day. Other daily models are sorted by day within their
+    files, which lets Parquet skip most pages.
+    """
+    if name in LARGE_DAILY_FACTS and estimated_bytes(rows) >= PARTITION_FROM_BYTES:
+        writer = rows.hint("rebalance", "date_day").write.partitionBy("date_day")
+    elif "date_day" in rows.columns:
+        writer = rows.sortWithinPartitions("date_day").write
+    else:
+        writer = rows.write
+    writer.parquet(path)
+    return read_like(rows, path)
+
+
+def replace_model(name: str, rows: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Replace a model's table in the warehouse and return it as stored."""
+    path = posixpath.join(warehouse_dir, name)
+    with draft_of(rows.sparkSession, path) as draft:
+        write_model(name, rows, draft)
+        publish(rows.sparkSession, draft, path)
+    return read_like(rows, path)
 
 
 def read_warehouse(

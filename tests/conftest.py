@@ -14,7 +14,11 @@ def spark(tmp_path_factory):
     warehouse = str(tmp_path_factory.mktemp("spark-warehouse"))
     session = build_session(
         local_cores=min(os.cpu_count(), 8),
-        settings={"spark.driver.memory": "6g", "spark.sql.warehouse.dir": warehouse},
+        settings={
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": warehouse,
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -6,7 +6,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from numpy.testing import assert_allclose
 
 from tallywind import plain_sql
 from tallywind.sources.feeds import ddl
@@ -34,8 +37,14 @@ def assert_same(actual, expected):
     """Two Arrow tables have the same columns, types and rows, up to rounding in doubles."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    for row, wanted in zip(tuples(actual), tuples(expected), strict=True):
-        assert row == wanted or all(map(_close, row, wanted)), f"{row} != {wanted}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        values, wanted = actual[name], expected[name]
+        if pa.types.is_floating(values.type):
+            assert values.is_null() == wanted.is_null(), name
+            assert_allclose(values.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9, err_msg=name)
+        else:
+            assert values == wanted, name
 
 
 def connect(source_dir):
@@ -105,7 +114,8 @@ def _order(row):
     return exact, doubles
 
 
-def _close(value, wanted):
-    if isinstance(value, float) and isinstance(wanted, float):
-        return value == pytest.approx(wanted, rel=1e-9, abs=1e-9, nan_ok=True)
-    return value == wanted
+def _in_order(table):
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    doubles = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(number): column for number, column in enumerate(exact + doubles)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -13,7 +13,8 @@ from tallywind.plans.landing import land_bronze
 from tallywind.plans.quarantine import build_warehouse_quarantined
 from tallywind.revenue.queries import apply_plan_changes
 from tallywind.sources.feeds import SCHEMAS, WAREHOUSE_FEEDS, SchemaError
-from tallywind.warehouse.catalog import MODELS
+from tallywind.warehouse import stored
+from tallywind.warehouse.catalog import MODELS, open_models
 from tests.feeds import at, clean_feeds, write_feeds
 from tests.support import (
     Stop,
@@ -22,6 +23,7 @@ from tests.support import (
     by_plain_sql,
     connect,
     data_files,
+    physical_plan,
     stopped_at,
     tuples,
 )
@@ -49,6 +51,16 @@ def test_clean_feeds_publish_every_model(clean_dir, warehouse_dir):
         assert_same(pq.read_table(f"{warehouse_dir}/{name}"), by_plain_sql(clean_dir, name))
 
 
+def test_a_large_daily_fact_is_partitioned_by_day(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "PARTITION_FROM_BYTES", 0)
+    name = "fct_asset_uptime_daily"
+    written = stored.replace_model(name, open_models(spark, odd_dir)[name], str(tmp_path))
+    assert_matches_sql(written, odd_dir, name)
+    one_day = stored.read_warehouse(spark, str(tmp_path))[name].where("date_day = '2025-12-28'")
+    assert dict(one_day.dtypes) == dict(written.dtypes)
+    assert "PartitionFilters: [isnotnull(date_day" in physical_plan(one_day)
+
+
 def test_a_failed_check_keeps_earlier_tables_and_spares_other_branches(spark, clean_dir, tmp_path):
     warehouse = tmp_path / "warehouse"
     build_warehouse(spark, clean_dir, str(warehouse))
