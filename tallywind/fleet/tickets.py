@@ -112,24 +112,25 @@ def incident_cause_totals(incidents: DataFrame, assets: DataFrame) -> DataFrame:
     counts = (
         lookup(incidents, assets.select("asset_id", "region"), ["asset_id"], "left")
         .groupBy("region", "cause", hours.alias("hours"))
-        .agg(F.count("*").alias("n"), F.count_if(F.col("severity") == "high").alias("high"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("severity") == "high").alias("high"))
     )
     level = F.expr("array('cause', 'region', 'all')[grouping(region) + grouping(cause)]")
     levels = [["region", "cause", "hours"], ["region", "hours"], ["hours"]]
     subtotals = counts.groupingSets(levels, "region", "cause", "hours").agg(
-        level.alias("level"), F.sum("n").alias("n"), F.sum("high").alias("high")
+        level.alias("level"), F.sum("count").alias("count"), F.sum("high").alias("high")
     )
     # The grand total has a row even if there are no tickets.
-    nothing = incidents.sparkSession.sql("SELECT 'all' AS level, 0L AS n, 0L AS high")
+    nothing = incidents.sparkSession.sql("SELECT 'all' AS level, 0L AS count, 0L AS high")
     keys = ["level", "region", "cause"]
+    mean_hours = F.expr("sum(hours * count) / sum(count) FILTER (WHERE hours IS NOT NULL)")
     return (
         union_all([subtotals, nothing])
-        .withColumn("p90", covers_percent(keys, "hours", "n", 90))
+        .withColumn("p90", covers_percent(keys, "hours", 90))
         .groupBy(*keys)
         .agg(
-            F.sum("n").alias("incident_count"),
+            F.sum("count").alias("incident_count"),
             F.sum("high").alias("high_count"),
-            F.expr("sum(hours * n) / sum(n) FILTER (WHERE hours IS NOT NULL)").alias("mttr_hours"),
+            mean_hours.alias("mttr_hours"),
             F.min("p90").alias("p90_hours"),
         )
     )

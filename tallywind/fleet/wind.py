@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import has_plausible_wind
 from tallywind.functions.times import HOUR, seconds_between, time_slot
-from tallywind.operators.joins import lookup, union_all
+from tallywind.operators.joins import lookup
 from tallywind.operators.quantiles import covers_percent
 from tallywind.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def wind_anomalies(
     medians = materialize(
         readings.groupBy(*keys, "wind_speed_ms")
         .count()
-        .withColumn("upper_half", covers_percent(keys, "wind_speed_ms", "count", 50))
+        .withColumn("upper_half", covers_percent(keys, "wind_speed_ms", 50))
         .groupBy(*keys)
         .agg(F.min("upper_half").alias("median_wind_ms"))
     )
@@ -92,8 +92,8 @@ def fill_missing_wind(telemetry: DataFrame, reach: timedelta = MAX_INTERPOLATION
     A time without a plausible value takes the straight line between the asset's measurements
     before and after it, if both lie within ``reach``.
 
-    An asset's history is never sorted as a whole. It is cut into slots as wide as the reach, and
-    only the slots with a bad value, and their neighbours, take part in the repair.
+    An asset's history is cut into slots as wide as the reach, and only the slots with a bad value,
+    and their neighbours, take part in the repair.
     """
     wind = F.when(has_plausible_wind(), F.col("wind_speed_ms"))
     readings = telemetry.select(
@@ -111,7 +111,7 @@ def fill_missing_wind(telemetry: DataFrame, reach: timedelta = MAX_INTERPOLATION
     )
     points = (
         lookup(readings, around_gaps, ["asset_id", "slot"], "left_semi")
-        .groupBy("asset_id", "slot", "ts")
+        .groupBy("asset_id", "ts")
         .agg(F.avg("wind").alias("wind"))
     )
     since = seconds_between("before.ts", "ts").cast("double")
@@ -130,19 +130,31 @@ def fill_missing_wind(telemetry: DataFrame, reach: timedelta = MAX_INTERPOLATION
 def _gaps_with_neighbours(points: DataFrame) -> DataFrame:
     """The points without wind, each with the measured points ``before`` and ``after`` it.
 
-    Every slot borrows the one nearest measurement from the slot on either side.
+    A gateway can report every millisecond, so points are only sorted within a minute. A minute
+    with a gap borrows the nearest measurement on either side from a table of one row per minute.
     """
-    points = points.withColumn("measured", F.when(F.isnotnull("wind"), F.struct("ts", "wind")))
+    points = points.select(
+        "asset_id",
+        time_slot("ts", timedelta(minutes=1)).alias("minute"),
+        F.when(F.isnotnull("wind"), F.struct("ts", "wind")).alias("measured"),
+        "ts",
+    )
+    among_minutes = "IGNORE NULLS OVER (PARTITION BY asset_id ORDER BY minute)"
     borrowed = (
-        points.where("wind IS NOT NULL")
-        .groupBy("asset_id", "slot")
-        .agg(F.min("measured").alias("first"), F.max("measured").alias("last"))
-        .selectExpr("asset_id", "stack(2, slot - 1, first, slot + 1, last) AS (slot, measured)")
+        points.groupBy("asset_id", "minute")
+        .agg(
+            F.min("measured").alias("first"),
+            F.max("measured").alias("last"),
+            F.bool_or(F.isnull("measured")).alias("has_gap"),
+        )
+        .selectExpr("*", f"array(lag(last) {among_minutes}, lead(first) {among_minutes}) AS near")
+        .where("has_gap")
+        .selectExpr("asset_id", "minute", "explode(array_compact(near)) AS measured")
         .withColumn("ts", F.col("measured.ts"))
     )
-    nearest = "IGNORE NULLS OVER (PARTITION BY asset_id, slot ORDER BY ts)"
-    neighbours = union_all([points, borrowed]).selectExpr(
-        "*", f"lag(measured) {nearest} AS before", f"lead(measured) {nearest} AS after"
+    in_minute = "IGNORE NULLS OVER (PARTITION BY asset_id, minute ORDER BY ts)"
+    neighbours = points.unionByName(borrowed).selectExpr(
+        "*", f"lag(measured) {in_minute} AS before", f"lead(measured) {in_minute} AS after"
     )
     return neighbours.where("measured IS NULL")
 

@@ -1,23 +1,57 @@
-"""Exact quantiles from value counts.
+"""Exact lower quantiles: the least value that a given percentage of a group does not exceed.
 
-Spark's own exact percentile gathers a group's values in one aggregation buffer in memory. Counting
-equal values first leaves a window, which can spill, with only one row per distinct value.
+Spark's own exact percentile gathers a group's values in the memory of one task. These operators
+work on a table of value counts instead, held in the column ``count``. Shares are compared in whole
+numbers and have no rounding error.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def covers_percent(keys: Sequence[str], value: str, count: str, percent: int) -> Column:
-    """In a table of value counts, ``value`` where at least ``percent`` % do not exceed it.
+def covers_percent(keys: Sequence[str], value: str, percent: int) -> Column:
+    """``value`` where it is at least the group's quantile, and null in the other rows.
 
-    It is null in the other rows, so its minimum over a group is the group's lower quantile. Null
-    values are not counted. The comparison is made in whole numbers and has no rounding error.
+    Its minimum over a group is therefore the quantile. Null values are not counted. One task
+    sorts a group's distinct values, so use ``wide_range_quantile`` where those can be many.
     """
-    in_order = Window.partitionBy(*keys).orderBy(value)
-    counted = F.sum(F.when(F.col(value).isNotNull(), F.col(count)))
-    so_far = counted.over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    total = counted.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    so_far, total = _running_and_total(keys, value)
     return F.when(so_far * 100 >= total * percent, F.col(value))
+
+
+def wide_range_quantile(
+    counts: DataFrame, keys: Sequence[str], value: str, percent: int, band_width: int
+) -> DataFrame:
+    """Each group's ``quantile`` of a whole-numbered value. Neither keys nor values may be null.
+
+    It first finds the band of ``band_width`` values in which the quantile lies, and then looks
+    only inside that band. No task sorts more than a group's bands or one band's values.
+    """
+    banded = counts.select(*keys, value, "count", F.floor(F.col(value) / band_width).alias("band"))
+    so_far, total = _running_and_total(keys, "band")
+    deciding_band = (
+        banded.groupBy(*keys, "band")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("needed", total * percent - (so_far - F.col("count")) * 100)
+        .where("needed > 0 AND needed <= count * 100")
+        .drop("count")
+    )
+    within_band, _ = _running_and_total([*keys, "band"], value)
+    return (
+        banded.join(deciding_band, [*keys, "band"])
+        .withColumn("covering", F.when(within_band * 100 >= F.col("needed"), F.col(value)))
+        .groupBy(*keys, "band")
+        .agg(F.min("covering").alias("quantile"))
+        .drop("band")
+    )
+
+
+def _running_and_total(keys: Sequence[str], value: str) -> tuple[Column, Column]:
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    counted = F.sum(F.when(F.isnotnull(value), F.col("count")))
+    return (
+        counted.over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        counted.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    )

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywind.functions.times import DAY, seconds_between
+from tallywind.functions.times import DAY, SECONDS_PER_HOUR, seconds_between
 from tallywind.operators.joins import union_all
-from tallywind.operators.quantiles import covers_percent
+from tallywind.operators.quantiles import wide_range_quantile
+from tallywind.sources.scratch import materialize
 from tallywind.sources.tables import small_table
 
 
@@ -57,19 +58,16 @@ def arrival_delays(rows: DataFrame, time: str) -> DataFrame:
 def summarise_delays(delays: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the rows that came over a day late or before their own time, and the worst delays.
 
-    The exact 99th percentile is taken from counts per second of delay.
+    The exact 99th percentile is taken from counts per second of delay. A day on which history was
+    loaded again has millions of those, so they are searched hour by hour.
     """
     delay, count = F.col("delay"), F.col("count")
-    return (
-        delays.groupBy(*keys, "delay")
-        .count()
-        .withColumn("tail", covers_percent(keys, "delay", "count", 99))
-        .groupBy(*keys)
-        .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(delay > DAY.total_seconds(), count).otherwise(0)).alias("late_rows"),
-            F.sum(F.when(delay < 0, count).otherwise(0)).alias("early_rows"),
-            F.max(delay).alias("max_delay_seconds"),
-            F.min("tail").alias("p99_delay_seconds"),
-        )
+    counts = materialize(delays.groupBy(*keys, "delay").count())
+    totals = counts.groupBy(*keys).agg(
+        F.sum(count).alias("row_count"),
+        F.sum(F.when(delay > DAY.total_seconds(), count).otherwise(0)).alias("late_rows"),
+        F.sum(F.when(delay < 0, count).otherwise(0)).alias("early_rows"),
+        F.max(delay).alias("max_delay_seconds"),
     )
+    tail = wide_range_quantile(counts, keys, "delay", 99, band_width=SECONDS_PER_HOUR)
+    return totals.join(tail.withColumnRenamed("quantile", "p99_delay_seconds"), keys)

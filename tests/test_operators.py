@@ -12,7 +12,7 @@ from tallywind.operators.intervals import find_runs, merge_periods
 from tallywind.operators.joins import lookup
 from tallywind.operators.markov import project
 from tallywind.operators.numbering import number_rows
-from tallywind.operators.quantiles import covers_percent
+from tallywind.operators.quantiles import covers_percent, wide_range_quantile
 from tallywind.operators.sweeps import active_totals
 from tallywind.operators.versions import greatest_per_key, least_per_key
 from tallywind.sources.tables import small_table
@@ -102,8 +102,10 @@ def test_the_lower_quantile_is_exact(spark, percent):
         expected.append((size, values[-(-size * percent // 100) - 1]))
     frame = small_table(spark, [*rows, (0, None), (2, None)], "key int, value int")
     counts = frame.groupBy("key", "value").count()
-    marked = counts.withColumn("mark", covers_percent(["key"], "value", "count", percent))
+    marked = counts.withColumn("mark", covers_percent(["key"], "value", percent))
     assert Counter(tuples(marked.groupBy("key").agg(F.min("mark")))) == Counter(expected)
+    by_bands = wide_range_quantile(counts.dropna(), ["key"], "value", percent, band_width=7)
+    assert Counter(tuples(by_bands)) == Counter(expected[1:])
 
 
 def test_null_is_the_least_version_and_nan_the_greatest(spark):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query survives large, skewed data."""
 
 import re
+import sys
 
 import pytest
 
@@ -13,6 +14,14 @@ from tallywind.warehouse import queries as warehouse
 from tests.support import physical_plan
 
 
+@pytest.fixture(autouse=True)
+def uncut_plans(monkeypatch):
+    """Keep the steps that would be written to a scratch table visible in the plan."""
+    for name, module in list(sys.modules.items()):
+        if name.startswith("tallywind.") and hasattr(module, "materialize"):
+            monkeypatch.setattr(module, "materialize", lambda rows: rows)
+
+
 def paths_to_scans(frame):
     """For each file scan in the plan, the operators above it, nearest first."""
     above = []
@@ -38,7 +47,11 @@ def paths_to_scans(frame):
         product.usage_by_plan,
         fleet.asset_reliability_scorecard,
         fleet.asset_hour_grid,
+        fleet.telemetry_completeness,
+        fleet.wind_anomalies,
         fleet.fill_missing_wind,
+        fleet.reconcile_outages,
+        fleet.incident_cause_totals,
         fleet.incident_downtime_daily,
         fleet.peak_open_incidents,
         quality.feed_lateness,
