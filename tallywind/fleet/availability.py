@@ -3,9 +3,10 @@
 import math
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywind.functions.predicates import has_plausible_wind, is_up
 from tallywind.functions.times import HOUR, timestamp
 from tallywind.operators.joins import union_all
 from tallywind.operators.sweeps import accumulate
@@ -13,12 +14,14 @@ from tallywind.sources.scratch import materialize
 
 HOURS_PER_DAY = 24
 
+# A typical offshore turbine starts, reaches its rating and shuts down at these wind speeds.
+CUT_IN_MS, RATED_MS, CUT_OUT_MS = 3.0, 12.0, 25.0
+
 
 def capacity_availability(daily: DataFrame, assets: DataFrame) -> DataFrame:
     """Per day and region, the uptime of the reporting turbines, weighted by their rating."""
-    turbines = assets.where("asset_type = 'turbine' AND capacity_kw > 0")
     return (
-        daily.join(turbines, "asset_id")
+        daily.join(_turbines(assets), "asset_id")
         .groupBy("date_day", "region")
         .agg(
             F.sum("capacity_kw").alias("reporting_kw"),
@@ -28,6 +31,31 @@ def capacity_availability(daily: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def lost_generation_daily(telemetry: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per day and region, the energy that the wind offered the turbines and what downtime cost.
+
+    An hour down in a gale loses far more than one in a calm, which uptime cannot show. A turbine's
+    readings with plausible wind stand for all hours in which it reported that day; a turbine
+    without any adds nothing.
+    """
+    wind = F.col("wind_speed_ms")
+    rising = (F.least(wind, F.lit(RATED_MS)) ** 3 - CUT_IN_MS**3) / (RATED_MS**3 - CUT_IN_MS**3)
+    output = F.when(wind.between(CUT_IN_MS, CUT_OUT_MS), rising).when(has_plausible_wind(), 0.0)
+    asset_days = telemetry.groupBy("asset_id", F.to_date("ts").alias("date_day")).agg(
+        (F.avg(output) * _reported_hours()).alias("full_load_hours"),
+        (F.avg(output * (~is_up()).cast("int")) * _reported_hours()).alias("lost_hours"),
+    )
+    return (
+        asset_days.join(_turbines(assets), "asset_id")
+        .groupBy("date_day", "region")
+        .agg(
+            F.expr("sum(capacity_kw * full_load_hours)").alias("potential_kwh"),
+            F.expr("sum(capacity_kw * lost_hours)").alias("lost_kwh"),
+        )
+        .withColumn("energy_availability", 1 - F.try_divide("lost_kwh", "potential_kwh"))
+    )
+
+
 def asset_hour_grid(
     assets: DataFrame, telemetry: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
@@ -62,11 +90,10 @@ def telemetry_completeness(assets: DataFrame, telemetry: DataFrame) -> DataFrame
     """Per day and region, the share of the expected hourly readings that came.
 
     Days run from the first to the last reading of any asset, registered or not. An asset is
-    expected from the day of its installation, or always if that is unknown. The hours in which
-    it reported are kept as bits of one number, so repeats cost nothing.
+    expected from the day of its installation, or always if that is unknown.
     """
     asset_days = telemetry.groupBy("asset_id", F.to_date("ts").alias("at")).agg(
-        F.expr("bit_count(bit_or(shiftleft(1, hour(ts))))").alias("hours")
+        _reported_hours().alias("hours")
     )
     register = assets.withColumn("registered", F.lit(True))
     is_expected = F.expr("registered AND (installed_at IS NULL OR installed_at <= at)")
@@ -102,3 +129,12 @@ def telemetry_completeness(assets: DataFrame, telemetry: DataFrame) -> DataFrame
             f"hours / ({HOURS_PER_DAY} * expected) AS completeness",
         )
     )
+
+
+def _turbines(assets: DataFrame) -> DataFrame:
+    return assets.where("asset_type = 'turbine' AND capacity_kw > 0")
+
+
+def _reported_hours() -> Column:
+    """Distinct hours among a day's readings, kept as bits of one number to spare a shuffle."""
+    return F.expr("bit_count(bit_or(shiftleft(1, hour(ts))))")

@@ -74,6 +74,12 @@ def capacity_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     return availability.capacity_availability(daily, dim_asset(spark, source_dir))
 
 
+def lost_generation_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The energy that turbine downtime cost, by day and region, given the wind at the time."""
+    telemetry = stg_telemetry(spark, source_dir)
+    return availability.lost_generation_daily(telemetry, dim_asset(spark, source_dir))
+
+
 def asset_hour_grid(
     spark: SparkSession,
     source_dir: str,

@@ -29,7 +29,10 @@ def assign_segments(profiles: DataFrame, segments: int = 4, seed: int = 0) -> Da
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    # Spark's default solver fails if there are fewer distinct profiles than segments.
+    clustering = KMeans(
+        k=segments, seed=seed, solver="row", maxIter=100, tol=1e-3, predictionCol="segment"
+    )
     return clustering.fit(points).transform(points).drop("features")
 
 

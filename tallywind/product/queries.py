@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywind.defaults import AS_OF
-from tallywind.product import accounts, engagement, sketches
+from tallywind.product import accounts, engagement, funnel, sketches
 from tallywind.sources.scratch import scratch_folder
 from tallywind.sources.tables import write_table
 from tallywind.warehouse.catalog import open_models
@@ -24,6 +24,12 @@ def activation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.activation_rate(models["dim_user"], models["stg_events"])
 
 
+def signup_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New users who log in, then view a dashboard and then take a key action within two weeks."""
+    models = open_models(spark, source_dir)
+    return funnel.signup_funnel(models["dim_user"], models["stg_events"])
+
+
 def retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The retention curve of each signup cohort, week by week since signup."""
     models = open_models(spark, source_dir)

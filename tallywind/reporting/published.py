@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from inspect import getdoc
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,20 @@ from tallywind.reporting.adhoc import run_sql
 from tallywind.reporting.dashboard import DASHBOARD_MODELS, DEFAULT_DAYS_BACK, load_panels
 from tallywind.reporting.metrics import METRICS, query_metrics
 from tallywind.sources.tables import small_table
+from tallywind.warehouse.catalog import MODELS
 from tallywind.warehouse.stored import read_warehouse
 
 
+def list_models(spark: SparkSession) -> DataFrame:
+    """The warehouse models, with what they hold, what they are built from and their checks."""
+    rows = [
+        (name, getdoc(model.compute).splitlines()[0], model.inputs, list(map(str, model.checks)))
+        for name, model in MODELS.items()
+    ]
+    schema = "model string, description string, inputs array<string>, checks array<string>"
+    return small_table(spark, rows, schema)
+
+
 def list_metrics(spark: SparkSession) -> DataFrame:
     """The defined metrics, with what they mean and what they can be sliced by."""
     rows = [(name, list(metric.slices), metric.description) for name, metric in METRICS.items()]

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from tallywind.functions.money import as_pounds, monthly_twelfths
 from tallywind.functions.times import month_from_number, month_number
-from tallywind.operators.joins import lookup
-from tallywind.operators.sweeps import accumulate, net_changes, repeat_until_next, running_total
+from tallywind.operators.joins import lookup, union_all
+from tallywind.operators.sweeps import (
+    accumulate,
+    active_totals,
+    net_changes,
+    repeat_until_next,
+    running_total,
+)
 from tallywind.revenue.customers import paid_periods
 from tallywind.warehouse.facts import revenue_by_day
 
@@ -118,3 +124,31 @@ def revenue_retention_cohorts(subscriptions: DataFrame, as_of: date) -> DataFram
         "net / cohort_base AS net_retention",
         "gross / cohort_base AS gross_retention",
     )
+
+
+def lifetime_value_by_channel(users: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Per signup month and channel, what the average signup has earned by each month since.
+
+    Set against what a signup costs, it shows when a channel has paid for itself. Users who never
+    pay count in the average. Revenue from before a user's signup month does not.
+    """
+    keys = ["cohort", "signup_channel"]
+    members = users.where("created_at IS NOT NULL").select(
+        "user_id", month_number("created_at").alias("cohort"), "signup_channel"
+    )
+    earning = (
+        month_end_spans(lookup(paid_periods(subscriptions), members, ["user_id"]), as_of)
+        .selectExpr(*keys, "greatest(start, cohort) AS start", "end", "twelfths")
+        .where("start < end")
+    )
+    joining = members.selectExpr(*keys, "cohort AS start", "1 AS signups")
+    intervals, until = union_all([earning, joining]), month_number(F.lit(as_of))
+    earned = as_pounds(running_total("twelfths", keys))
+    return active_totals(intervals, keys, ["twelfths", "signups"], until).select(
+        month_from_number("cohort").alias("cohort_month"),
+        "signup_channel",
+        (F.col("at") - F.col("cohort")).alias("months_since"),
+        "signups",
+        as_pounds(F.col("twelfths")).alias("mrr_gbp"),
+        (earned / F.col("signups")).alias("value_per_signup_gbp"),
+    )

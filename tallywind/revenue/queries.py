@@ -32,6 +32,14 @@ def revenue_retention_cohorts(
     return mrr.revenue_retention_cohorts(stg_subscriptions(spark, source_dir), as_of)
 
 
+def lifetime_value_by_channel(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Revenue earned so far per signup, by signup month, channel and months since."""
+    models = open_models(spark, source_dir)
+    return mrr.lifetime_value_by_channel(models["dim_user"], models["stg_subscriptions"], as_of)
+
+
 def paying_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's unbroken spells of paying, across overlapping and back-to-back periods."""
     return customers.paying_spells(stg_subscriptions(spark, source_dir))

@@ -46,7 +46,8 @@ def test_a_refused_request_is_explained(spark, warehouse_dir, capsys):
     assert "unknown metric 'arr'" in capsys.readouterr().err
 
 
-def test_the_metrics_are_listed(result_of):
+def test_the_models_and_metrics_are_listed(result_of):
+    assert set(result_of("list_models")["model"].to_pylist()) == set(MODELS)
     names = result_of("list_metrics")["metric"].to_pylist()
     assert sorted(names) == ["dau", "mrr_gbp", "uptime_pct"]
 

@@ -112,6 +112,14 @@ def test_segments_are_tight_and_their_profiles_stored(spark, results, sample_dir
     assert stored[SHARES].to_numpy() == pytest.approx(means)
 
 
+@pytest.mark.parametrize("types", [["login"], ["login", "login", "create_alert"]])
+def test_fewer_profiles_than_segments_get_one_each(spark, tmp_path, types):
+    events = [("E", f"U{n}", each, None, at("2026-01-01")) for n, each in enumerate(types)]
+    assigned = queries.segment_users(spark, write_feeds(tmp_path, {"events": events}))
+    segments = [segment for _, _, segment in tuples(assigned)]
+    assert len(set(zip(types, segments, strict=True))) == len(set(segments)) == len(set(types))
+
+
 def test_the_forecast_is_close(results):
     rows = results(queries.forecast_dau).to_pandas()
     assert (rows.forecast_dau - rows.actual_dau).abs().sum() <= 0.15 * rows.actual_dau.sum()
