@@ -58,9 +58,13 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file."""
         stream = self._system.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
