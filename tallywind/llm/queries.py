@@ -1,11 +1,23 @@
 """Each text operator applied to the tables of a corpus folder, as a report with digests."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywind.llm.corpus import read_table
-from tallywind.llm.language import fit_language_model, identify_language
+from tallywind.llm.decontamination import find_contamination
+from tallywind.llm.exact_dedup import find_exact_copies
+from tallywind.llm.language import LanguageModel, fit_language_model, identify_language
+from tallywind.llm.line_dedup import remove_repeated_lines
+from tallywind.llm.main_text import extract_main_text
+from tallywind.llm.packing import pack_documents
 from tallywind.llm.repeated_spans import remove_repeated_spans
+from tallywind.llm.secrets import SHAPE_KINDS, find_secrets
+from tallywind.llm.simhash import find_near_copies
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
 
 
 def repeated_span_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -19,15 +31,86 @@ def repeated_span_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of every page, its length, and how much was removed on which grounds."""
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(read_table(spark, corpus_dir, "pages")).select(
+        "page_id", "url", "text", n_chars, "repeated_chars", "declared_chars"
+    )
+
+
+def exact_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every document, the one that stays of all that have its text."""
+    return find_exact_copies(read_table(spark, corpus_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and the source of each."""
+    edited = F.filter("removed", lambda line: line.distance > 0)
+    return remove_repeated_lines(read_table(spark, corpus_dir, "documents")).withColumns(
+        {"n_removed": F.size("removed").cast("long"), "n_edited": F.size(edited).cast("long")}
+    )
+
+
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document and benchmark item of whose five-word shingles it holds 80% or more."""
+    docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
+def secret_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document: the count of each shape of secret, a digest of their spans, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_secrets(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
+        F.sha2(listed(of_kind(*SHAPE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def is_held_out() -> Column:
     """Whether a document is in the quarter that is kept from training, to measure accuracy on."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """A model fitted on the labels of the documents that have an id and are not held out."""
+    return fit_language_model(docs.where(~is_held_out()))
+
+
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The language of every document, learned from the labels of those that are not held out."""
+    """The predicted language of every document, and whether it was held out of training."""
     docs = read_table(spark, corpus_dir, "documents")
-    model = fit_language_model(docs.where(~is_held_out()))
-    return identify_language(docs, model).select(
+    return identify_language(docs, learn_languages(docs)).select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "byte_share"
     )
+
+
+def near_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and the least id of its group of near copies."""
+    groups = find_near_copies(read_table(spark, corpus_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents with the word tokenizer in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, path, END_OF_DOCUMENT_ID)
+
+
+def packing_layout(
+    spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_for_training(read_table(spark, corpus_dir, "documents"), tokenizer_dir).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

@@ -1,0 +1,164 @@
+"""Finding credentials in text: by their usual shapes, and by how random a string looks."""
+
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import partial
+from math import log2
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallywind.llm.corpus import or_empty
+from tallywind.llm.workers import Batches, limit_bytes, map_batches
+
+BATCH_BYTES = 8 * 2**20
+
+# Shapes of credentials: the kind, a pattern whose group is the secret, and that group's least length.
+ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+SHAPES = (
+    ("assign", re.compile(ASSIGNMENT + r"([A-Za-z0-9+/_.=-]+)", re.ASCII), 6),
+    ("access", re.compile(r"(AKIA[A-Z0-9]+)"), 20),
+    ("hex", re.compile(r"([0-9a-f]{24,})"), 24),
+)
+SHAPE_KINDS = tuple(kind for kind, _, _ in SHAPES)
+ENTROPY = "entropy"
+
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+
+
+class CharacterClass(NamedTuple):
+    """Strings that fit ``pattern`` look random where ``window`` characters have ``min_bits`` each."""
+
+    pattern: re.Pattern
+    window: int
+    min_bits: float
+
+
+# A candidate belongs to the first class that fits: digits, hexadecimal, one case, base 64.
+CLASSES = (
+    CharacterClass(re.compile(r"[0-9]+"), 32, 3.0),
+    CharacterClass(re.compile(r"[0-9a-fA-F]+"), 24, 3.0),
+    CharacterClass(re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 20, 3.5),
+    CharacterClass(CANDIDATE, 20, 3.7),
+)
+
+# Candidates that look random but are no secrets.
+ALLOW_LIST = (
+    # UUIDs
+    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+    # Integrity hashes of packages and scripts
+    r"^sha(1|256|384|512)-",
+    # Placeholders and alphabets
+    r"(?i)example|placeholder|changeme|dummy|xxxxxx|abcdefgh|01234567",
+    # Long words, and names in camel case
+    r"^([A-Z]+|[a-z]*([A-Z][a-z]{2,})*)$",
+    # Paths and names made of words and short numbers
+    r"^[/_-]*(([A-Z]?[a-z]+[0-9]?|[A-Z]+|[0-9]{1,8})([/_+-]+|$))+$",
+)
+
+SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+SPANS_DDL = "array<struct<kind: string, start: long, end: long>>"
+
+Span = tuple[str, int, int]
+
+
+def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+    """``doc_id`` and ``spans`` of every row, repeated ones too; see ``secret_spans``.
+
+    A null or empty text has no spans, and a long one is searched whole. Nothing is shuffled.
+    """
+    work = partial(_scan, allow_list=allow_list, marker=None)
+    return map_batches(_texts(docs), work, f"doc_id long, spans {SPANS_DDL}")
+
+
+def redact_secrets(
+    docs: DataFrame, marker: str = "[SECRET]", allow_list: Sequence[str] = ALLOW_LIST
+) -> DataFrame:
+    """As ``find_secrets``, plus the ``text`` with ``marker`` for each run of overlapping spans."""
+    work = partial(_scan, allow_list=allow_list, marker=marker)
+    return map_batches(_texts(docs), work, f"doc_id long, spans {SPANS_DDL}, text string")
+
+
+def secret_spans(text: str, allow_list: Sequence[str] = ALLOW_LIST) -> list[Span]:
+    """Kind, start and exclusive end, in code points, of each secret: by start, then by kind.
+
+    Each of ``SHAPES`` is matched on its own, and always reported. A random-looking stretch is added
+    as ``entropy`` unless one of those spans holds it or its candidate matches the ``allow_list``.
+    """
+    spans = [
+        (kind, *match.span(1))
+        for kind, pattern, min_length in SHAPES
+        for match in pattern.finditer(text)
+        if len(match[1]) >= min_length
+    ]
+    for match in CANDIDATE.finditer(text):
+        stretches = list(_random_stretches(match[0]))
+        if stretches and not any(re.search(pattern, match[0]) for pattern in allow_list):
+            spans += [(ENTROPY, match.start() + a, match.start() + b) for a, b in stretches]
+    reported, reach = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+        if kind != ENTROPY or end > reach:
+            reported.append((kind, start, end))
+            reach = max(reach, end)
+    return reported
+
+
+def window_entropies(text: str, window: int) -> Iterator[float]:
+    """The Shannon entropy in bits of every ``window`` characters, at a constant cost per step."""
+    weights = [count * log2(count or 1) for count in range(window + 1)]
+    counts = Counter(text[: window - 1])
+    total = sum(weights[count] for count in counts.values())
+    for leaving, entering in zip(text, text[window - 1 :], strict=False):
+        counts[entering] += 1
+        total += weights[counts[entering]] - weights[counts[entering] - 1]
+        yield (weights[window] - total) / window
+        counts[leaving] -= 1
+        total += weights[counts[leaving]] - weights[counts[leaving] + 1]
+
+
+def _random_stretches(candidate: str) -> Iterator[tuple[int, int]]:
+    _, window, min_bits = next(kind for kind in CLASSES if kind.pattern.fullmatch(candidate))
+    start = end = -1
+    for position, bits in enumerate(window_entropies(candidate, window)):
+        if bits >= min_bits - 1e-9:
+            if position > end:
+                if end > 0:
+                    yield start, end
+                start = position
+            end = position + window
+    if end > 0:
+        yield start, end
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+
+
+def _redact(text: str, spans: list[Span], marker: str) -> str:
+    parts, reach = [], 0
+    for _, start, end in spans:
+        if start >= reach:
+            parts += [text[reach:start], marker]
+        reach = max(reach, end)
+    return "".join([*parts, text[reach:]])
+
+
+def _scan(
+    batches: Batches, allow_list: Sequence[str], marker: str | None
+) -> Iterator[pa.RecordBatch]:
+    for batch in limit_bytes(batches, "text", BATCH_BYTES):
+        # Every span begins with one of these two, and Arrow rules them out ten times as fast.
+        suspects = pc.match_substring_regex(batch["text"], f"{ASSIGNMENT}|{CANDIDATE.pattern}")
+        texts = batch["text"].to_pylist()
+        spans = [
+            secret_spans(text, allow_list) if is_suspect else []
+            for text, is_suspect in zip(texts, suspects.to_pylist(), strict=True)
+        ]
+        columns = {"doc_id": batch["doc_id"], "spans": pa.array(spans, SPANS)}
+        if marker is not None:
+            columns["text"] = [_redact(*each, marker) for each in zip(texts, spans, strict=True)]
+        yield pa.record_batch(columns)
