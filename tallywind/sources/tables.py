@@ -45,7 +45,8 @@ def write_tables(
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read a table that is known to have the columns of ``rows``, without inspecting its files."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 @contextmanager
