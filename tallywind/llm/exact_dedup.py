@@ -33,8 +33,8 @@ def find_exact_copies(
     With ``verify_text=False`` equal digests are trusted, and no text is shuffled. ``live_bytes``
     bounds what an input task remembers, and does not change the result.
     """
-    # Sorting makes a task that runs again choose the same leaders.
-    texts = texts_by_id(docs).sortWithinPartitions("doc_id")
+    # Sorted, a leader has the largest id of its copies, and a task that runs again picks the same.
+    texts = texts_by_id(docs).sortWithinPartitions(F.desc("doc_id"))
     announced = map_batches(
         texts.withColumn("text", F.col("text").cast("binary")),
         partial(_choose_leaders, verify_text=verify_text, live_bytes=live_bytes),

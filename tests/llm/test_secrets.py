@@ -1,0 +1,84 @@
+"""Secret scans. Every credential here is made up for the tests."""
+
+import random
+import re
+import string
+from collections import Counter
+from hashlib import sha256
+from math import log2
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tallywind.llm.queries import secret_report
+from tallywind.llm.secrets import find_secrets, redact_secrets, secret_spans, window_entropies
+from tests.llm.texts import frame, odd_rows, prose
+from tests.support import physical_plan, tuples
+
+HEX = sha256(b"made up").hexdigest()[:32]
+ACCESS = "AKIA" + "MADEUP7FORTHE3TEST"
+RANDOM = "q7Zp0LxV3nRt8KbW2mYc5HdJ"
+
+
+@settings(deadline=None, database=None)
+@given(st.text("abcd0", max_size=60), st.integers(1, 20))
+def test_incremental_entropy_equals_counting_each_window(text, window):
+    counts = [Counter(text[at : at + window]).values() for at in range(len(text) - window + 1)]
+    expected = [-sum(n / window * log2(n / window) for n in each) for each in counts]
+    assert list(window_entropies(text, window)) == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        (f'😀 Token" = "{HEX}"', [("assign", HEX), ("hex", HEX)]),
+        (f"API_KEY:{ACCESS}", [("assign", ACCESS), ("access", ACCESS)]),
+        ("passwd=short apikey='secret=abc'", [("assign", "secret=abc")]),
+        ("ſecret=abcdefg to\u212aen=abcdefg token\t=abcdefg", []),
+        (f"{ACCESS[:19]} {HEX[:23]}", []),
+        (f"é {RANDOM}, {HEX.upper()}.", [("entropy", RANDOM), ("entropy", HEX.upper())]),
+        ("0" * 24, [("hex", "0" * 24)]),
+        ("3f2b8c1e-9a4d-4e7b-b6c5-0d1f2a3e4b5c", []),
+        (f"sha512-{RANDOM} EXAMPLE{RANDOM} quickBrownFoxJumpsOverLazyDog", []),
+        ("/usr/local/share/fonts/dejavu-2024 thequickbrownfoxjumps Ab1Ab1Ab1Ab1Ab1Ab1Ab1", []),
+    ],
+)
+def test_spans_of_hand_worked_texts(text, found):
+    assert [(kind, text[start:end]) for kind, start, end in secret_spans(text)] == found
+
+
+@pytest.mark.parametrize(
+    "alphabet",
+    ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"],
+)
+def test_nearly_all_random_keys_are_found(alphabet):
+    dice = random.Random(1)
+    assert sum(bool(secret_spans("".join(dice.choices(alphabet, k=32)))) for _ in range(500)) >= 490
+
+
+def test_the_allow_list_suppresses_only_what_entropy_found():
+    assert secret_spans(f"{RANDOM} {HEX}", allow_list=["."]) == [("hex", 25, 57)]
+
+
+def test_every_row_is_redacted_on_its_own_and_without_a_shuffle(spark):
+    long = prose(random.Random(2), 100_000, "bb")
+    rows = [*odd_rows(), (1, f"{long} token={HEX}; {RANDOM}")]
+    docs = frame(spark, rows)
+    found = redact_secrets(docs, marker="*").select("doc_id", "text")
+    # A long run of the letter a has the shape of a hexadecimal key.
+    expected = [(doc_id, re.sub("^a+$", "*", text or "")) for doc_id, text in odd_rows()]
+    assert Counter(tuples(found)) == Counter([*expected, (1, f"{long} token=*; *")])
+    assert physical_plan(find_secrets(docs)).count("Exchange") == physical_plan(docs).count("Exchange")
+
+
+def test_the_report_lists_all_spans_and_digests_those_of_the_shapes(spark, tmp_path):
+    table = pa.table({"doc_id": [1, 2], "text": [f"{RANDOM} secret={HEX}", None]})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    spans = "entropy:0:24,assign:32:64,hex:32:64"
+    assert tuples(secret_report(spark, str(tmp_path))) == [
+        (1, 1, 0, 1, sha256(re.sub("^[^,]*,", "", spans).encode()).hexdigest(), spans),
+        (2, 0, 0, 0, sha256().hexdigest(), ""),
+    ]
