@@ -1,5 +1,7 @@
 """Outages as staff record them. ``incidents`` holds the current version of each ticket."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tallywind.functions.times import (
     hour_start,
     midnight,
     seconds_between,
+    timestamp,
 )
 from tallywind.operators.intervals import reach_of_earlier
 from tallywind.operators.joins import lookup, union_all
@@ -141,7 +144,8 @@ def reconcile_outages(outages: DataFrame, incidents: DataFrame) -> DataFrame:
 
     The two sides meet on asset and day. An asset's outages are an hour or longer and never
     overlap, so a ticket meets at most 25 of them per day. A pair that shares several days is
-    kept on the day on which its overlap begins.
+    kept on the day on which its overlap begins. For the join, tickets are cut to the span of the
+    outages, which loses no match and tames any with a mistyped year.
     """
     outages = materialize(outages.select("asset_id", "start_ts", "end_ts"))
     tickets = incidents.where("end_ts > start_ts")
@@ -149,9 +153,13 @@ def reconcile_outages(outages: DataFrame, incidents: DataFrame) -> DataFrame:
         "asset_id", "date_day", "start_ts AS outage_start", "end_ts AS outage_end"
     )
     start, end = F.greatest("outage_start", "start_ts"), F.least("outage_end", "end_ts")
+    first, last = outages.agg(F.min("start_ts"), F.max("end_ts")).first()
+    first, last = timestamp(first or datetime.max), timestamp(last or datetime.min)
+    clipped = tickets.withColumns(
+        {"start_ts": F.greatest("start_ts", first), "end_ts": F.least("end_ts", last)}
+    )
     matched = materialize(
-        split_at_midnight(tickets)
-        .join(outage_days, ["asset_id", "date_day"])
+        lookup(split_at_midnight(clipped), outage_days, ["asset_id", "date_day"])
         .where((start < end) & (F.to_date(start) == F.col("date_day")))
         .select(
             "asset_id",

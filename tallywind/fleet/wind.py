@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import has_plausible_wind
-from tallywind.functions.times import HOUR, seconds_between, time_slot
-from tallywind.operators.joins import lookup
+from tallywind.functions.times import HOUR, MINUTE, seconds_between, time_slot
+from tallywind.operators.joins import lookup, union_all
 from tallywind.operators.quantiles import covers_percent
 from tallywind.sources.scratch import materialize
 
@@ -99,43 +99,41 @@ def fill_missing_wind(telemetry: DataFrame, reach: timedelta = MAX_INTERPOLATION
     readings = telemetry.select(
         "asset_id", "ts", wind.alias("wind"), time_slot("ts", reach).alias("slot")
     )
-    measured = (
-        readings.where("wind IS NOT NULL")
-        .groupBy("asset_id", "ts")
-        .agg(F.avg("wind").alias("wind_ms"), F.lit("measured").alias("origin"))
-    )
     around_gaps = materialize(
         readings.where("wind IS NULL")
-        .selectExpr("asset_id", "explode(array(slot - 1, slot, slot + 1)) AS slot")
+        .selectExpr("asset_id", "explode(array(slot - 1, slot, slot + 1)) AS slot", "true AS near")
         .distinct()
     )
+    # Every branch below reads both aggregates, so that they all share this one scan and shuffle.
     points = (
-        lookup(readings, around_gaps, ["asset_id", "slot"], "left_semi")
+        lookup(readings, around_gaps, ["asset_id", "slot"], "left")
         .groupBy("asset_id", "ts")
-        .agg(F.avg("wind").alias("wind"))
+        .agg(F.avg("wind").alias("wind"), F.bool_or(F.isnotnull("near")).alias("near"))
     )
     since = seconds_between("before.ts", "ts").cast("double")
     until = seconds_between("ts", "after.ts").cast("double")
     before, after = F.col("before.wind"), F.col("after.wind")
     in_reach = (since <= reach.total_seconds()) & (until <= reach.total_seconds())
-    repaired = _gaps_with_neighbours(points).select(
+    line = before + (after - before) * since / (since + until)
+    origin = F.when(F.isnotnull("measured"), "measured").when(in_reach, "interpolated")
+    repaired = _with_neighbours(points.where("near")).select(
         "asset_id",
         "ts",
-        F.when(in_reach, before + (after - before) * since / (since + until)).alias("wind_ms"),
-        F.when(in_reach, "interpolated").otherwise("missing").alias("origin"),
+        F.coalesce("measured.wind", F.when(in_reach, line)).alias("wind_ms"),
+        origin.otherwise("missing").alias("origin"),
     )
-    return measured.unionByName(repaired)
+    return repaired.union(points.where("NOT near").selectExpr("asset_id", "ts", "wind", "'measured'"))
 
 
-def _gaps_with_neighbours(points: DataFrame) -> DataFrame:
-    """The points without wind, each with the measured points ``before`` and ``after`` it.
+def _with_neighbours(points: DataFrame) -> DataFrame:
+    """The points, those without wind having the measured points ``before`` and ``after`` them.
 
     A gateway can report every millisecond, so points are only sorted within a minute. A minute
     with a gap borrows the nearest measurement on either side from a table of one row per minute.
     """
     points = points.select(
         "asset_id",
-        time_slot("ts", timedelta(minutes=1)).alias("minute"),
+        time_slot("ts", MINUTE).alias("minute"),
         F.when(F.isnotnull("wind"), F.struct("ts", "wind")).alias("measured"),
         "ts",
     )
@@ -150,13 +148,13 @@ def _gaps_with_neighbours(points: DataFrame) -> DataFrame:
         .selectExpr("*", f"array(lag(last) {among_minutes}, lead(first) {among_minutes}) AS near")
         .where("has_gap")
         .selectExpr("asset_id", "minute", "explode(array_compact(near)) AS measured")
-        .withColumn("ts", F.col("measured.ts"))
+        .withColumns({"ts": F.col("measured.ts"), "is_borrowed": F.lit(True)})
     )
     in_minute = "IGNORE NULLS OVER (PARTITION BY asset_id, minute ORDER BY ts)"
-    neighbours = points.unionByName(borrowed).selectExpr(
+    neighbours = union_all([points, borrowed]).selectExpr(
         "*", f"lag(measured) {in_minute} AS before", f"lead(measured) {in_minute} AS after"
     )
-    return neighbours.where("measured IS NULL")
+    return neighbours.where("is_borrowed IS NULL")
 
 
 def approx_wind_quantiles(telemetry: DataFrame, assets: DataFrame) -> DataFrame:

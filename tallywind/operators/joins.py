@@ -11,6 +11,9 @@ from tallywind.sources.tables import estimated_bytes
 # A key with at least this share of the rows is spread over all tasks, so at most 200 keys are.
 HOT_KEY_SHARE = 0.005
 
+SKEW_JOIN_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+MAX_PARTITIONS = 2**24
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -20,13 +23,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may be heavily skewed, to a ``table`` with one row per key.
 
-    The table is broadcast only if its size is within the session's broadcast limit. Beyond that
-    both sides are shuffled, and the rows of each hot key are split over all tasks.
+    The table is broadcast only if its size is within the session's broadcast limit.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return shuffled_lookup(rows, table, keys, how)
+
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A lookup in a large table, with the rows of each hot key split over many tasks.
+
+    Spark's skew join does that from the sizes of the shuffle, so ``rows`` is computed once. Only in
+    a session that has switched it off are the hot keys searched for beforehand, and salted.
+    """
+    if all(rows.sparkSession.conf.get(name).lower() == "true" for name in SKEW_JOIN_SETTINGS):
+        return _unpinned(rows.join(_unpinned(table), list(keys), how))
     return _salted_join(rows, table, keys, how)
 
 
@@ -35,6 +50,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _unpinned(rows: DataFrame) -> DataFrame:
+    """The same partitions, but with nothing known about which keys lie where.
+
+    Spark does not split a skewed join that shares its partitioning with a step before or after it.
+    """
+    return rows.coalesce(MAX_PARTITIONS)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     (hot_keys,) = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()
