@@ -96,6 +96,7 @@ def explain_anomalies(
     if the KPI's score reaches ``threshold``, or if one segment's does and takes the KPI beyond its
     noise, as when a storm hits one region. In each dimension the segment that moved furthest in
     the KPI's direction is named, and any other whose ``share`` of that movement is a fifth or more.
+    So is the segment on whose account a day is flagged.
     """
     scored = materialize(_score(union_all(parts), as_of))
     base = _per_kpi(lambda pattern: F.lit(pattern.base))
@@ -117,13 +118,14 @@ def explain_anomalies(
     push = F.greatest(F.col("segment_change") * direction, F.lit(0.0))
     peers = Window.partitionBy("kpi", "date_day", "dimension")
     evidence = F.greatest(F.abs("score"), F.col("segment_score") * direction)
+    raised_the_flag = (F.abs("score") < threshold) & (evidence == F.col("evidence"))
     return (
         segments.join(days, ["kpi", "date_day"])
         .withColumn("evidence", F.max(evidence).over(Window.partitionBy("kpi", "date_day")))
         .where(F.col("evidence") >= threshold)
         .withColumn("share", F.try_divide(push, F.sum(push).over(peers)))
         .withColumn("place", F.row_number().over(peers.orderBy(push.desc(), "segment")))
-        .where((F.col("place") == 1) | (F.col("share") >= MIN_SHARE))
+        .where((F.col("place") == 1) | (F.col("share") >= MIN_SHARE) | raised_the_flag)
         .select(*days.columns, "dimension", "segment", "segment_change", "segment_score", "share")
     )
 

@@ -1,7 +1,6 @@
 """Which paying users will have stopped paying 60 days from now."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from tallywind.sources.scratch import materialize
 
 HORIZON_DAYS = 60
 USAGE_DAYS = 90
-TRAINING_SNAPSHOTS = 12
 DAYS_BETWEEN_SNAPSHOTS = 30
 
 FEATURES = {
@@ -29,19 +27,16 @@ FEATURES = {
 }
 
 
-def snapshots(
-    users: DataFrame, subscriptions: DataFrame, usage: DataFrame, days: Sequence[date]
-) -> DataFrame:
+def snapshots(users: DataFrame, subscriptions: DataFrame, usage: DataFrame, day: date) -> DataFrame:
     """For each ``snapshot`` day and user paying on it, the features and the outcome ``churned``.
 
-    Features use nothing that happened after the snapshot: in particular, a scheduled end is not
-    known. Only the outcome looks ahead.
+    Snapshots lie 30 days apart, from ``day`` back to the first payment. Features use nothing that
+    happened after the snapshot: not even a scheduled end is known. Only the outcome looks ahead.
     """
     snapshot = F.col("snapshot")
     active = is_active_on(snapshot)
     billing = (
-        paid_periods(subscriptions)
-        .withColumn("snapshot", _each_of(days))
+        _at_snapshots(paid_periods(subscriptions), day, F.col("start_date") - HORIZON_DAYS, F.lit(day))
         .groupBy("user_id", "snapshot")
         .agg(
             F.min("start_date").alias("first_paying_day"),
@@ -52,10 +47,8 @@ def snapshots(
         .where("twelfths IS NOT NULL")
     )
     activity = (
-        usage.where(F.col("date_day").between(min(days) - timedelta(days=USAGE_DAYS), max(days)))
-        .withColumn("snapshot", _each_of(days))
+        _at_snapshots(usage, day, F.col("date_day"), F.col("date_day") + (USAGE_DAYS - 1))
         .withColumn("age", F.datediff(snapshot, "date_day"))
-        .where(F.col("age").between(0, USAGE_DAYS - 1))
         .groupBy("user_id", "snapshot")
         .agg(
             F.expr("count_if(age < 14) AS days_in_fortnight"),
@@ -76,16 +69,16 @@ def snapshots(
 def predict_churn(
     users: DataFrame, subscriptions: DataFrame, usage: DataFrame, day: date, stored: StoredModel
 ) -> DataFrame:
-    """Train on monthly snapshots whose outcome was known by ``day``; score that day's payers."""
-    past = [
-        day - timedelta(days=HORIZON_DAYS + number * DAYS_BETWEEN_SNAPSHOTS)
-        for number in range(TRAINING_SNAPSHOTS)
-    ]
-    rows = materialize(snapshots(users, subscriptions, usage, [day, *past]))
-    model = stored.obtain(rows.where(F.col("snapshot") < day), FEATURES, "churned")
+    """Train on all monthly snapshots whose outcome was known by ``day``; score that day's payers."""
+    rows = materialize(snapshots(users, subscriptions, usage, day))
+    model = stored.obtain(rows.where(F.col("snapshot") + HORIZON_DAYS <= day), FEATURES, "churned")
     scored = with_score(model, rows.where(F.col("snapshot") == day))
     return scored.select("user_id", "score", "churned")
 
 
-def _each_of(days: Sequence[date]) -> Column:
-    return F.explode(F.lit(list(days)))
+def _at_snapshots(rows: DataFrame, day: date, first: Column, last: Column) -> DataFrame:
+    """Each row once for every ``snapshot`` from its ``first`` through its ``last`` day."""
+    oldest, newest = (F.datediff(F.lit(day), end) / DAYS_BETWEEN_SNAPSHOTS for end in (first, last))
+    oldest, newest = F.floor(oldest).cast("int"), F.greatest(F.ceil(newest), F.lit(0)).cast("int")
+    numbered = rows.withColumn("ago", F.explode(F.when(newest <= oldest, F.sequence(newest, oldest))))
+    return numbered.withColumn("snapshot", F.lit(day) - F.col("ago") * DAYS_BETWEEN_SNAPSHOTS)

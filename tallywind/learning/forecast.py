@@ -2,46 +2,53 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywind.functions.times import timestamp
+from tallywind.operators.sweeps import repeat_until_next
 
-HISTORY_DAYS = 26 * 7
+HALF_LIFE_DAYS = 42
 
 
 def forecast_dau(
-    events: DataFrame, first_day: date, days: int = 28, history_days: int = HISTORY_DAYS
+    events: DataFrame, first_day: date, days: int = 28, half_life: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """The forecast and the actual active users for ``days`` days from ``first_day``.
 
-    The model learns from the ``history_days`` before, leaving out any before the first activity.
-    Only events of that span are read, and the fit works on one row per day.
+    The model learns from every day since the first activity. Trends bend, so a day weighs half as
+    much as one ``half_life`` days later. The fit works on one row per day.
     """
-    start, end = (first_day + timedelta(days=offset) for offset in (-history_days, days))
     observed = (
-        events.where((F.col("event_ts") >= timestamp(start)) & (F.col("event_ts") < timestamp(end)))
-        .groupBy(F.to_date("event_ts").alias("date_day"))
-        .agg(F.count_distinct("user_id").alias("actual_dau"))
+        events.where(F.col("event_ts") < timestamp(first_day + timedelta(days=days)))
+        .select(F.datediff("event_ts", F.lit(first_day)).alias("at"), "user_id")
+        # The forecast days have their rows even if no event comes before them.
+        .union(events.sparkSession.sql("SELECT 0, NULL"))
+        .groupBy("at")
+        .agg(F.count_distinct("user_id").alias("users"))
     )
-    calendar = (
-        events.sparkSession.range(-history_days, days, numPartitions=1)
-        .selectExpr("int(id) AS offset")
-        .withColumn("date_day", F.date_add(F.lit(first_day), "offset"))
+    series = repeat_until_next(observed, [], F.lit(days)).selectExpr(
+        "at", "if(age = 0, users, 0) AS actual_dau"
     )
-    series = calendar.join(observed, "date_day", "left").fillna({"actual_dau": 0})
-
-    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("date_day"))
-    has_begun = F.sum("actual_dau").over(Window.orderBy("offset")) > 0
-    rhythm = F.try_divide(F.avg("known").over(same_weekday), F.avg("known").over(all_days))
-    slope = F.regr_slope("level", "offset").over(all_days)
-    intercept = F.regr_intercept("level", "offset").over(all_days)
-    trend = F.coalesce(intercept + slope * F.col("offset"), F.avg("level").over(all_days))
+
+    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.pmod("at", F.lit(7)))
+    at, actual, level = F.col("at").cast("double"), F.col("actual_dau"), F.col("level")
+
+    def mean(value: Column, among: WindowSpec = all_days) -> Column:
+        return F.try_divide(F.sum(F.col("weight") * value).over(among), F.sum("weight").over(among))
+
+    is_known = (F.sum(actual).over(Window.orderBy("at")) > 0) & (at < 0)
+    centred = F.col("centred")
+    slope = F.when(mean(centred**2) > 1e-9, mean(centred * level) / mean(centred**2)).otherwise(0)
+    rhythm = F.coalesce(F.try_divide(mean(actual, same_weekday), mean(actual)), F.lit(1.0))
+    forecast = F.greatest((mean(level) + slope * centred) * F.col("rhythm"), F.lit(0.0))
     return (
-        series.withColumn("known", F.when(has_begun & (F.col("offset") < 0), F.col("actual_dau")))
-        .withColumn("rhythm", F.coalesce(rhythm, F.lit(1.0)))
-        .withColumn("level", F.try_divide("known", "rhythm"))
-        .withColumn("forecast_dau", F.greatest(trend * F.col("rhythm"), F.lit(0.0)))
-        .where("offset >= 0")
-        .select("date_day", "forecast_dau", "actual_dau")
+        series.withColumn("weight", F.when(is_known, F.pow(2, at / half_life)))
+        .withColumn("rhythm", rhythm)
+        .withColumn("level", F.try_divide(actual, "rhythm"))
+        .withColumn("weight", F.when(level.isNotNull(), F.col("weight")))
+        .withColumn("centred", at - mean(at))
+        .withColumn("forecast_dau", forecast)
+        .where("at >= 0")
+        .select(F.date_add(F.lit(first_day), "at").alias("date_day"), "forecast_dau", "actual_dau")
     )

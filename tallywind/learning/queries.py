@@ -84,10 +84,14 @@ def segment_users(spark: SparkSession, source_dir: str, model_dir: str | None =
 
 
 def forecast_dau(
-    spark: SparkSession, source_dir: str, first_day: date = defaults.FORECAST_FROM, days: int = 28
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = defaults.FORECAST_FROM,
+    days: int = 28,
+    half_life: float = forecast.HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """Daily active users as forecast from earlier events, beside what happened."""
-    return forecast.forecast_dau(stg_events(spark, source_dir), first_day, days)
+    """Daily active users as forecast from all earlier events, beside what happened."""
+    return forecast.forecast_dau(stg_events(spark, source_dir), first_day, days, half_life)
 
 
 def explain_kpi_anomalies(

@@ -1,51 +1,38 @@
 """Projecting a population through a table of transition chances."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.operators.joins import union_all
 from tallywind.sources.scratch import materialize
-from tallywind.sources.tables import small_table
-
-MAX_LOCAL_MOVES = 2_000
 
 
-def project(
-    population: DataFrame, chances: DataFrame, steps: int, max_local_moves: int = MAX_LOCAL_MOVES
-) -> DataFrame:
+def project(population: DataFrame, chances: DataFrame, steps: int) -> DataFrame:
     """The expected ``size`` of every ``state`` after each ``step`` from 0 to ``steps``.
 
     ``population`` holds every ``state`` with its present ``size``. ``chances`` holds ``state``,
-    ``next_state`` and ``chance``, with at least one row for each state. Both are read repeatedly.
+    ``next_state`` and ``chance``, with at least one row for each state.
 
-    A table of at most ``max_local_moves`` chances is multiplied out in memory, since one Spark
-    job per step would be all overhead. A larger one is stepped with joins, to the same result.
+    One table holds the steps known so far and, as rows with an ``origin``, the chances of moving
+    that many steps at once. Multiplying it by those rows doubles both, so 24 steps take five joins.
     """
-    moves = chances.select("state", "next_state", "chance").take(max_local_moves + 1)
-    if len(moves) > max_local_moves:
-        return _project_with_joins(population, chances, steps)
-    sizes = {row.state: float(row.size) for row in population.collect()}
-    states, projection = sorted(sizes), []
-    for step in range(steps + 1):
-        projection.extend((step, state, sizes[state]) for state in states)
-        arrivals = defaultdict(float)
-        for state, next_state, chance in sorted(moves):
-            arrivals[next_state] += sizes[state] * chance
-        sizes = arrivals
-    return small_table(population.sparkSession, projection, "step int, state string, size double")
-
-
-def _project_with_joins(population: DataFrame, chances: DataFrame, steps: int) -> DataFrame:
-    nobody = population.select("state", F.lit(0.0).alias("size"))
-    history = [population.select("state", F.col("size").cast("double"))]
-    for _ in range(steps):
-        moved = chances.join(history[-1], "state")
-        arrivals = moved.selectExpr("next_state AS state", "size * chance AS size")
-        sizes = arrivals.unionByName(nobody).groupBy("state").agg(F.sum("size").alias("size"))
-        history.append(materialize(sizes))
-    return union_all(
-        sizes.select(F.lit(step).alias("step"), "state", "size")
-        for step, sizes in enumerate(history)
+    table = union_all(
+        [
+            population.selectExpr("0 AS step", "state", "double(size) AS size"),
+            chances.selectExpr("state AS origin", "next_state AS state", "chance AS size"),
+        ]
     )
+    for doubling in range(steps.bit_length()):
+        moves = table.where("step IS NULL").selectExpr(
+            "origin AS state", "state AS next_state", "size AS chance"
+        )
+        later = (F.col("step") + 2**doubling).alias("step")
+        moved = (
+            table.join(moves, "state")
+            .groupBy(later, "origin", F.col("next_state").alias("state"))
+            .agg(F.expr("sum(size * chance) AS size"))
+        )
+        table = materialize(table.where("step IS NOT NULL").unionByName(moved))
+    nobody = population.selectExpr(f"explode(sequence(0, {steps})) AS step", "state", "0D AS size")
+    sizes = union_all([nobody, table.where(F.col("step") <= steps)])
+    return sizes.groupBy("step", "state").agg(F.sum("size").alias("size"))

@@ -226,7 +226,9 @@ def test_planted_anomalies_are_found_and_traced_to_their_segments(spark, tmp_pat
     ]
 
 
-@pytest.mark.parametrize("feeds", ["odd_dir", "empty_dir"])
-def test_anomalies_are_defined_on_any_feeds(request, strict_spark, feeds):
+@pytest.mark.parametrize("feeds", ["sample_dir", "odd_dir", "empty_dir"])
+def test_a_day_is_flagged_only_if_it_or_a_segment_moved_far(request, strict_spark, feeds):
     found = queries.explain_kpi_anomalies(strict_spark, request.getfixturevalue(feeds))
-    assert all(abs(row.score) >= 4 for row in found.collect())
+    for _, day in found.toArrow().to_pandas().groupby(["kpi", "date_day"]):
+        (score,) = set(day.score)
+        assert abs(score) >= 4 or (abs(score) >= 1 and max(day.segment_score * np.sign(score)) >= 4)
