@@ -11,6 +11,7 @@ from tallywind.fleet import availability, outages, tickets, wind
 from tallywind.sources.feeds import read_feed
 from tallywind.sources.scratch import scratch_folder
 from tallywind.sources.tables import write_table
+from tallywind.warehouse.catalog import open_verified_models
 from tallywind.warehouse.queries import dim_asset, fct_asset_uptime_daily, stg_telemetry
 from tallywind.warehouse.staging import stg_incidents
 
@@ -28,7 +29,8 @@ def derive_incidents(
     cause: str | None = None,
 ) -> DataFrame:
     """Turn telemetry into graded and numbered incidents, stored as ``derived_incidents``."""
-    found = detect_outages(spark, source_dir, min_hours)
+    telemetry = open_verified_models(spark, source_dir)["stg_telemetry"]
+    found = outages.detect_outages(telemetry, min_hours=min_hours)
     path = posixpath.join(output_dir or scratch_folder(spark), "derived_incidents")
     return write_table(outages.classify_incidents(found, F.lit(cause)), path)
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tallywind.functions.predicates import any_of
 from tallywind.operators.joins import fits_broadcast, lookup
 from tallywind.sources.scratch import materialize
+from tallywind.sources.tables import estimated_bytes
+
+MAX_BROADCAST_ORPHAN_BYTES = 8 * 2**20
 
 
 def is_missing(columns: Sequence[str]) -> Column:
@@ -79,7 +82,11 @@ def mark_orphans(child: DataFrame, column: str, parent: DataFrame, flag: str) ->
         marked = lookup(child, known, [column], "left")
         return marked.withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
     missing = materialize(child.select(column).distinct().join(keys, column, "left_anti"))
-    marked = lookup(child, missing.withColumn(flag, F.lit(True)), [column], "left")
+    flagged = missing.withColumn(flag, F.lit(True))
+    if estimated_bytes(missing) <= MAX_BROADCAST_ORPHAN_BYTES:
+        marked = child.join(F.broadcast(flagged), column, "left")
+    else:
+        marked = lookup(child, flagged, [column], "left")
     return marked.withColumn(flag, F.isnotnull(flag))
 
 

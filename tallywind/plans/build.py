@@ -10,19 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywind.defaults import AS_OF
 from tallywind.quality.audit import Audit, audit
-from tallywind.session import Result, in_callers_context, run_together
+from tallywind.session import Result, in_callers_context
 from tallywind.sources.scratch import materialize, scratch_folder
-from tallywind.sources.tables import (
-    draft_of,
-    publish,
-    read_like,
-    restore,
-    small_table,
-    write_table,
-    write_tables,
-)
-from tallywind.warehouse.catalog import MODELS, Model, Models, open_models
-from tallywind.warehouse.stored import write_model
+from tallywind.sources.tables import draft_of, publish, restore, small_table, write_tables
+from tallywind.warehouse.catalog import MODELS, SHARED_FACTS, Model, Models, open_verified_models
+from tallywind.warehouse.facts import fct_asset_uptime_hourly
+from tallywind.warehouse.stored import read_model, replace_model, write_model
 
 BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
 
@@ -63,14 +56,15 @@ def build_warehouse(
     in the warehouse as the tables ``build_status`` and ``check_results``.
     """
     warehouse_dir = warehouse_dir or scratch_folder(spark)
-    models = open_models(spark, source_dir, as_of)
+    models = open_verified_models(spark, source_dir, as_of)
 
     def build(model: Model, inputs: Sequence[Audit | None]) -> Audit | None:
-        path = posixpath.join(warehouse_dir, model.name)
-        restore(spark, path)
+        restore(spark, posixpath.join(warehouse_dir, model.name))
         if any(_status(each) != BUILT for each in inputs):
             return None
-        return _check_and_publish(model, models, path)
+        if model.row_wise:
+            return _check_then_write(model, models, warehouse_dir, *inputs)
+        return write_then_check(model, models, warehouse_dir)
 
     audits = for_each_model(spark, build)
     record = {
@@ -83,31 +77,55 @@ def build_warehouse(
 def quality_report(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The failures of every check of every model. No failure stops the checks after it.
 
-    The three daily facts, which all marts read, are computed once into scratch storage.
+    A row-wise model has the rows of the staging model that it is built from, so the checks of both
+    share one scan. A second scan of events and telemetry makes the daily facts.
     """
-    models = open_models(spark, source_dir, as_of)
-    parents = {name for model in MODELS.values() for name in model.parents}
-    shared_facts = [name for name in parents if not MODELS[name].row_wise]
-    run_together(spark, lambda name: models.use(name, materialize(models[name])), shared_facts)
-    audits = run_together(
-        spark, lambda model: audit(models[model.name], model.checks, models), MODELS.values()
-    )
-    return _checks_table(spark, dict(zip(MODELS, audits, strict=True)))
-
-
-def _check_and_publish(model: Model, models: Models, path: str) -> Audit:
-    """A row-wise model is checked before it is written; others are written once, as a draft."""
-    rows = models.define(model.name)
-    if model.row_wise:
-        result = audit(rows, model.checks, models)
-        if not result.failed_checks:
-            models.use(model.name, write_table(rows, path))
-        return result
+    models = open_verified_models(spark, source_dir, as_of)
+    twins = {each.parents[0]: each for each in MODELS.values() if each.row_wise and each.parents}
+
+    def check(model: Model, inputs: Sequence[Audit]) -> Audit:
+        if model in twins.values():
+            return inputs[0]
+        rows, twin = models[model.name], twins.get(model.name, model)
+        if twin.compute is fct_asset_uptime_hourly:
+            rows = fct_asset_uptime_hourly(rows, keep=["status"])
+        if model.name in SHARED_FACTS:
+            models.use(model.name, rows := materialize(rows))
+        return audit(rows, [*model.checks, *twin.checks], models)
+
+    def waits_for(model: Model) -> list[str]:
+        return [name for name in model.parents if model.row_wise or name in SHARED_FACTS]
+
+    audits = for_each_model(spark, check, waits_for)
+    return _checks_table(spark, {name: audits[name].of(MODELS[name].checks) for name in MODELS})
+
+
+def write_then_check(model: Model, models: Models, warehouse_dir: str) -> Audit:
+    """Compute a model once, as a draft, and publish that if it passes its checks."""
+    rows, path = models.define(model.name), posixpath.join(warehouse_dir, model.name)
     with draft_of(rows.sparkSession, path) as draft:
-        result = audit(write_model(model.name, rows, draft), model.checks, models)
+        write_model(model.name, rows, draft)
+        result = audit(read_model(rows, draft), model.checks, models)
         if not result.failed_checks:
             publish(rows.sparkSession, draft, path)
-            models.use(model.name, read_like(rows, path))
+            models.use(model.name, read_model(rows, path))
+    return result
+
+
+def _check_then_write(
+    model: Model, models: Models, warehouse_dir: str, parent: Audit | None = None
+) -> Audit:
+    """Scanning a row-wise model costs far less than writing one that then fails.
+
+    Checks that its ``parent`` passed on the same rows are not run again.
+    """
+    rows, passed = models.define(model.name), parent.failures if parent else {}
+    untried = [check for check in model.checks if check not in passed]
+    found = audit(rows, untried, models) if untried or not parent else parent
+    result = Audit(found.row_count, {**passed, **found.failures}).of(model.checks)
+    if not result.failed_checks:
+        stored = replace_model(model.name, rows, warehouse_dir, dealt_by_day=bool(parent))
+        models.use(model.name, stored)
     return result
 
 

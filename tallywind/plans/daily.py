@@ -30,17 +30,19 @@ def daily_full_run(
     output_dir: str | None = None,
     as_of: date = AS_OF,
     retry_delay: float = RETRY_DELAY_SECONDS,
+    arrival: bool = True,
 ) -> DataFrame:
     """Refresh ``bronze`` and then ``warehouse`` in the output folder, and return the run's record.
 
     Each task leaves its part of the record under ``runs/<as_of>`` when it finishes. If that day's
     last run was stopped, this one takes it up and repeats no finished task; otherwise it starts
     afresh. A task that ends in an error is tried once more, ``retry_delay`` seconds later.
+    Without ``arrival``, the feeds need no ``loaded_at``.
     """
     output_dir = output_dir or scratch_folder(spark)
     bronze_dir = posixpath.join(output_dir, "bronze")
     tasks = {
-        "land": lambda: _land(spark, source_dir, bronze_dir),
+        "land": lambda: _land(spark, source_dir, bronze_dir, arrival),
         "build": lambda: _build(spark, bronze_dir, posixpath.join(output_dir, "warehouse"), as_of),
     }
     files = Files(spark, output_dir)
@@ -52,7 +54,7 @@ def daily_full_run(
     return spark.read.schema(RECORD_SCHEMA).parquet(*records)
 
 
-def _land(spark: SparkSession, source_dir: str, bronze_dir: str) -> DataFrame:
+def _land(spark: SparkSession, source_dir: str, bronze_dir: str, arrival: bool) -> DataFrame:
     return union_all(
         rows.agg(
             F.lit("land").alias("task"),
@@ -60,7 +62,7 @@ def _land(spark: SparkSession, source_dir: str, bronze_dir: str) -> DataFrame:
             F.lit(LANDED).alias("status"),
             F.count("*").alias("row_count"),
         )
-        for feed, rows in land_feeds(spark, source_dir, bronze_dir).items()
+        for feed, rows in land_feeds(spark, source_dir, bronze_dir, arrival).items()
     )
 
 

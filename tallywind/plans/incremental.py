@@ -1,12 +1,13 @@
-"""Keeping tables current from newly arrived rows, without rebuilding them.
+"""Keeping tables current from newly delivered files, without rebuilding them.
 
-A batch is a span of arrival times, and is named after the time before which it ends. The last
-finished batch therefore tells a later run where to go on, whatever cuts that run is given.
+A run reads only the files that its table has not taken in, and reads them once. It merges
+them in batches, each a span of arrival times within those files.
 """
 
 import posixpath
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,15 @@ from tallywind.defaults import BATCH_CUTS
 from tallywind.fleet.tickets import current_incidents
 from tallywind.functions.times import timestamp
 from tallywind.operators.versions import greatest_per_key
-from tallywind.sources.feeds import read_feed
-from tallywind.sources.merged import MergedTable
-from tallywind.sources.scratch import scratch_folder
+from tallywind.sources.deliveries import unmerged_deliveries
+from tallywind.sources.feeds import locate, read_feed_files
+from tallywind.sources.merged import Combine, MergedTable
+from tallywind.sources.scratch import cached, scratch_folder
+from tallywind.sources.tables import with_day
 from tallywind.warehouse.facts import usage_by_day
 from tallywind.warehouse.staging import stg_events, stg_incidents, stg_telemetry
 
-BATCH_NAME = "before-%Y%m%dT%H%M%S%f"
+CARRIED = ("loaded_at", "batch")
 
 USAGE_COUNTS = ("event_count", "create_alert_count", "export_report_count")
 USAGE_SCHEMA = """
@@ -38,22 +41,36 @@ INCIDENTS_SCHEMA = """
 """
 
 
-def unmerged_batches(
-    table: MergedTable, feed: DataFrame, cuts: Sequence[datetime]
-) -> Iterator[tuple[str, DataFrame]]:
-    """Name and rows of each batch that the table lacks, up to the feed's latest arrival."""
-    table.recover()
-    finished = table.finished_batches()
-    start = datetime.strptime(finished[-1], BATCH_NAME) if finished else datetime.min
-    arrival = F.col("loaded_at")
-    (latest,) = feed.where(arrival >= timestamp(start)).agg(F.max(arrival)).first()
-    if latest is None:
-        return
-    inner_cuts = sorted({cut for cut in cuts if start < cut <= latest})
-    for end in [*inner_cuts, latest + timedelta.resolution]:
-        rows = feed.where((arrival >= timestamp(start)) & (arrival < timestamp(end)))
-        yield end.strftime(BATCH_NAME), rows
-        start = end
+class _Load(NamedTuple):
+    """How a feed's raw rows become ``changes`` to a table, and how those are merged into it."""
+
+    feed: str
+    table: str
+    schema: str
+    partition: str
+    changes: Callable[[DataFrame], DataFrame]
+    combine: Combine
+    superseded: Combine | None = None
+
+    def run(
+        self, spark: SparkSession, source_dir: str, output_dir: str | None, cuts: Sequence[datetime]
+    ) -> DataFrame:
+        path = posixpath.join(output_dir or scratch_folder(spark), self.table)
+        table = MergedTable(spark, path, self.schema, self.partition)
+        table.recover()
+        for delivery in unmerged_deliveries(spark, locate(spark, source_dir, self.feed), path, cuts):
+            rows = read_feed_files(spark, [file.path for file in delivery.files], self.feed)
+            passed = ((F.col("loaded_at") >= timestamp(cut)).cast("int") for cut in delivery.cuts)
+            batched = rows.withColumn("batch", F.coalesce(sum(passed, F.lit(0)), F.lit(0)))
+            how = (self._restate, _all) if delivery.restates else (self.combine, self.superseded)
+            with cached(self.changes(batched)) as changes:
+                for batch in range(len(delivery.cuts) + 1):
+                    own = changes.where(F.col("batch") == batch).drop("batch")
+                    table.merge(f"{delivery.name}-{batch}", own, *how)
+        return table.read()
+
+    def _restate(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.combine(stored.limit(0), changes)
 
 
 def merge_usage_daily(
@@ -63,11 +80,8 @@ def merge_usage_daily(
     cuts: Sequence[datetime] = BATCH_CUTS,
 ) -> DataFrame:
     """Add new events to the table ``usage_daily`` and return it. Late ones go to their own day."""
-    table = _table(spark, output_dir, "usage_daily", USAGE_SCHEMA, "date_day")
-    for batch, events in unmerged_batches(table, read_feed(spark, source_dir, "events"), cuts):
-        staged = stg_events(events, keep=["loaded_at"])
-        table.merge(batch, staged.withColumn("date_day", F.to_date("event_ts")), _add_usage)
-    return table.read()
+    load = _Load("events", "usage_daily", USAGE_SCHEMA, "date_day", _usage, _add_usage)
+    return load.run(spark, source_dir, output_dir, cuts)
 
 
 def upsert_telemetry(
@@ -80,11 +94,10 @@ def upsert_telemetry(
 
     The latest delivery wins as a whole, so a correction replaces what came before.
     """
-    table = _table(spark, output_dir, "current_telemetry", TELEMETRY_SCHEMA, "date_day")
-    for batch, rows in unmerged_batches(table, read_feed(spark, source_dir, "telemetry"), cuts):
-        staged = stg_telemetry(rows, keep=["loaded_at"])
-        table.merge(batch, staged.withColumn("date_day", F.to_date("ts")), _latest_readings)
-    return table.read().drop("date_day")
+    load = _Load(
+        "telemetry", "current_telemetry", TELEMETRY_SCHEMA, "date_day", _readings, _latest_readings
+    )
+    return load.run(spark, source_dir, output_dir, cuts).drop("date_day")
 
 
 def upsert_incidents(
@@ -98,28 +111,38 @@ def upsert_incidents(
     A revision can move a ticket to another week, so the weeks that hold its earlier version are
     rewritten too. Finding them reads only the column of ids.
     """
-    table = _table(spark, output_dir, "current_incidents", INCIDENTS_SCHEMA, "start_week")
-    for batch, rows in unmerged_batches(table, read_feed(spark, source_dir, "incidents"), cuts):
-        versions = stg_incidents(rows, keep=["loaded_at"])
-        table.merge(
-            batch,
-            versions.withColumn("start_week", F.trunc("start_ts", "week")),
-            lambda stored, changes: current_incidents(stored.unionByName(changes)),
-            superseded=_revised_tickets,
-        )
-    return table.read().drop("start_week")
+    load = _Load(
+        "incidents",
+        "current_incidents",
+        INCIDENTS_SCHEMA,
+        "start_week",
+        _ticket_versions,
+        lambda stored, versions: current_incidents(stored.unionByName(versions)),
+        _revised_tickets,
+    )
+    return load.run(spark, source_dir, output_dir, cuts).drop("start_week")
+
+
+def _all(stored: DataFrame, _: DataFrame) -> DataFrame:
+    return stored
+
+
+def _usage(events: DataFrame) -> DataFrame:
+    last_arrival = F.max("loaded_at").alias("last_loaded_at")
+    return usage_by_day(stg_events(events, CARRIED), last_arrival, more_keys=["batch"])
+
+
+def _readings(telemetry: DataFrame) -> DataFrame:
+    return with_day(stg_telemetry(telemetry, CARRIED), "ts")
 
 
-def _table(
-    spark: SparkSession, output_dir: str | None, name: str, schema: str, partition: str
-) -> MergedTable:
-    path = posixpath.join(output_dir or scratch_folder(spark), name)
-    return MergedTable(spark, path, schema, partition)
+def _ticket_versions(incidents: DataFrame) -> DataFrame:
+    return stg_incidents(incidents, CARRIED).withColumn("start_week", F.trunc("start_ts", "week"))
 
 
-def _add_usage(stored: DataFrame, events: DataFrame) -> DataFrame:
+def _add_usage(stored: DataFrame, usage: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(usage_by_day(events, F.max("loaded_at").alias("last_loaded_at")))
+        stored.unionByName(usage)
         .groupBy("user_id", "date_day")
         .agg(
             *(F.sum(name).alias(name) for name in USAGE_COUNTS),

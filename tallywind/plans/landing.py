@@ -1,22 +1,48 @@
 """Landing: copying the raw feeds, unchanged, into bronze tables that a build can rely on."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywind.operators.joins import union_all
-from tallywind.sources.feeds import WAREHOUSE_FEEDS, id_column, read_feeds
+from tallywind.session import run_together
+from tallywind.sources.feeds import WAREHOUSE_FEEDS, id_column, read_verified
 from tallywind.sources.scratch import scratch_folder
-from tallywind.sources.tables import write_tables
+from tallywind.sources.tables import DAY, with_day, write_table
+
+PARTITIONED_FEEDS = ("events", "telemetry")
+
+
+def land_feeds(
+    spark: SparkSession, source_dir: str, bronze_dir: str, arrival: bool = True
+) -> dict[str, DataFrame]:
+    """Replace the six bronze tables. If any file lacks a column, none of them is touched.
+
+    Events and telemetry are partitioned by ``date_day``, the day of their own time.
+    """
+    read = run_together(
+        spark, lambda feed: read_verified(spark, source_dir, feed, arrival), WAREHOUSE_FEEDS
+    )
+    feeds = dict(zip(WAREHOUSE_FEEDS, read, strict=True))
+
+    def land(feed: str) -> DataFrame:
+        path = posixpath.join(bronze_dir, feed)
+        if feed in PARTITIONED_FEEDS:
+            return write_table(with_day(feeds[feed], WAREHOUSE_FEEDS[feed]), path, [DAY]).drop(DAY)
+        return write_table(feeds[feed], path)
 
+    return dict(zip(feeds, run_together(spark, land, feeds), strict=True))
 
-def land_feeds(spark: SparkSession, source_dir: str, bronze_dir: str) -> dict[str, DataFrame]:
-    """Replace the six bronze tables. If any feed lacks a column, none of them is touched."""
-    return write_tables(spark, read_feeds(spark, source_dir, WAREHOUSE_FEEDS), bronze_dir)
 
+def land_bronze(
+    spark: SparkSession, source_dir: str, bronze_dir: str | None = None, arrival: bool = True
+) -> DataFrame:
+    """Land the six feeds and describe each table as read back: its rows, ids and span of time.
 
-def land_bronze(spark: SparkSession, source_dir: str, bronze_dir: str | None = None) -> DataFrame:
-    """Land the six feeds and describe each table as read back: its rows, ids and span of time."""
-    landed = land_feeds(spark, source_dir, bronze_dir or scratch_folder(spark))
+    Without ``arrival``, ``loaded_at`` is neither required nor kept, which admits plain extracts.
+    """
+    landed = land_feeds(spark, source_dir, bronze_dir or scratch_folder(spark), arrival)
     return union_all(
         rows.agg(
             F.lit(feed).alias("table_name"),

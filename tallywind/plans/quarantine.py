@@ -1,15 +1,16 @@
 """A build that publishes every model, by first moving offending rows into quarantine tables."""
 
+import posixpath
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywind.defaults import AS_OF
 from tallywind.functions.predicates import first_reason
 from tallywind.operators.checks import is_unlisted, mark_orphans
-from tallywind.operators.joins import lookup
+from tallywind.operators.joins import union_all
 from tallywind.plans.build import for_each_model
 from tallywind.quality.rules import (
     Check,
@@ -20,12 +21,12 @@ from tallywind.quality.rules import (
     non_negative,
     not_null,
 )
-from tallywind.sources.feeds import id_column, read_feed
-from tallywind.sources.scratch import materialize, scratch_folder
-from tallywind.sources.tables import small_table, write_tables
+from tallywind.sources.feeds import ORIGIN, id_column, read_verified
+from tallywind.sources.scratch import cached, scratch_folder
+from tallywind.sources.tables import small_table, write_table
 from tallywind.warehouse.catalog import Model, Models, open_models
 from tallywind.warehouse.staging import staged_columns, standardise
-from tallywind.warehouse.stored import replace_model
+from tallywind.warehouse.stored import DATED_BY, replace_model
 
 # Rules that later models would fail on, applied here on top of the staging model's own checks.
 EXTRA_CHECKS = {
@@ -36,6 +37,7 @@ EXTRA_CHECKS = {
 COMPOSITE_KEYS = {"telemetry": ("ts", "asset_id")}
 
 DUPLICATE, CONFLICT = "duplicate", "conflicting_key"
+ROWS_PER_PART = 4_000_000
 
 
 def build_warehouse_quarantined(
@@ -55,10 +57,13 @@ def build_warehouse_quarantined(
             quarantined_rows = 0
         else:
             (feed,) = model.inputs
-            kept, rejected = screen(read_feed(spark, source_dir, feed), model, models)
-            tables = {model.name: kept, f"quarantine_{feed}": rejected}
-            stored, quarantine = write_tables(spark, tables, warehouse_dir).values()
-            quarantined_rows = quarantine.count()
+            raw = read_verified(spark, source_dir, feed, origin=True)
+            with cached(screen(raw, model, models)) as marked:
+                kept = marked.where("reason IS NULL").select(*staged_columns(feed))
+                stored = replace_model(model.name, kept, warehouse_dir, dealt_by_day=True)
+                rejected = marked.where("reason IS NOT NULL").select("raw.*", "reason")
+                path = posixpath.join(warehouse_dir, f"quarantine_{feed}")
+                quarantined_rows = write_table(rejected, path).count()
         models.use(model.name, stored)
         return model.name, stored.count(), quarantined_rows
 
@@ -66,27 +71,49 @@ def build_warehouse_quarantined(
     return small_table(spark, counts, "model string, row_count bigint, quarantined_rows bigint")
 
 
-def screen(raw: DataFrame, model: Model, models: Models) -> tuple[DataFrame, DataFrame]:
-    """Split a feed, as read from its files, into kept staged rows and rejected raw rows.
+def screen(
+    raw: DataFrame, model: Model, models: Models, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Every staged row of a feed, with the ``reason`` to reject it and then its ``raw`` form.
 
     A row is identified by its file and its position there, so the same one of several copies is
-    kept however often a task runs.
+    kept however often a task runs. The rows are shuffled once, into the parts of days in which
+    they will be stored. Parts are chosen by position, so no key crowds one.
     """
     (feed,) = model.inputs
-    origin = [
+    columns, key = staged_columns(feed), COMPOSITE_KEYS.get(feed, [id_column(feed)])
+    day = F.to_date(DATED_BY[model.name]) if model.name in DATED_BY else F.lit(None).cast("date")
+    position = F.struct(F.xxhash64("source_file").alias("file"), "source_row")
+    part = F.pmod(F.xxhash64(*ORIGIN), _parts_per_day(raw, day, rows_per_part))
+    more = [
         F.struct(*raw.columns).alias("raw"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.row_index").alias("source_row"),
+        position.alias("position"),
+        F.struct(day.alias("day"), part.alias("part")).alias("place"),
     ]
-    rows = _with_broken_rule(standardise(raw, feed, origin), _rules(model), models)
-    columns = staged_columns(feed)
-    rows = _with_repeats_marked(rows, COMPOSITE_KEYS.get(feed, [id_column(feed)]), columns)
+    rows = _with_broken_rule(standardise(raw, feed, more), _rules(model), models)
+    verdicts = _verdicts_on_repeats(rows.where("reason IS NULL"), key, columns)
+
+    verdict = F.max("verdict").over(Window.partitionBy(*key, "place"))
+    is_copy = F.col("position") != F.col("verdict.original")
+    repeat = first_reason([(CONFLICT, F.col("verdict.disagree")), (DUPLICATE, is_copy)])
     return (
-        rows.where("reason IS NULL").select(*columns),
-        rows.where("reason IS NOT NULL").select("raw.*", "reason", "source_file", "source_row"),
+        union_all([rows, verdicts])
+        .repartition("place")
+        .withColumn("verdict", verdict)
+        .where("position IS NOT NULL")
+        .withColumn("reason", F.coalesce("reason", repeat))
+        .select(*columns, "reason", F.when(F.isnotnull("reason"), F.col("raw")).alias("raw"))
     )
 
 
+def _parts_per_day(raw: DataFrame, day: Column, rows_per_part: int) -> Column:
+    """Into how many parts a row's day is cut. At most one day per part is collected."""
+    number = F.coalesce(F.unix_date(day), F.lit(0))
+    large = raw.groupBy(number).count().where(F.col("count") > rows_per_part).collect()
+    entries = [F.lit(each) for key, count in large for each in (key, -(-count // rows_per_part))]
+    return F.coalesce(F.create_map(*entries)[number], F.lit(1)) if large else F.lit(1)
+
+
 def _rules(model: Model) -> list[Check]:
     return [*model.checks, *EXTRA_CHECKS.get(model.inputs[0], [])]
 
@@ -111,25 +138,20 @@ def _with_broken_rule(rows: DataFrame, rules: Sequence[Check], models: Models) -
     return rows.withColumn("reason", first_reason(reasons))
 
 
-def _with_repeats_marked(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Give a reason to the sound rows that are surplus copies or that contradict each other.
+def _verdicts_on_repeats(sound: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each repeated key and ``place`` that holds it: whether its rows differ, and the first.
 
-    Each key is judged in an aggregation, and only the verdicts on repeated keys are joined back,
-    so no task has to hold all rows of a key.
+    Keys are judged in an aggregation of hashes, so no task has to hold all rows of one.
     """
-    content = F.struct(*(name for name in columns if name not in key))
-    position = F.struct(F.xxhash64("source_file").alias("file"), "source_row")
-    verdicts = materialize(
-        rows.where("reason IS NULL")
-        .select(*key, content.alias("content"), position.alias("position"))
+    others = [name for name in columns if name not in key]
+    content = F.xxhash64(*others, *map(F.isnull, others))
+    verdict = F.struct(
+        (F.min("content") != F.max("content")).alias("disagree"), F.min("position").alias("original")
+    )
+    return (
+        sound.select(*key, content.alias("content"), "position", "place")
         .groupBy(*key)
-        .agg(
-            F.count("*").alias("n"),
-            (F.min("content") != F.max("content")).alias("disagree"),
-            F.min("position").alias("original"),
-        )
+        .agg(F.count("*").alias("n"), verdict.alias("verdict"), F.collect_set("place").alias("places"))
         .where("n > 1")
+        .select(*key, "verdict", F.explode("places").alias("place"))
     )
-    is_copy = position != F.col("original")
-    repeat = first_reason([(CONFLICT, F.col("disagree")), (DUPLICATE, is_copy)])
-    return lookup(rows, verdicts, key, "left").withColumn("reason", F.coalesce("reason", repeat))

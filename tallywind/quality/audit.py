@@ -1,7 +1,7 @@
 """Counting the failures of all of a table's checks together.
 
-Row, value and parent checks share one pass, which shuffles only a count per foreign key and
-offending value. A uniqueness check takes a second pass, which shuffles only the key.
+The table is scanned once and counted in several grouping sets. One has a group per combination of
+broken row checks, offending values and foreign keys; each uniqueness check adds one of its key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,12 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywind.operators.checks import check_unique, check_unique_grain, is_unlisted
-from tallywind.operators.joins import union_all
+from tallywind.operators.checks import is_unlisted
 from tallywind.quality.rules import Check, KeyCheck, ParentCheck, RowCheck, ValueCheck
 
-ROW_COUNT = "row_count"
-
 
 @dataclass(frozen=True)
 class Audit:
@@ -29,51 +26,53 @@ class Audit:
         """How many checks found at least one failure."""
         return sum(count > 0 for count in self.failures.values())
 
+    def of(self, checks: Sequence[Check]) -> "Audit":
+        """The part of this audit that concerns some of its checks."""
+        return Audit(self.row_count, {check: self.failures[check] for check in checks})
+
 
 def audit(rows: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame]) -> Audit:
     """Run ``checks`` on ``rows``. ``parents`` holds the tables that parent checks name."""
-    labelled = {f"check_{number}": check for number, check in enumerate(checks)}
-    passes = [_shared_pass(rows, labelled, parents)]
-    passes += [
-        _key_pass(rows, label, check)
-        for label, check in labelled.items()
-        if isinstance(check, KeyCheck)
-    ]
-    counts = {label: count or 0 for label, count in union_all(passes).collect()}
-    return Audit(counts[ROW_COUNT], {check: counts[label] for label, check in labelled.items()})
-
-
-def _shared_pass(
-    rows: DataFrame, checks: Mapping[str, Check], parents: Mapping[str, DataFrame]
-) -> DataFrame:
-    grouping, subtotals, known_keys = [], [F.count("*").alias(ROW_COUNT)], {}
-    totals = {ROW_COUNT: F.sum(ROW_COUNT)}
-    for label, check in checks.items():
+    labelled = {f"check_{number}": check for number, check in enumerate(dict.fromkeys(checks))}
+    keys = [check.key for check in labelled.values() if isinstance(check, KeyCheck)]
+    key_columns = sorted({name for key in keys for name in key})
+    key_sets = sorted({tuple(sorted(key)) for key in keys})
+
+    broken, traits, known_keys, totals = [], {}, {}, []
+    n = F.col("n")
+    for label, check in labelled.items():
         if isinstance(check, RowCheck):
-            subtotals.append(F.count_if(check.violated()).alias(label))
-            totals[label] = F.sum(label)
+            bit = 1 << len(broken)
+            broken.append(F.when(check.violated(), bit).otherwise(0))
+            totals.append(F.sum(F.when(F.col("broken").bitwiseAND(bit) > 0, n)))
         elif isinstance(check, ValueCheck):
-            offending = F.when(is_unlisted(check.column, check.accepted), F.col(check.column))
-            grouping.append(offending.alias(label))
-            totals[label] = F.count_distinct(label)
+            traits[label] = F.when(is_unlisted(check.column, check.accepted), F.col(check.column))
+            totals.append(F.count_distinct(label))
         elif isinstance(check, ParentCheck):
-            grouping.append(F.col(check.column).alias(label))
-            keys = parents[check.parent].select(F.col(check.column).alias(label)).distinct()
-            known_keys[label] = keys.withColumn(f"{label}_known", F.lit(True))
-            is_orphan = F.isnotnull(label) & F.isnull(f"{label}_known")
-            totals[label] = F.sum(F.when(is_orphan, F.col(ROW_COUNT)))
-
-    groups = rows.groupBy(*grouping).agg(*subtotals)
-    for label, keys in known_keys.items():
-        groups = groups.join(keys, label, "left")
-    summary = groups.agg(*(total.alias(label) for label, total in totals.items()))
-    return summary.unpivot([], None, "label", "count")
-
-
-def _key_pass(rows: DataFrame, label: str, check: KeyCheck) -> DataFrame:
-    repeated = (
-        check_unique(rows, check.column)
-        if check.nulls_pass
-        else check_unique_grain(rows, check.key)
+            traits[label] = F.col(check.column)
+            known = parents[check.parent].select(F.col(check.column).alias(label)).distinct()
+            known_keys[label] = known.withColumn(f"{label}_known", F.lit(True))
+            totals.append(F.sum(F.when(F.isnotnull(label) & F.isnull(f"{label}_known"), n)))
+        else:
+            own_set = sum(2**place for place, name in enumerate(key_columns) if name in check.key)
+            fails = (F.col("key_set") == own_set) & (F.col("has_value") | (not check.nulls_pass))
+            totals.append(F.sum(F.when(fails, F.col("groups"))))
+    traits["broken"] = sum(broken, F.lit(0).cast("long"))
+
+    key_set = " + ".join(
+        ["0", *(f"{2**place} * (1 - grouping({name}))" for place, name in enumerate(key_columns))]
+    )
+    has_value = " OR ".join(["false", *(f"{name} IS NOT NULL" for name in key_columns)])
+    groups = (
+        rows.select(*key_columns, *(trait.alias(label) for label, trait in traits.items()))
+        .groupingSets([list(traits), *map(list, key_sets)], *key_columns, *traits)
+        .agg(F.expr(key_set).alias("key_set"), F.count("*").alias("n"))
+        .where("key_set = 0 OR n > 1")
+        .groupBy("key_set", F.expr(has_value).alias("has_value"), *traits)
+        .agg(F.sum(n).alias("n"), F.count("*").alias("groups"))
     )
-    return repeated.agg(F.lit(label).alias("label"), F.count("*").alias("count"))
+    for label, known in known_keys.items():
+        groups = groups.join(known, label, "left")
+    (counts,) = groups.agg(F.sum(F.when(F.col("key_set") == 0, n)), *totals).collect()
+    row_count, *failures = (count or 0 for count in counts)
+    return Audit(row_count, dict(zip(labelled.values(), failures, strict=True)))

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column
 
@@ -25,9 +24,14 @@ class Check:
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """Fails once for every row in which ``violated`` holds."""
+    """Fails once for every row in which the ``condition`` with these ``arguments`` holds."""
 
-    violated: Callable[[], Column]
+    condition: Callable[..., Column]
+    arguments: tuple
+
+    def violated(self) -> Column:
+        """Whether a row fails."""
+        return self.condition(*self.arguments)
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ class ParentCheck(Check):
 
 def not_null(*columns: str) -> list[Check]:
     """One check per column that it always has a value."""
-    return [RowCheck("not_null", name, partial(checks.is_missing, [name])) for name in columns]
+    return [RowCheck("not_null", name, checks.is_missing, ((name,),)) for name in columns]
 
 
 def unique(column: str) -> Check:
@@ -79,14 +83,14 @@ def exists_in(column: str, parent: str) -> Check:
 
 def in_range(*columns: str, low: float = 0, high: float = 1) -> Check:
     """All of the measures lie in the closed range."""
-    return RowCheck("range", WHOLE_ROW, partial(checks.is_outside, columns, low, high))
+    return RowCheck("range", WHOLE_ROW, checks.is_outside, (columns, low, high))
 
 
 def non_negative(*columns: str) -> Check:
     """None of the measures is below zero."""
-    return RowCheck("non_negative", WHOLE_ROW, partial(checks.is_negative, columns))
+    return RowCheck("non_negative", WHOLE_ROW, checks.is_negative, (columns,))
 
 
 def ends_after_start(start: str, end: str) -> Check:
     """Every interval has a positive length."""
-    return RowCheck("interval_order", WHOLE_ROW, partial(checks.is_out_of_order, start, end))
+    return RowCheck("interval_order", WHOLE_ROW, checks.is_out_of_order, (start, end))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywind.sources.tables import register_views
@@ -35,6 +36,13 @@ def run_sql(
     text: str,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run SQL in which every model is a view. Each ``:name`` is bound to a value, never to SQL."""
+    """Run a query in which every model is a view. Any other kind of statement is refused.
+
+    Each ``:name`` is bound to a value, never to SQL.
+    """
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(text.rstrip("; \t\r\n"))
+    except ParseException as error:
+        raise ValueError(f"only a single query can be run: {error}") from None
     register_views(spark, models)
     return spark.sql(text, args=dict(parameters or {}))

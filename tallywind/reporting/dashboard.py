@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.operators.joins import union_all
+from tallywind.operators.ordering import in_calendar_order
 from tallywind.reporting.metrics import query_metrics
 from tallywind.warehouse.catalog import REVENUE_MEASURES
 
@@ -27,14 +28,14 @@ def check_days_back(days_back: int) -> None:
 
 def monthly_revenue(revenue_mart: DataFrame) -> DataFrame:
     """The revenue summary in month order."""
-    return revenue_mart.select("month_start", *REVENUE_MEASURES).orderBy("month_start")
+    return in_calendar_order(revenue_mart.select("month_start", *REVENUE_MEASURES), "month_start")
 
 
 def recent_dau(usage: DataFrame, as_of: date, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
     """Active users on each day from ``days_back`` days before ``as_of``, with no upper bound."""
     recent = usage.where(F.col("date_day") >= as_of - timedelta(days=days_back))
     daily = query_metrics({"fct_usage_daily": recent}, ["dau"], "day")
-    return daily.withColumnRenamed("metric_time", "date_day")
+    return in_calendar_order(daily.withColumnRenamed("metric_time", "date_day"), "date_day")
 
 
 def list_regions(assets: DataFrame) -> DataFrame:
@@ -52,7 +53,18 @@ def region_uptime_trend(
     latest = region_mart.where("region IS NOT NULL").agg(F.max("date_day")).scalar()
     in_window = F.datediff(latest, "date_day").between(0, days_back)
     chosen = region_mart.where((F.col("region") == F.lit(region)) & in_window)
-    return chosen.select("date_day", "avg_uptime_pct")
+    return uptime_series(chosen)
+
+
+def uptime_series(region_mart: DataFrame) -> DataFrame:
+    """The days and uptimes of some rows of the regional mart, by day and asset type."""
+    ordered = in_calendar_order(region_mart, "date_day", "asset_type")
+    return ordered.select("date_day", "avg_uptime_pct")
+
+
+def default_region(assets: DataFrame) -> str | None:
+    """The region that the uptime panel shows unless another is chosen: the first of the list."""
+    return assets.agg(F.min("region")).first()[0]
 
 
 def load_panels(
@@ -68,7 +80,7 @@ def load_panels(
     check_days_back(days_back)
     assets = tables["dim_asset"]
     if region is None:
-        (region,) = assets.agg(F.min("region")).first()
+        region = default_region(assets)
     revenue = tables["mart_revenue_summary_monthly"].unpivot(
         F.col("month_start").alias("date_day"),
         [F.col(name).cast("double").alias(name) for name in REVENUE_MEASURES],

@@ -12,10 +12,11 @@ from tallywind.functions.times import GRAINS, timestamp
 from tallywind.reporting import adhoc, dashboard
 from tallywind.reporting import metrics as metric_layer
 from tallywind.reporting.dashboard import DASHBOARD_MODELS, DEFAULT_DAYS_BACK
-from tallywind.sources.scratch import materialize, scratch_folder
+from tallywind.sources.scratch import scratch_folder
 from tallywind.sources.tables import write_tables
-from tallywind.warehouse.catalog import open_models
-from tallywind.warehouse.facts import activity
+from tallywind.warehouse.catalog import Models, open_models
+from tallywind.warehouse.facts import activity, fct_asset_uptime_daily, fct_usage_daily
+from tallywind.warehouse.marts import mart_uptime_region_daily
 
 
 def query_metrics(
@@ -83,9 +84,7 @@ def recent_dau(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF, days_back: int = DEFAULT_DAYS_BACK
 ) -> DataFrame:
     """Daily active users over the last days, counted back from ``as_of``."""
-    # Stated on the timestamp itself, the cut-off lets the Parquet reader skip older events.
-    is_recent = F.col("event_ts") >= timestamp(as_of - timedelta(days=days_back))
-    events = open_models(spark, source_dir)["stg_events"].where(is_recent)
+    events = _recent_events(open_models(spark, source_dir), as_of, days_back)
     return dashboard.recent_dau(activity(events), as_of, days_back)
 
 
@@ -96,8 +95,8 @@ def region_uptime_trend(
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> DataFrame:
     """One region's daily uptime over the last days, counted back from the latest reading."""
-    mart = materialize(open_models(spark, source_dir)["mart_uptime_region_daily"])
-    return dashboard.region_uptime_trend(mart, region, days_back)
+    mart = _recent_uptime(open_models(spark, source_dir), region, days_back)
+    return dashboard.uptime_series(mart)
 
 
 def refresh_dashboard(
@@ -107,13 +106,19 @@ def refresh_dashboard(
     days_back: int = DEFAULT_DAYS_BACK,
     region: str | None = None,
 ) -> DataFrame:
-    """Every dashboard panel, from unchecked scratch copies of the four tables that it reads.
+    """Every dashboard panel, from unchecked scratch copies of the rows that it shows.
 
     To read the panels from a published warehouse, use ``published.show_dashboard``.
     """
     dashboard.check_days_back(days_back)
-    models, folder = open_models(spark, source_dir, as_of), scratch_folder(spark)
-    tables = write_tables(spark, {name: models[name] for name in DASHBOARD_MODELS}, folder)
+    models = open_models(spark, source_dir, as_of)
+    if region is None:
+        region = dashboard.default_region(models["dim_asset"])
+    shown = {name: models[name] for name in DASHBOARD_MODELS} | {
+        "fct_usage_daily": fct_usage_daily(_recent_events(models, as_of, days_back)),
+        "mart_uptime_region_daily": _recent_uptime(models, region, days_back),
+    }
+    tables = write_tables(spark, shown, scratch_folder(spark))
     return dashboard.load_panels(tables, as_of, days_back, region)
 
 
@@ -132,3 +137,25 @@ def warehouse_sql(
         text = adhoc.LONG_INCIDENTS_BY_ASSET
         parameters = {"region": "north_sea", "min_hours": 3, **(parameters or {})}
     return adhoc.run_sql(spark, open_models(spark, source_dir, as_of), text, parameters)
+
+
+def _recent_events(models: Models, as_of: date, days_back: int) -> DataFrame:
+    """Stated on the timestamp itself, the cut-off lets the Parquet reader skip older events."""
+    first = timestamp(as_of - timedelta(days=days_back))
+    return models["stg_events"].where(F.col("event_ts") >= first)
+
+
+def _recent_uptime(models: Models, region: str | None, days_back: int) -> DataFrame:
+    """One region's rows of the regional mart, up to ``days_back`` before that mart's last day.
+
+    The last day is found first, so that the region and the span of time can narrow the scan.
+    """
+    assets, hourly = models["dim_asset"], models["fct_asset_uptime_hourly"]
+    last_readings = hourly.groupBy("asset_id").agg(F.max("ts").alias("ts"))
+    located = last_readings.join(assets.where("region IS NOT NULL"), "asset_id", "left_semi")
+    (latest,) = located.agg(F.to_date(F.max("ts"))).first()
+    first = date.fromordinal(max((latest or date.max).toordinal() - days_back, 1))
+    daily = fct_asset_uptime_daily(hourly.where(F.col("ts") >= timestamp(first)))
+    chosen = assets.where(F.col("region") == F.lit(region))
+    # Spark moves a semi join below the aggregation if the region's assets can be broadcast.
+    return mart_uptime_region_daily(daily.join(chosen, "asset_id", "left_semi"), chosen)

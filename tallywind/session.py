@@ -51,15 +51,20 @@ def _local_settings(cores: int) -> dict[str, str]:
 
 
 def run_together(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
     """Apply ``work`` to independent items at the same time and return the results in order.
 
     Small tables then fill the cores that large ones leave idle. An error is raised once all items
     have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(in_callers_context(spark, work), item) for item in items]
+    items = list(items)
+    contexts = [in_callers_context(spark, lambda: None) for _ in items[:at_once]]
+    with ThreadPoolExecutor(at_once, initializer=lambda: contexts.pop()()) as pool:
+        futures = [pool.submit(work, item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -1,9 +1,8 @@
 """The raw feeds: their declared schemas, and readers that hold them to those."""
 
 import posixpath
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallywind.session import run_together
 from tallywind.sources.files import Files
+from tallywind.sources.listing import file_paths, group_by_schema, literally
+from tallywind.sources.tables import noted_schema, small_table
 
 TIME = "timestamp_ntz"
 
@@ -81,6 +82,10 @@ WAREHOUSE_FEEDS = {
 }
 
 ARRIVAL_COLUMN = "loaded_at"
+NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
+
+# Where a row came from: each column's type and the file metadata that fills it.
+ORIGIN = {"source_file": ("string", "file_path"), "source_row": ("bigint", "row_index")}
 
 # The names under which a folder can hold a feed, in order of preference.
 FILE_NAMES = ("raw_{}.parquet", "raw_{}", "{}.parquet", "{}")
@@ -117,14 +122,49 @@ def read_feed(spark: SparkSession, folder: str, feed: str, arrival: bool = True)
     integers and only if the session allows it, so that is switched on here.
 
     With ``arrival=False`` the time of arrival is neither required nor returned, which admits
-    plain extracts that never recorded it.
+    plain extracts that never recorded it. The files are judged together, so a column that only
+    some lack is null there. Jobs that store what they read use ``read_verified`` instead.
     """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    spark.conf.set(NANOSECONDS_SETTING, "true")
+    path = locate(spark, folder, feed)
+    if not noted_schema(spark, path):
+        try:
+            rows = spark.read.option("mergeSchema", True).parquet(path)
+            return _conform(rows, _declared(feed, arrival), path)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+    return read_verified(spark, folder, feed, arrival)
+
+
+def read_verified(
+    spark: SparkSession, folder: str, feed: str, arrival: bool = True, origin: bool = False
+) -> DataFrame:
+    """Read a whole feed as ``read_feed_files`` does. A landed one was verified when it landed."""
     path = locate(spark, folder, feed)
-    declared = {
-        name: kind for name, kind in SCHEMAS[feed].items() if arrival or name != ARRIVAL_COLUMN
-    }
-    parts = [_conform(part, declared, path) for part in _read_by_schema(spark, [path])]
+    if schema := noted_schema(spark, path):
+        rows = spark.read.schema(schema).parquet(path)
+        return _conform(rows, _declared(feed, arrival), path, origin)
+    return read_feed_files(spark, file_paths(spark, path), feed, arrival, origin)
+
+
+def read_feed_files(
+    spark: SparkSession, paths: Sequence[str], feed: str, arrival: bool = True, origin: bool = False
+) -> DataFrame:
+    """Read some files of a feed, and refuse them if any one lacks a declared column.
+
+    The files may differ in their types, as after a producer changed its format. With ``origin``
+    each row also tells its ``source_file`` and its ``source_row`` there.
+    """
+    spark.conf.set(NANOSECONDS_SETTING, "true")
+    declared = _declared(feed, arrival)
+    if not paths:
+        kinds = declared | {name: kind for name, (kind, _) in ORIGIN.items() if origin}
+        return small_table(spark, [], ", ".join(map(" ".join, kinds.items())))
+    parts = (
+        _conform(spark.read.parquet(*literally(group)), declared, group[0], origin)
+        for group in group_by_schema(spark, paths)
+    )
     return reduce(lambda top, bottom: top.union(bottom), parts)
 
 
@@ -136,32 +176,13 @@ def read_feeds(
     return dict(zip(feeds, frames, strict=True))
 
 
-def stream_feed(
-    spark: SparkSession, folder: str, feed: str, max_files: int | None = None
+def _declared(feed: str, arrival: bool) -> dict[str, str]:
+    return {name: kind for name, kind in SCHEMAS[feed].items() if arrival or name != ARRIVAL_COLUMN}
+
+
+def _conform(
+    rows: DataFrame, declared: dict[str, str], path: str, origin: bool = False
 ) -> DataFrame:
-    """Follow the files of a feed as they arrive, at most ``max_files`` in one batch."""
-    # By default Spark ignores a file whose time stamp is a week older than the newest one's.
-    reader = spark.readStream.schema(ddl(feed)).option("maxFileAge", "36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    parent, name = posixpath.split(locate(spark, folder, feed))
-    # A file stream must be given a folder or a pattern; this pattern also matches a single file.
-    return reader.parquet(posixpath.join(parent, "{" + name + "}"))
-
-
-def _read_by_schema(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """Read files in groups that agree on their types, as after a producer changed its format."""
-    try:
-        return [spark.read.option("mergeSchema", True).parquet(*paths)]
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-    files = sorted(map(unquote, spark.read.parquet(*paths).inputFiles()))
-    half = len(files) // 2
-    return _read_by_schema(spark, files[:half]) + _read_by_schema(spark, files[half:])
-
-
-def _conform(rows: DataFrame, declared: dict[str, str], path: str) -> DataFrame:
     stored = dict(rows.dtypes)
     missing = [name for name in declared if name not in stored]
     if missing:
@@ -170,6 +191,8 @@ def _conform(rows: DataFrame, declared: dict[str, str], path: str) -> DataFrame:
         name if stored[name] == kind else _convert(name, stored[name], kind).alias(name)
         for name, kind in declared.items()
     ]
+    if origin:
+        columns += [F.col(f"_metadata.{field}").alias(name) for name, (_, field) in ORIGIN.items()]
     return rows.select(*columns)
 
 

@@ -30,6 +30,10 @@ class Files:
         """Whether a file or folder lies at ``path``."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """A path in full, as listings of files spell it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of what lies directly in a folder; none if the folder is missing."""
         if not self.exists(folder):
@@ -56,6 +60,14 @@ class Files:
             self._rename(place, self._path(keep_as))
         self._rename(self._path(source), place)
 
+    def read_text(self, path: str) -> str:
+        """Read a small text file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file."""
         self.write_bytes(path, text.encode())

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywind.session import run_together
 from tallywind.sources.files import Files
-from tallywind.sources.tables import NULL_PARTITION, REPLACED, estimated_bytes, read_partitions
+from tallywind.sources.listing import CONCURRENT_FILE_OPERATIONS
+from tallywind.sources.tables import NULL_PARTITION, REPLACED, arranged, read_partitions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -22,10 +24,6 @@ FINISHED = "_batches"
 PENDING = "_pending"
 READY = "ready-"
 
-# A merge within both limits is small enough for any of its partitions to be one task's work.
-SMALL_BATCH_ROWS = 2_000_000
-SMALL_STORED_BYTES = 64 * 2**20
-
 
 def adding_up(keys: Sequence[str]) -> Combine:
     """Combine stored and new rows by summing, per key, all of their other columns."""
@@ -75,29 +73,21 @@ class MergedTable:
         self.recover()
         if self._files.exists(self._inside(FINISHED, batch)):
             return
-        sizes = self._partition_sizes(changes)
-        if not sizes:
+        touched = self._partitions_of(changes)
+        if not touched:
             return
-        touched = set(sizes)
+        replaced = set()
         if superseded and self._files.exists(self._inside(FINISHED)):
-            touched.update(self._partition_sizes(superseded(self.read(), changes)))
-        stored = self.read(touched)
-        rows = combine(stored, changes).to(self._schema)
-        is_small = sum(sizes.values()) <= SMALL_BATCH_ROWS
-        if is_small and estimated_bytes(stored) <= SMALL_STORED_BYTES:
-            # Opening files is most of the work here, and rebalancing would leave it to one task.
-            cores = self._spark.sparkContext.defaultParallelism
-            rows = rows.repartition(min(len(touched), cores), self._partition)
-        else:
-            rows = rows.hint("rebalance", self._partition)
-        self._replace(batch, rows, touched if superseded else ())
+            replaced = self._partitions_of(superseded(self.read(), changes))
+        rows = combine(self.read(touched | replaced), changes).to(self._schema)
+        self._replace(batch, arranged(rows, [self._partition]), replaced)
 
     def _replace(self, batch: str, rows: DataFrame, maybe_emptied: Iterable[str]) -> None:
         with self._files.recovery_folder(self._inside(PENDING)) as pending:
             draft = posixpath.join(pending, "draft")
             rows.write.partitionBy(self._partition).parquet(draft)
-            for value in maybe_emptied:
-                self._files.make_folder(posixpath.join(draft, f"{self._partition}={value}"))
+            folders = [posixpath.join(draft, f"{self._partition}={each}") for each in maybe_emptied]
+            run_together(self._spark, self._files.make_folder, folders, CONCURRENT_FILE_OPERATIONS)
             # With this rename the batch has happened; what follows can be repeated by any run.
             self._files.move(draft, posixpath.join(pending, READY + batch))
             self._swap_in(pending, batch)
@@ -107,16 +97,18 @@ class MergedTable:
             return
         ready = posixpath.join(pending, READY + batch)
         earlier = self._inside(REPLACED, posixpath.basename(pending))
-        for name in self._files.names(ready):
-            if name.startswith(f"{self._partition}="):
-                self._files.replace(
-                    posixpath.join(ready, name), self._inside(name), posixpath.join(earlier, name)
-                )
+
+        def swap(name: str) -> None:
+            new, old = posixpath.join(ready, name), posixpath.join(earlier, name)
+            self._files.replace(new, self._inside(name), keep_as=old)
+
+        names = [name for name in self._files.names(ready) if name.startswith(self._partition + "=")]
+        run_together(self._spark, swap, names, CONCURRENT_FILE_OPERATIONS)
         self._files.write_text(self._inside(FINISHED, batch), "")
 
-    def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        counts = rows.groupBy(self._partition).count().collect()
-        return {NULL_PARTITION if value is None else str(value): n for value, n in counts}
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        values = rows.select(self._partition).distinct().collect()
+        return {NULL_PARTITION if value is None else str(value) for (value,) in values}
 
     def _inside(self, *names: str) -> str:
         return posixpath.join(self._path, *names)

@@ -5,12 +5,14 @@ failed or stopped write never damages the version that readers see. The earlier
 under ``_replaced`` for rolling back; expire that folder with the storage's own retention rules.
 """
 
+import json
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,20 +21,49 @@ from tallywind.sources.files import Files, unique_name
 
 DRAFTS = "_drafts"
 REPLACED = "_replaced"
+SCHEMA_FILE = "_schema.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+DAY = "date_day"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
     spark = rows.sparkSession
     with draft_of(spark, path) as draft:
-        # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.partitionBy(*partition_by).parquet(draft)
+        write_files(arranged(rows, partition_by), draft, partition_by)
         publish(spark, draft, path)
     return read_like(rows, path)
 
 
+def arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows, dealt so that a small partition gets one file and a large one many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def with_day(rows: DataFrame, time: str) -> DataFrame:
+    """The rows with the date of ``time`` as ``date_day``, by which large tables are partitioned."""
+    return rows.withColumn(DAY, F.to_date(time))
+
+
+def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows to a new folder as they are dealt, and note their columns beside them."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    Files(rows.sparkSession, path).write_text(posixpath.join(path, SCHEMA_FILE), rows.schema.json())
+
+
+def noted_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The columns that ``write_files`` noted for a table, if it was that which wrote it."""
+    files, note = Files(spark, path), posixpath.join(path, SCHEMA_FILE)
+    return StructType.fromJson(json.loads(files.read_text(note))) if files.exists(note) else None
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table with its columns in the order written. With a note, no file is inspected."""
+    schema = schema or noted_schema(spark, path) or spark.read.parquet(path).schema
+    quoted = ("`" + name.replace("`", "``") + "`" for name in schema.names)
+    return spark.read.schema(schema).parquet(path).select(*quoted)
+
+
 def write_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
@@ -45,8 +76,7 @@ def write_tables(
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read a table that is known to have the columns of ``rows``, without inspecting its files."""
-    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
+    return read_table(rows.sparkSession, path, rows.schema)
 
 
 @contextmanager
@@ -59,7 +89,7 @@ def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Make a completely written draft the table at ``path``."""
-    keep_as = posixpath.join(_earlier_versions(path), unique_name())
+    keep_as = posixpath.join(earlier_versions(path), unique_name())
     Files(spark, path).replace(draft, path, keep_as)
 
 
@@ -68,7 +98,7 @@ def restore(spark: SparkSession, path: str) -> None:
     files = Files(spark, path)
     if files.exists(path):
         return
-    folder = _earlier_versions(path)
+    folder = earlier_versions(path)
     versions = files.names(folder)
     if versions:
         files.move(posixpath.join(folder, versions[-1]), path)
@@ -87,9 +117,8 @@ def read_partitions(
     if values is None:
         folders = [path] if Files(spark, path).exists(path) else []
     else:
-        files = Files(spark, path)
-        wanted = (posixpath.join(path, f"{column}={value}") for value in values)
-        folders = [folder for folder in wanted if files.exists(folder)]
+        stored = sorted(set(values).intersection(partition_values(spark, path, column)))
+        folders = [posixpath.join(path, f"{column}={value}") for value in stored]
     reader = spark.read.schema(schema).option("basePath", path)
     rows = reader.parquet(*folders) if folders else small_table(spark, [], schema.toDDL())
     return rows.select(*schema.names)
@@ -112,7 +141,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def _earlier_versions(path: str) -> str:
+def earlier_versions(path: str) -> str:
+    """The folder, beside a table, that keeps what was replaced in it."""
     folder, name = _split(path)
     return posixpath.join(folder, REPLACED, name)
 

@@ -7,6 +7,7 @@ from tallywind.functions.predicates import first_reason
 from tallywind.sources.feeds import ddl
 from tallywind.sources.merged import adding_up
 from tallywind.sources.scratch import cached
+from tallywind.sources.tables import with_day
 from tallywind.streaming.runner import CATCH_UP, Pace, StreamJob
 from tallywind.warehouse.staging import has_usable_type, standardise, stg_events
 
@@ -26,13 +27,13 @@ def stream_ingest_events(
     clean = job.appended_table("clean_events", CLEAN_EVENTS_SCHEMA, "event_ts")
     rejected = job.appended_table("rejected_events", f"{ddl('events')}, reason string", "loaded_at")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        events = _with_rejection_reason(batch)
+    def store(batch_id: int, raw: DataFrame) -> None:
+        events = _with_rejection_reason(raw)
         clean.append_new(batch_id, events.where("reason IS NULL"))
         unusable = events.where("reason IS NOT NULL").select("raw.*", "reason")
         rejected.append(batch_id, unusable)
 
-    job.run(job.feed("events"), store)
+    job.run(["events"], store)
     return clean.read()
 
 
@@ -48,8 +49,9 @@ def stream_daily_active_users(
     seen = job.appended_table("seen_user_days", "date_day date, user_id string", "date_day")
     daily = job.merged_table("daily_active_users", DAILY_USERS_SCHEMA, "year")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("date_day", "user_id").count()) as user_days:
+    def store(batch_id: int, raw: DataFrame) -> None:
+        events = with_day(stg_events(raw).where("event_ts IS NOT NULL"), "event_ts")
+        with cached(events.groupBy("date_day", "user_id").count()) as user_days:
             sightings = seen.append_new(batch_id, user_days.where("user_id IS NOT NULL"))
             changes = (
                 user_days.selectExpr("date_day", "0 AS dau", "count AS event_count")
@@ -58,8 +60,7 @@ def stream_daily_active_users(
             )
             daily.merge(str(batch_id), changes, adding_up(["year", "date_day"]))
 
-    events = stg_events(job.feed("events")).where("event_ts IS NOT NULL")
-    job.run(events.select(F.to_date("event_ts").alias("date_day"), "user_id"), store)
+    job.run(["events"], store)
     return daily.read().drop("year")
 
 

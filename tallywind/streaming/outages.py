@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallywind.fleet.outages import as_outages, down_runs
 from tallywind.functions.predicates import is_down
-from tallywind.functions.times import HOUR, hour_start, timestamp
+from tallywind.functions.times import HOUR, MINUTE, hour_start, time_slot, timestamp
 from tallywind.operators.intervals import unite_intervals
-from tallywind.operators.joins import union_all
+from tallywind.operators.joins import lookup, union_all
 from tallywind.sources.scratch import cached
 from tallywind.streaming.runner import CATCH_UP, Pace, StreamJob
 from tallywind.warehouse.staging import stg_incidents, stg_telemetry
@@ -35,12 +35,11 @@ def stream_outages(
     job = StreamJob(spark, "outages", source_dir, output_dir, pace)
     table = job.merged_table("outages", OUTAGES_SCHEMA, "end_week")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(_as_stored(down_runs(batch))) as found:
+    def store(batch_id: int, raw: DataFrame) -> None:
+        with cached(_as_stored(down_runs(stg_telemetry(raw)))) as found:
             table.merge(str(batch_id), found, _unite_outages, _outages_within_reach)
 
-    down = stg_telemetry(job.feed("telemetry")).where(is_down())
-    job.run(down.select("asset_id", "ts", "status"), store)
+    job.run(["telemetry"], store)
     return table.read().drop("end_week").where(F.col("duration_hours") >= min_hours)
 
 
@@ -57,12 +56,13 @@ def stream_incident_evidence(
     readings = job.appended_table("seen_down_readings", READINGS_SCHEMA, "ts")
     evidence = job.appended_table("incident_evidence", EVIDENCE_SCHEMA, "ts")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new_tickets = tickets.append_new(batch_id, batch.where("incident_id IS NOT NULL"))
-            new_readings = readings.append_new(batch_id, batch.where("incident_id IS NULL"))
-            span = batch.agg(F.min("start_ts"), F.max("end_ts"), F.min("ts")).first()
-        first_start, last_end, first_reading = span
+    def store(batch_id: int, incidents: DataFrame, telemetry: DataFrame) -> None:
+        versions = stg_incidents(incidents).where("end_ts > start_ts")
+        new_tickets = tickets.append_new(batch_id, versions)
+        with cached(stg_telemetry(telemetry).where(is_down()).select("asset_id", "ts")) as down:
+            new_readings = readings.append_new(batch_id, down)
+        first_start, last_end = new_tickets.agg(F.min("start_ts"), F.max("end_ts")).first()
+        (first_reading,) = new_readings.agg(F.min("ts")).first()
         pairs = []
         if first_start:
             pairs.append(_pair(new_tickets, readings.read_between(first_start, last_end)))
@@ -72,12 +72,7 @@ def stream_incident_evidence(
         if pairs:
             evidence.append_new(batch_id, union_all(pairs))
 
-    versions = stg_incidents(job.feed("incidents")).where("end_ts > start_ts")
-    arrivals = [
-        versions.select("incident_id", "asset_id", "start_ts", "end_ts"),
-        stg_telemetry(job.feed("telemetry")).where(is_down()).select("asset_id", "ts"),
-    ]
-    job.run(union_all(arrivals), store)
+    job.run(["incidents", "telemetry"], store)
     return evidence.read()
 
 
@@ -97,7 +92,7 @@ def _outages_within_reach(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _pair(tickets: DataFrame, readings: DataFrame) -> DataFrame:
-    """Join on asset and clock hour, so that a ticket only meets the readings around its own time.
+    """Join on asset and minute, so that a busy gateway is spread over many tasks.
 
     Tickets are cut to the span of the readings, which tames any with a mistyped year. Within each
     hour a ticket's versions are united, so that a reading meets it once however often it changed.
@@ -114,9 +109,17 @@ def _pair(tickets: DataFrame, readings: DataFrame) -> DataFrame:
         .groupBy(*keys, F.greatest("start_ts", "hour").alias("start"))
         .agg(F.max("end_ts").alias("end"))
     )
+    timed = readings.withColumn("minute", time_slot("ts", MINUTE))
+    busy_minutes = timed.groupBy("asset_id", hour_start("ts").alias("hour")).agg(
+        F.collect_set("minute").alias("minutes")
+    )
+    covered = (
+        lookup(unite_intervals(pieces, keys), busy_minutes, ["asset_id", "hour"])
+        .select("incident_id", "asset_id", "start", "end", F.explode("minutes").alias("minute"))
+        .where(F.col("minute").between(time_slot("start", MINUTE), time_slot("end", MINUTE)))
+    )
     return (
-        unite_intervals(pieces, keys)
-        .join(readings.withColumn("hour", hour_start("ts")), ["asset_id", "hour"])
+        timed.join(covered, ["asset_id", "minute"])
         .where("start <= ts AND ts < end")
         .select("incident_id", "asset_id", "ts")
     )

@@ -1,13 +1,17 @@
 """Running a stream against a folder that holds its tables and its checkpoint."""
 
 import posixpath
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallywind.operators.joins import union_all
 from tallywind.sources.appended import AppendedTable
-from tallywind.sources.feeds import stream_feed
+from tallywind.sources.feeds import SchemaError, locate, read_feed_files
+from tallywind.sources.listing import arriving_paths
 from tallywind.sources.merged import MergedTable
 from tallywind.sources.scratch import scratch_folder
 
@@ -39,10 +43,6 @@ class StreamJob:
         self._output_dir = output_dir or scratch_folder(spark)
         self._pace = pace
 
-    def feed(self, name: str) -> DataFrame:
-        """A raw feed as a stream."""
-        return stream_feed(self._spark, self._source_dir, name, self._pace.max_files)
-
     def merged_table(self, name: str, schema: str, partition: str) -> MergedTable:
         """A table in the output folder whose rows change as batches come."""
         return MergedTable(self._spark, posixpath.join(self._output_dir, name), schema, partition)
@@ -51,19 +51,43 @@ class StreamJob:
         """A table in the output folder that only grows."""
         return AppendedTable(self._spark, posixpath.join(self._output_dir, name), schema, time)
 
-    def run(
-        self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Hand each batch of ``rows`` and its number to ``store``, and wait for the job to end."""
-        interval = self._pace.interval
+    def run(self, feeds: Sequence[str], store: Callable[..., None]) -> None:
+        """Call ``store`` with each batch's number and its raw rows of each feed, until the end.
+
+        The stream carries the names of the arriving files, and each batch reads its own with the
+        batch reader. So files may lie in partition folders and differ in their types, and one
+        that lacks a column stops the job before anything of its batch is stored.
+        """
+        spark, (max_files, interval) = self._spark, astuple(self._pace)
+        arrivals = union_all(
+            arriving_paths(spark, locate(spark, self._source_dir, feed), max_files).withColumn(
+                "feed", F.lit(feed)
+            )
+            for feed in feeds
+        )
+        refusals: list[SchemaError] = []
+
+        def read_and_store(batch: DataFrame, batch_id: int) -> None:
+            files = batch.collect()
+            paths = {feed: [file.path for file in files if file.feed == feed] for feed in feeds}
+            try:
+                rows = [read_feed_files(spark, paths[feed], feed) for feed in feeds]
+            except SchemaError as refusal:
+                refusals.append(refusal)
+                raise
+            store(batch_id, *rows)
+
         query = (
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(store)
+            arrivals.writeStream.foreachBatch(read_and_store)
             .option("checkpointLocation", posixpath.join(self._output_dir, "_streams", self._name))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
         )
         try:
             query.awaitTermination()
+        except StreamingQueryException as failure:
+            if refusals:
+                raise refusals[0] from failure
+            raise
         finally:
             query.stop()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywind.functions.predicates import is_down, is_up
 from tallywind.functions.times import hour_start
 from tallywind.operators.joins import lookup
+from tallywind.sources.feeds import read_feed_files
 from tallywind.sources.merged import adding_up
 from tallywind.sources.scratch import cached
 from tallywind.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -25,7 +26,9 @@ QUALITY_SCHEMA = """
     load_hour timestamp_ntz, row_count bigint, null_key_rows bigint, bad_status_rows bigint,
     orphan_rows bigint, failed_rows bigint, month date
 """
-BOARD_SCHEMA = "asset_id string, last_ts timestamp_ntz, state string, shard int"
+BOARD_SCHEMA = """
+    asset_id string, last_ts timestamp_ntz, state string, last_fault timestamp_ntz, shard int
+"""
 
 
 def stream_region_uptime(
@@ -41,7 +44,10 @@ def stream_region_uptime(
         counts = adding_up(["month", *keys])(stored.drop("uptime_pct"), changes)
         return counts.withColumn("uptime_pct", F.expr("(readings - down_readings) / readings"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch_id: int, raw: DataFrame) -> None:
+        batch = stg_telemetry(raw).select(
+            "asset_id", hour_start("ts").alias("hour_start"), (~is_up()).alias("down")
+        )
         changes = (
             lookup(batch, assets.select("asset_id", "region", "asset_type"), ["asset_id"])
             .groupBy(*keys)
@@ -51,10 +57,7 @@ def stream_region_uptime(
         with cached(changes):
             table.merge(str(batch_id), changes, add_readings)
 
-    readings = stg_telemetry(job.feed("telemetry")).select(
-        "asset_id", hour_start("ts").alias("hour_start"), (~is_up()).alias("down")
-    )
-    job.run(readings, store)
+    job.run(["telemetry"], store)
     return table.read().drop("month")
 
 
@@ -66,7 +69,13 @@ def stream_quality_monitor(
     table = job.merged_table("telemetry_quality", QUALITY_SCHEMA, "month")
     register = dim_asset(spark, source_dir).select("asset_id", F.lit(True).alias("registered"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch_id: int, raw: DataFrame) -> None:
+        batch = standardise(raw, "telemetry", keep=["loaded_at"]).select(
+            "asset_id",
+            hour_start("loaded_at").alias("load_hour"),
+            F.expr("asset_id IS NULL OR ts IS NULL").alias("null_key"),
+            (~is_up() & ~is_down()).alias("bad_status"),
+        )
         changes = (
             lookup(batch, register, ["asset_id"], "left")
             .withColumn("orphan", F.expr("asset_id IS NOT NULL AND registered IS NULL"))
@@ -83,13 +92,7 @@ def stream_quality_monitor(
         with cached(changes):
             table.merge(str(batch_id), changes, adding_up(["month", "load_hour"]))
 
-    rows = standardise(job.feed("telemetry"), "telemetry", keep=["loaded_at"]).select(
-        "asset_id",
-        hour_start("loaded_at").alias("load_hour"),
-        F.expr("asset_id IS NULL OR ts IS NULL").alias("null_key"),
-        (~is_up() & ~is_down()).alias("bad_status"),
-    )
-    job.run(rows, store)
+    job.run(["telemetry"], store)
     return table.read().drop("month")
 
 
@@ -98,28 +101,29 @@ def stream_asset_status(
 ) -> DataFrame:
     """Keep every registered asset's last state in the table ``asset_status`` and return it.
 
-    The stream's state is two times per asset and does not grow with the readings. One asset's
-    reading can make any other silent, so each batch draws up the whole board.
+    The board starts from the register, with every asset never seen, and remembers two times per
+    asset. One asset's reading can make any other silent, so each batch draws it up anew.
     """
     job = StreamJob(spark, "asset_status", source_dir, output_dir, pace)
     table = job.merged_table("asset_status", BOARD_SCHEMA, "shard")
-    register = dim_asset(spark, source_dir).select("asset_id")
-
-    def store(last_readings: DataFrame, batch_id: int) -> None:
-        with cached(last_readings):
-            # Spark saves its state only as a batch is read, so even a repeated batch must be.
-            last_readings.count()
-            board = _board(register.join(last_readings, "asset_id", "left"))
-            sharded = board.withColumn("shard", F.pmod(F.hash("asset_id"), BOARD_SHARDS))
-            table.merge(str(batch_id), sharded, lambda _, changes: changes)
-
-    last_readings = (
-        stg_telemetry(job.feed("telemetry"))
-        .groupBy("asset_id")
-        .agg(F.max("ts").alias("last_ts"), F.max(F.when(~is_up(), F.col("ts"))).alias("last_fault"))
-    )
-    job.run(last_readings, store, mode="complete")
-    return table.read().drop("shard")
+    shard = F.pmod(F.hash("asset_id"), BOARD_SHARDS).alias("shard")
+    register = dim_asset(spark, source_dir).select("asset_id", shard)
+
+    def store(batch_id: int, raw: DataFrame) -> None:
+        fault = F.when(~is_up(), F.col("ts")).alias("last_fault")
+        readings = stg_telemetry(raw).select("asset_id", F.col("ts").alias("last_ts"), fault)
+        table.recover()
+        latest = (
+            readings.unionByName(table.read().select(*readings.columns))
+            .groupBy("asset_id")
+            .agg(F.max("last_ts").alias("last_ts"), F.max("last_fault").alias("last_fault"))
+        )
+        with cached(register.join(latest, "asset_id", "left")) as assets:
+            table.merge(str(batch_id), assets, lambda _, changes: _board(changes))
+
+    store(-1, read_feed_files(spark, [], "telemetry"))
+    job.run(["telemetry"], store)
+    return table.read().drop("last_fault", "shard")
 
 
 def _board(last_readings: DataFrame) -> DataFrame:
@@ -131,4 +135,4 @@ def _board(last_readings: DataFrame) -> DataFrame:
         .when(last_ts == F.col("last_fault"), "down")
         .otherwise("up")
     )
-    return last_readings.select("asset_id", "last_ts", state.alias("state"))
+    return last_readings.withColumn("state", state)

@@ -21,7 +21,9 @@ from tallywind.quality.rules import (
     unique,
     unique_grain,
 )
-from tallywind.sources.feeds import read_feed
+from tallywind.session import run_together
+from tallywind.sources.feeds import read_feed, read_verified
+from tallywind.sources.scratch import materialize
 from tallywind.warehouse import dimensions, facts, marts, staging
 
 
@@ -246,6 +248,11 @@ _MARTS = [
 # Every model comes after the models it is built from.
 MODELS = {model.name: model for model in (*_STAGING, *_DIMENSIONS_AND_FACTS, *_MARTS)}
 
+# The daily facts, which take a shuffle to compute and which several other models read.
+SHARED_FACTS = sorted(
+    {name for model in MODELS.values() for name in model.parents if not MODELS[name].row_wise}
+)
+
 
 class Models(Mapping[str, DataFrame]):
     """The models by name, as lazy DataFrames that are defined when any thread first asks."""
@@ -280,7 +287,16 @@ class Models(Mapping[str, DataFrame]):
         with self._locks[name]:
             self._frames[name] = rows
 
+    def store_shared_facts(self, spark: SparkSession) -> None:
+        """Compute the daily facts once, into scratch storage."""
+        run_together(spark, lambda name: self.use(name, materialize(self[name])), SHARED_FACTS)
+
 
 def open_models(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> Models:
     """The models over the raw or landed feeds in a folder. Nothing is checked or stored."""
     return Models(partial(read_feed, spark, source_dir, arrival=False), as_of)
+
+
+def open_verified_models(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> Models:
+    """As ``open_models``, for jobs that publish: a single file that lacks a column is refused."""
+    return Models(partial(read_verified, spark, source_dir, arrival=False), as_of)

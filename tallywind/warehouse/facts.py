@@ -13,9 +13,9 @@ from tallywind.operators.joins import union_all
 from tallywind.operators.sweeps import active_totals
 
 
-def fct_asset_uptime_hourly(telemetry: DataFrame) -> DataFrame:
+def fct_asset_uptime_hourly(telemetry: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every staged reading with ``is_up``: 1 for the status ``up`` and 0 for any other or none."""
-    return telemetry.select("asset_id", "ts", is_up().cast("int").alias("is_up"))
+    return telemetry.select("asset_id", "ts", is_up().cast("int").alias("is_up"), *keep)
 
 
 def fct_asset_uptime_daily(hourly: DataFrame) -> DataFrame:
@@ -34,10 +34,12 @@ def fct_incidents(incidents: DataFrame) -> DataFrame:
     )
 
 
-def usage_by_day(events: DataFrame, *more_measures: Column) -> DataFrame:
+def usage_by_day(
+    events: DataFrame, *more_measures: Column, more_keys: Sequence[str] = ()
+) -> DataFrame:
     """Event counts per user and day. A null user or day forms a group like any other."""
     event_type = F.col("event_type")
-    return events.groupBy("user_id", F.to_date("event_ts").alias("date_day")).agg(
+    return events.groupBy("user_id", F.to_date("event_ts").alias("date_day"), *more_keys).agg(
         F.count("*").alias("event_count"),
         F.count_if(event_type == "create_alert").alias("create_alert_count"),
         F.count_if(event_type == "export_report").alias("export_report_count"),
@@ -95,6 +97,21 @@ def fct_mrr_daily(subscriptions: DataFrame, as_of: date | None = None) -> DataFr
     The calendar stops before the latest end of any period. Only if no period has an end does it
     stop before ``as_of``, which is today unless given.
     """
-    today = F.lit(as_of) if as_of else F.current_date()
-    latest_end = subscriptions.agg(F.coalesce(F.max("end_date"), today)).scalar()
-    return revenue_by_day(subscriptions, [], latest_end)
+    return revenue_by_day(subscriptions, [], subscriptions.agg(_calendar_end(as_of)).scalar())
+
+
+def revenue_span(subscriptions: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The first and the last ``date_day`` of ``fct_mrr_daily``, from one aggregation."""
+    active = is_ever_active()
+    bounds = subscriptions.agg(
+        _calendar_end(as_of).alias("until"),
+        F.min(F.when(active, F.col("start_date"))).alias("first"),
+        F.max(F.when(active, F.col("end_date"))).alias("last_end"),
+        F.min(F.when(F.isnull("end_date"), F.col("start_date"))).alias("first_open"),
+    )
+    last = "if(first_open < until, until, last_end) - 1"
+    return bounds.where("first < until").selectExpr(f"explode(array(first, {last})) AS date_day")
+
+
+def _calendar_end(as_of: date | None) -> Column:
+    return F.coalesce(F.max("end_date"), F.lit(as_of) if as_of else F.current_date())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import any_of
-from tallywind.operators.joins import lookup
+from tallywind.operators.joins import lookup, union_all
 
 # Days after signup, both ends included, in which any activity counts as retained.
 RETENTION_WINDOWS = ((7, 13), (30, 36))
@@ -84,25 +84,28 @@ def mart_retention_cohorts(
     """Per signup month, the users who were active in each window of days after signup.
 
     A window is named after its first day. Users who were never active, or who signed up too
-    recently to have reached a window, still count in the cohort's size.
+    recently to have reached a window, still count in the cohort's size. A user who is listed twice
+    counts once, and one without an id does not count.
     """
     in_window = {
         f"retained_d{first}": F.col("day_n").between(first, last) for first, last in windows
     }
-    retained = (
+    member = [F.trunc("created_at", "month").alias("cohort_month"), "user_id"]
+    returns = (
         days_since_signup(users, usage)
         .where(any_of(in_window.values()))
-        .groupBy("user_id")
-        .agg(*(F.bool_or(condition).alias(name) for name, condition in in_window.items()))
+        .select(*member, *(condition.alias(name) for name, condition in in_window.items()))
     )
-    cohort_size = F.count("*")
+    size = F.count("user_id")
     return (
-        users.join(retained, "user_id", "left")
-        .groupBy(F.trunc("created_at", "month").alias("cohort_month"))
+        union_all([users.select(*member), returns])
+        .groupBy("cohort_month", "user_id")
+        .agg(*(F.bool_or(name).alias(name) for name in in_window))
+        .groupBy("cohort_month")
         .agg(
-            cohort_size.alias("cohort_size"),
+            size.alias("cohort_size"),
             *(F.count_if(name).alias(f"{name}_users") for name in in_window),
-            *((F.count_if(name) / cohort_size).alias(f"{name}_rate") for name in in_window),
+            *(F.try_divide(F.count_if(name), size).alias(f"{name}_rate") for name in in_window),
         )
     )
 

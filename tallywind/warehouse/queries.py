@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywind.defaults import AS_OF
+from tallywind.operators.ordering import in_calendar_order
 from tallywind.warehouse import dimensions, facts
 from tallywind.warehouse.catalog import open_models
 
@@ -52,9 +54,9 @@ def dim_asset(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_time_spine(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A gap-free daily calendar that covers the revenue, usage and uptime facts."""
     models = open_models(spark, source_dir, as_of)
-    # Only the first and last day matter, so events and readings need not be summed up per day.
+    # Only the first and last day matter, so none of the facts need be summed up per day.
     return dimensions.dim_time_spine(
-        models["fct_mrr_daily"],
+        facts.revenue_span(models["stg_subscriptions"], as_of),
         facts.activity(models["stg_events"]),
         models["stg_telemetry"].selectExpr("to_date(ts) AS date_day"),
     )
@@ -82,7 +84,7 @@ def fct_usage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_mrr_daily(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly recurring revenue and paying users on every day with an active subscription."""
-    return open_models(spark, source_dir, as_of)["fct_mrr_daily"]
+    return in_calendar_order(open_models(spark, source_dir, as_of)["fct_mrr_daily"], "date_day")
 
 
 def mart_uptime_region_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,8 +93,9 @@ def mart_uptime_region_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_worst_assets_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten assets with the lowest uptime on each day."""
-    return open_models(spark, source_dir)["mart_worst_assets_daily"]
+    """The ten assets with the lowest uptime on each day, by day and worst first."""
+    mart = open_models(spark, source_dir)["mart_worst_assets_daily"]
+    return in_calendar_order(mart, "date_day", "uptime_pct", F.desc("downtime_hours"), "asset_id")
 
 
 def mart_mttr_region_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,11 +105,13 @@ def mart_mttr_region_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-7 and day-30 retention of each monthly signup cohort."""
-    return open_models(spark, source_dir)["mart_retention_cohorts"]
+    mart = open_models(spark, source_dir)["mart_retention_cohorts"]
+    return in_calendar_order(mart, F.asc_nulls_last("cohort_month"))
 
 
 def mart_revenue_summary_monthly(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Mean and end-of-month recurring revenue and paying users for each month."""
-    return open_models(spark, source_dir, as_of)["mart_revenue_summary_monthly"]
+    mart = open_models(spark, source_dir, as_of)["mart_revenue_summary_monthly"]
+    return in_calendar_order(mart, "month_start")

@@ -7,39 +7,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywind.session import run_together
 from tallywind.sources.files import Files
-from tallywind.sources.tables import draft_of, estimated_bytes, publish, read_like
+from tallywind.sources.tables import (
+    DAY,
+    arranged,
+    draft_of,
+    publish,
+    read_table,
+    with_day,
+    write_files,
+)
 from tallywind.warehouse.catalog import MODELS
 
-# The facts that grow with both the calendar and the number of users or assets.
-LARGE_DAILY_FACTS = ("fct_usage_daily", "fct_asset_uptime_daily")
+# The models that grow with both the calendar and the number of users or assets, and the column
+# that dates their rows. They are partitioned by ``date_day``, which is added last if they lack it.
+DATED_BY = {
+    "stg_events": "event_ts",
+    "stg_telemetry": "ts",
+    "fct_asset_uptime_hourly": "ts",
+    "fct_usage_daily": DAY,
+    "fct_asset_uptime_daily": DAY,
+}
 
-# Below this size, a folder for each day would hold files too small to be worth opening.
-PARTITION_FROM_BYTES = 32 * 2**30
 
+def write_model(name: str, rows: DataFrame, path: str, dealt_by_day: bool = False) -> None:
+    """Write a model to a new folder so that a filter on days reads little.
 
-def write_model(name: str, rows: DataFrame, path: str) -> DataFrame:
-    """Write a model to a new folder so that a filter on days reads little, and read it back.
-
-    A large daily fact is partitioned by day. Other daily models are sorted by day within their
-    files, which lets Parquet skip most pages.
+    Rows that are already ``dealt_by_day`` to their tasks are not shuffled again.
     """
-    if name in LARGE_DAILY_FACTS and estimated_bytes(rows) >= PARTITION_FROM_BYTES:
-        writer = rows.hint("rebalance", "date_day").write.partitionBy("date_day")
-    elif "date_day" in rows.columns:
-        writer = rows.sortWithinPartitions("date_day").write
-    else:
-        writer = rows.write
-    writer.parquet(path)
-    return read_like(rows, path)
+    partition_by = [DAY] if name in DATED_BY else []
+    dated = with_day(rows, DATED_BY[name]) if partition_by else rows
+    write_files(dated if dealt_by_day else arranged(dated, partition_by), path, partition_by)
+
+
+def read_model(rows: DataFrame, path: str) -> DataFrame:
+    """The stored copy of a model's ``rows``, with exactly their columns."""
+    return read_table(rows.sparkSession, path).select(*rows.columns)
 
 
-def replace_model(name: str, rows: DataFrame, warehouse_dir: str) -> DataFrame:
+def replace_model(
+    name: str, rows: DataFrame, warehouse_dir: str, dealt_by_day: bool = False
+) -> DataFrame:
     """Replace a model's table in the warehouse and return it as stored."""
     path = posixpath.join(warehouse_dir, name)
     with draft_of(rows.sparkSession, path) as draft:
-        write_model(name, rows, draft)
+        write_model(name, rows, draft, dealt_by_day)
         publish(rows.sparkSession, draft, path)
-    return read_like(rows, path)
+    return read_model(rows, path)
 
 
 def read_warehouse(
@@ -53,5 +66,5 @@ def read_warehouse(
     if missing or not names:
         raise FileNotFoundError(f"{warehouse_dir} holds no {', '.join(missing) or 'models'}")
     paths = [posixpath.join(warehouse_dir, name) for name in names]
-    tables = run_together(spark, lambda path: spark.read.parquet(path), paths)
+    tables = run_together(spark, lambda path: read_table(spark, path), paths)
     return dict(zip(names, tables, strict=True))

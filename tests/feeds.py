@@ -35,6 +35,12 @@ def arrow_table(feed, rows):
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def in_nanoseconds(table):
+    """The table as pandas would have written it."""
+    nanos = {pa.timestamp("us"): pa.timestamp("ns")}
+    return table.cast(pa.schema((f.name, nanos.get(f.type, f.type)) for f in table.schema))
+
+
 def write_feeds(folder, feeds):
     """Write each feed as one file; those that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)

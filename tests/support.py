@@ -1,9 +1,11 @@
 """Helpers for building small frames and comparing results."""
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -13,8 +15,9 @@ from numpy.testing import assert_allclose
 
 from tallywind import plain_sql
 from tallywind.sources.feeds import ddl
-from tallywind.sources.tables import small_table
+from tallywind.sources.tables import DAY, small_table
 from tallywind.warehouse.staging import standardise
+from tallywind.warehouse.stored import DATED_BY, read_warehouse
 
 
 class Stop(Exception):
@@ -77,6 +80,35 @@ def data_files(folder):
     }
 
 
+def stored_model(spark, warehouse_dir, name):
+    """A published model as an Arrow table, without the day that only partitions it."""
+    rows = read_warehouse(spark, str(warehouse_dir), [name])[name]
+    return (rows if DATED_BY.get(name, DAY) == DAY else rows.drop(DAY)).toArrow()
+
+
+def plans_run_by(spark, action):
+    """The final physical plan of everything that Spark executes during ``action``."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    label = uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    bus.waitUntilEmpty()
+    recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+    runs = (recent.apply(number) for number in range(recent.size()))
+    return [run.physicalPlanDescription() for run in runs if run.description() == label]
+
+
+def final_nodes(plans, kind):
+    """The details of each operator of a kind that ran, leaving out those planned but replaced."""
+    for plan in plans:
+        tree, *details = re.split(r"\n\n+(?=\(\d+\) )", plan)
+        numbers = set(re.findall(rf"- (?:\* )?{kind} +(\(\d+\))", tree.split("== Initial Plan")[0]))
+        yield from (detail for detail in details if detail.split()[0] in numbers)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -88,6 +88,24 @@ def test_sql_parameters_are_values_and_never_sql(result_of, warehouse_dir):
     assert tuples(result_of(*command, "region=x' OR '1' = '1")) == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "INSERT INTO dim_user SELECT * FROM dim_user",
+        "WITH copy AS (SELECT * FROM dim_user) INSERT INTO dim_user SELECT * FROM copy",
+        "FROM dim_user INSERT INTO dim_user SELECT *",
+        "SELECT 1; DROP VIEW dim_user",
+        "EXECUTE IMMEDIATE 'INSERT INTO dim_user SELECT * FROM dim_user'",
+    ],
+)
+def test_sql_cannot_change_the_warehouse(spark, warehouse_dir, capsys, text):
+    before = data_files(warehouse_dir)
+    with pytest.raises(SystemExit):
+        main(["sql", warehouse_dir, text], spark)
+    assert "only a single query" in capsys.readouterr().err
+    assert data_files(warehouse_dir) == before
+
+
 def test_streams_take_their_pace_from_options(result_of, clean_dir, tmp_path):
     outages = result_of("stream_outages", clean_dir, str(tmp_path), "--max-files", "1")
     assert_same(outages, by_plain_sql(clean_dir, "stream_outages"))

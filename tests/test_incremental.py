@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallywind.plans.backfill import backfill_uptime_daily
@@ -9,7 +10,7 @@ from tallywind.plans.incremental import merge_usage_daily, upsert_incidents, ups
 from tallywind.sources.files import Files
 from tallywind.sources.merged import MergedTable, adding_up
 from tallywind.sources.tables import small_table
-from tests.feeds import at, deliver, odd_feeds
+from tests.feeds import arrow_table, at, deliver, odd_feeds
 from tests.support import assert_matches_sql, data_files, stopped_at, tuples
 
 SCHEMA = "day date, n bigint"
@@ -65,7 +66,7 @@ def test_a_stop_while_a_partition_is_out_of_place_loses_nothing(counts, add):
     assert counts.finished_batches() == ["a", "b"]
 
 
-@pytest.mark.parametrize(
+each_load = pytest.mark.parametrize(
     ("job", "feed"),
     [
         (merge_usage_daily, "events"),
@@ -73,6 +74,38 @@ def test_a_stop_while_a_partition_is_out_of_place_loses_nothing(counts, add):
         (upsert_incidents, "incidents"),
     ],
 )
+
+
+@each_load
+def test_files_count_in_any_order_and_if_they_share_arrival_times(spark, tmp_path, job, feed):
+    rows, turn = odd_feeds(seed=4)[feed], at("2026-01-01")
+    late, early = [row for row in rows if row[-1] >= turn], [row for row in rows if row[-1] < turn]
+    for part in (late[::2], late[1::2], early):
+        table = job(spark, deliver(tmp_path, feed, part), str(tmp_path / "tables"))
+    assert_matches_sql(table, str(tmp_path), job.__name__)
+
+
+def test_a_rewritten_file_is_restated_and_an_expired_one_stays_counted(spark, tmp_path):
+    events = [("E", "U1", "login", at(f"2026-01-0{day}"), at("2026-01-09")) for day in (1, 2, 3)]
+    first = tmp_path / "raw_events.parquet" / "part-0.parquet"
+
+    def merged_days():
+        table = merge_usage_daily(spark, str(tmp_path), str(tmp_path / "tables"))
+        return tuples(table.selectExpr("day(date_day)", "event_count"))
+
+    deliver(tmp_path, "events", events[:2])
+    assert merged_days() == [(1, 1), (2, 1)]
+    pq.write_table(arrow_table("events", events[1:]), first)
+    deliver(tmp_path, "events", events[2:])
+    assert merged_days() == [(2, 1), (3, 2)]
+    first.with_name("part-1.parquet").unlink()
+    assert merged_days() == [(2, 1), (3, 2)]
+    pq.write_table(arrow_table("events", events), first)
+    with pytest.raises(ValueError, match="part-0.parquet changed after it was merged"):
+        merged_days()
+
+
+@each_load
 def test_a_load_goes_on_where_it_stopped_whatever_the_new_cuts(spark, tmp_path, job, feed):
     rows, turn = odd_feeds(seed=2)[feed], at("2025-12-31")
     output_dir = str(tmp_path / "tables")

@@ -10,12 +10,12 @@ from tallywind.plans import build, daily
 from tallywind.plans.build import build_warehouse
 from tallywind.plans.daily import daily_full_run
 from tallywind.plans.landing import land_bronze
-from tallywind.plans.quarantine import build_warehouse_quarantined
+from tallywind.plans.quarantine import build_warehouse_quarantined, screen
 from tallywind.revenue.queries import apply_plan_changes
-from tallywind.sources.feeds import SCHEMAS, WAREHOUSE_FEEDS, SchemaError
+from tallywind.sources.feeds import SCHEMAS, WAREHOUSE_FEEDS, SchemaError, read_verified
 from tallywind.warehouse import stored
 from tallywind.warehouse.catalog import MODELS, open_models
-from tests.feeds import at, clean_feeds, write_feeds
+from tests.feeds import at, clean_feeds, deliver, in_nanoseconds, write_feeds
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -23,8 +23,11 @@ from tests.support import (
     by_plain_sql,
     connect,
     data_files,
+    final_nodes,
     physical_plan,
+    plans_run_by,
     stopped_at,
+    stored_model,
     tuples,
 )
 
@@ -33,7 +36,28 @@ def test_landing_twice_leaves_exact_copies(spark, odd_dir, tmp_path):
     for _ in range(2):
         land_bronze(spark, odd_dir, str(tmp_path))
     for feed in WAREHOUSE_FEEDS:
-        assert_same(pq.read_table(tmp_path / feed), pq.read_table(f"{odd_dir}/raw_{feed}.parquet"))
+        landed = spark.read.parquet(str(tmp_path / feed)).drop("date_day")
+        assert_same(landed.toArrow(), pq.read_table(f"{odd_dir}/raw_{feed}.parquet"))
+    assert (tmp_path / "telemetry" / "date_day=2025-12-28").is_dir()
+
+
+def test_extracts_without_arrival_times_land_only_on_request(spark, tmp_path):
+    source_dir = write_feeds(tmp_path, clean_feeds())
+    path = f"{source_dir}/raw_events.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("loaded_at"), path)
+    with pytest.raises(SchemaError, match="loaded_at"):
+        land_bronze(spark, source_dir)
+    assert tuples(land_bronze(spark, source_dir, arrival=False))[1][:2] == ("events", 3)
+
+
+@pytest.mark.parametrize("job", [land_bronze, build_warehouse, build_warehouse_quarantined])
+def test_one_file_without_a_column_is_refused_by_name(spark, tmp_path, job):
+    for feed, rows in clean_feeds().items():
+        deliver(tmp_path, feed, rows)
+    folder = tmp_path / "raw_telemetry.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns("status"), folder / "short.parquet")
+    with pytest.raises(SchemaError, match="short.parquet lacks the columns status"):
+        job(spark, str(tmp_path))
 
 
 def test_nothing_is_landed_if_one_feed_lacks_a_column(spark, tmp_path):
@@ -45,20 +69,18 @@ def test_nothing_is_landed_if_one_feed_lacks_a_column(spark, tmp_path):
     assert not (tmp_path / "bronze").exists()
 
 
-def test_clean_feeds_publish_every_model(clean_dir, warehouse_dir):
+def test_clean_feeds_publish_every_model_in_its_column_order(spark, clean_dir, warehouse_dir):
     assert set(pq.read_table(f"{warehouse_dir}/build_status")["status"].to_pylist()) == {"built"}
     for name in MODELS:
-        assert_same(pq.read_table(f"{warehouse_dir}/{name}"), by_plain_sql(clean_dir, name))
+        assert_same(stored_model(spark, warehouse_dir, name), by_plain_sql(clean_dir, name))
 
 
-def test_a_large_daily_fact_is_partitioned_by_day(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "PARTITION_FROM_BYTES", 0)
-    name = "fct_asset_uptime_daily"
-    written = stored.replace_model(name, open_models(spark, odd_dir)[name], str(tmp_path))
-    assert_matches_sql(written, odd_dir, name)
-    one_day = stored.read_warehouse(spark, str(tmp_path))[name].where("date_day = '2025-12-28'")
-    assert dict(one_day.dtypes) == dict(written.dtypes)
+@pytest.mark.parametrize("name", stored.DATED_BY)
+def test_a_filter_on_days_prunes_each_large_model(spark, warehouse_dir, name):
+    one_day = stored.read_warehouse(spark, warehouse_dir)[name].where("date_day = '2026-01-06'")
     assert "PartitionFilters: [isnotnull(date_day" in physical_plan(one_day)
+    days = one_day.selectExpr(f"string(to_date({stored.DATED_BY[name]}))").distinct()
+    assert tuples(days) == [("2026-01-06",)]
 
 
 def test_a_failed_check_keeps_earlier_tables_and_spares_other_branches(spark, clean_dir, tmp_path):
@@ -90,7 +112,8 @@ def test_a_restarted_run_does_not_land_again_but_the_next_run_does(spark, clean_
     assert_matches_sql(daily_full_run(spark, clean_dir, str(tmp_path)), clean_dir, "daily_full_run")
     assert data_files(tmp_path / "bronze") == landed
     for name in MODELS:
-        assert_same(pq.read_table(tmp_path / "warehouse" / name), by_plain_sql(clean_dir, name))
+        published = stored_model(spark, tmp_path / "warehouse", name)
+        assert_same(published, by_plain_sql(clean_dir, name))
 
     with stopped_at(daily, "build_warehouse"):
         daily_full_run(spark, clean_dir, str(tmp_path), retry_delay=0)
@@ -138,10 +161,27 @@ def test_quarantine_keeps_the_sound_rows_and_accounts_for_the_rest(
     assert [name for name, _, _ in report] == sorted(MODELS)
     for name, row_count, quarantined_rows in report:
         expected = by_plain_sql(tmp_path, name)
-        assert_same(pq.read_table(warehouse / name), expected)
+        assert_same(stored_model(spark, warehouse, name), expected)
         assert (row_count, quarantined_rows) == (len(expected), quarantined[name])
 
 
+def test_quarantine_finds_copies_across_files_with_different_time_units(spark, tmp_path):
+    for feed, rows in clean_feeds().items():
+        deliver(tmp_path, feed, rows)
+    folder = tmp_path / "raw_events.parquet"
+    pq.write_table(in_nanoseconds(pq.read_table(folder)), folder / "nanos.parquet")
+    assert ("stg_events", 3, 3) in tuples(build_warehouse_quarantined(spark, str(tmp_path)))
+
+
+def test_screening_shuffles_whole_rows_once_however_days_are_cut(strict_spark, odd_dir):
+    raw = read_verified(strict_spark, odd_dir, "events", origin=True)
+    arguments = raw, MODELS["stg_events"], open_models(strict_spark, odd_dir)
+    whole_days, cut_days = screen(*arguments), screen(*arguments, rows_per_part=20)
+    assert Counter(cut_days.collect()) == Counter(whole_days.collect())
+    shuffles = list(final_nodes(plans_run_by(strict_spark, screen(*arguments).collect), "Exchange"))
+    assert ["event_type#" in shuffle for shuffle in shuffles] == [False, True]
+
+
 def test_unapplied_plan_changes_are_set_aside_and_a_rerun_applies_none_twice(spark, tmp_path):
     day = at("2026-01-10")
     changes = [

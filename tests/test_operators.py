@@ -17,7 +17,7 @@ from tallywind.operators.sweeps import active_totals
 from tallywind.operators.versions import greatest_per_key, least_per_key
 from tallywind.sources.tables import small_table
 from tests.feeds import NAN, TICK, at
-from tests.support import assert_same, physical_plan, tuples
+from tests.support import assert_same, physical_plan, plans_run_by, tuples
 
 KEYS = ["hot"] * 5 + ["a", "b", None]
 
@@ -128,11 +128,15 @@ def test_rows_are_numbered_across_many_ranges(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(strict_spark, how):
-    rows = strict_spark.range(600, numPartitions=6).selectExpr(
+@pytest.mark.parametrize("skew_join", [True, False])
+def test_a_shuffled_lookup_equals_a_plain_join(spark, how, skew_join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", skew_join)
+    rows = session.range(600, numPartitions=6).selectExpr(
         "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 5 > 0 THEN id END AS key", "id"
     )
-    table = strict_spark.range(1, 300).selectExpr("int(id) AS key", "-id AS value")
+    table = session.range(1, 300).selectExpr("int(id) AS key", "-id AS value")
     joined = lookup(rows, table, ["key"], how)
     assert "Broadcast" not in physical_plan(joined)
     assert_same(joined.toArrow(), rows.join(table, ["key"], how).toArrow())
@@ -150,6 +154,20 @@ def test_a_salted_lookup_spreads_identical_rows_over_tasks(spark):
     assert max(sizes) <= 3200 / 4
 
 
+def test_a_hot_key_is_split_in_one_pass_even_between_two_aggregations_by_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(80_000, numPartitions=16).selectExpr("if(id % 50 = 0, id, 7) AS key", "id")
+    table = session.range(100).groupBy(F.col("id").alias("key")).count()
+    totals = lookup(rows, table, ["key"]).groupBy("key").agg(F.expr("sum(id * count)"))
+    (plan,) = plans_run_by(session, totals.collect)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert not plans_run_by(session, lambda: lookup(rows, table, ["key"]))
+
+
 def test_a_small_lookup_table_is_broadcast(spark):
     joined = lookup(spark.range(10**9), spark.range(10), ["id"])
     assert "BroadcastHashJoin" in physical_plan(joined)
@@ -164,13 +182,16 @@ def test_chains_are_traced_to_any_depth_and_loops_left_out(spark):
     assert sorted(tuples(traced)) == [*((n, 0, n) for n in range(1, 71)), (301, 300, 1)]
 
 
-@pytest.mark.parametrize("max_local_moves", [0, 100])
-def test_a_projection_is_the_same_in_memory_and_with_joins(spark, max_local_moves):
+@pytest.mark.parametrize("steps", [0, 2, 8])
+def test_a_projection_equals_moving_step_by_step(spark, steps):
     population = small_table(spark, [("a", 8), ("b", 0), ("c", 4)], "state string, size long")
     chances = small_table(
         spark,
         [("a", "a", 0.5), ("a", "b", 0.5), ("b", "b", 1.0), ("c", "a", 1.0)],
         "state string, next_state string, chance double",
     )
-    sizes = [size for _, _, size in tuples(project(population, chances, 2, max_local_moves))]
-    assert sizes == [8, 0, 4, 8, 4, 0, 4, 8, 0]
+    sizes, expected = (8, 0, 4), []
+    for _ in range(steps + 1):
+        expected += sizes
+        sizes = (sizes[0] / 2 + sizes[2], sizes[0] / 2 + sizes[1], 0)
+    assert [size for _, _, size in tuples(project(population, chances, steps))] == expected

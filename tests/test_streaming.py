@@ -4,13 +4,15 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallywind.sources.appended import AppendedTable
+from tallywind.sources.feeds import SchemaError
 from tallywind.sources.merged import MergedTable
 from tallywind.streaming import events, outages, telemetry
 from tallywind.streaming.runner import Pace
-from tests.feeds import at, clean_feeds, deliver, odd_feeds
+from tests.feeds import arrow_table, at, clean_feeds, deliver, in_nanoseconds, odd_feeds
 from tests.support import assert_matches_sql, stopped_at, tuples
 
 MERGE, APPEND = (MergedTable, "merge"), (AppendedTable, "append")
@@ -46,11 +48,45 @@ def test_shuffled_batches_with_a_stop_after_writing(spark, tmp_path, job, stream
     job(spark, source_dir, output_dir)
     deliver_part(1)
     deliver_part(2)
-    with stopped_at(*last_step, after=True):
+    with stopped_at(*last_step, when=lambda _, batch, *rest: int(batch) > 0, after=True):
         job(spark, source_dir, output_dir, ONE_FILE)
     assert_matches_sql(job(spark, source_dir, output_dir, ONE_FILE), source_dir, job.__name__)
 
 
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (events.stream_ingest_events, "events"),
+        (events.stream_daily_active_users, "events"),
+        (telemetry.stream_region_uptime, "telemetry"),
+        (telemetry.stream_quality_monitor, "telemetry"),
+        (telemetry.stream_asset_status, "telemetry"),
+        (outages.stream_outages, "telemetry"),
+        (outages.stream_incident_evidence, "incidents"),
+    ],
+)
+def test_any_layout_and_time_unit_is_read_but_no_file_without_a_column(spark, tmp_path, job, streamed):
+    plain, nested, output_dir = tmp_path / "plain", tmp_path / "by day", str(tmp_path / "tables")
+    for feed, rows in clean_feeds().items():
+        deliver(plain, feed, rows)
+        halves = arrow_table(feed, rows[::2]), in_nanoseconds(arrow_table(feed, rows[1::2]))
+        for day, half in enumerate(halves, 1):
+            (nested / feed / f"load_day=2026-01-0{day}").mkdir(parents=True)
+            pq.write_table(half, nested / feed / f"load_day=2026-01-0{day}" / "part[0].parquet")
+    assert_matches_sql(job(spark, str(nested), output_dir), plain, job.__name__)
+
+    short = arrow_table(streamed, clean_feeds()[streamed]).remove_column(2)
+    pq.write_table(short, nested / streamed / "load_day=2026-01-02" / "short.parquet")
+    with pytest.raises(SchemaError, match="short.parquet lacks the columns"):
+        job(spark, str(nested), output_dir)
+
+
+def test_before_the_first_file_every_asset_is_never_seen(spark, tmp_path):
+    (tmp_path / "raw_telemetry").mkdir()
+    board = telemetry.stream_asset_status(spark, deliver(tmp_path, "assets", clean_feeds()["assets"]))
+    assert tuples(board) == [("A1", None, "never_seen"), ("A2", None, "never_seen")]
+
+
 def test_unusable_events_are_set_aside_unchanged(spark, tmp_path):
     now = at("2026-01-01")
     rejected = [
