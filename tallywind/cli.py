@@ -16,7 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywind.fleet import queries as fleet
 from tallywind.learning import queries as learning
-from tallywind.plans import backfill, build, daily, incremental, landing, quarantine
+from tallywind.plans import (
+    backfill,
+    build,
+    compaction,
+    comparison,
+    daily,
+    incremental,
+    landing,
+    quarantine,
+    recovery,
+    tracing,
+)
 from tallywind.product import queries as product
 from tallywind.quality import queries as quality
 from tallywind.reporting import published
@@ -30,7 +41,8 @@ from tallywind.warehouse import queries as warehouse
 
 Command = Callable[..., DataFrame]
 
-JOBS = (daily, landing, build, quarantine, incremental, backfill)
+JOBS = (daily, landing, build, quarantine, incremental, backfill, recovery)
+UPKEEP = (tracing, comparison, compaction)
 REPORTS = (published, warehouse, reporting, quality, revenue, product, fleet, learning)
 STREAMS = (events, telemetry, outages)
 
@@ -49,7 +61,7 @@ def commands() -> dict[str, Command]:
     """The public functions of the job and query modules that turn a session into a DataFrame."""
     return {
         name: function
-        for module in (*JOBS, *REPORTS, *STREAMS)
+        for module in (*JOBS, *UPKEEP, *REPORTS, *STREAMS)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

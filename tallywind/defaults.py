@@ -9,6 +9,9 @@ from datetime import date, datetime
 # The day on which reports are drawn up. The last complete day is the one before.
 AS_OF = date(2026, 2, 1)
 
+# When the daily job last ran before that day.
+PREVIOUS_RUN = datetime(2026, 1, 31, 6)
+
 # Arrival times at which a feed is cut into batches when it is loaded step by step.
 BATCH_CUTS = (datetime(2026, 1, 1), datetime(2026, 1, 25))
 
