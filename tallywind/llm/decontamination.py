@@ -3,13 +3,16 @@
 The Jaccard similarity of a short item and a long document is near zero, so sketches of one size
 cannot find the first in the second. Instead the items are partitioned by size, and each partition
 has its own sketch length and hash ceiling. An item's sketch is its smallest shingle hashes; a
-document's is all of its hashes up to the ceiling, and so grows with the document.
+document's is all of its hashes up to the highest ceiling of the partitions that it is large enough
+to match, and so grows with the document.
 
 A sketch is longer than the number of shingles that a match may lack, so no match is missed. The
 few pairs whose sketches overlap enough are then verified on the shingles themselves.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallywind.llm.corpus import one_per_id, or_empty, settle, texts_by_id, without
@@ -89,7 +92,7 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, min_containment: flo
         return F.greatest(F.ceil(size * min_containment - 1e-9), F.lit(1))
 
     # Partitions end at the powers of two. A sketch has the length that the largest member needs.
-    largest = F.pow(2, F.ceil(F.log2("size")))
+    largest = F.pow(2, "partition")
     sketch_length = (largest - needed(largest) + SPARE_HASHES).cast("int")
     hashes = F.transform("shingles", lambda words: _hash(F.split(words, " "), 0, shingle_words))
     return (
@@ -101,6 +104,7 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, min_containment: flo
         .withColumn("shingles", F.array_distinct(_shingles(F.col("width"))))
         .withColumn("size", F.size("shingles"))
         .withColumn("needed", needed(F.col("size")))
+        .withColumn("partition", F.ceil(F.log2("size")))
         .withColumn("sketch", F.slice(F.sort_array(hashes), 1, sketch_length))
         .drop("words")
     )
@@ -112,8 +116,15 @@ def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
     index = items.select("item", min_hits.alias("min_hits"), F.posexplode("sketch")).toDF(
         "item", "min_hits", "rank", "hash"
     )
-    ceilings = items.groupBy("width").agg(F.max(F.array_max("sketch"))).collect()
-    sketches = [_sketch_document(width, ceiling) for width, ceiling in sorted(ceilings)]
+    partitions = (
+        items.groupBy("width", "partition")
+        .agg(F.min("needed").alias("needed"), F.max(F.array_max("sketch")).alias("ceiling"))
+        .collect()
+    )
+    sketches = [
+        _sketch_document(width, list(own))
+        for width, own in groupby(sorted(partitions), key=lambda partition: partition.width)
+    ]
     hashes = F.concat(F.array().cast("array<long>"), *sketches)
     probes = texts.select("doc_id", _words()).select("doc_id", F.explode(hashes).alias("hash"))
     return (
@@ -126,6 +137,15 @@ def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _sketch_document(width: int, ceiling: int) -> Column:
+def _sketch_document(width: int, partitions: list[Row]) -> Column:
+    """A document's hashes of ``width`` words, as far as partitions that it can match need them."""
     hashes = F.transform(_shingle_starts(width), lambda start: _hash(F.col("words"), start, width))
-    return F.filter(hashes, lambda value: value <= ceiling)
+
+    def up_to(ceiling: int) -> Column:
+        return F.filter(hashes, lambda value: value <= ceiling)
+
+    sketch = F.array().cast("array<long>")
+    for partition in sorted(partitions, key=lambda partition: partition.ceiling):
+        is_large_enough = F.size("words") - width + 1 >= partition.needed
+        sketch = F.when(is_large_enough, up_to(partition.ceiling)).otherwise(sketch)
+    return sketch
