@@ -32,7 +32,8 @@ def close_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Indexes ``i`` and ``j`` within ``radius`` bits, for ``starts[i] <= j < ends[i]``, in lots."""
     planes = to_planes(fingerprints)
-    all_queries, steps = expand(np.where(starts < ends, (ends - 1) // BLOCK - starts // BLOCK + 1, 0))
+    blocks_touched = np.where(starts < ends, (ends - 1) // BLOCK - starts // BLOCK + 1, 0)
+    all_queries, steps = expand(blocks_touched)
     for first in range(0, len(all_queries), BLOCKS_AT_ONCE):
         queries = all_queries[first : first + BLOCKS_AT_ONCE]
         blocks = starts[queries] // BLOCK + steps[first : first + BLOCKS_AT_ONCE]

@@ -13,7 +13,7 @@ from tallywind.llm.corpus import or_empty
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>"
 
-# Control strings and their escapes. The backslash goes first, so that every one left begins an escape.
+# Control strings and their escapes. The backslash goes first, so each one left begins an escape.
 TEXT_ESCAPES = (("\\", "\\b"), ("###", "\\h"), (TURN_END, "\\e"))
 ROLE_ESCAPES = (*TEXT_ESCAPES, (":", "\\c"))
 
@@ -28,8 +28,9 @@ def expand_conversations(
     end in a reply gets one more example, with all turns and an empty mask, so that no turn is lost.
 
     A null role or text is empty. Every row is a turn, repeated ones too, in the order of ``turn``
-    with nulls last, then of role and text. Rows without a ``conv_id`` are left out. A conversation's
-    last example holds all of it, so that is all a task ever gathers; each is rendered only once.
+    with nulls last, then of role and text. Rows without a ``conv_id`` are left out. Texts of any
+    length stay whole. A task gathers one conversation at a time, which its last example must hold
+    anyway, and renders it only once.
     """
     role, text = or_empty("role"), or_empty("text")
     rows = turns.where(F.col("conv_id").isNotNull()).select(

@@ -79,7 +79,7 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_tokens: int) -> np.
 
 
 def _spread_of_blocks(pages: list[list[Block]], min_tokens: int) -> tuple[list[list[int]], int]:
-    """On how many distinct pages most of each block occurs, and how many distinct pages there are."""
+    """On how many distinct pages most of each block occurs, and how many there are in all."""
     originals, parts, owners, is_text = {}, [], [], []
     for number, blocks in enumerate(pages):
         content = tuple(block.text for block in blocks if not block.is_furniture)

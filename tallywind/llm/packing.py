@@ -130,7 +130,8 @@ def _pack_shard(
         offset = 0
         for document, start, length in pieces:
             ids = documents[document][4 * start : 4 * (start + length)]
-            rows.append((doc_ids[document], start, length, sizes[document], sequence_id, offset, ids))
+            origin = doc_ids[document], start, length, sizes[document]
+            rows.append((*origin, sequence_id, offset, ids))
             offset += length
     names = [field.split()[0] for field in PIECES.split(",")]
     return pa.table([pa.array(column) for column in zip(*rows, strict=True)], names)

@@ -101,7 +101,7 @@ def near_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents with the word tokenizer in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
+    """Pack documents with the word tokenizer in ``tokenizer_dir`` or else ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return pack_documents(docs, path, END_OF_DOCUMENT_ID)
 

@@ -170,7 +170,8 @@ def _shared_pieces(batches: Batches, width: int, crowded: Broadcast) -> Iterator
         rows, starts, counts, anchors = _runs(batch["text"], width)
         is_crowded = np.isin(anchors, crowded.value)
         run, step = expand(np.where(is_crowded, counts, 1))
-        rows, starts, anchors, is_split = rows[run], starts[run] + step, anchors[run], is_crowded[run]
+        rows, starts = rows[run], starts[run] + step
+        anchors, is_split = anchors[run], is_crowded[run]
         ends = starts + np.where(is_split, 1, counts[run]) + width - 1
         texts, pieces = batch["text"].to_pylist(), {}
         places = zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True)

@@ -17,7 +17,7 @@ from tallywind.llm.workers import Batches, limit_bytes, map_batches
 
 BATCH_BYTES = 8 * 2**20
 
-# Shapes of credentials: the kind, a pattern whose group is the secret, and that group's least length.
+# Shapes of credentials: the kind, a pattern whose group is the secret, and its least length.
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 SHAPES = (
     ("assign", re.compile(ASSIGNMENT + r"([A-Za-z0-9+/_.=-]+)", re.ASCII), 6),
@@ -31,7 +31,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
 
 class CharacterClass(NamedTuple):
-    """Strings that fit ``pattern`` look random where ``window`` characters have ``min_bits`` each."""
+    """Strings that fit ``pattern`` look random where a ``window`` has ``min_bits`` of entropy."""
 
     pattern: re.Pattern
     window: int

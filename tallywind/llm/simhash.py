@@ -56,7 +56,7 @@ def find_near_copies(
 
     Returns ``doc_id``, the ``fingerprint`` as a signed long, and the group's least id as
     ``component_id``. Null, empty and blank texts have the fingerprint 0 and link like any other;
-    long ones count whole. Rows without an id are left out, and rows that share one are one document.
+    long ones count whole. Rows without an id are left out; rows that share one are one document.
 
     ``key_blocks`` and ``tile_rows`` only divide the work; see ``spanning_links``.
     """

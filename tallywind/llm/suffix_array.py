@@ -55,7 +55,7 @@ class Ordering:
         return ranks
 
     def double(self, stride: int, reach: int) -> None:
-        """Prefix doubling: extend an order by ``stride`` items of each suffix to ``reach`` items."""
+        """Prefix doubling: extend an order by ``stride`` items of each suffix to ``reach``."""
         while stride < reach and len(places := self.tied()):
             step = min(stride, reach - stride)
             ranks = np.append(self.ranks(), np.zeros(step, np.int32))

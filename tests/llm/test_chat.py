@@ -14,7 +14,9 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
     roles = ["user", "assistant", "user", "assistant", "user"]
-    rows = [(1, *turn) for turn in zip(range(5), roles, ["Hé", "###", "Why?", "So", "Bye"], strict=True)]
+    rows = [
+        (1, *turn) for turn in zip(range(5), roles, ["Hé", "###", "Why?", "So", "Bye"], strict=True)
+    ]
     examples = expand_conversations(frame(spark, rows, SCHEMA))
     first = "### user: Hé</turn>### assistant: \\h</turn>"
     second = first + "### user: Why?</turn>### assistant: So</turn>"
@@ -46,7 +48,8 @@ def test_every_example_reads_back_as_the_turns_up_to_its_reply(spark):
     rows, conversations = odd_conversations()
     examples = expand_conversations(frame(spark, rows, SCHEMA))
     found = examples.select("conv_id", "n_turns", parse_turns(F.col("text")), trained_text())
-    assert sorted((c, n, list(map(tuple, turns)), text) for c, n, turns, text in found.collect()) == [
+    read_back = [(c, n, list(map(tuple, turns)), text) for c, n, turns, text in found.collect()]
+    assert sorted(read_back) == [
         (conv_id, count, turns[:count], text)
         for conv_id, turns in sorted(conversations.items())
         for count, (role, text) in enumerate(turns, 1)
@@ -66,4 +69,6 @@ def test_the_audit_recovers_every_turn_and_each_reply_once(spark):
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (listed, trained)]
-        assert list(found[conv_id].values())[1:5] == [len(turns), digests[0], len(trained), digests[1]]
+        assert list(found[conv_id].values())[1:5] == [
+            len(turns), digests[0], len(trained), digests[1]
+        ]

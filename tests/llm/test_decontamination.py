@@ -18,10 +18,14 @@ def shingles(text, width):
     return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
-@pytest.mark.parametrize(("session", "percent"), [("spark", 80), ("strict_spark", 80), ("spark", 35)])
+@pytest.mark.parametrize(
+    ("session", "percent"), [("spark", 80), ("strict_spark", 80), ("spark", 35)]
+)
 def test_matches_equal_brute_force(request, session, percent):
     spark, dice = request.getfixturevalue(session), random.Random(1)
-    items = [(n, prose(dice, words, "bb")) for n, words in enumerate([3, 5, 6, 9, 14, 24, 37, 70, 300])]
+    items = [
+        (n, prose(dice, words, "bb")) for n, words in enumerate([3, 5, 6, 9, 14, 24, 37, 70, 300])
+    ]
 
     def leak(text):
         words = [word.upper() + dice.choice(["", "!", " |\n"]) for word in text.split()]

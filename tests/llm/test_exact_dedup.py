@@ -24,14 +24,16 @@ def test_a_nearly_full_filter_finds_all_it_holds_and_forgets_what_is_removed():
 
 def test_overflow_grows_the_filter_and_loses_nothing():
     index = ContentIndex(buckets=1)
-    for _ in range(2):
-        assert [index.claim(digest, b"", n) for n, digest in enumerate(DIGESTS)] == list(range(8000))
+    for first in (0, 8000):
+        owners = [index.claim(digest, b"", n) for n, digest in enumerate(DIGESTS, first)]
+        assert owners == list(range(8000))
     assert index.filter.buckets in (2048, 4096)
 
 
 def test_contents_that_share_a_digest_stay_apart_until_it_is_deleted():
     index, digest = ContentIndex(), DIGESTS[0]
-    assert [index.claim(digest, text, n) for n, text in enumerate([b"a", b"b", b"a", b"b"])] == [0, 1, 0, 1]
+    owners = [index.claim(digest, text, n) for n, text in enumerate([b"a", b"b", b"a", b"b"])]
+    assert owners == [0, 1, 0, 1]
     index.delete(digest)
     assert (len(index), index.bytes_held, digest in index.filter) == (0, 0, False)
     assert index.claim(digest, b"a", 9) == 9

@@ -43,11 +43,17 @@ def test_repetition_alone_reveals_an_unlabelled_template(strict_spark, shard_byt
     dice = random.Random(2)
     quote = prose(dice, 30)
     articles = [
-        {"title": prose(dice, 5), "first": prose(dice, 50), "second": prose(dice, 40) if n % 3 else quote}
+        {
+            "title": prose(dice, 5),
+            "first": prose(dice, 50),
+            "second": prose(dice, 40) if n % 3 else quote,
+        }
         for n in range(90)
     ]
     articles += articles[:1] * 10
-    pages = [("https://a.test/x", UNLABELLED.format(n=n, **each)) for n, each in enumerate(articles)]
+    pages = [
+        ("https://a.test/x", UNLABELLED.format(n=n, **each)) for n, each in enumerate(articles)
+    ]
     found = texts(strict_spark, pages, shard_bytes=shard_bytes)
     assert found == [" ".join(article.values()) for article in articles]
 
@@ -77,7 +83,9 @@ def test_every_odd_row_gets_a_text(spark):
     rows = [(1, None, None), (2, "", ""), (None, "no url", "plain"), (3, "//x", f"<p>{long}")]
     rows += [(4, "http://a.test/", "<p>twice</p><script>never ends")] * 2
     found = extract_main_text(frame(spark, rows, SCHEMA)).select("page_id", "text")
-    assert tuples(found) == [(1, ""), (2, ""), (3, long), (4, "twice"), (4, "twice"), (None, "plain")]
+    assert tuples(found) == [
+        (1, ""), (2, ""), (3, long), (4, "twice"), (4, "twice"), (None, "plain")
+    ]
 
 
 def test_deep_and_unfinished_markup_is_read_in_linear_time():

@@ -73,7 +73,9 @@ def test_documents_come_back_whole_from_the_sequences(spark, shard_bytes):
         documents[piece.doc_id] += list(ids[piece.offset : piece.offset + piece.length])
         lengths[piece.sequence_id][piece.offset] = piece.length
     texts = by_id(rows)
-    assert documents == {d: [*ids, 1] for d, ids in zip(texts, plain_ids(texts.values()), strict=True)}
+    assert documents == {
+        d: [*ids, 1] for d, ids in zip(texts, plain_ids(texts.values()), strict=True)
+    }
     for sequence_id, sequence in sequences.items():
         *offsets, used = np.cumsum([0, *sequence["lengths"]])
         assert lengths[sequence_id] == dict(zip(offsets, sequence["lengths"], strict=True))

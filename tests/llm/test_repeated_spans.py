@@ -24,7 +24,9 @@ def test_the_cover_has_every_difference():
 )
 def test_buckets_in_a_row_are_the_sorted_suffixes(parts, depth, bucket_size):
     text = b"".join(parts)
-    buckets = sorted_buckets(np.frombuffer(text, np.uint8), np.arange(len(text)), depth, bucket_size)
+    buckets = sorted_buckets(
+        np.frombuffer(text, np.uint8), np.arange(len(text)), depth, bucket_size
+    )
     order = [start for bucket in buckets for start in bucket]
     prefixes = [text[start : start + depth].ljust(depth, b"\0") for start in order]
     assert sorted(order) == list(range(len(text)))
@@ -58,12 +60,16 @@ def by_brute_force(rows, width):
     return results
 
 
-@pytest.mark.parametrize(("width", "crowd", "batch_rows"), [(100, 2**16, 10_000), (100, 3, 7), (25, 50, 500)])
+@pytest.mark.parametrize(
+    ("width", "crowd", "batch_rows"), [(100, 2**16, 10_000), (100, 3, 7), (25, 50, 500)]
+)
 def test_removal_equals_brute_force(strict_spark, width, crowd, batch_rows):
     session = strict_spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     dice = random.Random(1)
-    passages = [prose(dice, words, lang) for words in (6, 15, 20, 90) for lang in ("aa", "bb", "cc")]
+    passages = [
+        prose(dice, words, lang) for words in (6, 15, 20, 90) for lang in ("aa", "bb", "cc")
+    ]
     rows = odd_rows() + [
         (doc_id, " ".join(dice.choice([*passages, *[prose(dice, 8)] * 6]) for _ in range(4)))
         for doc_id in dice.sample(range(500), 90)

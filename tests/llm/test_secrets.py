@@ -52,7 +52,11 @@ def test_spans_of_hand_worked_texts(text, found):
 
 @pytest.mark.parametrize(
     "alphabet",
-    ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"],
+    [
+        "0123456789ABCDEF",
+        string.ascii_uppercase + "234567",
+        string.ascii_letters + string.digits + "+/",
+    ],
 )
 def test_nearly_all_random_keys_are_found(alphabet):
     dice = random.Random(1)
@@ -71,7 +75,8 @@ def test_every_row_is_redacted_on_its_own_and_without_a_shuffle(spark):
     # A long run of the letter a has the shape of a hexadecimal key.
     expected = [(doc_id, re.sub("^a+$", "*", text or "")) for doc_id, text in odd_rows()]
     assert Counter(tuples(found)) == Counter([*expected, (1, f"{long} token=*; *")])
-    assert physical_plan(find_secrets(docs)).count("Exchange") == physical_plan(docs).count("Exchange")
+    before, after = (physical_plan(each).count("Exchange") for each in (docs, find_secrets(docs)))
+    assert before == after
 
 
 def test_the_report_lists_all_spans_and_digests_those_of_the_shapes(spark, tmp_path):

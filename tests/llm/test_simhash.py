@@ -33,7 +33,9 @@ def least_reachable(nodes, links):
 
 
 def close(prints, radius=4):
-    return [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
+    return [
+        (a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius
+    ]
 
 
 def clustered(count):
@@ -45,7 +47,9 @@ def clustered(count):
     return np.array(prints, np.uint64)
 
 
-@pytest.mark.parametrize("text", ["", "One", "É a\xa0b\x1cc", "A\tb\nc\x0bd\x0ce\rf  g", "a b c d e", "x " * 9])
+@pytest.mark.parametrize(
+    "text", ["", "One", "É a\xa0b\x1cc", "A\tb\nc\x0bd\x0ce\rf  g", "a b c d e", "x " * 9]
+)
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 

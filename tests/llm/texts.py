@@ -19,7 +19,9 @@ CLASHING_NAMES = """anchor bucket component_id count digest fingerprint hash hos
 
 
 def prose(dice, words, lang="aa"):
-    return " ".join("".join(dice.choices(SYLLABLES[lang], k=dice.randint(1, 5))) for _ in range(words))
+    return " ".join(
+        "".join(dice.choices(SYLLABLES[lang], k=dice.randint(1, 5))) for _ in range(words)
+    )
 
 
 def frame(spark, rows, schema="doc_id long, text string"):
