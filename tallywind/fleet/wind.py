@@ -122,7 +122,8 @@ def fill_missing_wind(telemetry: DataFrame, reach: timedelta = MAX_INTERPOLATION
         F.coalesce("measured.wind", F.when(in_reach, line)).alias("wind_ms"),
         origin.otherwise("missing").alias("origin"),
     )
-    return repaired.union(points.where("NOT near").selectExpr("asset_id", "ts", "wind", "'measured'"))
+    intact = points.where("NOT near").selectExpr("asset_id", "ts", "wind", "'measured'")
+    return repaired.union(intact)
 
 
 def _with_neighbours(points: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ def snapshots(users: DataFrame, subscriptions: DataFrame, usage: DataFrame, day:
     """
     snapshot = F.col("snapshot")
     active = is_active_on(snapshot)
+    decides_outcomes_from = F.col("start_date") - HORIZON_DAYS
     billing = (
-        _at_snapshots(paid_periods(subscriptions), day, F.col("start_date") - HORIZON_DAYS, F.lit(day))
+        _at_snapshots(paid_periods(subscriptions), day, decides_outcomes_from, F.lit(day))
         .groupBy("user_id", "snapshot")
         .agg(
             F.min("start_date").alias("first_paying_day"),
@@ -69,7 +70,7 @@ def snapshots(users: DataFrame, subscriptions: DataFrame, usage: DataFrame, day:
 def predict_churn(
     users: DataFrame, subscriptions: DataFrame, usage: DataFrame, day: date, stored: StoredModel
 ) -> DataFrame:
-    """Train on all monthly snapshots whose outcome was known by ``day``; score that day's payers."""
+    """Train on all snapshots whose outcome was known by ``day``; score that day's payers."""
     rows = materialize(snapshots(users, subscriptions, usage, day))
     model = stored.obtain(rows.where(F.col("snapshot") + HORIZON_DAYS <= day), FEATURES, "churned")
     scored = with_score(model, rows.where(F.col("snapshot") == day))
@@ -80,5 +81,6 @@ def _at_snapshots(rows: DataFrame, day: date, first: Column, last: Column) -> Da
     """Each row once for every ``snapshot`` from its ``first`` through its ``last`` day."""
     oldest, newest = (F.datediff(F.lit(day), end) / DAYS_BETWEEN_SNAPSHOTS for end in (first, last))
     oldest, newest = F.floor(oldest).cast("int"), F.greatest(F.ceil(newest), F.lit(0)).cast("int")
-    numbered = rows.withColumn("ago", F.explode(F.when(newest <= oldest, F.sequence(newest, oldest))))
+    numbers = F.when(newest <= oldest, F.sequence(newest, oldest))
+    numbered = rows.withColumn("ago", F.explode(numbers))
     return numbered.withColumn("snapshot", F.lit(day) - F.col("ago") * DAYS_BETWEEN_SNAPSHOTS)

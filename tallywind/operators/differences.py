@@ -45,5 +45,6 @@ def _differs(name: str, kind: str) -> Column:
     old, new = F.col("before")[name], F.col("after")[name]
     if kind != "double":
         return ~old.eqNullSafe(new)
-    is_close = F.abs(old - new) / F.greatest(F.lit(1.0), F.abs(old), F.abs(new)) <= RELATIVE_TOLERANCE
+    scale = F.greatest(F.lit(1.0), F.abs(old), F.abs(new))
+    is_close = F.abs(old - new) / scale <= RELATIVE_TOLERANCE
     return ~old.eqNullSafe(new) & ~F.coalesce(is_close, F.lit(False))

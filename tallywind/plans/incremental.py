@@ -58,7 +58,8 @@ class _Load(NamedTuple):
         path = posixpath.join(output_dir or scratch_folder(spark), self.table)
         table = MergedTable(spark, path, self.schema, self.partition)
         table.recover()
-        for delivery in unmerged_deliveries(spark, locate(spark, source_dir, self.feed), path, cuts):
+        feed_path = locate(spark, source_dir, self.feed)
+        for delivery in unmerged_deliveries(spark, feed_path, path, cuts):
             rows = read_feed_files(spark, [file.path for file in delivery.files], self.feed)
             passed = ((F.col("loaded_at") >= timestamp(cut)).cast("int") for cut in delivery.cuts)
             batched = rows.withColumn("batch", F.coalesce(sum(passed, F.lit(0)), F.lit(0)))

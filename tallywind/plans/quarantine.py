@@ -146,12 +146,18 @@ def _verdicts_on_repeats(sound: DataFrame, key: Sequence[str], columns: Sequence
     others = [name for name in columns if name not in key]
     content = F.xxhash64(*others, *map(F.isnull, others))
     verdict = F.struct(
-        (F.min("content") != F.max("content")).alias("disagree"), F.min("position").alias("original")
+        (
+            F.min("content") != F.max("content")
+        ).alias("disagree"), F.min("position").alias("original")
     )
     return (
         sound.select(*key, content.alias("content"), "position", "place")
         .groupBy(*key)
-        .agg(F.count("*").alias("n"), verdict.alias("verdict"), F.collect_set("place").alias("places"))
+        .agg(
+            F.count("*").alias("n"),
+            verdict.alias("verdict"),
+            F.collect_set("place").alias("places"),
+        )
         .where("n > 1")
         .select(*key, "verdict", F.explode("places").alias("place"))
     )

@@ -44,7 +44,8 @@ def failed_check_rows(
 
     def store(model: Model) -> DataFrame:
         path = posixpath.join(output_dir, f"failures_{model.name}")
-        return _listing(model, write_table(failures(models[model.name], model.checks, models), path))
+        found = failures(models[model.name], model.checks, models)
+        return _listing(model, write_table(found, path))
 
     return union_all(run_together(spark, store, [each for each in MODELS.values() if each.checks]))
 
@@ -74,7 +75,9 @@ def _listing(model: Model, found: DataFrame) -> DataFrame:
         return F.when(~is_value, column.cast(kind))
 
     values = [
-        F.when(is_value & (F.col("column_name") == check.column), F.col(check.column).cast("string"))
+        F.when(
+            is_value & (F.col("column_name") == check.column), F.col(check.column).cast("string")
+        )
         for check in model.checks
         if check.name in CHECKS_OF_VALUES
     ]

@@ -16,7 +16,9 @@ from tallywind.operators.joins import union_all
 from tallywind.quality.rules import Check, KeyCheck, ParentCheck, RowCheck, ValueCheck
 
 
-def failures(rows: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame]) -> DataFrame:
+def failures(
+    rows: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame]
+) -> DataFrame:
     """One row per failure: its ``check_name`` and ``column_name``, ``n``, and the table's columns.
 
     An offending row comes whole, with ``n`` 1, once for each check that it fails; all those checks
@@ -34,7 +36,9 @@ def failures(rows: DataFrame, checks: Sequence[Check], parents: Mapping[str, Dat
         else:
             parts.append(_offending_groups(rows, check).select(*_name(check), "*"))
     if violations:
-        failed = (F.when(violated, F.struct(*_name(check))) for check, violated in violations.items())
+        failed = (
+            F.when(violated, F.struct(*_name(check))) for check, violated in violations.items()
+        )
         each_failure = F.inline(F.array_compact(F.array(*failed)))
         offending = marked.where(any_of(violations.values()))
         parts.append(offending.select(each_failure, F.lit(1).alias("n"), *rows.columns))

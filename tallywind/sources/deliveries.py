@@ -75,6 +75,8 @@ def _recorded(spark: SparkSession, files: Files, folder: str) -> list[Delivery]:
     paths = [posixpath.join(folder, name) for name in files.names(folder) if name.endswith(".json")]
     lines = spark.read.text(paths).collect() if paths else []
     return sorted(
-        Delivery(name, [DataFile(*file) for file in own], [*map(datetime.fromisoformat, cuts)], whole)
+        Delivery(
+            name, [DataFile(*file) for file in own], [*map(datetime.fromisoformat, cuts)], whole
+        )
         for name, own, cuts, whole in (json.loads(line) for (line,) in lines)
     )

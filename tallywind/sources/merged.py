@@ -102,7 +102,9 @@ class MergedTable:
             new, old = posixpath.join(ready, name), posixpath.join(earlier, name)
             self._files.replace(new, self._inside(name), keep_as=old)
 
-        names = [name for name in self._files.names(ready) if name.startswith(self._partition + "=")]
+        names = [
+            name for name in self._files.names(ready) if name.startswith(self._partition + "=")
+        ]
         run_together(self._spark, swap, names, CONCURRENT_FILE_OPERATIONS)
         self._files.write_text(self._inside(FINISHED, batch), "")
 

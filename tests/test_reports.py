@@ -19,7 +19,9 @@ LOADED = at("2026-02-01")
 
 @pytest.fixture
 def run(spark, tmp_path_factory):
-    return lambda query, **feeds: tuples(query(spark, write_feeds(tmp_path_factory.mktemp("in"), feeds)))
+    return lambda query, **feeds: tuples(
+        query(spark, write_feeds(tmp_path_factory.mktemp("in"), feeds))
+    )
 
 
 def users(*signups):
@@ -38,7 +40,9 @@ def periods(*rows):
 
 
 def readings(*rows):
-    return [("A1", at(f"2026-01-01 {hour:02}:00"), status, wind, LOADED) for hour, status, wind in rows]
+    return [
+        ("A1", at(f"2026-01-01 {hour:02}:00"), status, wind, LOADED) for hour, status, wind in rows
+    ]
 
 
 def test_funnel_steps_count_only_in_order_and_in_time(run):
@@ -81,7 +85,9 @@ def test_revenue_movements_bridge_each_month(run):
 
 
 def test_usage_goes_to_the_active_plan_that_started_last(run):
-    plans = periods(("U1", "basic", "2026-01-02", None, 20), ("U1", "pro", "2026-01-10", "2026-01-12", 50))
+    plans = periods(
+        ("U1", "basic", "2026-01-02", None, 20), ("U1", "pro", "2026-01-10", "2026-01-12", 50)
+    )
     logins = events(*(("U1", "login", f"2026-01-{day:02}") for day in (1, 2, 10, 11, 11, 12)))
     found = run(product.usage_by_plan, subscriptions=plans, events=logins)
     assert [row[1:] for row in found] == [("basic", 2, 1), ("pro", 3, 1), (None, 1, 1)]
@@ -134,7 +140,9 @@ def test_outages_meet_their_tickets_and_a_mistyped_year_costs_nothing(run, monke
 
     monkeypatch.setattr(tickets, "split_at_midnight", counting_split)
     down = readings((1, "down", None), (5, "down", None), (6, "down", None))
-    opened = [ticket("I1", "2026-01-01 05:30", "9999-01-01"), ticket("I2", "2025-06-01", "2025-06-02")]
+    opened = [
+        ticket("I1", "2026-01-01 05:30", "9999-01-01"), ticket("I2", "2025-06-01", "2025-06-02")
+    ]
     assert run(fleet.reconcile_outages, telemetry=down, incidents=opened) == [
         ("A1", at("2026-01-01 01:00"), at("2026-01-01 02:00"), None, "unreported", 0),
         ("A1", at("2026-01-01 05:00"), at("2026-01-01 07:00"), "I1", "matched", 1.5),
@@ -154,7 +162,9 @@ def test_a_user_who_is_listed_twice_is_one_member_of_the_cohort(run):
 def test_the_forecast_learns_even_from_days_long_past(run):
     recent = [("U1", "login", f"2025-12-{day:02}") for day in range(1, 32)]
     with_past = run(learning.forecast_dau, events=events(*recent, ("U2", "login", "2024-01-01")))
-    assert with_past[0][1] != pytest.approx(run(learning.forecast_dau, events=events(*recent))[0][1])
+    assert with_past[0][1] != pytest.approx(
+        run(learning.forecast_dau, events=events(*recent))[0][1]
+    )
 
 
 @pytest.mark.parametrize(
@@ -169,5 +179,7 @@ def test_the_forecast_learns_even_from_days_long_past(run):
     ],
 )
 def test_series_come_in_calendar_order_and_the_worst_asset_first(spark, sample_dir, query):
-    order = [(row[0], row.asDict().get("uptime_pct", 0)) for row in query(spark, sample_dir).collect()]
+    order = [
+        (row[0], row.asDict().get("uptime_pct", 0)) for row in query(spark, sample_dir).collect()
+    ]
     assert order == sorted(order)

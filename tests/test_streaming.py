@@ -65,7 +65,9 @@ def test_shuffled_batches_with_a_stop_after_writing(spark, tmp_path, job, stream
         (outages.stream_incident_evidence, "incidents"),
     ],
 )
-def test_any_layout_and_time_unit_is_read_but_no_file_without_a_column(spark, tmp_path, job, streamed):
+def test_any_layout_and_time_unit_is_read_but_no_file_without_a_column(
+    spark, tmp_path, job, streamed
+):
     plain, nested, output_dir = tmp_path / "plain", tmp_path / "by day", str(tmp_path / "tables")
     for feed, rows in clean_feeds().items():
         deliver(plain, feed, rows)
@@ -83,7 +85,9 @@ def test_any_layout_and_time_unit_is_read_but_no_file_without_a_column(spark, tm
 
 def test_before_the_first_file_every_asset_is_never_seen(spark, tmp_path):
     (tmp_path / "raw_telemetry").mkdir()
-    board = telemetry.stream_asset_status(spark, deliver(tmp_path, "assets", clean_feeds()["assets"]))
+    board = telemetry.stream_asset_status(
+        spark, deliver(tmp_path, "assets", clean_feeds()["assets"])
+    )
     assert tuples(board) == [("A1", None, "never_seen"), ("A2", None, "never_seen")]
 
 

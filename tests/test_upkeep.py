@@ -1,4 +1,4 @@
-"""Tracing failed checks, comparing builds, compacting events, and recovery times without tickets."""
+"""Tracing failed checks, comparing builds, compacting events, and ticketless recovery times."""
 
 from collections import Counter
 from datetime import date
@@ -31,7 +31,9 @@ def test_recovery_times_come_from_telemetry_and_the_register_alone(spark, tmp_pa
     for _ in range(2):
         mart = mttr_from_telemetry(spark, str(tmp_path), str(tmp_path / "out"))
     expected = [(date(2026, 1, 1), "channel", "turbine", 2.0, 2, 4, 50.0)]
-    assert tuples(mart) == tuples(pq.read_table(tmp_path / "out/mart_mttr_region_daily")) == expected
+    assert tuples(mart) == tuples(
+        pq.read_table(tmp_path / "out/mart_mttr_region_daily")
+    ) == expected
     assert len(pq.read_table(tmp_path / "out/derived_incidents")) == 3
 
 
@@ -91,11 +93,15 @@ def test_a_comparison_of_builds_equals_one_of_their_plain_rows(strict_spark, odd
 
     def counted(table):
         rows = tuples(table)
-        return Counter(tuple(f"{v + 0:.9g}" if isinstance(v, float) else v for v in r) for r in rows)
+        return Counter(
+            tuple(f"{v + 0:.9g}" if isinstance(v, float) else v for v in r) for r in rows
+        )
 
     for name in sorted(MODELS):
         before, after = (by_plain_sql(folder, name) for folder in folders)
-        old, new = (counted(table.select(KEYS.get(name, table.column_names))) for table in (before, after))
+        old, new = (
+            counted(table.select(KEYS.get(name, table.column_names))) for table in (before, after)
+        )
         added, removed = (new - old).total(), (old - new).total()
         changed = (counted(after) - counted(before)).total() - added
         expected.append((name, len(before), len(after), added, removed, changed))
@@ -106,7 +112,9 @@ def test_stored_warehouses_are_compared_without_being_changed(spark, warehouse_d
     users = read_warehouse(spark, warehouse_dir)["dim_user"].fillna({"country": "DK"})
     replace_model("dim_user", users, str(tmp_path / "other"))
     files = data_files(warehouse_dir)
-    summary = tuples(compare_warehouses(spark, warehouse_dir, str(tmp_path / "other"), str(tmp_path)))
+    summary = tuples(
+        compare_warehouses(spark, warehouse_dir, str(tmp_path / "other"), str(tmp_path))
+    )
     assert {("dim_user", 2, 2, 0, 0, 1), ("stg_events", 3, 0, 0, 3, 0)} < set(summary)
     (change,) = pq.read_table(tmp_path / "changes_dim_user").to_pylist()
     assert (change["before"]["country"], change["after"]["country"]) == (None, "DK")
