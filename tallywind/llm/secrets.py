@@ -60,10 +60,19 @@ ALLOW_LIST = (
     r"^[/_-]*(([A-Z]?[a-z]+[0-9]?|[A-Z]+|[0-9]{1,8})([/_+-]+|$))+$",
 )
 
-SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-SPANS_DDL = "array<struct<kind: string, start: long, end: long>>"
+SPANS_DDL = "array<struct<kind: string, start: long, end: long, secret_start: long>>"
 
-Span = tuple[str, int, int]
+
+class Span(NamedTuple):
+    """A finding, in code points. In an assignment the secret itself starts after the name."""
+
+    kind: str
+    start: int
+    end: int
+    secret_start: int
+
+
+SPANS = pa.list_(pa.struct(zip(Span._fields, [pa.string(), *[pa.int64()] * 3], strict=True)))
 
 
 def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
@@ -78,19 +87,19 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 def redact_secrets(
     docs: DataFrame, marker: str = "[SECRET]", allow_list: Sequence[str] = ALLOW_LIST
 ) -> DataFrame:
-    """As ``find_secrets``, plus the ``text`` with ``marker`` for each run of overlapping spans."""
+    """As ``find_secrets``, plus the ``text`` with ``marker`` in the place of each secret."""
     work = partial(_scan, allow_list=allow_list, marker=marker)
     return map_batches(_texts(docs), work, f"doc_id long, spans {SPANS_DDL}, text string")
 
 
 def secret_spans(text: str, allow_list: Sequence[str] = ALLOW_LIST) -> list[Span]:
-    """Kind, start and exclusive end, in code points, of each secret: by start, then by kind.
+    """The findings in a text, by start and then by kind. Ends are exclusive.
 
     Each of ``SHAPES`` is matched on its own, and always reported. A random-looking stretch is added
     as ``entropy`` unless one of those spans holds it or its candidate matches the ``allow_list``.
     """
     spans = [
-        (kind, *match.span(1))
+        Span(kind, *match.span(), match.start(1))
         for kind, pattern, min_length in SHAPES
         for match in pattern.finditer(text)
         if len(match[1]) >= min_length
@@ -98,12 +107,13 @@ def secret_spans(text: str, allow_list: Sequence[str] = ALLOW_LIST) -> list[Span
     for match in CANDIDATE.finditer(text):
         stretches = list(_random_stretches(match[0]))
         if stretches and not any(re.search(pattern, match[0]) for pattern in allow_list):
-            spans += [(ENTROPY, match.start() + a, match.start() + b) for a, b in stretches]
+            at = match.start()
+            spans += [Span(ENTROPY, at + start, at + end, at + start) for start, end in stretches]
     reported, reach = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if kind != ENTROPY or end > reach:
-            reported.append((kind, start, end))
-            reach = max(reach, end)
+    for span in sorted(spans, key=lambda span: span.start):
+        if span.kind != ENTROPY or span.end > reach:
+            reported.append(span)
+            reach = max(reach, span.end)
     return reported
 
 
@@ -140,7 +150,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _redact(text: str, spans: list[Span], marker: str) -> str:
     parts, reach = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((span.secret_start, span.end) for span in spans):
         if start >= reach:
             parts += [text[reach:start], marker]
         reach = max(reach, end)

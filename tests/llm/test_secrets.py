@@ -34,9 +34,9 @@ def test_incremental_entropy_equals_counting_each_window(text, window):
 @pytest.mark.parametrize(
     ("text", "found"),
     [
-        (f'😀 Token" = "{HEX}"', [("assign", HEX), ("hex", HEX)]),
-        (f"API_KEY:{ACCESS}", [("assign", ACCESS), ("access", ACCESS)]),
-        ("passwd=short apikey='secret=abc'", [("assign", "secret=abc")]),
+        (f'😀 Token" = "{HEX}"', [("assign", f'Token" = "{HEX}'), ("hex", HEX)]),
+        (f"API_KEY:{ACCESS}", [("assign", f"API_KEY:{ACCESS}"), ("access", ACCESS)]),
+        ("passwd=short apikey='secret=abc'", [("assign", "apikey='secret=abc")]),
         ("ſecret=abcdefg to\u212aen=abcdefg token\t=abcdefg", []),
         (f"{ACCESS[:19]} {HEX[:23]}", []),
         (f"é {RANDOM}, {HEX.upper()}.", [("entropy", RANDOM), ("entropy", HEX.upper())]),
@@ -47,7 +47,7 @@ def test_incremental_entropy_equals_counting_each_window(text, window):
     ],
 )
 def test_spans_of_hand_worked_texts(text, found):
-    assert [(kind, text[start:end]) for kind, start, end in secret_spans(text)] == found
+    assert [(kind, text[start:end]) for kind, start, end, _ in secret_spans(text)] == found
 
 
 @pytest.mark.parametrize(
@@ -64,7 +64,7 @@ def test_nearly_all_random_keys_are_found(alphabet):
 
 
 def test_the_allow_list_suppresses_only_what_entropy_found():
-    assert secret_spans(f"{RANDOM} {HEX}", allow_list=["."]) == [("hex", 25, 57)]
+    assert secret_spans(f"{RANDOM} {HEX}", allow_list=["."]) == [("hex", 25, 57, 25)]
 
 
 def test_every_row_is_redacted_on_its_own_and_without_a_shuffle(spark):
@@ -82,7 +82,7 @@ def test_every_row_is_redacted_on_its_own_and_without_a_shuffle(spark):
 def test_the_report_lists_all_spans_and_digests_those_of_the_shapes(spark, tmp_path):
     table = pa.table({"doc_id": [1, 2], "text": [f"{RANDOM} secret={HEX}", None]})
     pq.write_table(table, tmp_path / "documents.parquet")
-    spans = "entropy:0:24,assign:32:64,hex:32:64"
+    spans = "entropy:0:24,assign:25:64,hex:32:64"
     assert tuples(secret_report(spark, str(tmp_path))) == [
         (1, 1, 0, 1, sha256(re.sub("^[^,]*,", "", spans).encode()).hexdigest(), spans),
         (2, 0, 0, 0, sha256().hexdigest(), ""),
