@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from tallywind.defaults import AS_OF
 from tallywind.functions.times import GRAINS, timestamp
+from tallywind.operators.joins import union_all
+from tallywind.operators.ordering import in_calendar_order
 from tallywind.reporting import adhoc, dashboard
 from tallywind.reporting import metrics as metric_layer
 from tallywind.reporting.dashboard import DASHBOARD_MODELS, DEFAULT_DAYS_BACK
+from tallywind.sources.feeds import read_feed
 from tallywind.sources.scratch import scratch_folder
 from tallywind.sources.tables import write_tables
+from tallywind.warehouse.adjustments import end_periods, force_downtime, void_usage
 from tallywind.warehouse.catalog import Models, open_models
-from tallywind.warehouse.facts import activity, fct_asset_uptime_daily, fct_usage_daily
+from tallywind.warehouse.facts import (
+    activity,
+    calendar_end,
+    fct_asset_uptime_daily,
+    fct_usage_daily,
+    revenue_by_day,
+)
 from tallywind.warehouse.marts import mart_uptime_region_daily
 
 
@@ -69,6 +79,42 @@ def metric_uptime_weekly_by_asset(spark: SparkSession, source_dir: str) -> DataF
     return metric_uptime_pct(spark, source_dir, "week", ["asset"])
 
 
+def adjusted_metrics(
+    spark: SparkSession, source_dir: str, grain: str = "day", as_of: date = AS_OF
+) -> DataFrame:
+    """Each metric as the feeds give it and after the back office's adjustments, side by side.
+
+    Entries void a user's day, end a subscription period or put an asset down for a day. Revenue is
+    shown on the same calendar both ways.
+    """
+    entries = read_feed(spark, source_dir, "adjustments")
+    models = open_models(spark, source_dir, as_of)
+    models.store_shared_facts(spark)
+    periods = models["stg_subscriptions"]
+    adjusted = {
+        "fct_mrr_daily": revenue_by_day(
+            end_periods(periods, entries), [], periods.agg(calendar_end(as_of)).scalar()
+        ),
+        "fct_usage_daily": void_usage(models["fct_usage_daily"], entries),
+        "fct_asset_uptime_daily": force_downtime(models["fct_asset_uptime_daily"], entries),
+    }
+    versions = union_all(
+        metric_layer.query_metrics(facts, [metric], grain).select(
+            "metric_time",
+            F.lit(metric).alias("metric"),
+            F.col(metric).cast("double").alias(version),
+        )
+        for version, facts in {"reported": models, "adjusted": adjusted}.items()
+        for metric in metric_layer.METRICS
+    )
+    # Adjustments add no day. One that they empty is left with no revenue and no users.
+    both = versions.groupBy("metric_time", "metric").agg(
+        F.max("reported").alias("reported"),
+        F.expr("if(count(*) = 1, 0, max(adjusted))").alias("adjusted"),
+    )
+    return in_calendar_order(both, "metric_time", "metric")
+
+
 def monthly_revenue(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The dashboard's revenue table, in month order."""
     models = open_models(spark, source_dir, as_of)

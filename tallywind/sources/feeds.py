@@ -69,6 +69,13 @@ SCHEMAS = {
         "change_date": TIME,
     },
     "plan_prices": {"plan_id": "string", "billing_period": "string", "price_gbp": "bigint"},
+    "adjustments": {
+        "adjustment_id": "bigint",
+        "user_id": "string",
+        "subscription_id": "string",
+        "asset_id": "string",
+        "effective_date": TIME,
+    },
 }
 
 # The six feeds that the warehouse is built from, each with the column that dates its rows.

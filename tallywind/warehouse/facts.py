@@ -97,14 +97,14 @@ def fct_mrr_daily(subscriptions: DataFrame, as_of: date | None = None) -> DataFr
     The calendar stops before the latest end of any period. Only if no period has an end does it
     stop before ``as_of``, which is today unless given.
     """
-    return revenue_by_day(subscriptions, [], subscriptions.agg(_calendar_end(as_of)).scalar())
+    return revenue_by_day(subscriptions, [], subscriptions.agg(calendar_end(as_of)).scalar())
 
 
 def revenue_span(subscriptions: DataFrame, as_of: date | None = None) -> DataFrame:
     """The first and the last ``date_day`` of ``fct_mrr_daily``, from one aggregation."""
     active = is_ever_active()
     bounds = subscriptions.agg(
-        _calendar_end(as_of).alias("until"),
+        calendar_end(as_of).alias("until"),
         F.min(F.when(active, F.col("start_date"))).alias("first"),
         F.max(F.when(active, F.col("end_date"))).alias("last_end"),
         F.min(F.when(F.isnull("end_date"), F.col("start_date"))).alias("first_open"),
@@ -113,5 +113,6 @@ def revenue_span(subscriptions: DataFrame, as_of: date | None = None) -> DataFra
     return bounds.where("first < until").selectExpr(f"explode(array(first, {last})) AS date_day")
 
 
-def _calendar_end(as_of: date | None) -> Column:
+def calendar_end(as_of: date | None) -> Column:
+    """As an aggregate over all periods, the day before which the revenue calendar stops."""
     return F.coalesce(F.max("end_date"), F.lit(as_of) if as_of else F.current_date())

@@ -213,4 +213,14 @@ def odd_feeds(seed=1):
         "assets": assets,
         "telemetry": repeated(telemetry),
         "incidents": repeated(incidents),
+        "adjustments": [
+            (
+                number,
+                maybe(pick(any_user), 0.5),
+                maybe(f"S{dice.randrange(170)}", 0.7),
+                maybe(pick(any_asset), 0.8),
+                maybe(pick([near("2025-12-27", 12, 12 * hour), period_day()])),
+            )
+            for number in range(300)
+        ],
     }

@@ -14,7 +14,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tallywind import plain_sql
-from tallywind.sources.feeds import ddl
+from tallywind.sources.feeds import SCHEMAS, WAREHOUSE_FEEDS, ddl
 from tallywind.sources.tables import DAY, small_table
 from tallywind.warehouse.staging import standardise
 from tallywind.warehouse.stored import DATED_BY, read_warehouse
@@ -53,12 +53,12 @@ def assert_same(actual, expected):
 def connect(source_dir):
     """DuckDB, with a view of each raw table in the folder."""
     connection = duckdb.connect()
-    for path in Path(source_dir).glob("raw_*.parquet"):
-        name = path.stem.replace("raw_plan_", "plan_")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-    for path in Path(source_dir).glob("plan_*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+    for path in Path(source_dir).glob("*.parquet"):
+        feed = path.stem.removeprefix("raw_")
+        if feed in SCHEMAS:
+            name = f"raw_{feed}" if feed in WAREHOUSE_FEEDS else feed
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
 
 

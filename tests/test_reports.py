@@ -151,6 +151,22 @@ def test_outages_meet_their_tickets_and_a_mistyped_year_costs_nothing(run, monke
     assert sizes == [2, 1]
 
 
+def test_adjustments_void_usage_end_periods_and_force_downtime(run):
+    found = run(
+        reporting.adjusted_metrics,
+        subscriptions=periods(("U1", "pro", "2025-12-31", "2026-01-02", 50)),
+        events=events(("U1", "login", "2026-01-01"), ("U2", "login", "2026-01-01")),
+        telemetry=readings((0, "up", None), (1, "down", None)),
+        adjustments=[(1, "U1", "S0", "A1", at("2026-01-01 18:00")), (2, "U2", None, None, None)],
+    )
+    assert found == [
+        (date(2025, 12, 31), "mrr_gbp", 50, 50),
+        (date(2026, 1, 1), "dau", 2, 1),
+        (date(2026, 1, 1), "mrr_gbp", 50, 0),
+        (date(2026, 1, 1), "uptime_pct", 0.5, 0),
+    ]
+
+
 def test_a_user_who_is_listed_twice_is_one_member_of_the_cohort(run):
     signups = users(*((user, "2025-12-01") for user in ("U1", "U1", "U2", None)))
     returned = events(("U1", "login", "2025-12-08"))
