@@ -9,7 +9,7 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,7 @@ JOBS = (daily, landing, build, quarantine, incremental, backfill, recovery)
 UPKEEP = (tracing, comparison, compaction)
 REPORTS = (published, warehouse, reporting, quality, revenue, product, fleet, learning)
 STREAMS = (events, telemetry, outages)
+MODULES = (*JOBS, *UPKEEP, *REPORTS, *STREAMS)
 
 # For the commands that can fail without an error, the result rows that mean failure.
 FAILURES = {
@@ -57,11 +58,11 @@ FAILURES = {
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def commands() -> dict[str, Command]:
+def commands(modules: Sequence[ModuleType] = MODULES) -> dict[str, Command]:
     """The public functions of the job and query modules that turn a session into a DataFrame."""
     return {
         name: function
-        for module in (*JOBS, *UPKEEP, *REPORTS, *STREAMS)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -71,11 +72,16 @@ def commands() -> dict[str, Command]:
     }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status."""
-    parser = _parser()
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = MODULES,
+) -> int:
+    """Run one command of the ``modules`` and return the exit status."""
+    available = commands(modules)
+    parser = _parser(available)
     options = vars(parser.parse_args(arguments))
-    command = commands()[options.pop("command")]
+    command = available[options.pop("command")]
     cores, save, rows = (options.pop(name) for name in ("local_cores", "save", "rows"))
     if "interval" in options:
         options["pace"] = Pace(options.pop("max_files"), options.pop("interval"))
@@ -94,7 +100,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return int(failed)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Command]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--save", metavar="PATH", help="store the whole result as a Parquet table")
     shared.add_argument("--rows", type=int, default=150, help="how many rows to print")
@@ -102,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tallywind", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, command in commands().items():
+    for name, command in available.items():
         description = inspect.getdoc(command).replace("``", "")
         subparser = subparsers.add_parser(
             name, help=description.splitlines()[0], description=description, parents=[shared]
