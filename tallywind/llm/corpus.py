@@ -1,6 +1,8 @@
 """Reading a corpus, and the table steps that all text operators share."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +50,18 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Nothing reads those files again, but Spark would keep them until a garbage collection.
     """
-    conf = rows.sparkSession.conf
-    earlier = conf.get(SHUFFLE_CLEANUP_SETTING)
-    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Switch the cleanup on. Of blocks that overlap, only one that found it off puts it back."""
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() == "false"
+    if was_off:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
     finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")

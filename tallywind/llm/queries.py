@@ -1,10 +1,11 @@
-"""Each text operator applied to the tables of a corpus folder, as a report with digests."""
+"""Each text operator applied to the tables of a corpus folder."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywind.llm.chat import expand_conversations
 from tallywind.llm.corpus import read_table
 from tallywind.llm.decontamination import find_contamination
 from tallywind.llm.exact_dedup import find_exact_copies
@@ -39,6 +40,11 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """One training example for each assistant turn of the conversations, with its loss mask."""
+    return expand_conversations(read_table(spark, corpus_dir, "conversations"))
+
+
 def exact_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For every document, the one that stays of all that have its text."""
     return find_exact_copies(read_table(spark, corpus_dir, "documents"))

@@ -8,19 +8,12 @@ import pytest
 
 import corpus_pipeline
 from tallywind.llm import queries
-from tallywind.llm.chat import audit_examples, expand_conversations
-from tallywind.llm.corpus import read_table
 from tests.llm.texts import frame, prose
 from tests.support import started
 
-
-def audited_chats(spark, folder):
-    return audit_examples(expand_conversations(read_table(spark, folder, "conversations")))
-
-
 JOBS = [
     corpus_pipeline.run,
-    audited_chats,
+    queries.chat_examples,
     queries.repeated_span_report,
     queries.page_texts,
     queries.exact_copy_groups,
