@@ -10,8 +10,9 @@ so they mean the same for a host of any size.
 """
 
 from collections import Counter
+from collections.abc import Iterable
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallywind.llm.arrays import group_heads
 from tallywind.llm.corpus import or_empty, settle
-from tallywind.llm.markup import UNMARKED, Block, page_blocks
+from tallywind.llm.markup import MAIN, Block, Container, page_blocks
 from tallywind.llm.suffix_array import token_suffixes
 from tallywind.llm.workers import map_groups
 from tallywind.operators.joins import lookup
@@ -31,6 +32,9 @@ HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 PAGE_BYTES = 1024
 MIN_TEMPLATE_PAGES = 5
 
+# Where a block lies: in the body of the article, around it, or where the article cannot be.
+BODY, AROUND, OUTSIDE = range(3)
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -98,49 +102,80 @@ def _spread_of_blocks(pages: list[list[Block]], min_tokens: int) -> tuple[list[l
     return [spreads[a:b] for a, b in pairwise(ends)], len(originals.keys() - {()})
 
 
-def _body(blocks: list[Block], spreads: list[int]) -> tuple[list[bool], bool]:
-    """Which blocks form the page's body, and whether its markup says so.
+def _regions(blocks: list[Block], spreads: list[int]) -> list[int]:
+    """The region of each block of a page.
 
-    Where it does not, the body is the container with the most text of the page's own.
+    The body is the article that the markup declares, or else the container with the most text of
+    the page's own.
     """
-    zone = max((block.zone for block in blocks if not block.is_furniture), default=UNMARKED)
-    if zone != UNMARKED:
-        return [block.zone == zone and not block.is_furniture for block in blocks], True
+    content = {place: block for place, block in enumerate(blocks) if not block.is_furniture}
+    headlines = {place: block.container for place, block in content.items() if block.is_headline}
     weights = Counter()
-    for block, spread in zip(blocks, spreads, strict=True):
-        if not block.is_furniture and not block.is_links:
-            weights[block.container] += len(block.text) / spread
-    best = max(weights, key=weights.get, default=None)
-    own = [place for place, block in enumerate(blocks) if block.container == best]
-    return [bool(own) and own[0] <= place <= own[-1] for place in range(len(blocks))], False
+    for place, block in content.items():
+        weights[block.container] += 0 if block.is_links else len(block.text) / spreads[place]
+    articles = {container.article for container in headlines.values()} - {0}
+    if not articles and weights and max(weights, key=weights.get) not in headlines.values():
+        articles = {container.article for container in weights} - {0}
+
+    if articles or not weights:
+        body = {place for place, block in content.items() if block.container.article in articles}
+        around = set()
+    else:
+        heaviest = max(weights, key=lambda container: (container.zone == MAIN, weights[container]))
+        body, around = _undeclared_article(blocks, heaviest, headlines)
+    regions = dict.fromkeys([*around, *headlines], AROUND) | dict.fromkeys(body, BODY)
+    return [
+        regions.get(place, OUTSIDE) if place in content else OUTSIDE for place in range(len(blocks))
+    ]
+
+
+def _undeclared_article(
+    blocks: list[Block], body: Container, headlines: Iterable[int]
+) -> tuple[range, list[int]]:
+    """The places of the body's blocks, and of all others that can belong to its article.
+
+    That begins at the headline and ends with the last container that is laid out like the body.
+    """
+    own = [place for place, block in enumerate(blocks) if block.container == body]
+    first = max((place for place in headlines if place <= own[0]), default=0)
+    last = max(place for place, block in enumerate(blocks) if block.container.layout == body.layout)
+    while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= body.depth:
+        last += 1
+    around = [
+        place
+        for place in range(first, last + 1)
+        if not blocks[place].is_links and blocks[place].container.zone >= body.zone
+    ]
+    return range(own[0], own[-1] + 1), around
 
 
 def _extract(shard: pa.Table, min_tokens: int, shares: tuple[float, float]) -> pa.Table:
-    pages = [page_blocks(html) for html in shard["html"].to_pylist()]
-    spreads, distinct_pages = _spread_of_blocks(pages, min_tokens)
-    bodies = list(map(_body, pages, spreads))
+    parsed = [page_blocks(html) for html in shard["html"].to_pylist()]
+    spreads, distinct_pages = _spread_of_blocks(parsed, min_tokens)
+    pages = [
+        list(zip((block.text for block in blocks), own, _regions(blocks, own), strict=True))
+        for blocks, own in zip(parsed, spreads, strict=True)
+    ]
     around_limit = max(shares[0] * distinct_pages, 2)
     body_limit = max(shares[1] * distinct_pages, MIN_TEMPLATE_PAGES)
 
     body_chars = Counter()
-    for blocks, page_spreads, (body, _) in zip(pages, spreads, bodies, strict=True):
-        for block, spread, in_body in zip(blocks, page_spreads, body, strict=True):
-            body_chars[spread >= body_limit] += in_body * len(block.text)
+    for text, spread, region in chain.from_iterable(pages):
+        body_chars[spread >= body_limit] += len(text) * (region == BODY)
     if body_chars[True] > body_chars[False]:
         # These pages are versions of one article, not articles in one template.
         body_limit = np.inf
 
     results = []
-    for blocks, page_spreads, (body, is_declared) in zip(pages, spreads, bodies, strict=True):
+    for page in pages:
         kept, repeated, declared = [], 0, 0
-        for block, spread, in_body in zip(blocks, page_spreads, body, strict=True):
-            is_outside = not in_body and (block.is_links or (is_declared and not block.is_headline))
-            if spread >= (body_limit if in_body else around_limit):
-                repeated += len(block.text)
-            elif block.is_furniture or is_outside:
-                declared += len(block.text)
+        for text, spread, region in page:
+            if spread >= (body_limit if region == BODY else around_limit):
+                repeated += len(text)
+            elif region == OUTSIDE:
+                declared += len(text)
             else:
-                kept.append(block.text)
+                kept.append(text)
         results.append((" ".join(kept), repeated, declared))
     columns = [shard["page_id"], shard["url"], *map(pa.array, zip(*results, strict=True))]
     return pa.table(columns, ["page_id", "url", "text", "repeated_chars", "declared_chars"])

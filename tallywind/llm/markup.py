@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -44,13 +45,26 @@ DESCRIPTIVE_CLASS = re.compile(r"(has|with|without|no|category|tag)[-_]")
 UNMARKED, MAIN, ARTICLE = range(3)
 
 
+class Container(NamedTuple):
+    """An element that holds blocks. ``layout`` is shared by all with the same tags above them."""
+
+    number: int = 0
+    depth: int = 0
+    layout: int = 0
+    zone: int = UNMARKED
+    article: int = 0
+
+
 class Block(NamedTuple):
-    """A run of text that no block-level tag interrupts."""
+    """A run of text that no block-level tag interrupts.
+
+    ``shared_depth`` counts the containers that hold both this block and the one before it.
+    """
 
     text: str
     tags_before: str
-    container: int
-    zone: int
+    container: Container
+    shared_depth: int
     is_furniture: bool
     is_headline: bool
     is_links: bool
@@ -58,8 +72,7 @@ class Block(NamedTuple):
 
 class _Element(NamedTuple):
     name: str = ""
-    container: int = 0
-    zone: int = UNMARKED
+    container: Container = Container()
     is_furniture: bool = False
     in_article_header: bool = False
 
@@ -97,7 +110,7 @@ def _describe(name: str, attributes: str) -> tuple[str, int, bool]:
     """A start tag as a token, the zone that it opens, and whether its attributes say furniture."""
     values = {key.lower(): "".join(rest) for key, *rest in ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", "").split(), values.get("role", "")
-    # The id of a heading or a section is usually made from its title.
+    # The id of a heading or an anchor is usually made from its title.
     is_titled = name in ("h1", "h2", "h3", "h4", "h5", "h6") or name in INLINE
     labels = [*classes, role, "" if is_titled else values.get("id", "")]
     own = " ".join(label for label in labels if not DESCRIPTIVE_CLASS.match(label))
@@ -114,6 +127,7 @@ class _BlockReader:
         self.blocks: list[Block] = []
         self._stack, self._open = [_Element()], Counter()
         self._texts, self._tags, self._has_plain_text = [], [], False
+        self._shared_depth = 0
 
     def add_text(self, text: str) -> None:
         self._texts.append(unescape(text))
@@ -134,20 +148,22 @@ class _BlockReader:
         if name in VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
         parent = self._stack[-1]
-        is_furniture |= name in FURNITURE_TAGS
-        heads_article = "header" in token and parent.zone != UNMARKED and not parent.is_furniture
+        outer = container = parent.container
+        if name in CONTAINERS or zone != UNMARKED:
+            container = Container(
+                number=position,
+                depth=outer.depth + 1,
+                layout=crc32(token.encode(), outer.layout),
+                zone=max(zone, outer.zone),
+                article=outer.article or position * (zone == ARTICLE),
+            )
+        heads_article = "header" in token and outer.zone != UNMARKED and not parent.is_furniture
         # Some sites wrap a whole page in a form, and an article's own header holds its headline.
         breaks_out = zone == MAIN or (name == "h1" and parent.in_article_header)
+        is_furniture |= name in FURNITURE_TAGS or (parent.is_furniture and not breaks_out)
+        in_header = heads_article or parent.in_article_header
+        self._stack.append(_Element(name, container, is_furniture, in_header))
         self._open[name] += 1
-        self._stack.append(
-            _Element(
-                name,
-                position if name in CONTAINERS else parent.container,
-                max(zone, parent.zone),
-                is_furniture or (parent.is_furniture and not breaks_out),
-                heads_article or parent.in_article_header,
-            )
-        )
 
     def end(self, name: str) -> None:
         if name not in INLINE:
@@ -160,10 +176,11 @@ class _BlockReader:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            _, container, zone, is_furniture, _ = self._stack[-1]
+            _, container, is_furniture, _ = self._stack[-1]
             flags = is_furniture, self._open["h1"] > 0, not self._has_plain_text
-            self.blocks.append(Block(text, " ".join(self._tags), container, zone, *flags))
-            self._tags = []
+            tags = " ".join(self._tags)
+            self.blocks.append(Block(text, tags, container, self._shared_depth, *flags))
+            self._tags, self._shared_depth = [], container.depth
         self._texts, self._has_plain_text = [], False
 
     def _close(self, name: str) -> None:
@@ -174,3 +191,4 @@ class _BlockReader:
                 self.finish_block()
             closed = self._stack.pop().name
             self._open[closed] -= 1
+            self._shared_depth = min(self._shared_depth, self._stack[-1].container.depth)

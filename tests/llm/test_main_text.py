@@ -78,6 +78,25 @@ def test_markup_decides_on_the_only_page_of_a_host(spark):
     assert texts(spark, [("http://one.test/", html)]) == [expected]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{ad}</div><div class=a><h1>{title}</h1><p>{one}<p>{two}</div><div>{said}</div>",
+        "<h1>{title}</h1><div class=p>{one}</div><div class=p>{two}</div><div class=b>{said}</div>",
+        "<div><h1>{title}</h1>{one}<div class=z>{two}</div></div><article>{said}</article>",
+        "<article><h1>{title}</h1>{one}<section>{two}</section></article><article>{said}</article>",
+        "{ad}<main><h2>{title}</h2><div class=a>{one}<p>{two}</div><div>{said}</div></main>",
+        "<table><td><a href=/>{ad}</a><td><h1>{title}</h1>{one}<br>{two}</table><p>{said}",
+        "<p>{ad}<h1>{title}</h1><article>{one}<p>{two}</article><p>{said}",
+    ],
+)
+def test_unique_adverts_and_comments_go_by_their_place_in_the_layout(spark, layout):
+    dice, sizes = random.Random(5), {"ad": 9, "title": 4, "one": 60, "two": 20, "said": 25}
+    parts = [{name: prose(dice, words) for name, words in sizes.items()} for _ in range(6)]
+    found = texts(spark, [("http://a.test/", layout.format(**each)) for each in parts])
+    assert found == ["{title} {one} {two}".format(**each) for each in parts]
+
+
 def test_every_odd_row_gets_a_text(spark):
     long = prose(random.Random(4), 200_000)
     rows = [(1, None, None), (2, "", ""), (None, "no url", "plain"), (3, "//x", f"<p>{long}")]
