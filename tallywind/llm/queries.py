@@ -14,7 +14,7 @@ from tallywind.llm.line_dedup import remove_repeated_lines
 from tallywind.llm.main_text import extract_main_text
 from tallywind.llm.packing import pack_documents
 from tallywind.llm.repeated_spans import remove_repeated_spans
-from tallywind.llm.secrets import SHAPE_KINDS, find_secrets
+from tallywind.llm.secret_scan import SHAPE_KINDS, find_secrets
 from tallywind.llm.simhash import find_near_copies
 
 TOKENIZER_FILE = "word_bpe_49k.json"

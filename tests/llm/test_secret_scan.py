@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywind.llm.queries import secret_report
-from tallywind.llm.secrets import find_secrets, redact_secrets, secret_spans, window_entropies
+from tallywind.llm.secret_scan import find_secrets, redact_secrets, secret_spans, window_entropies
 from tests.llm.texts import frame, odd_rows, prose
 from tests.support import physical_plan, tuples
 
