@@ -41,18 +41,12 @@ def find_contamination(
     texts = texts_by_id(docs)
     items = settle(_sketch_items(benchmark, shingle_words, min_containment))
     candidates = settle(_candidates(texts, items))
-    pairs = lookup(texts, candidates, ["doc_id"]).select("doc_id", "items", _words())
-    pairs = pairs.select("doc_id", "words", F.explode("items").alias("item"))
-    shared = F.size(F.array_intersect(_shingles(F.col("width")), "shingles"))
-    # Through a generator, the count is not computed a second time for the filter.
-    counted = lookup(pairs, items.drop("sketch"), ["item"]).select(
-        "doc_id", "item_id", "size", "needed", F.explode(F.array(shared)).alias("shared")
-    )
+    counted = _shared_shingles(texts, items, candidates)
     return counted.where("shared >= needed").select(
         "doc_id",
         "item_id",
         F.col("size").cast("long").alias("item_shingles"),
-        F.col("shared").cast("long").alias("shared_shingles"),
+        F.col("shared").alias("shared_shingles"),
         (F.col("shared") / F.col("size")).alias("containment"),
     )
 
@@ -111,7 +105,7 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, min_containment: flo
 
 
 def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Per ``doc_id`` the ``items`` of whose sketch it lacks no more than a match may."""
+    """Per ``doc_id``, the ``items`` of whose sketch it lacks no more than a match may."""
     min_hits = F.size("sketch") - (F.col("size") - F.col("needed"))
     index = items.select("item", min_hits.alias("min_hits"), F.posexplode("sketch")).toDF(
         "item", "min_hits", "rank", "hash"
@@ -137,6 +131,28 @@ def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _shared_shingles(texts: DataFrame, items: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The exact number ``shared`` for each candidate pair.
+
+    A document is searched once for the shingles of all its items, however many it holds.
+    """
+    pairs = lookup(candidates.select("doc_id", F.explode("items").alias("item")), items, ["item"])
+    needles = pairs.withColumn("shingle", F.explode("shingles"))
+    wanted = needles.groupBy("doc_id", "width").agg(F.collect_set("shingle").alias("wanted"))
+    present = F.array_intersect(_shingles(F.col("width")), "wanted")
+    found = (
+        lookup(texts, candidates.select("doc_id"), ["doc_id"], "left_semi")
+        .join(wanted, "doc_id")
+        .select("doc_id", "width", "wanted", _words())
+        .select("doc_id", F.explode(present).alias("shingle"))
+    )
+    return (
+        needles.join(found, ["doc_id", "shingle"], "left_semi")
+        .groupBy("doc_id", "item", "item_id", "size", "needed")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def _sketch_document(width: int, partitions: list[Row]) -> Column:
     """A document's hashes of ``width`` words, as far as partitions that it can match need them."""
     hashes = F.transform(_shingle_starts(width), lambda start: _hash(F.col("words"), start, width))
