@@ -42,7 +42,10 @@ INCIDENTS_SCHEMA = """
 
 
 class _Load(NamedTuple):
-    """How a feed's raw rows become ``changes`` to a table, and how those are merged into it."""
+    """How a feed's raw rows become ``changes`` to a table, and how those are merged into it.
+
+    ``restate`` is needed where ``combine`` would count a row twice if it came again.
+    """
 
     feed: str
     table: str
@@ -51,6 +54,7 @@ class _Load(NamedTuple):
     changes: Callable[[DataFrame], DataFrame]
     combine: Combine
     superseded: Combine | None = None
+    restate: Combine | None = None
 
     def run(
         self, spark: SparkSession, source_dir: str, output_dir: str | None, cuts: Sequence[datetime]
@@ -63,16 +67,14 @@ class _Load(NamedTuple):
             rows = read_feed_files(spark, [file.path for file in delivery.files], self.feed)
             passed = ((F.col("loaded_at") >= timestamp(cut)).cast("int") for cut in delivery.cuts)
             batched = rows.withColumn("batch", F.coalesce(sum(passed, F.lit(0)), F.lit(0)))
-            how = (self._restate, _all) if delivery.restates else (self.combine, self.superseded)
+            is_whole = delivery.restates and self.restate
+            how = (self.restate, _all) if is_whole else (self.combine, self.superseded)
             with cached(self.changes(batched)) as changes:
                 for batch in range(len(delivery.cuts) + 1):
                     own = changes.where(F.col("batch") == batch).drop("batch")
                     table.merge(f"{delivery.name}-{batch}", own, *how)
         return table.read()
 
-    def _restate(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self.combine(stored.limit(0), changes)
-
 
 def merge_usage_daily(
     spark: SparkSession,
@@ -80,8 +82,13 @@ def merge_usage_daily(
     output_dir: str | None = None,
     cuts: Sequence[datetime] = BATCH_CUTS,
 ) -> DataFrame:
-    """Add new events to the table ``usage_daily`` and return it. Late ones go to their own day."""
-    load = _Load("events", "usage_daily", USAGE_SCHEMA, "date_day", _usage, _add_usage)
+    """Add new events to the table ``usage_daily`` and return it. Late ones go to their own day.
+
+    If a merged file is rewritten, the whole feed is counted anew, unless that would lose events.
+    """
+    load = _Load(
+        "events", "usage_daily", USAGE_SCHEMA, "date_day", _usage, _add_usage, restate=_recount
+    )
     return load.run(spark, source_dir, output_dir, cuts)
 
 
@@ -152,6 +159,15 @@ def _add_usage(stored: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
+def _recount(stored: DataFrame, usage: DataFrame) -> DataFrame:
+    gains = _add_usage(stored.withColumn("event_count", -F.col("event_count")), usage)
+    if not gains.where("event_count < 0").isEmpty():
+        raise ValueError(
+            "a merged file was rewritten, and the feed no longer has all merged events"
+        )
+    return usage
+
+
 def _latest_readings(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     readings = stored.unionByName(deliveries)
     # Spark sorts on the first eight bytes of the first key, and times differ there more than ids.

@@ -22,7 +22,7 @@ DELIVERIES = "_deliveries"
 class Delivery(NamedTuple):
     """Files to merge, in batches cut at the arrival times ``cuts``.
 
-    One that ``restates`` the feed holds all of its files, and replaces all that came before it.
+    One that ``restates`` the feed holds all of its files, those merged before too.
     """
 
     name: str
@@ -37,7 +37,7 @@ def unmerged_deliveries(
     """The delivery that a stopped run left open, and then one of all new files.
 
     Each is closed when the caller asks for the next. Merged files may be expired from the feed. If
-    one is rewritten in place the feed is restated, which is refused once others have expired.
+    one is rewritten in place, its new rows cannot be told from the old, and the feed is restated.
     """
     files, folder = Files(spark, table_path), posixpath.join(table_path, DELIVERIES)
     earlier = _recorded(spark, files, folder)
@@ -45,17 +45,10 @@ def unmerged_deliveries(
         yield earlier[-1]
         files.write_text(_closed(folder, earlier[-1]), "")
 
-    known = set()
-    for delivery in earlier:
-        if delivery.restates:
-            known.clear()
-        known.update(delivery.files)
+    known = {file for delivery in earlier for file in delivery.files}
     present = data_files(spark, feed_path)
     new = [file for file in present if file not in known]
-    known_paths = {file.path for file in known}
-    rewritten = [file.path for file in new if file.path in known_paths]
-    if rewritten and not known_paths <= {file.path for file in present}:
-        raise ValueError(f"{rewritten[0]} changed after it was merged, and other files are gone")
+    rewritten = {file.path for file in new} & {file.path for file in known}
     if new:
         name = f"{len(earlier):09d}"
         content = (present, [], True) if rewritten else (new, sorted(set(cuts)), False)

@@ -30,6 +30,10 @@ class Files:
         """Whether a file or folder lies at ``path``."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether a folder lies at ``path``."""
+        return self._system.isDirectory(self._path(path))
+
     def qualified(self, path: str) -> str:
         """A path in full, as listings of files spell it."""
         return self._system.makeQualified(self._path(path)).toString()

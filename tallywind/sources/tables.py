@@ -54,7 +54,9 @@ def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def noted_schema(spark: SparkSession, path: str) -> StructType | None:
     """The columns that ``write_files`` noted for a table, if it was that which wrote it."""
     files, note = Files(spark, path), posixpath.join(path, SCHEMA_FILE)
-    return StructType.fromJson(json.loads(files.read_text(note))) if files.exists(note) else None
+    if files.is_folder(path) and files.exists(note):
+        return StructType.fromJson(json.loads(files.read_text(note)))
+    return None
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

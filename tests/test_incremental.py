@@ -85,7 +85,7 @@ def test_files_count_in_any_order_and_if_they_share_arrival_times(spark, tmp_pat
     assert_matches_sql(table, str(tmp_path), job.__name__)
 
 
-def test_a_rewritten_file_is_restated_and_an_expired_one_stays_counted(spark, tmp_path):
+def test_neither_a_rewritten_nor_an_expired_file_loses_or_repeats_events(spark, tmp_path):
     events = [("E", "U1", "login", at(f"2026-01-0{day}"), at("2026-01-09")) for day in (1, 2, 3)]
     first = tmp_path / "raw_events.parquet" / "part-0.parquet"
 
@@ -95,13 +95,13 @@ def test_a_rewritten_file_is_restated_and_an_expired_one_stays_counted(spark, tm
 
     deliver(tmp_path, "events", events[:2])
     assert merged_days() == [(1, 1), (2, 1)]
-    pq.write_table(arrow_table("events", events[1:]), first)
+    pq.write_table(arrow_table("events", events), first)
     deliver(tmp_path, "events", events[2:])
-    assert merged_days() == [(2, 1), (3, 2)]
+    assert merged_days() == [(1, 1), (2, 1), (3, 2)]
     first.with_name("part-1.parquet").unlink()
-    assert merged_days() == [(2, 1), (3, 2)]
-    pq.write_table(arrow_table("events", events), first)
-    with pytest.raises(ValueError, match="part-0.parquet changed after it was merged"):
+    assert merged_days() == [(1, 1), (2, 1), (3, 2)]
+    pq.write_table(arrow_table("events", events[:1] * 9), first)
+    with pytest.raises(ValueError, match="no longer has all merged events"):
         merged_days()
 
 
