@@ -10,7 +10,7 @@ from tallywind.llm.corpus import read_table
 from tallywind.llm.decontamination import find_contamination
 from tallywind.llm.exact_dedup import find_exact_copies
 from tallywind.llm.language import LanguageModel, fit_language_model, identify_language
-from tallywind.llm.line_dedup import remove_repeated_lines
+from tallywind.llm.line_dedup import remove_repeated_lines, similar_lines
 from tallywind.llm.main_text import extract_main_text
 from tallywind.llm.packing import pack_documents
 from tallywind.llm.repeated_spans import remove_repeated_spans
@@ -58,6 +58,11 @@ def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def similar_line_pairs(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every pair of different lines that are a few edits apart, each at its first occurrence."""
+    return similar_lines(read_table(spark, corpus_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document and benchmark item of whose five-word shingles it holds 80% or more."""
     docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))

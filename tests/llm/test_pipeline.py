@@ -19,6 +19,7 @@ JOBS = [
     queries.exact_copy_groups,
     queries.packing_layout,
     queries.deduplicated_lines,
+    queries.similar_line_pairs,
     queries.benchmark_leaks,
     queries.secret_report,
     queries.document_languages,
