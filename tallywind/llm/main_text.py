@@ -5,8 +5,8 @@ how many distinct pages every long run occurs. A block that such runs mostly cov
 Repetition cannot reveal reader comments, rotating adverts or the menu of a host's only page, so the
 blocks that remain are then checked against what the markup declares.
 
-A large host is dealt at random into shards of a bounded size. Limits are shares of a shard's pages,
-so they mean the same for a host of any size.
+A large host is dealt by a hash into shards of about ``shard_pages`` pages and ``shard_bytes`` at
+most. Limits are shares of a shard's pages, so they mean the same for a host of any size.
 """
 
 from collections import Counter
@@ -28,8 +28,6 @@ from tallywind.llm.workers import map_groups
 from tallywind.operators.joins import lookup
 
 HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
-# What a page weighs in a shard at least, so that empty ones are spread too.
-PAGE_BYTES = 1024
 MIN_TEMPLATE_PAGES = 5
 
 # Where a block lies: in the body of the article, around it, or where the article cannot be.
@@ -41,7 +39,8 @@ def extract_main_text(
     min_tokens: int = 8,
     repeat_share: float = 0.05,
     template_share: float = 0.9,
-    shard_bytes: int = 2 * 2**20,
+    shard_pages: int = 256,
+    shard_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row of ``page_id, url, html``.
 
@@ -56,8 +55,8 @@ def extract_main_text(
     host = F.lower(F.regexp_extract(or_empty("url"), HOST, 1)).alias("host")
     html = or_empty("html").alias("html")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html, host)
-    weight = F.sum(F.greatest(F.octet_length("html"), F.lit(PAGE_BYTES)))
-    sizes = rows.groupBy("host").agg(F.ceil(weight / shard_bytes).alias("shards"))
+    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    sizes = rows.groupBy("host").agg(F.ceil(load).alias("shards"))
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
     sharded = lookup(rows, settle(sizes.where("shards > 1")), ["host"], "left")
     return map_groups(
