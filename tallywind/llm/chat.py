@@ -37,7 +37,8 @@ def expand_conversations(
         "conv_id", "turn", role.alias("role"), text.alias("text")
     )
     head = F.concat(F.lit(TURN_START), _escape(F.col("role"), ROLE_ESCAPES), F.lit(ROLE_END))
-    rows = rows.withColumn("body", _escape(F.col("text"), TEXT_ESCAPES))
+    # Shuffled first, a text travels once and not also in its escaped and rendered forms.
+    rows = rows.repartition("conv_id").withColumn("body", _escape(F.col("text"), TEXT_ESCAPES))
     rows = rows.withColumn("rendered", F.concat(head, "body", F.lit(TURN_END)))
 
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
