@@ -59,7 +59,9 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = texts_by_id(docs)
     (total,) = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit((total or 0) // shard_bytes + 1))
+    shards = (total or 0) // shard_bytes + 1
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
     work = partial(
         _pack_shard,
         tokenizer=docs.sparkSession.sparkContext.broadcast(definition),
@@ -67,7 +69,7 @@ def pack_documents(
         capacity=capacity,
         min_gap=min_gap,
     )
-    return map_groups(texts.withColumn("shard", shard), ["shard"], work, PIECES)
+    return map_groups(sharded.repartitionById(tasks, "shard"), ["shard"], work, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -123,6 +125,7 @@ def _pack_shard(
     for batch in limit_bytes(shard.to_batches(), "text", BATCH_BYTES):
         ids, bounds = encoder.encode(batch["text"])
         documents += [own.astype("<u4").tobytes() + end for own in np.split(ids, bounds[1:-1])]
+        pa.default_memory_pool().release_unused()
     sizes = [len(document) // 4 for document in documents]
     doc_ids, rows = shard["doc_id"].to_pylist(), []
     sequences = plan_sequences(sizes, capacity, min_gap)

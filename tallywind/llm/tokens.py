@@ -1,5 +1,6 @@
 """Turning many texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -65,4 +66,6 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The encoder for a tokenizer's JSON text, shared by all tasks of one Python worker."""
+    # A task has one core, so threads of the library's own would only take it from other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
