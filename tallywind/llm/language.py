@@ -172,7 +172,8 @@ def _symbols(
 
 def _training_sample(labelled: DataFrame, size: int, seed: int) -> list[tuple[str, str]]:
     """Pairs of a language and an excerpt, sorted."""
-    rows = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text")).dropna()
+    rows = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
+    rows = rows.where("lang IS NOT NULL")
     counts = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > min(size, MAX_LANGUAGES):
         raise ValueError(f"lang has more than {min(size, MAX_LANGUAGES)} values")
