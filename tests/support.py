@@ -55,8 +55,8 @@ def connect(source_dir):
     connection = duckdb.connect()
     for path in Path(source_dir).glob("*.parquet"):
         feed = path.stem.removeprefix("raw_")
-        if feed in SCHEMAS:
-            name = f"raw_{feed}" if feed in WAREHOUSE_FEEDS else feed
+        name = f"raw_{feed}" if feed in WAREHOUSE_FEEDS else feed
+        if feed in SCHEMAS and path.stem.endswith(name):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
