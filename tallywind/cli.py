@@ -110,8 +110,9 @@ def _parser(available: Mapping[str, Command]) -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, command in available.items():
         description = inspect.getdoc(command).replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
         subparser = subparsers.add_parser(
-            name, help=description.splitlines()[0], description=description, parents=[shared]
+            name, help=summary, description=description, parents=[shared]
         )
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             _add_option(subparser, parameter)
