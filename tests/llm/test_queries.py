@@ -19,3 +19,10 @@ def test_a_report_equals_its_plain_sql(spark, sample_dir, tmp_path, name):
     expected = connection.sql(plain_sql.statement(name)).to_arrow_table()
     assert len(expected) > 0
     assert_same(pq.read_table(tmp_path / name), expected)
+
+
+def test_the_commands_are_listed(capsys):
+    with pytest.raises(SystemExit) as stop:
+        main(["--help"], modules=[queries])
+    assert stop.value.code == 0
+    assert "benchmark_leaks" in capsys.readouterr().out
