@@ -9,6 +9,7 @@ bucket and reports a spanning forest of their links, never the links themselves.
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,17 @@ from tallywind.llm.arrays import group_heads
 from tallywind.llm.bit_planes import close_pairs, unpack_bits
 from tallywind.llm.components import connected_components, unite
 from tallywind.llm.corpus import one_per_id, settle, texts_by_id, without
-from tallywind.llm.tiles import LEFT, RIGHT, WITHIN, deal_to_tiles
+from tallywind.llm.tiles import (
+    LEFT,
+    RIGHT,
+    WITHIN,
+    deal_to_tiles,
+    divide_crowds,
+    equal_pairs,
+    group_sizes,
+)
 from tallywind.llm.workers import Batches, limit_bytes, map_batches, whole_groups
-from tallywind.operators.joins import lookup
+from tallywind.operators.joins import lookup, union_all
 
 SEED = 42
 BATCH_BYTES = 8 * 2**20
@@ -89,25 +98,52 @@ def spanning_links(
     """Links ``a``, ``b`` that connect the same ``node`` values as all close ``fingerprint`` pairs.
 
     More ``key_blocks`` make more tables with smaller buckets: at distance 4, two give 15 tables of
-    21-bit keys, and four, for billions of documents, 70 of 32 bits. A bucket with more than
-    ``tile_rows`` fingerprints is shared among tasks.
+    21-bit keys. A bucket that is crowded all the same, by similar texts or by the sheer size of the
+    corpus, is divided by ``finer_masks``. One with over ``tile_rows`` is shared among tasks.
     """
     keys = [
         F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask))
         for table, mask in enumerate(_key_masks(max_distance + key_blocks, key_blocks))
     ]
-    entries = prints.select("node", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    crowded = settle(entries.groupBy("bucket").count().where(F.col("count") > tile_rows))
-    parts = F.coalesce(F.ceil(F.col("count") / tile_rows), F.lit(1))
-    sized = lookup(entries, crowded, ["bucket"], "left")
-    tiles = deal_to_tiles(sized, "bucket", parts, F.col("node")).drop("bucket", "count")
+    entries = prints.select("node", "fingerprint", F.explode(F.array(*keys)).alias("key"))
+    entries = entries.withColumn("is_indexed", F.lit(True))
+    sizes = group_sizes(entries, over=tile_rows)
+    sized = lookup(entries, sizes, ["key"], "left").fillna({"indexed": 1, "others": 0})
+    make_plan = partial(finer_masks, max_distance=max_distance)
+    roomy, crowded = divide_crowds(sized, sizes, "fingerprint", make_plan, _remask, tile_rows)
+    tiles = deal_to_tiles(union_all([roomy, *crowded]), F.col("node"), tile_rows)
     return map_batches(
-        tiles.repartition("tile").sortWithinPartitions("tile", "side"),
+        tiles.drop("is_indexed").repartition("tile").sortWithinPartitions("tile", "side"),
         partial(_forests, radius=max_distance),
         "a long, b long",
     )
 
 
+def finer_masks(sample: list[int], max_distance: int) -> list[int]:
+    """Disjoint masks that tell most fingerprints of a sample apart, or none if they are too alike.
+
+    There is one more than ``max_distance``, so close fingerprints agree under at least one. Bits
+    are dealt so that each mask gets an equal share of what varies.
+    """
+    prints = np.array(sample, np.int64)
+    shares = unpack_bits(prints).mean(axis=0)
+    worth = -np.log(shares**2 + (1 - shares) ** 2)
+    masks, totals = np.zeros(max_distance + 1, np.int64), np.zeros(max_distance + 1)
+    for bit in np.argsort(-worth, kind="stable"):
+        poorest = totals.argmin()
+        masks[poorest] |= np.int64(1) << bit
+        totals[poorest] += worth[bit]
+    left = sum(equal_pairs((prints & mask).tolist()) for mask in masks)
+    return masks.tolist() if 2 * left < comb(len(sample), 2) else []
+
+
+def _remask(entries: DataFrame) -> DataFrame:
+    masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return entries.withColumn("mask", F.explode("plan")).withColumn(
+        "key", F.xxhash64("key", "mask", masked)
+    )
+
+
 def _key_masks(blocks: int, chosen: int) -> list[int]:
     # Interleaved blocks spread a bucket's free bits over the planes, so that blocks close early.
     masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]

@@ -1,25 +1,104 @@
-"""Splitting the comparisons within a large group over many tasks."""
+"""Keeping the comparisons within large groups few, and spreading them over many tasks.
 
+Two rows must be compared if they have one ``key`` and at least one of them ``is_indexed``. A
+*crowd* is a group with more indexed rows than a few tasks should take. It is divided by finer keys,
+chosen for where its rows differ, and what is left after that is cut into *tiles* of a bounded size.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywind.llm.corpus import settle
+from tallywind.llm.workers import map_groups
+from tallywind.operators.joins import lookup, union_all
+
 WITHIN, LEFT, RIGHT = range(3)
+CROWD_PARTS = 4
+SAMPLE_ROWS = 1024
+
+
+def group_sizes(rows: DataFrame, over: int = 1) -> DataFrame:
+    """The numbers of ``indexed`` rows and ``others``, per key with ``over`` rows to compare."""
+    return settle(
+        rows.groupBy("key")
+        .agg(
+            F.count_if("is_indexed").alias("indexed"),
+            F.count_if(~F.col("is_indexed")).alias("others"),
+        )
+        .where((F.col("indexed") > 0) & (F.col("indexed") + F.col("others") > over))
+    )
+
+
+def equal_pairs(values: Iterable[Hashable]) -> int:
+    """How many pairs of the values are equal."""
+    return sum(count * (count - 1) // 2 for count in Counter(values).values())
 
 
-def deal_to_tiles(rows: DataFrame, key: str, parts: Column, identity: Column) -> DataFrame:
-    """Add ``tile`` and ``side``, so that any two rows with one ``key`` meet in exactly one tile.
+def divide_crowds(
+    rows: DataFrame,
+    sizes: DataFrame,
+    value: str,
+    make_plan: Callable[[list], list[int]],
+    apply_plan: Callable[[DataFrame], DataFrame],
+    tile_rows: int,
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Divide crowds again and again. Returns the rows outside crowds, and any still in one.
 
-    A group is cut into ``parts`` by a hash of each row's ``identity``. Every part is a tile whose
-    rows are compared ``WITHIN`` it, and every two parts are a tile whose ``LEFT`` rows are compared
-    with its ``RIGHT`` ones. Tiles are named by a hash; should two share it, their rows are merely
-    compared with some more.
+    ``rows`` carry the ``sizes`` of their groups, and so do the results. ``make_plan`` sees the
+    ``value`` of about ``SAMPLE_ROWS`` indexed rows of a crowd, and returns no plan unless it parts
+    most of them. ``apply_plan`` gives a row with a ``plan`` its finer keys. Under any plan, close
+    rows must still share one of those, so the sample affects only the cost.
     """
-    own, other = F.pmod(F.xxhash64(identity), parts), F.col("other_part")
+    is_crowded = F.col("indexed") > CROWD_PARTS * tile_rows
+    is_drawn = F.pmod(F.xxhash64("key", value), F.col("indexed")) < SAMPLE_ROWS
+    work = partial(_plan_crowd, value=value, make_plan=make_plan)
+    roomy, crowded = [], []
+    while not sizes.where(is_crowded).isEmpty():
+        rows = settle(rows)
+        sample = rows.where(is_crowded & F.col("is_indexed") & is_drawn).select("key", value)
+        plans = settle(map_groups(sample, ["key"], work, "key long, plan array<long>"))
+        roomy.append(rows.where(~is_crowded))
+        crowded.append(lookup(rows.where(is_crowded), plans.select("key"), ["key"], "left_anti"))
+        planned = lookup(rows.where(is_crowded).drop("indexed", "others"), plans, ["key"])
+        divided = apply_plan(planned).select(*planned.drop("plan").columns)
+        sizes = group_sizes(divided)
+        rows = lookup(divided, sizes, ["key"])
+    return union_all([*roomy, rows]), [each for each in crowded if not each.isEmpty()]
+
+
+def deal_to_tiles(rows: DataFrame, identity: Column, tile_rows: int) -> DataFrame:
+    """Add ``tile`` and ``side``, so that any two rows to compare meet in exactly one tile.
+
+    A hash of each row's ``identity`` cuts a large group into parts of about ``tile_rows``, indexed
+    rows apart from the others. An indexed part is a tile whose rows are compared ``WITHIN`` it, and
+    with each further part a tile whose ``LEFT`` rows are compared with its ``RIGHT`` ones. Tiles
+    are named by a hash; should two share it, their rows are merely compared with some more.
+    """
+    indexed, others, draw = F.col("indexed"), F.col("others"), F.xxhash64(identity)
+    parts = F.ceil(indexed / tile_rows)
+    more_parts = F.when(indexed + others > tile_rows, F.ceil(others / tile_rows)).otherwise(0)
+    meets_all = F.col("is_indexed") | (more_parts == 0)
+    part = F.when(meets_all, F.pmod(draw, parts)).otherwise(parts + F.pmod(draw, more_parts))
+    partners = F.when(meets_all, parts + more_parts).otherwise(parts)
+
+    own, other = F.col("own_part"), F.col("other_part")
     side = F.when(own == other, WITHIN).when(own < other, LEFT).otherwise(RIGHT)
-    name = F.xxhash64(key, F.least(own, other), F.greatest(own, other))
+    name = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
     tile = F.shiftleft(name, 1) + (own != other).cast("long")
     return (
-        rows.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        rows.withColumn("own_part", part)
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"tile": tile, "side": side})
-        .drop("other_part")
+        .drop("own_part", "other_part", "key", "indexed", "others")
     )
+
+
+def _plan_crowd(sample: pa.Table, value: str, make_plan: Callable[[list], list[int]]) -> pa.Table:
+    plan = make_plan(sample[value].to_pylist())
+    plans = pa.array([plan] if plan else [], pa.list_(pa.int64()))
+    return pa.table({"key": sample["key"][: len(plans)], "plan": plans})

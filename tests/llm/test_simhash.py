@@ -10,7 +10,13 @@ from xxhash import xxh64_intdigest
 
 from tallywind.llm.bit_planes import close_pairs
 from tallywind.llm.components import connected_components
-from tallywind.llm.simhash import drop_near_copies, find_near_copies, fingerprint, spanning_links
+from tallywind.llm.simhash import (
+    drop_near_copies,
+    find_near_copies,
+    finer_masks,
+    fingerprint,
+    spanning_links,
+)
 from tallywind.sources.tables import small_table
 from tests.llm.texts import by_id, frame, odd_rows, prose, records
 from tests.support import tuples
@@ -77,6 +83,25 @@ def test_spanning_links_connect_what_all_close_pairs_do(strict_spark, key_blocks
     assert least_reachable(prints, links) == least_reachable(prints, close(prints))
 
 
+def test_a_crowded_bucket_is_divided_without_losing_a_link(strict_spark):
+    dice = random.Random(4)
+    free_bits = range(1, 64, 2)
+    values = [sum(dice.getrandbits(1) << bit for bit in free_bits) for _ in range(400)]
+    values += [
+        value ^ sum(1 << bit for bit in dice.sample(free_bits, dice.randint(3, 5)))
+        for value in values[:300]
+    ]
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    masks = finer_masks(signed, 4)
+    assert (len(masks), sum(mask % 2**64 for mask in masks)) == (5, 2**64 - 1)
+    assert finer_masks([1 << bit for bit in range(63)], 4) == []
+
+    prints = dict(enumerate(values))
+    table = small_table(strict_spark, enumerate(signed), "node long, fingerprint long")
+    links = tuples(spanning_links(table, 4, 2, 16))
+    assert least_reachable(prints, links) == least_reachable(prints, close(prints))
+
+
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     links = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1300)]
     links += [(-1, -2), (-2, -1), (500, 501)]
