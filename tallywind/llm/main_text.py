@@ -57,7 +57,7 @@ def extract_main_text(
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html, host)
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
     sizes = rows.groupBy("host").agg(F.ceil(load).alias("shards"))
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
     sharded = lookup(rows, settle(sizes.where("shards > 1")), ["host"], "left")
     return map_groups(
         sharded.withColumn("shard", shard),

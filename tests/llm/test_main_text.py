@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallywind.llm import main_text
 from tallywind.llm.main_text import extract_main_text, pages_sharing
 from tallywind.llm.markup import page_blocks
 from tallywind.llm.queries import page_texts
@@ -107,6 +108,12 @@ def test_every_odd_row_gets_a_text(spark):
     ]
 
 
+def test_pages_without_an_id_or_a_url_are_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "map_groups", lambda rows, keys, *_: rows.groupBy(keys).count())
+    pages = frame(spark, [(None, None, f"<p>page {n}") for n in range(400)], SCHEMA)
+    assert max(row["count"] for row in extract_main_text(pages, shard_pages=40).collect()) < 80
+
+
 def test_deep_and_unfinished_markup_is_read_in_linear_time():
     html = "<div><b>" * 50_000 + "deep" + "</span>" * 50_000 + '<a href="' + "x=" * 50_000
     assert [block.text for block in page_blocks(html)] == ["deep"]
