@@ -8,6 +8,9 @@ to match, and so grows with the document.
 
 A sketch is longer than the number of shingles that a match may lack, so no match is missed. The
 few pairs whose sketches overlap enough are then verified on the shingles themselves.
+
+*Stock* shingles, such as an instruction that opens every item, are kept out of the sketches. Each
+document that quotes them would otherwise meet all of those items.
 """
 
 from itertools import groupby
@@ -19,8 +22,10 @@ from tallywind.llm.corpus import one_per_id, or_empty, settle, texts_by_id, with
 from tallywind.operators.joins import fits_broadcast, lookup
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-# The hits that a candidate needs at least. More than one, so that a stock phrase is not enough.
+# The hits that a candidate usually needs. More than one, so that a common phrase is not enough.
 SPARE_HASHES = 3
+# A shingle is stock if more items than this have it. That changes the cost and never the result.
+STOCK_ITEMS = 16
 
 
 def find_contamination(
@@ -89,7 +94,7 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, min_containment: flo
     largest = F.pow(2, "partition")
     sketch_length = (largest - needed(largest) + SPARE_HASHES).cast("int")
     hashes = F.transform("shingles", lambda words: _hash(F.split(words, " "), 0, shingle_words))
-    return (
+    items = settle(
         benchmark.select("item_id", or_empty("text").alias("text"))
         .distinct()
         .select("item_id", F.md5(F.to_json(F.struct("item_id", "text"))).alias("item"), _words())
@@ -99,9 +104,27 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, min_containment: flo
         .withColumn("size", F.size("shingles"))
         .withColumn("needed", needed(F.col("size")))
         .withColumn("partition", F.ceil(F.log2("size")))
-        .withColumn("sketch", F.slice(F.sort_array(hashes), 1, sketch_length))
+        .withColumn("hashes", F.sort_array(hashes))
         .drop("words")
     )
+    # Stock hashes fill up a sketch only where stock shingles alone would make a match.
+    shortest = (F.col("size") - F.col("needed") + 1).cast("int")
+    length = F.least(sketch_length, F.greatest(F.size("own"), shortest))
+    return (
+        items.join(_stock_hashes(items), "item", "left")
+        .withColumn("stock", F.coalesce("stock", F.array()))
+        .withColumn("own", F.array_except("hashes", "stock"))
+        .withColumn("sketch", F.slice(F.concat("own", "stock"), 1, length))
+        .drop("hashes", "own", "stock")
+    )
+
+
+def _stock_hashes(items: DataFrame) -> DataFrame:
+    """Per ``item`` that has any, the hashes of its ``stock`` shingles, the rarest first."""
+    hashes = items.select("item", F.explode(F.array_distinct("hashes")).alias("hash"))
+    stock = hashes.groupBy("hash").count().where(F.col("count") > STOCK_ITEMS)
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "hash")))
+    return lookup(hashes, stock, ["hash"]).groupBy("item").agg(by_rarity["hash"].alias("stock"))
 
 
 def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:

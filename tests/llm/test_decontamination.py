@@ -18,6 +18,18 @@ def shingles(text, width):
     return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
+def brute_force(rows, items, percent=80):
+    matches = []
+    for item_id, item in items:
+        width = min(len(item.split()), 5)
+        own = shingles(item, width)
+        for doc_id, text in by_id(rows).items():
+            shared = len(own & shingles(text, width))
+            if 100 * shared >= percent * len(own):
+                matches.append((doc_id, item_id, len(own), shared, shared / len(own)))
+    return sorted(matches)
+
+
 @pytest.mark.parametrize(
     ("session", "percent"), [("spark", 80), ("strict_spark", 80), ("spark", 35)]
 )
@@ -35,18 +47,30 @@ def test_matches_equal_brute_force(request, session, percent):
 
     rows = odd_rows() + [(doc_id, leak(dice.choice(items)[1])) for doc_id in range(250)]
     rows.append((300, f"{prose(dice, 50_000)} {items[3][1]}"))
-    expected = []
-    for item_id, item in items:
-        width = min(len(item.split()), 5)
-        own = shingles(item, width)
-        for doc_id, text in by_id(rows).items():
-            shared = len(own & shingles(text, width))
-            if 100 * shared >= percent * len(own):
-                expected.append((doc_id, item_id, len(own), shared, shared / len(own)))
+    expected = brute_force(rows, items, percent)
     benchmark = frame(spark, [*items, items[0], (50, None), (51, "?!")], ITEMS)
     found = find_contamination(frame(spark, rows), benchmark, min_containment=percent / 100)
     assert (300, 3, 5, 5, 1.0) in expected
-    assert sorted(tuples(found)) == sorted(expected)
+    assert sorted(tuples(found)) == expected
+
+
+def test_quoting_a_shared_instruction_makes_no_candidates_and_hides_no_match(spark, monkeypatch):
+    dice = random.Random(2)
+    instruction = prose(dice, 40)
+    items = [(n, f"{instruction} {prose(dice, 10 + n % 5)}") for n in range(60)]
+    items.append((60, f"{instruction} why"))
+    rows = [(n, f"{prose(dice, 30)} {instruction} {prose(dice, 30, 'cc')}") for n in range(40)]
+    rows += [(40 + n, f"{prose(dice, 30)} {text}") for n, text in items[:5]]
+    verify, candidates = decontamination._shared_shingles, []
+
+    def counting(texts, sketched, chosen):
+        candidates.extend(item for row in chosen.collect() for item in row["items"])
+        return verify(texts, sketched, chosen)
+
+    monkeypatch.setattr(decontamination, "_shared_shingles", counting)
+    found = tuples(find_contamination(frame(spark, rows), frame(spark, items, ITEMS)))
+    assert sorted(found) == brute_force(rows, items)
+    assert len(found) <= len(candidates) < 2 * len(rows)
 
 
 def test_items_without_an_id_or_with_a_shared_one_are_all_searched_for(spark):
