@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywind.operators.joins import fits_broadcast
 from tallywind.sources.scratch import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -40,8 +41,13 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``dropped``, which grows with the corpus."""
-    ids = dropped.select("doc_id").hint("shuffle_hash").alias("dropped")
+    """The rows of ``docs`` whose id is not in ``dropped``.
+
+    Those ids grow with the corpus, so they are stored and measured. Within the session's broadcast
+    limit they travel to the texts, and beyond it both sides are shuffled.
+    """
+    ids = settle(dropped.select("doc_id"))
+    ids = ids.hint("broadcast" if fits_broadcast(ids) else "shuffle_hash").alias("dropped")
     return docs.alias("docs").join(ids, F.expr("docs.doc_id = dropped.doc_id"), "left_anti")
 
 
