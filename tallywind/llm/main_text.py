@@ -5,30 +5,42 @@ how many distinct pages every long run occurs. A block that such runs mostly cov
 Repetition cannot reveal reader comments, rotating adverts or the menu of a host's only page, so the
 blocks that remain are then checked against what the markup declares.
 
-A large host is dealt by a hash into shards of about ``shard_pages`` pages and ``shard_bytes`` at
-most. Limits are shares of a shard's pages, so they mean the same for a host of any size.
+A large host is dealt by a hash into shards of about ``shard_pages`` pages and ``shard_bytes``. Each
+has its own suffix array, but their counts are added up, and every limit is applied to the totals of
+the host. A page's text is therefore the same however its host is divided.
 """
 
+import pickle
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
-from tallywind.llm.arrays import group_heads
 from tallywind.llm.corpus import or_empty, settle
 from tallywind.llm.markup import MAIN, Block, Container, page_blocks
-from tallywind.llm.suffix_array import token_suffixes
-from tallywind.llm.workers import map_groups
-from tallywind.operators.joins import lookup
+from tallywind.llm.run_counts import add_counts, count_runs, deal_counts, run_digests, unpack_counts
+from tallywind.llm.workers import Batches, limit_bytes, map_batches, map_groups
+from tallywind.operators.joins import lookup, union_all
 
 HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 MIN_TEMPLATE_PAGES = 5
+BATCH_BYTES = 4 * 2**20
+TURNS = 4
+
+SHARD_KEYS = ("host", "copies_of", "shard")
+BUCKET_DDL = "host string, copies_of string, shard long, bucket long"
+# ``full_text`` keeps the ``template_chars`` of the body too, and is null if there are none.
+JUDGED_DDL = (
+    "page_id long, url string, host string, text string, full_text string, "
+    "repeated_chars long, declared_chars long, template_chars long, own_chars long"
+)
 
 # Where a block lies: in the body of the article, around it, or where the article cannot be.
 BODY, AROUND, OUTSIDE = range(3)
@@ -51,54 +63,164 @@ def extract_main_text(
 
     Null or empty html gives an empty text, and long pages are read whole. Pages without a URL form
     one host. Copies of a page, and repeated rows, count once and each keep their text.
+    ``shard_pages`` and ``shard_bytes`` only divide the work.
     """
     host = F.lower(F.regexp_extract(or_empty("url"), HOST, 1)).alias("host")
     html = or_empty("html").alias("html")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html, host)
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    sizes = rows.groupBy("host").agg(F.ceil(load).alias("shards"))
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    sharded = lookup(rows, settle(sizes.where("shards > 1")), ["host"], "left")
-    return map_groups(
-        sharded.withColumn("shard", shard),
-        ["host", "shard"],
-        partial(_extract, min_tokens=min_tokens, shares=(repeat_share, template_share)),
-        "page_id long, url string, text string, repeated_chars long, declared_chars long",
+    rows = rows.withColumn("bytes", F.octet_length("html"))
+    load = F.greatest(F.count("*") / shard_pages, F.sum("bytes") / shard_bytes)
+    large = settle(rows.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1"))
+    shares = repeat_share, template_share
+    small = map_groups(
+        lookup(rows, large, ["host"], "left_anti"),
+        ["host"],
+        partial(_judge_host, min_tokens=min_tokens, shares=shares),
+        f"{JUDGED_DDL}, is_one_article boolean",
+    )
+    judged = union_all([small, *_judge_large_hosts(rows, large, load, min_tokens, shares)])
+    # Bodies that are mostly template are versions of one article, not articles in one template.
+    restored = F.when(F.col("is_one_article"), F.col("template_chars")).otherwise(0)
+    return judged.select(
+        "page_id",
+        "url",
+        F.when(restored > 0, F.col("full_text")).otherwise(F.col("text")).alias("text"),
+        (F.col("repeated_chars") - restored).alias("repeated_chars"),
+        "declared_chars",
     )
 
 
+def _judge_large_hosts(
+    rows: DataFrame, hosts: DataFrame, load: Column, min_tokens: int, shares: tuple[float, float]
+) -> Iterator[DataFrame]:
+    """The judged pages of ``hosts``, in a few turns so that not all digests are on disk at once.
+
+    A host with more than a turn's share of the ``shards`` has a turn to itself.
+    """
+    (all_shards,) = hosts.agg(F.sum("shards")).first()
+    if not all_shards:
+        return
+    own = lookup(rows.select("host", "bytes", "html"), hosts, ["host"], "left_semi")
+    contents = _parsed(own, with_blocks=False).groupBy("host", "content").agg(load.alias("load"))
+    contents = settle(contents)
+    crowds = contents.where("load > 0.25").select("host", "content", F.ceil("load").alias("parts"))
+    crowds = settle(crowds)
+    distinct = contents.groupBy("host").agg(F.count_if(F.col("content") != "").alias("distinct"))
+    draw = F.xxhash64("host")
+    turn = F.when(F.col("shards") * TURNS > all_shards, draw).otherwise(F.pmod(draw, F.lit(TURNS)))
+    hosts = settle(hosts.join(distinct, "host").withColumn("turn", turn))
+    turns = hosts.groupBy("turn").agg(F.sum("shards").alias("shards")).collect()
+    for number, shards in sorted(turns, key=lambda each: -each.shards):
+        own = lookup(rows, hosts.where(F.col("turn") == number).drop("turn"), ["host"])
+        yield _judge_shards(_sharded(own, crowds), shards, min_tokens, shares)
+
+
+def _sharded(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Parsed pages with their ``SHARD_KEYS``. Copies share a shard, so that they count once.
+
+    The copies of a page in ``crowds`` would overfill it. They get shards of their own instead,
+    which name the page in ``copies_of``.
+    """
+    parsed = _parsed(rows.withColumn("draw", F.xxhash64("page_id", "url", "html")), True)
+    is_crowded = F.isnotnull("parts")
+    by_content = F.pmod(F.xxhash64("content"), "shards")
+    return lookup(parsed, crowds, ["host", "content"], "left").select(
+        *("page_id", "url", "host", "shards", "distinct", "blocks"),
+        F.when(is_crowded, F.col("content")).alias("copies_of"),
+        F.when(is_crowded, F.pmod("draw", "parts")).otherwise(by_content).alias("shard"),
+    )
+
+
+def _judge_shards(
+    pages: DataFrame, shards: int, min_tokens: int, shares: tuple[float, float]
+) -> DataFrame:
+    """Add up the counts of each host's shards, and judge its pages by the totals."""
+    # Parsed pages are dear by the byte. Left to choose, Spark would merge them into a few tasks.
+    tasks = max(min(pages.sparkSession.sparkContext.defaultParallelism, shards), shards // 16)
+    counts = map_groups(
+        pages.repartition(tasks, *SHARD_KEYS),
+        SHARD_KEYS,
+        partial(_count_shard, min_tokens=min_tokens),
+        f"{BUCKET_DDL}, digests binary, counts binary",
+    ).repartition(tasks, "host", "bucket")
+    totals = map_groups(counts, ["host", "bucket"], add_counts, f"{BUCKET_DDL}, counts binary")
+    both = union_all([pages, settle(totals)]).repartition(tasks, *SHARD_KEYS)
+    work = partial(_judge_shard, min_tokens=min_tokens, shares=shares)
+    judged = settle(map_groups(both, SHARD_KEYS, work, JUDGED_DDL))
+    is_one_article = (F.sum("template_chars") > F.sum("own_chars")).alias("is_one_article")
+    return lookup(judged, settle(judged.groupBy("host").agg(is_one_article)), ["host"])
+
+
+def _parsed(rows: DataFrame, with_blocks: bool) -> DataFrame:
+    """The rows with a digest of their ``content``, and their ``blocks``, in place of the html."""
+    schema = f"{rows.drop('html').schema.toDDL()}, content string, blocks binary"
+    return map_batches(rows, partial(_parse, with_blocks=with_blocks), schema)
+
+
+def _parse(batches: Batches, with_blocks: bool) -> Iterator[pa.RecordBatch]:
+    for batch in limit_bytes(batches, "html", BATCH_BYTES):
+        contents, packed = [], []
+        for blocks in map(page_blocks, batch["html"].to_pylist()):
+            contents.append(_content(blocks))
+            packed.append(pickle.dumps(blocks) if with_blocks else None)
+        rest = batch.drop_columns("html").append_column("content", pa.array(contents, pa.string()))
+        yield rest.append_column("blocks", pa.array(packed, pa.binary()))
+
+
+def _content(blocks: list[Block]) -> str:
+    """A digest that copies of a page share, whatever their furniture; empty if that is all."""
+    text = "\n".join(block.text for block in blocks if not block.is_furniture)
+    return text and xxh3_128_hexdigest(text.encode())
+
+
 def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_tokens: int) -> np.ndarray:
     """For each token, the most distinct ``pages`` that hold one run of ``min_tokens`` around it."""
-    suffixes = token_suffixes(tokens, min_tokens)
-    tied = suffixes.tied()
-    starts, runs = suffixes.items[tied], np.cumsum(suffixes.heads[tied])
-    sightings = np.sort(runs << 32 | pages[starts])
-    at_start = np.ones(len(tokens), np.int32)
-    at_start[starts] = np.bincount(sightings[group_heads(sightings)] >> 32)[runs]
+    runs = count_runs(tokens, pages, min_tokens)
+    return _most_around(runs.counts[runs.at], min_tokens)
+
+
+def _most_around(at_start: np.ndarray, min_tokens: int) -> np.ndarray:
     most = at_start.copy()
     for step in range(1, min_tokens):
         np.maximum(most[step:], at_start[:-step], out=most[step:])
     return most
 
 
-def _spread_of_blocks(pages: list[list[Block]], min_tokens: int) -> tuple[list[list[int]], int]:
-    """On how many distinct pages most of each block occurs, and how many there are in all."""
-    originals, parts, owners, is_text = {}, [], [], []
-    for number, blocks in enumerate(pages):
-        content = tuple(block.text for block in blocks if not block.is_furniture)
-        stream = [part for block in blocks for part in (block.tags_before, block.text)]
-        # No text holds a line feed, so no run crosses the token that ends a page.
-        parts += [*stream, f"\n{number}"]
-        owners += [originals.setdefault(content, number)] * (len(stream) + 1)
-        is_text += [False, True] * len(blocks) + [False]
-    tokens = pc.split_pattern(pa.array(parts, pa.large_string()), " ")
-    bounds = tokens.offsets.to_numpy()
-    part_of = np.repeat(np.arange(len(parts)), np.diff(bounds))
-    codes = tokens.flatten().dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(codes, np.array(owners)[part_of], min_tokens)
-    medians = np.sort(part_of << 32 | sharing)[(bounds[:-1] + bounds[1:] - 1) // 2] & 0xFFFFFFFF
-    spreads, ends = medians[is_text].tolist(), np.cumsum([0, *map(len, pages)])
-    return [spreads[a:b] for a, b in pairwise(ends)], len(originals.keys() - {()})
+class _Stream:
+    """The tags and words of some pages as ``tokens``, and the distinct page that owns each."""
+
+    def __init__(self, pages: list[list[Block]]):
+        originals, parts, owners, self._is_text = {}, [], [], []
+        for number, blocks in enumerate(pages):
+            stream = [part for block in blocks for part in (block.tags_before, block.text)]
+            # No text holds a line feed, so no run crosses the token that ends a page.
+            parts += [*stream, f"\n{number}"]
+            owners += [originals.setdefault(_content(blocks), number)] * (len(stream) + 1)
+            self._is_text += [False, True] * len(blocks) + [False]
+        split = pc.split_pattern(pa.array(parts, pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        self._words, self._bounds = words.dictionary, split.offsets.to_numpy()
+        self._part_of = np.repeat(np.arange(len(parts)), np.diff(self._bounds))
+        self._ends = np.cumsum([0, *map(len, pages)])
+        self.tokens, self.owners = words.indices.to_numpy(), np.array(owners)[self._part_of]
+        self.distinct_pages = len(originals.keys() - {""})
+
+    def digests(self, starts: np.ndarray, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of the runs at ``starts`` that lie within a page: the sorted digests, and their runs."""
+        hashes = map(xxh3_64_intdigest, self._words.cast(pa.large_binary()).to_numpy(False))
+        digests = run_digests(np.fromiter(hashes, np.uint64)[self.tokens], min_tokens)[starts]
+        is_end = pc.starts_with(self._words, "\n").to_numpy(zero_copy_only=False)[self.tokens]
+        crosses_end = _most_around(is_end[::-1], min_tokens)[::-1]
+        within = np.flatnonzero(~crosses_end[starts])
+        order = within[np.argsort(digests[within])]
+        return digests[order], order
+
+    def spreads(self, sharing: np.ndarray) -> list[list[int]]:
+        """On how many pages most of each block occurs, given that number for each token."""
+        middles = (self._bounds[:-1] + self._bounds[1:] - 1) // 2
+        medians = np.sort(self._part_of << 32 | sharing)[middles] & 0xFFFFFFFF
+        spreads = medians[self._is_text].tolist()
+        return [spreads[a:b] for a, b in pairwise(self._ends)]
 
 
 def _regions(blocks: list[Block], spreads: list[int]) -> list[int]:
@@ -148,33 +270,64 @@ def _undeclared_article(
     return range(own[0], own[-1] + 1), around
 
 
-def _extract(shard: pa.Table, min_tokens: int, shares: tuple[float, float]) -> pa.Table:
-    parsed = [page_blocks(html) for html in shard["html"].to_pylist()]
-    spreads, distinct_pages = _spread_of_blocks(parsed, min_tokens)
-    pages = [
-        list(zip((block.text for block in blocks), own, _regions(blocks, own), strict=True))
-        for blocks, own in zip(parsed, spreads, strict=True)
-    ]
-    around_limit = max(shares[0] * distinct_pages, 2)
-    body_limit = max(shares[1] * distinct_pages, MIN_TEMPLATE_PAGES)
+def _judge_host(host: pa.Table, min_tokens: int, shares: tuple[float, float]) -> pa.Table:
+    parsed = [page_blocks(html) for html in host["html"].to_pylist()]
+    stream = _Stream(parsed)
+    spreads = stream.spreads(pages_sharing(stream.tokens, stream.owners, min_tokens))
+    judged = _judge(host, parsed, spreads, stream.distinct_pages, shares)
+    template, own = (pc.sum(judged[name]).as_py() for name in ("template_chars", "own_chars"))
+    return judged.append_column("is_one_article", pa.repeat(template > own, len(judged)))
+
+
+def _count_shard(shard: pa.Table, min_tokens: int) -> pa.Table:
+    stream = _Stream([pickle.loads(blocks) for blocks in shard["blocks"].to_pylist()])
+    runs = count_runs(stream.tokens, stream.owners, min_tokens)
+    digests, order = stream.digests(runs.starts, min_tokens)
+    dealt = deal_counts(digests, runs.counts[order], shard["shards"][0].as_py())
+    keys = {name: pa.repeat(shard[name][0], len(dealt["bucket"])) for name in SHARD_KEYS}
+    return pa.table(keys | dealt)
 
-    body_chars = Counter()
-    for text, spread, region in chain.from_iterable(pages):
-        body_chars[spread >= body_limit] += len(text) * (region == BODY)
-    if body_chars[True] > body_chars[False]:
-        # These pages are versions of one article, not articles in one template.
-        body_limit = np.inf
 
+def _judge_shard(rows: pa.Table, min_tokens: int, shares: tuple[float, float]) -> pa.Table:
+    """Judge the pages among ``rows``. The other rows hold the host's totals for their runs."""
+    shard, totals = (rows.filter(rows[name].is_valid()) for name in ("blocks", "counts"))
+    parsed = [pickle.loads(blocks) for blocks in shard["blocks"].to_pylist()]
+    stream = _Stream(parsed)
+    runs = count_runs(stream.tokens, stream.owners, min_tokens)
+    _, order = stream.digests(runs.starts, min_tokens)
+    runs.counts[order] = unpack_counts(totals.sort_by("bucket")["counts"])
+    spreads = stream.spreads(_most_around(runs.counts[runs.at], min_tokens))
+    return _judge(shard, parsed, spreads, shard["distinct"][0].as_py(), shares)
+
+
+def _judge(
+    rows: pa.Table,
+    parsed: list[list[Block]],
+    spreads: list[list[int]],
+    distinct_pages: int,
+    shares: tuple[float, float],
+) -> pa.Table:
+    around_limit = max(shares[0] * distinct_pages, 2)
+    body_limit = max(shares[1] * distinct_pages, MIN_TEMPLATE_PAGES)
     results = []
-    for page in pages:
-        kept, repeated, declared = [], 0, 0
-        for text, spread, region in page:
-            if spread >= (body_limit if region == BODY else around_limit):
-                repeated += len(text)
+    for blocks, page_spreads in zip(parsed, spreads, strict=True):
+        kept, full, repeated, declared, template, own = [], [], 0, 0, 0, 0
+        regions = _regions(blocks, page_spreads)
+        for block, spread, region in zip(blocks, page_spreads, regions, strict=True):
+            if region == BODY and spread >= body_limit:
+                template += len(block.text)
+                full.append(block.text)
+            elif region != BODY and spread >= around_limit:
+                repeated += len(block.text)
             elif region == OUTSIDE:
-                declared += len(text)
+                declared += len(block.text)
             else:
-                kept.append(text)
-        results.append((" ".join(kept), repeated, declared))
-    columns = [shard["page_id"], shard["url"], *map(pa.array, zip(*results, strict=True))]
-    return pa.table(columns, ["page_id", "url", "text", "repeated_chars", "declared_chars"])
+                own += len(block.text) * (region == BODY)
+                kept.append(block.text)
+                full.append(block.text)
+        full_text = " ".join(full) if template else None
+        results.append((" ".join(kept), full_text, repeated + template, declared, template, own))
+    texts, full_texts, *counts = zip(*results, strict=True)
+    columns = [rows["page_id"], rows["url"], rows["host"]]
+    columns += [pa.array(texts), pa.array(full_texts, pa.string()), *map(pa.array, counts)]
+    return pa.table(columns, [column.split()[0] for column in JUDGED_DDL.split(",")])

@@ -12,6 +12,7 @@ from tallywind.llm import main_text
 from tallywind.llm.main_text import extract_main_text, pages_sharing
 from tallywind.llm.markup import page_blocks
 from tallywind.llm.queries import page_texts
+from tallywind.llm.workers import map_groups
 from tests.llm.texts import frame, prose, records
 from tests.support import tuples
 
@@ -108,10 +109,47 @@ def test_every_odd_row_gets_a_text(spark):
     ]
 
 
-def test_pages_without_an_id_or_a_url_are_spread_over_shards(spark, monkeypatch):
-    monkeypatch.setattr(main_text, "map_groups", lambda rows, keys, *_: rows.groupBy(keys).count())
-    pages = frame(spark, [(None, None, f"<p>page {n}") for n in range(400)], SCHEMA)
-    assert max(row["count"] for row in extract_main_text(pages, shard_pages=40).collect()) < 80
+@pytest.mark.parametrize("html", ["<p>page {}", "<p>the same page<footer>{}"])
+def test_pages_without_an_id_or_a_url_are_spread_over_shards(spark, monkeypatch, html):
+    sizes = []
+
+    def measured(rows, keys, *rest):
+        sizes.extend(row["count"] for row in rows.groupBy(*keys).count().collect())
+        return map_groups(rows, keys, *rest)
+
+    monkeypatch.setattr(main_text, "map_groups", measured)
+    pages = frame(spark, [(None, None, html.format(n)) for n in range(400)], SCHEMA)
+    assert extract_main_text(pages, shard_pages=40).count() == 400
+    assert max(sizes) < 80
+
+
+def test_limits_are_shares_of_the_whole_host(spark):
+    dice = random.Random(6)
+    notice, beside, headline = (prose(dice, 12) for _ in range(3))
+    pages, expected = [], []
+    for n in range(100):
+        title = headline if n >= 96 else prose(dice, 5)
+        first, last = prose(dice, 40), prose(dice, 40)
+        extra, inside = beside * (n < 6), notice * (n < 92)
+        html = f"<h1>{title}</h1><div>{extra}</div><div class=a><p>{first}<p>{inside}<p>{last}"
+        pages.append(("http://a.test/", html))
+        expected.append(f"{title} {first} {last}")
+    # Copies fill several shards, and must not lift their headline over the limit.
+    assert texts(spark, pages + pages[-1:] * 30, shard_pages=8) == expected + expected[-1:] * 30
+
+
+def test_the_division_of_a_host_changes_nothing(spark):
+    dice = random.Random(7)
+    story, quotes = prose(dice, 80), [prose(dice, 60) for _ in range(30)]
+    versions = [f"<p>{story} {n}<p>{prose(dice, 400 * (n < 2))}" for n in range(20)]
+    # A quote on two pages is under every limit, but then weighs less than the page's own text.
+    quoting = [f"<div class=a>{prose(dice, 45)}</div><div>{quote}</div>" for quote in quotes * 2]
+    quoting += [f"{html}<nav>{story}</nav>" for html in quoting[:9]] + ["", None, "<nav>x"] * 3
+    pages = [("//a.test", html) for html in versions] + [("//b.test", html) for html in quoting]
+    rows = frame(spark, [(number, *page) for number, page in enumerate(pages)], SCHEMA)
+    whole = records(extract_main_text(rows), "page_id")
+    assert all(whole[number]["text"].startswith(story) for number in range(20))
+    assert records(extract_main_text(rows, shard_pages=8), "page_id") == whole
 
 
 def test_deep_and_unfinished_markup_is_read_in_linear_time():
