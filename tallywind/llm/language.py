@@ -174,15 +174,17 @@ def _training_sample(labelled: DataFrame, size: int, seed: int) -> list[tuple[st
     """Pairs of a language and an excerpt, sorted."""
     rows = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
     rows = rows.where("lang IS NOT NULL")
-    counts = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**40))
+    # Copies share a draw and texts without a letter are dropped, so neither may dilute the rest.
+    usable = F.count_distinct(F.when(F.col("text").rlike(LETTER), draw))
+    counts = dict(rows.groupBy("lang").agg(usable).limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > min(size, MAX_LANGUAGES):
         raise ValueError(f"lang has more than {min(size, MAX_LANGUAGES)} values")
     if not counts:
         return []
     quota = size // len(counts)
     # Thinning each language to a few times its quota bounds what the ranking has to sort.
-    rates = [F.lit(each) for lang, n in counts.items() for each in (lang, 3 * quota / n)]
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**40))
+    rates = [F.lit(each) for lang, n in counts.items() for each in (lang, 3 * quota / max(n, 1))]
     start = F.col("draw") % F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1)) + 1
     return sorted(
         rows.withColumn("draw", draw)

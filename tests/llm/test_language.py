@@ -62,6 +62,19 @@ def test_unseen_texts_get_their_language_even_a_rare_one(spark, model):
     assert [found[doc_id]["lang_pred"] for doc_id, _ in rows] == languages
 
 
+@pytest.mark.parametrize("filler", ["{copy}", "{number}"])
+def test_copies_and_texts_without_letters_do_not_starve_their_language(spark, filler):
+    dice = random.Random(6)
+    rows = [(prose(dice, 30, lang), lang) for lang in ["aa", "bb"] * 10]
+    crowd = [(filler.format(copy=rows[0][0], number=number), "aa") for number in range(20_000)]
+    plain, crowded = (
+        fit_language_model(frame(spark, each, LABELLED), sample_size=20, steps=5)
+        for each in (rows, rows + crowd)
+    )
+    assert crowded.languages == ["aa", "bb"]
+    assert all(map(np.array_equal, crowded.network, plain.network))
+
+
 def test_the_whole_of_a_long_text_counts(model):
     dice = random.Random(5)
     opening, rest = prose(dice, 10_000, "aa"), prose(dice, 30_000, "bb")
