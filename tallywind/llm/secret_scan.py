@@ -38,11 +38,12 @@ class CharacterClass(NamedTuple):
     min_bits: float
 
 
-# A candidate belongs to the first class that fits: digits, hexadecimal, one case, base 64.
+# From narrow to wide: digits, hexadecimal, lower case, upper case, base 64.
 CLASSES = (
     CharacterClass(re.compile(r"[0-9]+"), 32, 3.0),
     CharacterClass(re.compile(r"[0-9a-fA-F]+"), 24, 3.0),
-    CharacterClass(re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 20, 3.5),
+    CharacterClass(re.compile(r"[a-z0-9]+"), 20, 3.5),
+    CharacterClass(re.compile(r"[A-Z0-9]+"), 20, 3.5),
     CharacterClass(CANDIDATE, 20, 3.7),
 )
 
@@ -130,18 +131,23 @@ def window_entropies(text: str, window: int) -> Iterator[float]:
         total += weights[counts[leaving]] - weights[counts[leaving] + 1]
 
 
+def _random_windows(candidate: str) -> Iterator[tuple[int, int]]:
+    """Each class, up to the first that fits the whole candidate, slides over its own runs in it."""
+    for pattern, window, min_bits in CLASSES:
+        for run in pattern.finditer(candidate):
+            if len(run[0]) >= window:
+                for start, bits in enumerate(window_entropies(run[0], window), run.start()):
+                    if bits >= min_bits - 1e-9:
+                        yield start, start + window
+        if pattern.fullmatch(candidate):
+            return
+
+
 def _random_stretches(candidate: str) -> Iterator[tuple[int, int]]:
-    _, window, min_bits = next(kind for kind in CLASSES if kind.pattern.fullmatch(candidate))
-    start = end = -1
-    for position, bits in enumerate(window_entropies(candidate, window)):
-        if bits >= min_bits - 1e-9:
-            if position > end:
-                if end > 0:
-                    yield start, end
-                start = position
-            end = position + window
-    if end > 0:
-        yield start, end
+    covered = bytearray(len(candidate))
+    for start, end in _random_windows(candidate):
+        covered[start:end] = b"x" * (end - start)
+    return (stretch.span() for stretch in re.finditer(b"x+", covered))
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -63,6 +63,22 @@ def test_nearly_all_random_keys_are_found(alphabet):
     assert sum(bool(secret_spans("".join(dice.choices(alphabet, k=32)))) for _ in range(500)) >= 490
 
 
+@pytest.mark.parametrize(("prefix", "digits"), [("0x", 40), ("key-", 32), ("KEY", 32)])
+def test_a_prefix_hides_no_part_of_a_key(prefix, digits):
+    def covered(text, skip=0):
+        return {at - skip for span in secret_spans(text) for at in range(span.start, span.end)}
+
+    dice = random.Random(3)
+    keys = ["".join(dice.choices("0123456789ABCDEF", k=digits)) for _ in range(500)]
+    assert sum(bool(covered(prefix + key)) for key in keys) >= 490
+    assert all(covered(prefix + key, len(prefix)) >= covered(key) for key in keys)
+
+
+def test_stretches_of_different_classes_merge_into_one_span():
+    text = f"{RANDOM}_{HEX.upper()}"
+    assert secret_spans(text) == [("entropy", 0, len(text), 0)]
+
+
 def test_the_allow_list_suppresses_only_what_entropy_found():
     assert secret_spans(f"{RANDOM} {HEX}", allow_list=["."]) == [("hex", 25, 57, 25)]
 
