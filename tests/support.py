@@ -101,6 +101,20 @@ def plans_run_by(spark, action):
     return [run.physicalPlanDescription() for run in runs if run.description() == label]
 
 
+def stages_run_by(spark, action):
+    """The figures of each stage that Spark executes during ``action``."""
+    context, label = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", label)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
+    return [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+
+
 def final_nodes(plans, kind):
     """The details of each operator of a kind that ran, leaving out those planned but replaced."""
     for plan in plans:
