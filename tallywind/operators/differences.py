@@ -12,15 +12,25 @@ ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 # A sum of doubles depends on the order of its terms, so two builds never agree more closely.
 RELATIVE_TOLERANCE = 1e-9
 
+SLICES_PER_DAY = 16
+MAX_SLICES = 2**20
 
-def differences(before: DataFrame, after: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+
+def differences(
+    before: DataFrame, after: DataFrame, key: Sequence[str] = (), dated_by: str | None = None
+) -> DataFrame:
     """Each differing row as ``change``, ``copies``, and the structs ``before`` and ``after``.
 
     With a ``key``, which each version holds once at most, rows are matched on it. Without one,
     whole rows are compared exactly and ``copies`` counts the surplus of either side. Null equals
     null and NaN equals NaN. Both ways take one aggregation, so copies of a row are summed map-side.
+
+    If the rows are ``dated_by`` a column, both versions are first compared by 128-bit checksums of
+    slices of each day, and only the slices that differ are shuffled.
     """
     sides = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    if dated_by:
+        sides = _in_changed_slices(sides, before.columns, key or before.columns, dated_by)
     row, side = F.struct(*before.columns), F.col("_side")
     old, new = F.when(side < 0, row), F.when(side > 0, row)
     if key:
@@ -41,6 +51,25 @@ def differences(before: DataFrame, after: DataFrame, key: Sequence[str] = ()) ->
     return pairs.select(change.alias("change"), F.col("copies").cast("long"), "before", "after")
 
 
+def _in_changed_slices(
+    sides: DataFrame, columns: Sequence[str], identity: Sequence[str], dated_by: str
+) -> DataFrame:
+    day = F.coalesce(F.unix_date(F.to_date(dated_by)), F.lit(0)).cast("long")
+    lane = F.pmod(F.xxhash64(*identity), F.lit(SLICES_PER_DAY))
+    number = F.pmod(day * SLICES_PER_DAY + lane, F.lit(MAX_SLICES))
+    digests = [F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)) for seed in range(2)]
+    # Halves of hashes can be summed without overflowing.
+    terms = ["1", *(f"{name} {half}" for name in "ab" for half in (">> 32", "<< 32 >> 32"))]
+    changed = (
+        sides.select(number, "_side", *digests)
+        .toDF("_slice", "side", "a", "b")
+        .groupBy("_slice")
+        .agg(any_of(F.expr(f"sum(side * ({term})) != 0") for term in terms).alias("differs"))
+        .where("differs")
+    )
+    return sides.join(F.broadcast(changed.select("_slice")), number == F.col("_slice"), "left_semi")
+
+
 def _differs(name: str, kind: str) -> Column:
     old, new = F.col("before")[name], F.col("after")[name]
     if kind != "double":

@@ -15,7 +15,7 @@ from tallywind.sources.feeds import ARRIVAL_COLUMN, read_verified
 from tallywind.sources.scratch import scratch_folder
 from tallywind.sources.tables import small_table, write_table
 from tallywind.warehouse.catalog import MODELS, Models, open_verified_models
-from tallywind.warehouse.stored import read_warehouse
+from tallywind.warehouse.stored import DATED_BY, read_warehouse
 
 # What identifies a row of each model. The others can hold the same row several times.
 KEYS = {
@@ -85,7 +85,7 @@ def _compare(
     output_dir = output_dir or scratch_folder(spark)
 
     def summarise(name: str) -> tuple:
-        found = differences(before[name], after[name], KEYS.get(name, ()))
+        found = differences(before[name], after[name], KEYS.get(name, ()), DATED_BY.get(name))
         stored = write_table(found, posixpath.join(output_dir, f"changes_{name}"))
         counts = dict(stored.groupBy("change").sum("copies").collect())
         added, removed, changed = (counts.get(change, 0) for change in (ADDED, REMOVED, CHANGED))

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from tallywind.operators.differences import differences
 from tallywind.plans.quarantine import screen
 from tallywind.sources.feeds import read_verified
 from tallywind.warehouse.catalog import MODELS, open_models
@@ -30,3 +31,13 @@ def test_screening_judges_only_the_keys_that_may_repeat(strict_spark, busy_dir):
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * ROWS
     rejected = marked.where("reason IS NOT NULL").select("raw.event_id", "reason")
     assert support.tuples(rejected) == [("E0", "duplicate")]
+
+
+def test_a_comparison_shuffles_only_the_days_that_differ(strict_spark, busy_dir):
+    after = read_verified(strict_spark, busy_dir, "events")
+    before = after.where("event_id != 'E0'").replace("E77", None, "event_id")
+    found = differences(before, after, dated_by="event_ts")
+    stages = support.stages_run_by(strict_spark, found.collect)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < ROWS
+    assert support.tuples(found) == support.tuples(differences(before, after))
+    assert found.count() == 3
