@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywind.operators.joins import lookup, union_all
+from tallywind.operators.joins import fits_broadcast, lookup, union_all
 from tallywind.sources.scratch import materialize
 from tallywind.vocabulary import KEY_ACTIONS
 
@@ -28,7 +29,8 @@ def signup_funnel(
     """Per signup month and channel, the users who reach each step within ``window`` of signup.
 
     A step counts only if it comes at or after the step before it. The events are read once, and
-    the steps are then followed in the small part of them that lies inside a user's window.
+    the steps are then followed in the small part of them that lies inside a user's window. Events
+    stream past a hash table of their task's users, so they are neither held nor sorted.
     """
     cohort = ["cohort_month", "signup_channel"]
     signups = users.where("created_at IS NOT NULL").select(
@@ -38,8 +40,9 @@ def signup_funnel(
         F.col("created_at").alias("since"),
     )
     time, since = F.col("event_ts"), F.col("since")
+    of_steps = events.where(F.col("event_type").isin([*chain(*steps.values())]))
     early_events = materialize(
-        lookup(events, signups.select("user_id", "since"), ["user_id"])
+        _with_user(of_steps, signups.select("user_id", "since"))
         .where((time >= since) & (time < since + F.lit(window)))
         .select("user_id", "event_type", "event_ts")
     )
@@ -48,7 +51,7 @@ def signup_funnel(
     for step, event_types in steps.items():
         attempts = early_events.where(F.col("event_type").isin(*event_types))
         reached[step] = previous = materialize(
-            lookup(attempts, previous, ["user_id"])
+            _with_user(attempts, previous)
             .where(time >= since)
             .groupBy("user_id", *cohort)
             .agg(F.min(time).alias("since"))
@@ -57,3 +60,8 @@ def signup_funnel(
     return progress.groupBy(*cohort).agg(
         *(F.count_if(F.col("step") == step).alias(step) for step in reached)
     )
+
+
+def _with_user(events: DataFrame, users: DataFrame) -> DataFrame:
+    hashed = users if fits_broadcast(users) else users.hint("shuffle_hash")
+    return lookup(events, hashed, ["user_id"])

@@ -6,6 +6,7 @@ import pytest
 
 from tallywind.operators.differences import differences
 from tallywind.plans.quarantine import screen
+from tallywind.product.queries import signup_funnel
 from tallywind.sources.feeds import read_verified
 from tallywind.warehouse.catalog import MODELS, open_models
 from tests import support
@@ -41,3 +42,9 @@ def test_a_comparison_shuffles_only_the_days_that_differ(strict_spark, busy_dir)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < ROWS
     assert support.tuples(found) == support.tuples(differences(before, after))
     assert found.count() == 3
+
+
+def test_the_funnel_sorts_no_events(strict_spark, odd_dir):
+    plans = support.plans_run_by(strict_spark, lambda: signup_funnel(strict_spark, odd_dir).count())
+    assert list(support.final_nodes(plans, "Exchange"))
+    assert not list(support.final_nodes(plans, "Sort"))
