@@ -8,19 +8,24 @@ write to the table meanwhile.
 """
 
 import json
+import math
 import posixpath
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywind.operators.dealing import dealt_by
+from tallywind.operators.joins import union_all
 from tallywind.session import run_together
-from tallywind.sources.feeds import ORIGIN, SCHEMAS, read_feed_files
+from tallywind.sources.feeds import SCHEMAS, read_feed_files
 from tallywind.sources.files import Files
 from tallywind.sources.listing import CONCURRENT_FILE_OPERATIONS, DataFile, data_files, file_paths
 from tallywind.sources.merged import PENDING
-from tallywind.sources.tables import NULL_PARTITION, earlier_versions
+from tallywind.sources.tables import NULL_PARTITION, earlier_versions, read_like, small_table
 
 MONTH = "month_start"
 READY, SUPERSEDED = "ready", "_superseded.json"
@@ -42,31 +47,82 @@ def compact_events(
     if entries:
         old = [file for own in entries.values() for file in own]
         rows = _read(spark, [file.path for file in old])
-        tasks = -(-sum(file.size for file in old) // target_bytes)
-        # The origin comes last in the order, so that even copies of one row are split over tasks.
-        ordered = rows.repartitionByRange(tasks, "event_ts", F.xxhash64(*ORIGIN)).drop(*ORIGIN)
         with files.recovery_folder(posixpath.join(table_path, PENDING)) as pending:
             draft = posixpath.join(pending, "draft")
-            ordered.sortWithinPartitions(MONTH, "event_ts").write.partitionBy(MONTH).parquet(draft)
+            files.make_folder(draft)
+            with files.temporary_folder(pending) as spare:
+                _write_months(rows, sum(file.size for file in old) / target_bytes, draft, spare)
             if _checksums(_read(spark, file_paths(spark, draft))) != _checksums(rows):
                 raise OSError(f"the files in {draft} do not hold the rows that they should replace")
             files.write_text(posixpath.join(draft, SUPERSEDED), json.dumps(list(entries)))
             files.move(draft, posixpath.join(pending, READY))
             _swap_in(spark, table_path, pending)
 
+    return _describe(_read(spark, file_paths(spark, table_path)))
+
+
+def _write_months(rows: DataFrame, files_needed: float, draft: str, spare: str) -> None:
+    """Write each month with its share of the ``files_needed``, mostly without a shuffle.
+
+    Most rows of a load belong to one month, which reads them straight from the load's files. The
+    other rows, the strays, are first set aside by month in the folder ``spare``.
+    """
+    spark, columns = rows.sparkSession, list(SCHEMAS["events"])
+    counts = rows.groupBy("source_file", MONTH).count().collect()
+    homes, paths, sizes, at_home = {}, defaultdict(list), Counter(), Counter()
+    for file, month, count in sorted(counts, key=lambda row: -row["count"]):
+        sizes[month] += count
+        if homes.setdefault(file, month) == month:
+            paths[month].append(unquote(file))
+            at_home[month] += count
+    known = small_table(spark, homes.items(), "source_file string, home date")
+    away = rows.join(F.broadcast(known), "source_file").where(f"NOT {MONTH} <=> home")
+    strays = away.select(*columns, MONTH)
+    strays.write.mode("append").partitionBy(MONTH).parquet(spare)
+    strays = read_like(strays, spare)
+
+    def write(month: date | None) -> None:
+        in_month = F.col(MONTH).eqNullSafe(F.lit(month))
+        own, late = (
+            part.where(in_month).select(*columns) for part in (_read(spark, paths[month]), strays)
+        )
+        count = math.ceil(files_needed * sizes[month] / sizes.total())
+        splits = own.rdd.getNumPartitions() if count > 1 else 1
+        # Merged splits make even files only if there are enough, and the strays fit into one more.
+        if splits >= count and (sizes[month] - at_home[month]) * count <= sizes[month] / 2:
+            merged = own.union(late.coalesce(1)).coalesce(count)
+        else:
+            merged = own.union(late).repartition(count)
+        merged.sortWithinPartitions("event_ts").write.parquet(posixpath.join(draft, _folder(month)))
+
+    largest_first = [month for month, _ in sizes.most_common()]
+    run_together(spark, write, largest_first, CONCURRENT_FILE_OPERATIONS)
+
+
+def _describe(rows: DataFrame) -> DataFrame:
+    """The figures of each month. Ids are counted apart, so that nothing else travels with them."""
+    ids = rows.where("event_id IS NOT NULL").select(MONTH, "event_id")
+    id_counts = dealt_by(ids, ids.columns).distinct().groupBy(MONTH).agg(F.count("*").alias("ids"))
+    loads = rows.groupBy(MONTH, "source_file", F.to_date("loaded_at").alias("load_day")).agg(
+        F.count("*").alias("n"), F.max("loaded_at").alias("loaded_at")
+    )
     return (
-        _read(spark, file_paths(spark, table_path))
+        union_all([loads, id_counts])
         .groupBy(MONTH)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_id").alias("distinct_ids"),
-            F.count_distinct(F.to_date("loaded_at")).alias("load_days"),
+            F.sum("n").alias("row_count"),
+            F.coalesce(F.sum("ids"), F.lit(0)).alias("distinct_ids"),
+            F.count_distinct("load_day").alias("load_days"),
             F.max("loaded_at").alias("last_loaded_at"),
             F.count_distinct("source_file").alias("file_count"),
         )
     )
 
 
+def _folder(month: date | None) -> str:
+    return f"{MONTH}={month or NULL_PARTITION}"
+
+
 def _read(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     rows = read_feed_files(spark, paths, "events", origin=True)
     return rows.withColumn(MONTH, F.trunc("event_ts", "month"))
@@ -82,7 +138,7 @@ def _entries_to_rewrite(
     months = {name: own for name, own in entries.items() if name.startswith(f"{MONTH}=")}
     loose = [file.path for name in entries.keys() - months.keys() for file in entries[name]]
     gaining = _read(spark, loose).select(MONTH).distinct().collect()
-    untouched = months.keys() - {f"{MONTH}={month or NULL_PARTITION}" for (month,) in gaining}
+    untouched = months.keys() - {_folder(month) for (month,) in gaining}
     for name in untouched:
         if len(months[name]) <= 2 * -(-sum(file.size for file in months[name]) // target_bytes):
             del entries[name]

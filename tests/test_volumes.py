@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tallywind.operators.differences import differences
+from tallywind.plans.compaction import compact_events
 from tallywind.plans.quarantine import screen
 from tallywind.product.queries import signup_funnel
 from tallywind.sources.feeds import read_verified
@@ -48,3 +49,15 @@ def test_the_funnel_sorts_no_events(strict_spark, odd_dir):
     plans = support.plans_run_by(strict_spark, lambda: signup_funnel(strict_spark, odd_dir).count())
     assert list(support.final_nodes(plans, "Exchange"))
     assert not list(support.final_nodes(plans, "Sort"))
+
+
+def test_loads_are_compacted_without_a_shuffle_of_their_rows(spark, tmp_path):
+    folder = tmp_path / "daily loads"
+    folder.mkdir()
+    for first in range(0, ROWS, 500):
+        deliver(folder, "events", EVENTS[first : first + 500])
+    store, months = str(folder / "raw_events.parquet"), []
+    plans = support.plans_run_by(spark, lambda: months.extend(compact_events(spark, store).take(9)))
+    assert not any("event_type#" in each for each in support.final_nodes(plans, "Exchange"))
+    assert sum(month.distinct_ids for month in months) == ROWS
+    assert [month.file_count for month in months] == [1, 1, 1]
