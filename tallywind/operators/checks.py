@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import any_of
+from tallywind.operators.dealing import dealt_by
 from tallywind.operators.joins import fits_broadcast, lookup
 from tallywind.sources.scratch import materialize
 from tallywind.sources.tables import estimated_bytes
@@ -54,7 +55,7 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
 
 def check_unique_grain(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each key that occurs more than once, with its number of rows ``n``. Nulls are equal."""
-    return _count_by(rows, columns).where("n > 1")
+    return _count_by(dealt_by(rows.select(*columns), columns), columns).where("n > 1")
 
 
 def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> DataFrame:

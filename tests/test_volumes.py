@@ -4,6 +4,8 @@ from datetime import timedelta
 
 import pytest
 
+from tallywind.operators import dealing
+from tallywind.operators.checks import check_unique
 from tallywind.operators.differences import differences
 from tallywind.plans.compaction import compact_events
 from tallywind.plans.quarantine import screen
@@ -61,3 +63,21 @@ def test_loads_are_compacted_without_a_shuffle_of_their_rows(spark, tmp_path):
     assert not any("event_type#" in each for each in support.final_nodes(plans, "Exchange"))
     assert sum(month.distinct_ids for month in months) == ROWS
     assert [month.file_count for month in months] == [1, 1, 1]
+
+
+@pytest.fixture
+def rows_per_task(strict_spark, monkeypatch):
+    """Tells the most shuffled rows per task in any stage of an action, with tasks scaled down."""
+    monkeypatch.setattr(dealing, "FILE_BYTES_PER_TASK", 4096)
+
+    def measure(action):
+        stages = support.stages_run_by(strict_spark, action)
+        return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+    return measure
+
+
+def test_repeated_keys_are_listed_by_tasks_of_a_bounded_size(strict_spark, busy_dir, rows_per_task):
+    repeated = check_unique(read_verified(strict_spark, busy_dir, "events"), "event_id")
+    assert rows_per_task(repeated.collect) < ROWS / 10
+    assert support.tuples(repeated) == [("E0", 2)]
