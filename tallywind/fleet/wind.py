@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import has_plausible_wind
 from tallywind.functions.times import HOUR, MINUTE, seconds_between, time_slot
+from tallywind.operators.dealing import dealt_by
 from tallywind.operators.joins import lookup, union_all
 from tallywind.operators.quantiles import covers_percent
 from tallywind.sources.scratch import materialize
@@ -104,11 +105,16 @@ def fill_missing_wind(telemetry: DataFrame, reach: timedelta = MAX_INTERPOLATION
         .selectExpr("asset_id", "explode(array(slot - 1, slot, slot + 1)) AS slot", "true AS near")
         .distinct()
     )
-    # Every branch below reads both aggregates, so that they all share this one scan and shuffle.
+    # Spark would shuffle again for a join if it got fewer tasks than the session asks for.
+    least_tasks = int(telemetry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # With a slot that cannot be null no branch below filters it, so all share one scan and shuffle.
+    slots = readings.withColumn("slot", F.coalesce("slot", F.lit(-2)))
     points = (
-        lookup(readings, around_gaps, ["asset_id", "slot"], "left")
-        .groupBy("asset_id", "ts")
-        .agg(F.avg("wind").alias("wind"), F.bool_or(F.isnotnull("near")).alias("near"))
+        dealt_by(slots, ["asset_id", "slot"], least_tasks)
+        .join(around_gaps.hint("shuffle_hash"), ["asset_id", "slot"], "left")
+        .withColumn("near", F.isnotnull("near"))
+        .groupBy("asset_id", "slot", "ts", "near")
+        .agg(F.avg("wind").alias("wind"))
     )
     since = seconds_between("before.ts", "ts").cast("double")
     until = seconds_between("ts", "after.ts").cast("double")

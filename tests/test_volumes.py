@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from tallywind.fleet.queries import fill_missing_wind
 from tallywind.operators import dealing
 from tallywind.operators.checks import check_unique
 from tallywind.operators.differences import differences
@@ -81,3 +82,9 @@ def test_repeated_keys_are_listed_by_tasks_of_a_bounded_size(strict_spark, busy_
     repeated = check_unique(read_verified(strict_spark, busy_dir, "events"), "event_id")
     assert rows_per_task(repeated.collect) < ROWS / 10
     assert support.tuples(repeated) == [("E0", 2)]
+
+
+def test_wind_is_repaired_by_tasks_of_a_bounded_size(strict_spark, busy_dir, rows_per_task):
+    repaired = fill_missing_wind(strict_spark, busy_dir)
+    assert rows_per_task(repaired.collect) < ROWS / 10
+    support.assert_matches_sql(repaired, busy_dir, "fill_missing_wind")
