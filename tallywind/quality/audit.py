@@ -7,10 +7,11 @@ broken row checks, offending values and foreign keys; each uniqueness check adds
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.operators.checks import is_unlisted
+from tallywind.operators.dealing import dealt_by
 from tallywind.quality.rules import Check, KeyCheck, ParentCheck, RowCheck, ValueCheck
 
 
@@ -34,9 +35,12 @@ class Audit:
 def audit(rows: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame]) -> Audit:
     """Run ``checks`` on ``rows``. ``parents`` holds the tables that parent checks name."""
     labelled = {f"check_{number}": check for number, check in enumerate(dict.fromkeys(checks))}
-    keys = [check.key for check in labelled.values() if isinstance(check, KeyCheck)]
-    key_columns = sorted({name for key in keys for name in key})
-    key_sets = sorted({tuple(sorted(key)) for key in keys})
+    key_checks = [check for check in labelled.values() if isinstance(check, KeyCheck)]
+    key_columns = sorted({name for check in key_checks for name in check.key})
+    key_sets = sorted({tuple(sorted(check.key)) for check in key_checks})
+
+    def set_number(key: Sequence[str]) -> int:
+        return sum(2**place for place, name in enumerate(key_columns) if name in key)
 
     broken, traits, known_keys, totals = [], {}, {}, []
     n = F.col("n")
@@ -54,21 +58,31 @@ def audit(rows: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFr
             known_keys[label] = known.withColumn(f"{label}_known", F.lit(True))
             totals.append(F.sum(F.when(F.isnotnull(label) & F.isnull(f"{label}_known"), n)))
         else:
-            own_set = sum(2**place for place, name in enumerate(key_columns) if name in check.key)
+            own_set = set_number(check.key)
             fails = (F.col("key_set") == own_set) & (F.col("has_value") | (not check.nulls_pass))
             totals.append(F.sum(F.when(fails, F.col("groups"))))
     traits["broken"] = sum(broken, F.lit(0).cast("long"))
 
-    key_set = " + ".join(
-        ["0", *(f"{2**place} * (1 - grouping({name}))" for place, name in enumerate(key_columns))]
-    )
-    has_value = " OR ".join(["false", *(f"{name} IS NOT NULL" for name in key_columns)])
+    def member(key: Sequence[str]) -> Column:
+        return F.struct(
+            F.lit(set_number(key)).alias("key_set"),
+            *(F.when(F.lit(name in key), F.col(name)).alias(name) for name in key_columns),
+            *(F.when(F.lit(not key), trait).alias(label) for label, trait in traits.items()),
+        )
+
+    has_value = F.expr(" OR ".join(["false", *(f"{name} IS NOT NULL" for name in key_columns)]))
+    # Groups that are only summed or ignored need not meet, and are spread by their input partition.
+    nulls_pass = all(check.nulls_pass for check in key_checks)
+    is_spread = (F.col("key_set") == 0) | (~has_value & F.lit(nulls_pass))
+    members = rows.select(F.inline(F.array(*map(member, [(), *key_sets]))))
+    members = members.withColumn("lane", F.when(is_spread, F.spark_partition_id()))
+    place = ["key_set", "lane", *key_columns, *traits]
     groups = (
-        rows.select(*key_columns, *(trait.alias(label) for label, trait in traits.items()))
-        .groupingSets([list(traits), *map(list, key_sets)], *key_columns, *traits)
-        .agg(F.expr(key_set).alias("key_set"), F.count("*").alias("n"))
+        (dealt_by(members, place) if key_sets else members)
+        .groupBy(*place)
+        .agg(F.count("*").alias("n"))
         .where("key_set = 0 OR n > 1")
-        .groupBy("key_set", F.expr(has_value).alias("has_value"), *traits)
+        .groupBy("key_set", has_value.alias("has_value"), *traits)
         .agg(F.sum(n).alias("n"), F.count("*").alias("groups"))
     )
     for label, known in known_keys.items():

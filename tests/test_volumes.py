@@ -11,6 +11,8 @@ from tallywind.operators.differences import differences
 from tallywind.plans.compaction import compact_events
 from tallywind.plans.quarantine import screen
 from tallywind.product.queries import signup_funnel
+from tallywind.quality.audit import audit
+from tallywind.quality.rules import unique
 from tallywind.sources.feeds import read_verified
 from tallywind.warehouse.catalog import MODELS, open_models
 from tests import support
@@ -88,3 +90,9 @@ def test_wind_is_repaired_by_tasks_of_a_bounded_size(strict_spark, busy_dir, row
     repaired = fill_missing_wind(strict_spark, busy_dir)
     assert rows_per_task(repaired.collect) < ROWS / 10
     support.assert_matches_sql(repaired, busy_dir, "fill_missing_wind")
+
+
+def test_an_audit_counts_keys_in_tasks_of_a_bounded_size(strict_spark, busy_dir, rows_per_task):
+    events, check, found = read_verified(strict_spark, busy_dir, "events"), unique("event_id"), []
+    assert rows_per_task(lambda: found.append(audit(events, [check], {}))) < ROWS / 10
+    assert (found[0].row_count, found[0].failures) == (ROWS + 1, {check: 1})
