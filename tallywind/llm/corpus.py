@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywind.operators.joins import fits_broadcast
-from tallywind.sources.scratch import materialize
+from tallywind.sources.files import Files
+from tallywind.sources.scratch import materialize, scratch_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -60,6 +61,16 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def settled(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``settle``, in a scratch table that lasts only for a block."""
+    spark, parent = rows.sparkSession, scratch_folder(rows.sparkSession)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        with _shuffle_cleanup(spark):
+            rows.write.mode("append").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Switch the cleanup on. Of blocks that overlap, only one that found it off puts it back."""

@@ -11,6 +11,7 @@ the host. A page's text is therefore the same however its host is divided.
 """
 
 import pickle
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
-from tallywind.llm.corpus import or_empty, settle
+from tallywind.llm.corpus import or_empty, settle, settled
 from tallywind.llm.markup import MAIN, Block, Container, page_blocks
 from tallywind.llm.run_counts import add_counts, count_runs, deal_counts, run_digests, unpack_counts
 from tallywind.llm.workers import Batches, limit_bytes, map_batches, map_groups
@@ -95,36 +96,36 @@ def _judge_large_hosts(
 ) -> Iterator[DataFrame]:
     """The judged pages of ``hosts``, in a few turns so that not all digests are on disk at once.
 
-    A host with more than a turn's share of the ``shards`` has a turn to itself.
+    A host with more than a turn's share of the ``shards`` has a turn to itself. Each page is
+    parsed once, and is kept in that form until its turn ends.
     """
     (all_shards,) = hosts.agg(F.sum("shards")).first()
     if not all_shards:
         return
-    own = lookup(rows.select("host", "bytes", "html"), hosts, ["host"], "left_semi")
-    contents = _parsed(own, with_blocks=False).groupBy("host", "content").agg(load.alias("load"))
-    contents = settle(contents)
-    crowds = contents.where("load > 0.25").select("host", "content", F.ceil("load").alias("parts"))
-    crowds = settle(crowds)
-    distinct = contents.groupBy("host").agg(F.count_if(F.col("content") != "").alias("distinct"))
     draw = F.xxhash64("host")
     turn = F.when(F.col("shards") * TURNS > all_shards, draw).otherwise(F.pmod(draw, F.lit(TURNS)))
-    hosts = settle(hosts.join(distinct, "host").withColumn("turn", turn))
+    hosts = hosts.withColumn("turn", turn)
     turns = hosts.groupBy("turn").agg(F.sum("shards").alias("shards")).collect()
     for number, shards in sorted(turns, key=lambda each: -each.shards):
         own = lookup(rows, hosts.where(F.col("turn") == number).drop("turn"), ["host"])
-        yield _judge_shards(_sharded(own, crowds), shards, min_tokens, shares)
+        with settled(_parsed(own)) as parsed:
+            judged = _judge_shards(_sharded(parsed, load), shards, min_tokens, shares)
+        yield judged
 
 
-def _sharded(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+def _sharded(parsed: DataFrame, load: Column) -> DataFrame:
     """Parsed pages with their ``SHARD_KEYS``. Copies share a shard, so that they count once.
 
-    The copies of a page in ``crowds`` would overfill it. They get shards of their own instead,
+    Copies with a great ``load`` would overfill it. They get shards of their own instead,
     which name the page in ``copies_of``.
     """
-    parsed = _parsed(rows.withColumn("draw", F.xxhash64("page_id", "url", "html")), True)
+    contents = settle(parsed.groupBy("host", "content").agg(load.alias("load")))
+    crowds = contents.where("load > 0.25").select("host", "content", F.ceil("load").alias("parts"))
+    distinct = contents.groupBy("host").agg(F.count_if(F.col("content") != "").alias("distinct"))
+    counted = lookup(parsed, settle(distinct), ["host"])
     is_crowded = F.isnotnull("parts")
     by_content = F.pmod(F.xxhash64("content"), "shards")
-    return lookup(parsed, crowds, ["host", "content"], "left").select(
+    return lookup(counted, settle(crowds), ["host", "content"], "left").select(
         *("page_id", "url", "host", "shards", "distinct", "blocks"),
         F.when(is_crowded, F.col("content")).alias("copies_of"),
         F.when(is_crowded, F.pmod("draw", "parts")).otherwise(by_content).alias("shard"),
@@ -137,36 +138,44 @@ def _judge_shards(
     """Add up the counts of each host's shards, and judge its pages by the totals."""
     # Parsed pages are dear by the byte. Left to choose, Spark would merge them into a few tasks.
     tasks = max(min(pages.sparkSession.sparkContext.defaultParallelism, shards), shards // 16)
+    # With fewer parts than the session asks for, the pages would be shuffled again to be judged.
+    parts = max(tasks, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = pages.repartition(parts, *SHARD_KEYS)
     counts = map_groups(
-        pages.repartition(tasks, *SHARD_KEYS),
+        dealt,
         SHARD_KEYS,
         partial(_count_shard, min_tokens=min_tokens),
         f"{BUCKET_DDL}, digests binary, counts binary",
     ).repartition(tasks, "host", "bucket")
     totals = map_groups(counts, ["host", "bucket"], add_counts, f"{BUCKET_DDL}, counts binary")
-    both = union_all([pages, settle(totals)]).repartition(tasks, *SHARD_KEYS)
+    both = dealt.groupBy(*SHARD_KEYS).cogroup(totals.groupBy(*SHARD_KEYS))
     work = partial(_judge_shard, min_tokens=min_tokens, shares=shares)
-    judged = settle(map_groups(both, SHARD_KEYS, work, JUDGED_DDL))
+    judged = settle(both.applyInArrow(lambda shard, own: work(shard, own), JUDGED_DDL))
     is_one_article = (F.sum("template_chars") > F.sum("own_chars")).alias("is_one_article")
     return lookup(judged, settle(judged.groupBy("host").agg(is_one_article)), ["host"])
 
 
-def _parsed(rows: DataFrame, with_blocks: bool) -> DataFrame:
-    """The rows with a digest of their ``content``, and their ``blocks``, in place of the html."""
+def _parsed(pages: DataFrame) -> DataFrame:
+    """The pages with a ``draw``, a digest of their ``content`` and ``blocks`` in place of html."""
+    rows = pages.withColumn("draw", F.xxhash64("page_id", "url", "html"))
     schema = f"{rows.drop('html').schema.toDDL()}, content string, blocks binary"
-    return map_batches(rows, partial(_parse, with_blocks=with_blocks), schema)
+    return map_batches(rows, _parse, schema)
 
 
-def _parse(batches: Batches, with_blocks: bool) -> Iterator[pa.RecordBatch]:
+def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in limit_bytes(batches, "html", BATCH_BYTES):
         contents, packed = [], []
         for blocks in map(page_blocks, batch["html"].to_pylist()):
             contents.append(_content(blocks))
-            packed.append(pickle.dumps(blocks) if with_blocks else None)
+            packed.append(zlib.compress(pickle.dumps(blocks), 1))
         rest = batch.drop_columns("html").append_column("content", pa.array(contents, pa.string()))
         yield rest.append_column("blocks", pa.array(packed, pa.binary()))
 
 
+def _unpacked(shard: pa.Table) -> list[list[Block]]:
+    return [pickle.loads(zlib.decompress(blocks)) for blocks in shard["blocks"].to_pylist()]
+
+
 def _content(blocks: list[Block]) -> str:
     """A digest that copies of a page share, whatever their furniture; empty if that is all."""
     text = "\n".join(block.text for block in blocks if not block.is_furniture)
@@ -280,7 +289,7 @@ def _judge_host(host: pa.Table, min_tokens: int, shares: tuple[float, float]) ->
 
 
 def _count_shard(shard: pa.Table, min_tokens: int) -> pa.Table:
-    stream = _Stream([pickle.loads(blocks) for blocks in shard["blocks"].to_pylist()])
+    stream = _Stream(_unpacked(shard))
     runs = count_runs(stream.tokens, stream.owners, min_tokens)
     digests, order = stream.digests(runs.starts, min_tokens)
     dealt = deal_counts(digests, runs.counts[order], shard["shards"][0].as_py())
@@ -288,10 +297,11 @@ def _count_shard(shard: pa.Table, min_tokens: int) -> pa.Table:
     return pa.table(keys | dealt)
 
 
-def _judge_shard(rows: pa.Table, min_tokens: int, shares: tuple[float, float]) -> pa.Table:
-    """Judge the pages among ``rows``. The other rows hold the host's totals for their runs."""
-    shard, totals = (rows.filter(rows[name].is_valid()) for name in ("blocks", "counts"))
-    parsed = [pickle.loads(blocks) for blocks in shard["blocks"].to_pylist()]
+def _judge_shard(
+    shard: pa.Table, totals: pa.Table, min_tokens: int, shares: tuple[float, float]
+) -> pa.Table:
+    """Judge the pages of a shard by the host's ``totals`` for their runs."""
+    parsed = _unpacked(shard)
     stream = _Stream(parsed)
     runs = count_runs(stream.tokens, stream.owners, min_tokens)
     _, order = stream.digests(runs.starts, min_tokens)

@@ -46,7 +46,7 @@ def deal_counts(digests: np.ndarray, counts: np.ndarray, buckets: int) -> dict[s
     firsts = np.flatnonzero(group_heads(numbers))
     return {
         "bucket": pa.array(numbers[firsts], pa.int64()),
-        "digests": pa.array([lot.tobytes() for lot in np.split(digests, firsts)[1:]], pa.binary()),
+        "digests": pa.array(map(_pack_digests, np.split(digests, firsts)[1:]), pa.binary()),
         "counts": _pack_counts(counts, firsts),
     }
 
@@ -56,7 +56,7 @@ def add_counts(bucket: pa.Table) -> pa.Table:
 
     Rows with the same non-null ``copies_of`` come from copies of one page, and count once together.
     """
-    lots = [np.frombuffer(lot, np.uint64) for lot in bucket["digests"].to_pylist()]
+    lots = [_unpack_digests(lot) for lot in bucket["digests"].to_pylist()]
     sizes = np.fromiter(map(len, lots), np.int64)
     _, runs = np.unique(np.concatenate(lots), return_inverse=True)
     originals = bucket["copies_of"].combine_chunks().dictionary_encode().indices
@@ -76,3 +76,15 @@ def unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
 def _pack_counts(counts: np.ndarray, firsts: np.ndarray) -> pa.Array:
     lots = np.split(counts.astype(np.int64), firsts)[1:]
     return pa.array([zlib.compress(lot.tobytes(), 1) for lot in lots], pa.binary())
+
+
+def _pack_digests(digests: np.ndarray) -> bytes:
+    """The gaps between sorted digests, whose high bytes are mostly zero and are compressed."""
+    planes = np.diff(digests, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T
+    return zlib.compress(planes[:2].tobytes(), 1) + planes[2:].tobytes()
+
+
+def _unpack_digests(lot: bytes) -> np.ndarray:
+    stream = zlib.decompressobj()
+    planes = np.frombuffer(stream.decompress(lot) + stream.unused_data, np.uint8).reshape(8, -1)
+    return np.frombuffer(planes.T.tobytes(), ">u8").cumsum(dtype=np.uint64)

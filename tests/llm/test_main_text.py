@@ -14,7 +14,7 @@ from tallywind.llm.markup import page_blocks
 from tallywind.llm.queries import page_texts
 from tallywind.llm.workers import map_groups
 from tests.llm.texts import frame, prose, records
-from tests.support import tuples
+from tests.support import final_nodes, plans_run_by, tuples
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -164,3 +164,10 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
         expected = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
         row = found[page["page_id"]]
         assert (row["url"], row["text"], row["n_chars"]) == (page["url"], expected, len(expected))
+
+
+def test_the_pages_of_a_large_host_are_parsed_once_and_shuffled_once(spark):
+    pages = frame(spark, [(n, "//a.test", f"<p>page {n}") for n in range(40)], SCHEMA)
+    plans = plans_run_by(spark, lambda: extract_main_text(pages, shard_pages=8).collect())
+    assert len(list(final_nodes(plans, "MapInArrow"))) == 1
+    assert sum("blocks#" in shuffle for shuffle in final_nodes(plans, "Exchange")) == 1
