@@ -54,13 +54,13 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.alias("docs").join(ids, F.expr("docs.doc_id = dropped.doc_id"), "left_anti")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, **options: str) -> DataFrame:
     """Write ``rows`` to a scratch table, and release the shuffle files that led to them.
 
     Nothing reads those files again, but Spark would keep them until a garbage collection.
     """
     with _shuffle_cleanup(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, **options)
 
 
 @contextmanager

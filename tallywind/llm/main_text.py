@@ -11,9 +11,8 @@ the host. A page's text is therefore the same however its host is divided.
 """
 
 import pickle
-import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -24,9 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
-from tallywind.llm.corpus import or_empty, settle, settled
+from tallywind.llm.corpus import TEXT_STORAGE, or_empty, settle, settled
 from tallywind.llm.markup import MAIN, Block, Container, page_blocks
-from tallywind.llm.run_counts import add_counts, count_runs, deal_counts, run_digests, unpack_counts
+from tallywind.llm.packed import compress, decompress
+from tallywind.llm.run_counts import (
+    add_counts,
+    count_runs,
+    deal_counts,
+    deal_marks,
+    is_marked,
+    run_digests,
+    shared_marks,
+    total_counts,
+)
 from tallywind.llm.workers import Batches, limit_bytes, map_batches, map_groups
 from tallywind.operators.joins import lookup, union_all
 
@@ -71,7 +80,15 @@ def extract_main_text(
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html, host)
     rows = rows.withColumn("bytes", F.octet_length("html"))
     load = F.greatest(F.count("*") / shard_pages, F.sum("bytes") / shard_bytes)
-    large = settle(rows.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1"))
+    # A bucket holds no pages, and so can take the runs of several shards.
+    bucket_load = F.greatest(load / 16, F.sum("bytes") / shard_bytes / 2)
+    sizes = rows.groupBy("host").agg(
+        F.ceil(load).alias("shards"),
+        F.ceil(bucket_load).alias("buckets"),
+        # With two marks or more for each byte of a host, few runs share one by chance.
+        (F.ceil(F.log2(F.sum("bytes") + 1)) + 1).alias("mark_bits"),
+    )
+    large = settle(sizes.where("shards > 1"))
     shares = repeat_share, template_share
     small = map_groups(
         lookup(rows, large, ["host"], "left_anti"),
@@ -126,7 +143,7 @@ def _sharded(parsed: DataFrame, load: Column) -> DataFrame:
     is_crowded = F.isnotnull("parts")
     by_content = F.pmod(F.xxhash64("content"), "shards")
     return lookup(counted, settle(crowds), ["host", "content"], "left").select(
-        *("page_id", "url", "host", "shards", "distinct", "blocks"),
+        *("page_id", "url", "host", "buckets", "mark_bits", "distinct", "blocks"),
         F.when(is_crowded, F.col("content")).alias("copies_of"),
         F.when(is_crowded, F.pmod("draw", "parts")).otherwise(by_content).alias("shard"),
     )
@@ -141,16 +158,21 @@ def _judge_shards(
     # With fewer parts than the session asks for, the pages would be shuffled again to be judged.
     parts = max(tasks, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = pages.repartition(parts, *SHARD_KEYS)
-    counts = map_groups(
-        dealt,
-        SHARD_KEYS,
-        partial(_count_shard, min_tokens=min_tokens),
-        f"{BUCKET_DDL}, digests binary, counts binary",
-    ).repartition(tasks, "host", "bucket")
-    totals = map_groups(counts, ["host", "bucket"], add_counts, f"{BUCKET_DDL}, counts binary")
-    both = dealt.groupBy(*SHARD_KEYS).cogroup(totals.groupBy(*SHARD_KEYS))
-    work = partial(_judge_shard, min_tokens=min_tokens, shares=shares)
-    judged = settle(both.applyInArrow(lambda shard, own: work(shard, own), JUDGED_DDL))
+
+    def by_bucket(lots: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        keys = ["host", "bucket"]
+        return map_groups(lots.repartition(tasks, *keys), keys, work, lots.schema.toDDL())
+
+    def by_shard(replies: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        both = dealt.groupBy(*SHARD_KEYS).cogroup(replies.groupBy(*SHARD_KEYS))
+        return both.applyInArrow(lambda shard, own: work(shard, own, min_tokens), schema)
+
+    mark = partial(_mark_shard, min_tokens=min_tokens)
+    marks = map_groups(dealt, SHARD_KEYS, mark, f"{BUCKET_DDL}, marks binary")
+    shared = by_bucket(marks, shared_marks)
+    counts = by_shard(shared, _count_shard, f"{BUCKET_DDL}, digests binary, counts binary")
+    judge = partial(_judge_shard, shares=shares)
+    judged = settle(by_shard(by_bucket(counts, add_counts), judge, JUDGED_DDL), **TEXT_STORAGE)
     is_one_article = (F.sum("template_chars") > F.sum("own_chars")).alias("is_one_article")
     return lookup(judged, settle(judged.groupBy("host").agg(is_one_article)), ["host"])
 
@@ -167,13 +189,13 @@ def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
         contents, packed = [], []
         for blocks in map(page_blocks, batch["html"].to_pylist()):
             contents.append(_content(blocks))
-            packed.append(zlib.compress(pickle.dumps(blocks), 1))
+            packed.append(compress(pickle.dumps(blocks)))
         rest = batch.drop_columns("html").append_column("content", pa.array(contents, pa.string()))
         yield rest.append_column("blocks", pa.array(packed, pa.binary()))
 
 
 def _unpacked(shard: pa.Table) -> list[list[Block]]:
-    return [pickle.loads(zlib.decompress(blocks)) for blocks in shard["blocks"].to_pylist()]
+    return [pickle.loads(decompress(blocks)) for blocks in shard["blocks"].to_pylist()]
 
 
 def _content(blocks: list[Block]) -> str:
@@ -214,15 +236,15 @@ class _Stream:
         self.tokens, self.owners = words.indices.to_numpy(), np.array(owners)[self._part_of]
         self.distinct_pages = len(originals.keys() - {""})
 
-    def digests(self, starts: np.ndarray, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of the runs at ``starts`` that lie within a page: the sorted digests, and their runs."""
+    def digests(self, min_tokens: int) -> np.ndarray:
+        """The digest of the run from each token on."""
         hashes = map(xxh3_64_intdigest, self._words.cast(pa.large_binary()).to_numpy(False))
-        digests = run_digests(np.fromiter(hashes, np.uint64)[self.tokens], min_tokens)[starts]
+        return run_digests(np.fromiter(hashes, np.uint64)[self.tokens], min_tokens)
+
+    def is_within(self, min_tokens: int) -> np.ndarray:
+        """Whether the run from each token on lies within a page."""
         is_end = pc.starts_with(self._words, "\n").to_numpy(zero_copy_only=False)[self.tokens]
-        crosses_end = _most_around(is_end[::-1], min_tokens)[::-1]
-        within = np.flatnonzero(~crosses_end[starts])
-        order = within[np.argsort(digests[within])]
-        return digests[order], order
+        return ~_most_around(is_end[::-1].copy(), min_tokens)[::-1]
 
     def spreads(self, sharing: np.ndarray) -> list[list[int]]:
         """On how many pages most of each block occurs, given that number for each token."""
@@ -288,11 +310,25 @@ def _judge_host(host: pa.Table, min_tokens: int, shares: tuple[float, float]) ->
     return judged.append_column("is_one_article", pa.repeat(template > own, len(judged)))
 
 
-def _count_shard(shard: pa.Table, min_tokens: int) -> pa.Table:
+def _mark_shard(shard: pa.Table, min_tokens: int) -> pa.Table:
     stream = _Stream(_unpacked(shard))
-    runs = count_runs(stream.tokens, stream.owners, min_tokens)
-    digests, order = stream.digests(runs.starts, min_tokens)
-    dealt = deal_counts(digests, runs.counts[order], shard["shards"][0].as_py())
+    digests = stream.digests(min_tokens)[stream.is_within(min_tokens)]
+    bits, buckets = (shard[name][0].as_py() for name in ("mark_bits", "buckets"))
+    return _from_shard(shard, deal_marks(digests, bits, buckets))
+
+
+def _count_shard(shard: pa.Table, shared: pa.Table, min_tokens: int) -> pa.Table:
+    """The counts of the runs that repeat in a shard, or whose marks are ``shared`` with another."""
+    stream = _Stream(_unpacked(shard))
+    starts, counts, _ = count_runs(stream.tokens, stream.owners, min_tokens)
+    digests = stream.digests(min_tokens)[starts]
+    bits, buckets = (shard[name][0].as_py() for name in ("mark_bits", "buckets"))
+    may_repeat = (counts > 1) | is_marked(digests, bits, shared)
+    is_sent = may_repeat & stream.is_within(min_tokens)[starts]
+    return _from_shard(shard, deal_counts(digests[is_sent], counts[is_sent], buckets))
+
+
+def _from_shard(shard: pa.Table, dealt: dict[str, pa.Array]) -> pa.Table:
     keys = {name: pa.repeat(shard[name][0], len(dealt["bucket"])) for name in SHARD_KEYS}
     return pa.table(keys | dealt)
 
@@ -303,10 +339,8 @@ def _judge_shard(
     """Judge the pages of a shard by the host's ``totals`` for their runs."""
     parsed = _unpacked(shard)
     stream = _Stream(parsed)
-    runs = count_runs(stream.tokens, stream.owners, min_tokens)
-    _, order = stream.digests(runs.starts, min_tokens)
-    runs.counts[order] = unpack_counts(totals.sort_by("bucket")["counts"])
-    spreads = stream.spreads(_most_around(runs.counts[runs.at], min_tokens))
+    counts = total_counts(stream.digests(min_tokens), totals)
+    spreads = stream.spreads(_most_around(counts, min_tokens))
     return _judge(shard, parsed, spreads, shard["distinct"][0].as_py(), shares)
 
 

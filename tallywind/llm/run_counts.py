@@ -1,16 +1,22 @@
 """Counting on how many distinct pages each run of tokens occurs, in one shard or over many.
 
 A suffix array finds a shard's distinct runs. Their 64-bit digests and counts are dealt to buckets,
-where the counts of all shards are added up, and each shard gets the totals back in the same order.
+where the counts of all shards are added up, and each shard gets back the totals that exceed one.
+
+Most runs are on a single page, and their digests would outweigh the pages. The shards therefore
+first compare *marks*, the leading bits of their digests. A run on one page of a shard, whose mark
+no other shard has, is on one page in all and need not travel.
 """
 
-import zlib
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallywind.llm.arrays import group_heads
+from tallywind.llm.packed import pack_numbers, pack_steps, unpack_numbers, unpack_steps
 from tallywind.llm.suffix_array import token_suffixes
 
 
@@ -34,57 +40,99 @@ def count_runs(tokens: np.ndarray, pages: np.ndarray, length: int) -> Runs:
 def run_digests(token_hashes: np.ndarray, length: int) -> np.ndarray:
     """A digest of the ``length`` tokens from each token on, wrapping around at the end."""
     digests = np.zeros(len(token_hashes), np.uint64)
+    wrapped = np.resize(token_hashes, len(digests) + length)
     for step in range(length):
-        digests = (digests ^ np.roll(token_hashes, -step)) * np.uint64(0x9E3779B97F4A7C15)
+        digests ^= wrapped[step : step + len(digests)]
+        digests *= np.uint64(0x9E3779B97F4A7C15)
         digests ^= digests >> 32
     return digests
 
 
+def deal_marks(digests: np.ndarray, bits: int, buckets: int) -> dict[str, pa.Array]:
+    """The distinct ``marks`` of so many ``bits``, packed into one row per ``bucket`` they hit."""
+    marks = np.sort(digests >> 64 - bits)
+    marks = marks[group_heads(marks)]
+    numbers, firsts = _buckets(marks << 64 - bits, buckets)
+    return {"bucket": numbers, "marks": _packed(pack_steps, np.split(marks, firsts)[1:])}
+
+
+def shared_marks(bucket: pa.Table) -> pa.Table:
+    """The rows of a bucket with only those ``marks`` that another row has too, if there are any."""
+    lots = [unpack_steps(lot) for lot in bucket["marks"].to_pylist()]
+    marks = np.concatenate(lots)
+    places = (marks - marks.min()).view(np.int64)
+    holders = np.zeros(places.max() + 1, np.uint8)
+    by_lot = np.split(places, np.cumsum([len(lot) for lot in lots])[:-1])
+    for own in by_lot:
+        holders[own] = np.minimum(holders[own] + 1, 2)
+    shared = [lot[holders[own] > 1] for lot, own in zip(lots, by_lot, strict=True)]
+    rows = bucket.drop_columns("marks").filter([len(lot) > 0 for lot in shared])
+    return rows.append_column("marks", _packed(pack_steps, filter(len, shared)))
+
+
+def is_marked(digests: np.ndarray, bits: int, shared: pa.Table) -> np.ndarray:
+    """Whether the mark of each digest is among the ``shared_marks`` of its shard."""
+    return _places(digests >> 64 - bits, _unpacked(unpack_steps, shared["marks"])) >= 0
+
+
 def deal_counts(digests: np.ndarray, counts: np.ndarray, buckets: int) -> dict[str, pa.Array]:
-    """Sorted ``digests`` and their ``counts``, packed into one row for each ``bucket`` they hit."""
-    numbers = (digests >> 32) * np.uint64(buckets) >> 32
-    firsts = np.flatnonzero(group_heads(numbers))
-    return {
-        "bucket": pa.array(numbers[firsts], pa.int64()),
-        "digests": pa.array(map(_pack_digests, np.split(digests, firsts)[1:]), pa.binary()),
-        "counts": _pack_counts(counts, firsts),
-    }
+    """The ``digests`` and their ``counts``, packed into one row for each ``bucket`` they hit."""
+    order = np.argsort(digests)
+    numbers, firsts = _buckets(digests[order], buckets)
+    return {"bucket": numbers} | _packed_counts(digests[order], counts[order], firsts)
 
 
 def add_counts(bucket: pa.Table) -> pa.Table:
-    """The rows of a bucket, with the totals over all of them as ``counts``.
+    """The rows of a bucket, with the totals over all of them as ``counts`` where those exceed one.
 
     Rows with the same non-null ``copies_of`` come from copies of one page, and count once together.
     """
-    lots = [_unpack_digests(lot) for lot in bucket["digests"].to_pylist()]
-    sizes = np.fromiter(map(len, lots), np.int64)
-    _, runs = np.unique(np.concatenate(lots), return_inverse=True)
+    lots = [unpack_steps(lot) for lot in bucket["digests"].to_pylist()]
+    rows = np.repeat(np.arange(len(lots)), [len(lot) for lot in lots])
+    digests, runs = np.unique(np.concatenate(lots), return_inverse=True)
     originals = bucket["copies_of"].combine_chunks().dictionary_encode().indices
-    originals = np.repeat(originals.fill_null(-1).to_numpy(), sizes)
+    originals = originals.fill_null(-1).to_numpy()[rows]
     is_copy = originals >= 0
-    totals = np.bincount(runs, unpack_counts(bucket["counts"]) * ~is_copy).astype(np.int64)
+    counts = _unpacked(unpack_numbers, bucket["counts"])
+    totals = np.bincount(runs, counts * ~is_copy).astype(np.int64)
     np.add.at(totals, np.unique(runs[is_copy] << 32 | originals[is_copy]) >> 32, 1)
-    packed = _pack_counts(totals[runs], np.cumsum(sizes) - sizes)
-    return bucket.drop_columns(["digests", "counts"]).append_column("counts", packed)
+    is_repeated = totals[runs] > 1
+    rows, runs = rows[is_repeated], runs[is_repeated]
+    firsts = np.flatnonzero(group_heads(rows))
+    keys = bucket.drop_columns(["digests", "counts"]).take(rows[firsts])
+    packed = _packed_counts(digests[runs], totals[runs], firsts)
+    return pa.table({name: keys[name] for name in keys.column_names} | packed)
+
+
+def total_counts(digests: np.ndarray, totals: pa.Table) -> np.ndarray:
+    """The number of pages for each digest, given the rows of ``add_counts`` for its shard."""
+    counts = np.append(_unpacked(unpack_numbers, totals["counts"]).astype(np.int64), 1)
+    return counts[_places(digests, _unpacked(unpack_steps, totals["digests"]))]
 
 
-def unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
-    """The counts of all rows, one after the other."""
-    return np.frombuffer(b"".join(map(zlib.decompress, packed.to_pylist())), np.int64)
+def _places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()
 
 
-def _pack_counts(counts: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    lots = np.split(counts.astype(np.int64), firsts)[1:]
-    return pa.array([zlib.compress(lot.tobytes(), 1) for lot in lots], pa.binary())
+def _buckets(digests: np.ndarray, buckets: int) -> tuple[pa.Array, np.ndarray]:
+    """The buckets that sorted digests hit, and the place of the first digest in each."""
+    numbers = (digests >> 32) * np.uint64(buckets) >> 32
+    firsts = np.flatnonzero(group_heads(numbers))
+    return pa.array(numbers[firsts], pa.int64()), firsts
+
+
+def _packed_counts(
+    digests: np.ndarray, counts: np.ndarray, firsts: np.ndarray
+) -> dict[str, pa.Array]:
+    return {
+        "digests": _packed(pack_steps, np.split(digests, firsts)[1:]),
+        "counts": _packed(pack_numbers, np.split(counts, firsts)[1:]),
+    }
 
 
-def _pack_digests(digests: np.ndarray) -> bytes:
-    """The gaps between sorted digests, whose high bytes are mostly zero and are compressed."""
-    planes = np.diff(digests, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T
-    return zlib.compress(planes[:2].tobytes(), 1) + planes[2:].tobytes()
+def _packed(pack: Callable[[np.ndarray], bytes], lots: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array(map(pack, lots), pa.binary())
 
 
-def _unpack_digests(lot: bytes) -> np.ndarray:
-    stream = zlib.decompressobj()
-    planes = np.frombuffer(stream.decompress(lot) + stream.unused_data, np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), ">u8").cumsum(dtype=np.uint64)
+def _unpacked(unpack: Callable[[bytes], np.ndarray], lots: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(unpack, lots.to_pylist())])

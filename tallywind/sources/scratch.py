@@ -35,14 +35,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return Files(spark, parent).session_folder(parent)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
     This cuts the lineage, lets several steps share one result, and tells Spark its true size.
+    Any ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -13,8 +13,9 @@ from tallywind.llm.main_text import extract_main_text, pages_sharing
 from tallywind.llm.markup import page_blocks
 from tallywind.llm.queries import page_texts
 from tallywind.llm.workers import map_groups
+from tallywind.sources.scratch import materialize
 from tests.llm.texts import frame, prose, records
-from tests.support import final_nodes, plans_run_by, tuples
+from tests.support import final_nodes, plans_run_by, stages_run_by, tuples
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -171,3 +172,22 @@ def test_the_pages_of_a_large_host_are_parsed_once_and_shuffled_once(spark):
     plans = plans_run_by(spark, lambda: extract_main_text(pages, shard_pages=8).collect())
     assert len(list(final_nodes(plans, "MapInArrow"))) == 1
     assert sum("blocks#" in shuffle for shuffle in final_nodes(plans, "Exchange")) == 1
+
+
+def test_a_large_host_shuffles_fewer_bytes_than_its_pages_have(spark):
+    dice = random.Random(8)
+    rows = [(n, "//a.test", f"<p>{prose(dice, 1500)}") for n in range(200)]
+    pages = materialize(frame(spark, rows, SCHEMA))
+    stages = stages_run_by(spark, lambda: extract_main_text(pages, shard_pages=20).collect())
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    assert shuffled < 0.8 * sum(len(html) for *_, html in rows)
+
+
+def test_a_run_on_two_pages_is_found_across_shards_and_buckets(spark):
+    dice = random.Random(9)
+    quotes, own = [prose(dice, 60) for _ in range(60)], [prose(dice, 45) for _ in range(120)]
+    pages = [
+        ("//a.test", f"<div class=a>{text}</div><div>{quote}</div>")
+        for text, quote in zip(own, quotes * 2, strict=True)
+    ]
+    assert texts(spark, pages, shard_pages=2) == own
