@@ -2,12 +2,14 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallywind.fleet.queries import fill_missing_wind
 from tallywind.operators import dealing
 from tallywind.operators.checks import check_unique
 from tallywind.operators.differences import differences
+from tallywind.plans import quarantine
 from tallywind.plans.compaction import compact_events
 from tallywind.plans.quarantine import screen
 from tallywind.product.queries import signup_funnel
@@ -40,6 +42,37 @@ def test_screening_judges_only_the_keys_that_may_repeat(strict_spark, busy_dir):
     assert support.tuples(rejected) == [("E0", "duplicate")]
 
 
+def test_rows_that_are_not_in_doubt_are_neither_shuffled_nor_sorted(strict_spark, busy_dir):
+    raw = read_verified(strict_spark, busy_dir, "events", origin=True)
+    marked = screen(raw, MODELS["stg_events"], open_models(strict_spark, busy_dir))
+    stages = support.stages_run_by(strict_spark, marked.collect)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10
+    assert marked.count() == ROWS + 1
+
+
+def test_a_crowded_day_is_stored_by_tasks_of_a_bounded_size(strict_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quarantine, "ROWS_PER_PART", 1000)
+    # Made up for the test: one day with a much repeated event, a conflict and incomplete rows.
+    time = TIMES[0]
+    crowd = [(f"E{number}", "U1", "login", time, time) for number in range(ROWS)]
+    odd = [
+        ("E1", "U2", "login", TIMES[-1], time),
+        ("E2", None, "login", time, time),
+        ("E3", "U1", "login", None, time),
+        (None, "U1", "login", time, time),
+    ]
+    source_dir = write_feeds(tmp_path, {**clean_feeds(), "events": crowd + crowd[:1] * 1500 + odd})
+    warehouse = tmp_path / "warehouse"
+    quarantine.build_warehouse_quarantined(strict_spark, source_dir, str(warehouse))
+
+    kept = support.stored_model(strict_spark, warehouse, "stg_events")
+    assert support.tuples(kept) == sorted(row[:-1] for row in crowd if row[0] != "E1")
+    rejected = pq.read_table(warehouse / "quarantine_events")
+    assert sorted(rejected["source_row"].to_pylist()) == [1, *range(ROWS, ROWS + 1504)]
+    files = (warehouse / "stg_events").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 1000
+
+
 def test_a_comparison_shuffles_only_the_days_that_differ(strict_spark, busy_dir):
     after = read_verified(strict_spark, busy_dir, "events")
     before = after.where("event_id != 'E0'").replace("E77", None, "event_id")
