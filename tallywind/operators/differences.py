compare_builds: reuse what a comparison has already computed

Symptom: Comparing two versions scanned the events 7 times and the readings 12 times, and computed most marts three times.
Evidence: On 0.14 GB it read 228 million rows in 132 scans. Row counts reran each model, the hourly fact repeated the comparison of its parent, and both versions built the same days of the daily facts.
Fix: Each result is computed once: counts come from the checksums or a stored mart, hourly changes from those of the readings, later daily facts are rebuilt only on days that differ, and versions with the same plan and files are only counted.
Effect: at 1 GB of input CPU 1936 -> 1780 s, shuffle 4.07 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 9.66 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9590 -> 7009 s, shuffle 25.61 -> 16.38 GB, spill 0.00 -> 0.00 GB, read 68.13 -> 58.59 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2392 -> 1661 s, shuffle 3.87 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 11.18 -> 9.56 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,11 +1,13 @@
 """What changed between two versions of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywind.functions.predicates import any_of
+from tallywind.sources.tables import small_table
 
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 
@@ -16,8 +18,28 @@ SLICES_PER_DAY = 16
 MAX_SLICES = 2**20
 
 
+class Slices(NamedTuple):
+    """What the checksums of two versions tell: the slices that differ, and their days."""
+
+    rows_before: int
+    changed: set[int]
+    days: set[int | None]
+
+    def on_changed_day(self, dated_by: str) -> Column:
+        """Whether a row lies on a day that differs. Rows without a date form one more day."""
+        days = sorted(self.days - {None})
+        # The list alone would do, but the bound is cheaper to test and can be pushed down.
+        is_recent = F.col(dated_by) >= F.date_from_unix_date(F.lit(min(days, default=0)))
+        is_listed = F.isnotnull(dated_by) & is_recent & _day(dated_by).isin(days)
+        return is_listed | F.isnull(dated_by) if None in self.days else is_listed
+
+
 def differences(
-    before: DataFrame, after: DataFrame, key: Sequence[str] = (), dated_by: str | None = None
+    before: DataFrame,
+    after: DataFrame,
+    key: Sequence[str] = (),
+    dated_by: str | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Each differing row as ``change``, ``copies``, and the structs ``before`` and ``after``.
 
@@ -26,15 +48,69 @@ def differences(
     null and NaN equals NaN. Both ways take one aggregation, so copies of a row are summed map-side.
 
     If the rows are ``dated_by`` a column, both versions are first compared by 128-bit checksums of
-    slices of each day, and only the slices that differ are shuffled.
+    slices of each day, and only the slices that differ are shuffled. Pass the ``slices`` if
+    ``compare_slices`` has found them already. Versions that are ``made_alike`` are not read.
+    """
+    sides = _sides(before, after)
+    if made_alike(before, after):
+        sides = sides.limit(0)
+    elif dated_by:
+        slices = slices or compare_slices(before, after, key, dated_by)
+        sides = _in_changed_slices(sides, slices, key or before.columns, dated_by)
+    return _unmatched(sides, dict(before.dtypes), key)
+
+
+def made_alike(before: DataFrame, after: DataFrame) -> bool:
+    """Whether two versions are the same computation over the same files, and so cannot differ."""
+    same_plan = before.columns == after.columns and before.sameSemantics(after)
+    return same_plan and set(before.inputFiles()) == set(after.inputFiles())
+
+
+def derived_differences(found: DataFrame, derive: Callable[..., DataFrame]) -> DataFrame:
+    """The differences of a table that is derived row by row, from those ``found`` in its input.
+
+    Neither table has a key. ``derive`` must pass on the columns that it is told to ``keep``.
     """
-    sides = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
-    if dated_by:
-        sides = _in_changed_slices(sides, before.columns, key or before.columns, dated_by)
-    row, side = F.struct(*before.columns), F.col("_side")
+    surplus = found.selectExpr(
+        "coalesce(after, before) AS row", "if(after IS NULL, -copies, copies) AS _side"
+    )
+    sides = derive(surplus.select("row.*", "_side"), keep=["_side"])
+    return _unmatched(sides, dict(sides.drop("_side").dtypes), ())
+
+
+def compare_slices(
+    before: DataFrame, after: DataFrame, key: Sequence[str], dated_by: str
+) -> Slices:
+    """Compare two versions by checksums, in one scan of each. A few rows per day are collected."""
+    columns = before.columns
+    digests = [F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)) for seed in range(2)]
+    # Halves of hashes can be summed without overflowing.
+    terms = ["1", *(f"{name} {half}" for name in "ab" for half in (">> 32", "<< 32 >> 32"))]
+    differs = any_of(F.expr(f"sum(side * ({term})) != 0") for term in terms)
+    slices = (
+        _sides(before, after)
+        .select(_day(dated_by), _slice(key or columns, dated_by), "_side", *digests)
+        .toDF("day", "slice", "side", "a", "b")
+        .groupBy("day", "slice")
+        .agg(differs.alias("differs"), F.count_if(F.col("side") < 0).alias("rows_before"))
+        .collect()
+    )
+    return Slices(
+        rows_before=sum(each.rows_before for each in slices),
+        changed={each.slice for each in slices if each.differs},
+        days={each.day for each in slices if each.differs},
+    )
+
+
+def _sides(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+
+
+def _unmatched(sides: DataFrame, columns: Mapping[str, str], key: Sequence[str]) -> DataFrame:
+    row, side = F.struct(*columns), F.col("_side")
     old, new = F.when(side < 0, row), F.when(side > 0, row)
     if key:
-        differs = [_differs(name, kind) for name, kind in before.dtypes if name not in key]
+        differs = [_differs(name, kind) for name, kind in columns.items() if name not in key]
         pairs = (
             sides.groupBy(*key)
             .agg(F.max(old).alias("before"), F.max(new).alias("after"), F.lit(1).alias("copies"))
@@ -42,7 +118,7 @@ def differences(
         )
     else:
         pairs = (
-            sides.groupBy(*before.columns)
+            sides.groupBy(*columns)
             .agg(F.sum(side).alias("_side"))
             .where(side != 0)
             .select(old.alias("before"), new.alias("after"), F.abs(side).alias("copies"))
@@ -51,23 +127,23 @@ def differences(
     return pairs.select(change.alias("change"), F.col("copies").cast("long"), "before", "after")
 
 
+def _day(dated_by: str) -> Column:
+    return F.unix_date(F.to_date(dated_by))
+
+
+def _slice(identity: Sequence[str], dated_by: str) -> Column:
+    day = F.coalesce(_day(dated_by), F.lit(0)).cast("long")
+    lane = F.pmod(F.xxhash64(*identity), F.lit(SLICES_PER_DAY))
+    return F.pmod(day * SLICES_PER_DAY + lane, F.lit(MAX_SLICES))
+
+
 def _in_changed_slices(
-    sides: DataFrame, columns: Sequence[str], identity: Sequence[str], dated_by: str
+    sides: DataFrame, slices: Slices, identity: Sequence[str], dated_by: str
 ) -> DataFrame:
-    day = F.coalesce(F.unix_date(F.to_date(dated_by)), F.lit(0)).cast("long")
-    lane = F.pmod(F.xxhash64(*identity), F.lit(SLICES_PER_DAY))
-    number = F.pmod(day * SLICES_PER_DAY + lane, F.lit(MAX_SLICES))
-    digests = [F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)) for seed in range(2)]
-    # Halves of hashes can be summed without overflowing.
-    terms = ["1", *(f"{name} {half}" for name in "ab" for half in (">> 32", "<< 32 >> 32"))]
-    changed = (
-        sides.select(number, "_side", *digests)
-        .toDF("_slice", "side", "a", "b")
-        .groupBy("_slice")
-        .agg(any_of(F.expr(f"sum(side * ({term})) != 0") for term in terms).alias("differs"))
-        .where("differs")
+    changed = small_table(sides.sparkSession, [(each,) for each in slices.changed], "_slice bigint")
+    return sides.where(slices.on_changed_day(dated_by)).join(
+        F.broadcast(changed), _slice(identity, dated_by) == F.col("_slice"), "left_semi"
     )
-    return sides.join(F.broadcast(changed.select("_slice")), number == F.col("_slice"), "left_semi")
 
 
 def _differs(name: str, kind: str) -> Column:

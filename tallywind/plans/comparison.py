@@ -1,7 +1,7 @@
 """Auditing a refresh: which rows of each model it added, removed or silently restated."""
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 
 from tallywind.defaults import AS_OF, PREVIOUS_RUN
 from tallywind.functions.times import timestamp
-from tallywind.operators.differences import ADDED, CHANGED, REMOVED, differences
+from tallywind.operators.differences import (
+    ADDED,
+    CHANGED,
+    REMOVED,
+    Slices,
+    compare_slices,
+    derived_differences,
+    differences,
+    made_alike,
+)
 from tallywind.session import run_together
 from tallywind.sources.feeds import ARRIVAL_COLUMN, read_verified
-from tallywind.sources.scratch import scratch_folder
-from tallywind.sources.tables import small_table, write_table
-from tallywind.warehouse.catalog import MODELS, Models, open_verified_models
+from tallywind.sources.scratch import materialize, scratch_folder
+from tallywind.sources.tables import DAY, small_table, write_table
+from tallywind.warehouse.catalog import MODELS, SHARED_FACTS, Models, open_verified_models
 from tallywind.warehouse.stored import DATED_BY, read_warehouse
 
 # What identifies a row of each model. The others can hold the same row several times.
@@ -34,6 +43,10 @@ KEYS = {
     "mart_retention_cohorts": ["cohort_month"],
     "mart_revenue_summary_monthly": ["month_start"],
 }
+# Facts of which each day is made from that day's rows of one staging model alone.
+DAILY_TOTALS_OF = {"fct_usage_daily": "stg_events", "fct_asset_uptime_daily": "stg_telemetry"}
+# Large models that have one row for each row of their parent.
+ROW_FOR_ROW = ["fct_asset_uptime_hourly"]
 SUMMARY_SCHEMA = """
     model string, rows_before bigint, rows_after bigint,
     added_rows bigint, removed_rows bigint, changed_rows bigint
@@ -72,8 +85,39 @@ def compare_builds(
         return rows.where(had_arrived) if ARRIVAL_COLUMN in rows.columns else rows
 
     versions = Models(read_as_it_was, as_of), open_verified_models(spark, source_dir, as_of)
-    run_together(spark, lambda models: models.store_shared_facts(spark), versions)
-    return _compare(spark, *versions, output_dir)
+    slices = _store_shared_work(spark, *versions)
+    return _compare(spark, *versions, output_dir, slices, derived=ROW_FOR_ROW)
+
+
+def _store_shared_work(spark: SparkSession, before: Models, after: Models) -> dict[str, Slices]:
+    """Compute once what a comparison needs twice, and return the slices compared on the way.
+
+    The later version takes over the earlier one's daily facts, except on the days on which the
+    staged rows differ.
+    """
+    alike = [name for name in SHARED_FACTS if made_alike(before[name], after[name])]
+    before.store_shared_facts(spark)
+    slices = {}
+
+    def later_fact(name: str) -> DataFrame:
+        if name in alike:
+            return before[name]
+        if name not in DAILY_TOTALS_OF:
+            return materialize(after[name])
+        staged = DAILY_TOTALS_OF[name]
+        slices[staged] = compare_slices(before[staged], after[staged], (), DATED_BY[staged])
+        differs = slices[staged].on_changed_day(DAY)
+        return before[name].where(~differs).unionByName(materialize(after[name].where(differs)))
+
+    def store_earlier(name: str) -> None:
+        # The earlier version is both counted and compared, unless there is nothing to compare.
+        if not made_alike(before[name], after[name]):
+            before.use(name, materialize(before[name]))
+
+    run_together(spark, lambda name: after.use(name, later_fact(name)), SHARED_FACTS)
+    aggregates = [name for name, model in MODELS.items() if not model.row_wise]
+    run_together(spark, store_earlier, [name for name in aggregates if name not in SHARED_FACTS])
+    return slices
 
 
 def _compare(
@@ -81,16 +125,30 @@ def _compare(
     before: Mapping[str, DataFrame],
     after: Mapping[str, DataFrame],
     output_dir: str | None,
+    known_slices: Mapping[str, Slices] | None = None,
+    derived: Sequence[str] = (),
 ) -> DataFrame:
-    output_dir = output_dir or scratch_folder(spark)
+    """Store and count each model's changes. Those of a ``derived`` one follow from its parent's."""
+    output_dir, known_slices = output_dir or scratch_folder(spark), known_slices or {}
+    summary = {}
 
-    def summarise(name: str) -> tuple:
-        found = differences(before[name], after[name], KEYS.get(name, ()), DATED_BY.get(name))
+    def summarise(name: str, found: DataFrame, rows_before: int) -> None:
         stored = write_table(found, posixpath.join(output_dir, f"changes_{name}"))
-        counts = dict(stored.groupBy("change").sum("copies").collect())
+        alike = made_alike(before[name], after[name])
+        counts = {} if alike else dict(stored.groupBy("change").sum("copies").collect())
         added, removed, changed = (counts.get(change, 0) for change in (ADDED, REMOVED, CHANGED))
-        rows_before = before[name].count()
-        return name, rows_before, rows_before + added - removed, added, removed, changed
+        summary[name] = name, rows_before, rows_before + added - removed, added, removed, changed
+        for child in (MODELS[each] for each in derived if MODELS[each].parents == [name]):
+            summarise(child.name, derived_differences(stored, child.compute), rows_before)
+
+    def compare(name: str) -> None:
+        old, new, key = before[name], after[name], KEYS.get(name, ())
+        if name in DATED_BY:
+            slices = known_slices.get(name) or compare_slices(old, new, key, DATED_BY[name])
+            summarise(name, differences(old, new, key, DATED_BY[name], slices), slices.rows_before)
+        else:
+            summarise(name, differences(old, new, key), old.count())
 
     names = [name for name in MODELS if name in set(before)]
-    return small_table(spark, run_together(spark, summarise, names), SUMMARY_SCHEMA)
+    run_together(spark, compare, [name for name in names if name not in derived])
+    return small_table(spark, [summary[name] for name in names], SUMMARY_SCHEMA)

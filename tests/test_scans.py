@@ -6,9 +6,11 @@ import pytest
 
 from tallywind.fleet import queries as fleet
 from tallywind.plans.build import quality_report
+from tallywind.plans.comparison import compare_builds
 from tallywind.product import queries as product
 from tallywind.reporting import queries as reporting
 from tallywind.warehouse import queries as warehouse
+from tests.feeds import at, clean_feeds, write_feeds
 from tests.support import final_nodes, physical_plan, plans_run_by
 
 
@@ -34,6 +36,20 @@ def test_a_large_feed_is_scanned_at_most_twice(strict_spark, odd_dir, query, fee
     assert len(scans(strict_spark, query, odd_dir, feed)) == count
 
 
+def test_a_comparison_reads_no_feed_again_for_what_it_already_knows(strict_spark, tmp_path):
+    feeds, late = clean_feeds(), at("2026-02-01")
+    feeds["events"].append(("E4", "U1", "login", late, late))
+    feeds["telemetry"].append(("A1", late, "down", 9.0, late))
+    source_dir = write_feeds(tmp_path, feeds)
+    plans = plans_run_by(strict_spark, lambda: compare_builds(strict_spark, source_dir))
+    read = list(final_nodes(plans, "Scan parquet"))
+    for feed, time in (("events", "event_ts"), ("telemetry", "ts")):
+        own = [scan for scan in read if f"raw_{feed}" in scan]
+        assert len(own) == 6
+        assert sum(f"GreaterThanOrEqual({time}," in scan for scan in own) == 3
+    assert sum("raw_subscriptions" in scan for scan in read) <= 4
+
+
 @pytest.mark.parametrize(
     ("query", "feed", "payload", "time"),
     [

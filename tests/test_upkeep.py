@@ -16,8 +16,8 @@ from tallywind.plans.tracing import failed_check_rows, failures_of_check
 from tallywind.sources.feeds import SCHEMAS
 from tallywind.sources.files import Files
 from tallywind.sources.tables import small_table
-from tallywind.warehouse.catalog import MODELS
-from tallywind.warehouse.stored import read_warehouse, replace_model
+from tallywind.warehouse.catalog import MODELS, open_models
+from tallywind.warehouse.stored import DATED_BY, read_warehouse, replace_model
 from tests.feeds import NAN, arrow_table, at, clean_feeds, deliver, odd_feeds, write_feeds
 from tests.support import by_plain_sql, data_files, stopped_at, tuples
 
@@ -84,6 +84,14 @@ def test_differences_by_key_allow_for_rounding_and_without_one_count_copies(spar
     assert tuples(tripled.select("change", "copies")) == [("added", 2)] * 5
 
 
+def test_a_folder_that_gained_a_file_differs_from_what_it_was(spark, tmp_path):
+    versions = []
+    for event in clean_feeds()["events"][:2]:
+        deliver(tmp_path, "events", [event])
+        versions.append(spark.read.parquet(str(tmp_path / "raw_events.parquet")))
+    assert tuples(differences(*versions).select("change", "after.event_id")) == [("added", "E2")]
+
+
 def test_a_comparison_of_builds_equals_one_of_their_plain_rows(strict_spark, odd_dir, tmp_path):
     earlier = {
         feed: [row for row in rows if "loaded_at" not in SCHEMAS[feed] or row[-1] <= PREVIOUS_RUN]
@@ -108,6 +116,29 @@ def test_a_comparison_of_builds_equals_one_of_their_plain_rows(strict_spark, odd
     assert tuples(compare_builds(strict_spark, odd_dir)) == expected
 
 
+@pytest.mark.parametrize("late_time", [None, at("2026-01-30")])
+def test_shared_work_gives_the_changes_of_two_whole_builds(spark, tmp_path, late_time):
+    # Made up for the test: late copies, nulls, and readings that differ only in their wind.
+    early, day, loaded = clean_feeds(), at("2026-01-05"), at("2026-02-01")
+    early["events"].append(("E4", "U1", "login", None, day))
+    late = {
+        "events": [(*early["events"][0][:-1], loaded), ("E5", None, "login", late_time, loaded)],
+        "telemetry": [("A1", day, "down", wind, loaded) for wind in (9.0, 9.0, None, NAN)],
+    }
+    whole = {feed: rows + late.get(feed, []) for feed, rows in early.items()}
+    folders = write_feeds(tmp_path / "early", early), write_feeds(tmp_path / "whole", whole)
+    summary = compare_builds(spark, folders[1], str(tmp_path))
+    counts = {row.model: (row.rows_before, row.rows_after) for row in summary.collect()}
+
+    before, after = (open_models(spark, folder) for folder in folders)
+    for name in DATED_BY:
+        plain = differences(before[name], after[name], KEYS.get(name, ()))
+        plain.write.parquet(str(tmp_path / name))
+        stored, expected = (pq.read_table(tmp_path / each) for each in (f"changes_{name}", name))
+        assert str(tuples(stored)) == str(tuples(expected))
+        assert counts[name] == (before[name].count(), after[name].count())
+
+
 def test_stored_warehouses_are_compared_without_being_changed(spark, warehouse_dir, tmp_path):
     users = read_warehouse(spark, warehouse_dir)["dim_user"].fillna({"country": "DK"})
     replace_model("dim_user", users, str(tmp_path / "other"))
