@@ -11,11 +11,11 @@ import json
 import math
 import posixpath
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallywind.operators.dealing import dealt_by
@@ -23,13 +23,30 @@ from tallywind.operators.joins import union_all
 from tallywind.session import run_together
 from tallywind.sources.feeds import SCHEMAS, read_feed_files
 from tallywind.sources.files import Files
-from tallywind.sources.listing import CONCURRENT_FILE_OPERATIONS, DataFile, data_files, file_paths
+from tallywind.sources.listing import (
+    CONCURRENT_FILE_OPERATIONS,
+    DataFile,
+    data_files,
+    file_paths,
+    literally,
+)
 from tallywind.sources.merged import PENDING
-from tallywind.sources.tables import NULL_PARTITION, earlier_versions, read_like, small_table
-
-MONTH = "month_start"
+from tallywind.sources.scratch import cached
+from tallywind.sources.tables import (
+    DAY,
+    NULL_PARTITION,
+    earlier_versions,
+    read_like,
+    small_table,
+    with_day,
+)
+
+MONTH, STRETCH = "month_start", "stretch_start"
 READY, SUPERSEDED = "ready", "_superseded.json"
 TARGET_FILE_BYTES = 256 * 2**20
+# A sort needs about 150 bytes for a row, many times what the row takes in a file.
+ROWS_PER_SORT = 500_000
+STRETCHES_AT_ONCE = 4
 
 
 def compact_events(
@@ -43,7 +60,7 @@ def compact_events(
     for name in files.names(posixpath.join(table_path, PENDING)):
         _swap_in(spark, table_path, posixpath.join(table_path, PENDING, name))
 
-    entries = _entries_to_rewrite(spark, table_path, target_bytes)
+    entries, rewritten = _entries_to_rewrite(spark, table_path, target_bytes), 0
     if entries:
         old = [file for own in entries.values() for file in own]
         rows = _read(spark, [file.path for file in old])
@@ -52,57 +69,152 @@ def compact_events(
             files.make_folder(draft)
             with files.temporary_folder(pending) as spare:
                 _write_months(rows, sum(file.size for file in old) / target_bytes, draft, spare)
-            if _checksums(_read(spark, file_paths(spark, draft))) != _checksums(rows):
+            rewritten, *sums = _checksums(rows)
+            if _checksums(_read(spark, file_paths(spark, draft))) != (rewritten, *sums):
                 raise OSError(f"the files in {draft} do not hold the rows that they should replace")
             files.write_text(posixpath.join(draft, SUPERSEDED), json.dumps(list(entries)))
             files.move(draft, posixpath.join(pending, READY))
             _swap_in(spark, table_path, pending)
 
-    return _describe(_read(spark, file_paths(spark, table_path)))
+    compacted = _read(spark, file_paths(spark, table_path))
+    return _describe(compacted, least_tasks=rewritten // ROWS_PER_SORT + 1)
 
 
 def _write_months(rows: DataFrame, files_needed: float, draft: str, spare: str) -> None:
     """Write each month with its share of the ``files_needed``, mostly without a shuffle.
 
-    Most rows of a load belong to one month, which reads them straight from the load's files. The
-    other rows, the strays, are first set aside by month in the folder ``spare``.
+    A month whose files are too large to sort in one task is sorted in stretches of days, which are
+    then put end to end. Any other month is a single stretch. Most rows of a load belong to one
+    stretch, which reads them straight from the load's files. The other rows, the strays, are first
+    set aside by stretch in the folder ``spare``.
     """
     spark, columns = rows.sparkSession, list(SCHEMAS["events"])
-    counts = rows.groupBy("source_file", MONTH).count().collect()
-    homes, paths, sizes, at_home = {}, defaultdict(list), Counter(), Counter()
-    for file, month, count in sorted(counts, key=lambda row: -row["count"]):
+    loads, days = _tally(rows)
+    main_days, sizes, at_home, on_main_day = {}, Counter(), Counter(), Counter()
+    for file, month, count, main_day, main_count in sorted(loads, key=lambda row: -row["count"]):
         sizes[month] += count
-        if homes.setdefault(file, month) == month:
-            paths[month].append(unquote(file))
+        if file not in main_days:
+            main_days[file] = main_day
             at_home[month] += count
-    known = small_table(spark, homes.items(), "source_file string, home date")
-    away = rows.join(F.broadcast(known), "source_file").where(f"NOT {MONTH} <=> home")
-    strays = away.select(*columns, MONTH)
-    strays.write.mode("append").partitionBy(MONTH).parquet(spare)
-    strays = read_like(strays, spare)
-
-    def write(month: date | None) -> None:
-        in_month = F.col(MONTH).eqNullSafe(F.lit(month))
-        own, late = (
-            part.where(in_month).select(*columns) for part in (_read(spark, paths[month]), strays)
-        )
-        count = math.ceil(files_needed * sizes[month] / sizes.total())
+            on_main_day[month] += main_count
+    shares = {month: math.ceil(files_needed * n / sizes.total()) for month, n in sizes.items()}
+    large = [each for each, n in sizes.most_common() if each and n > shares[each] * ROWS_PER_SORT]
+    # Files that span many days, like those of a month compacted before, would be mostly strays.
+    starts, stretches = _stretches(days, [m for m in large if on_main_day[m] >= sizes[m] / 2])
+    homes, paths = {file: starts[day] for file, day in main_days.items()}, defaultdict(list)
+    for file, home in homes.items():
+        paths[home].append(unquote(file))
+    strays = _set_strays_aside(rows, homes, starts, posixpath.join(spare, "strays"))
+
+    def read(start: date | None) -> tuple[DataFrame, DataFrame]:
+        own_days = [day for day, first in starts.items() if first == start]
+        day = F.to_date("event_ts")
+        inside = day.between(start, max(own_days)) if start else F.isnull(day)
+        late = strays.where(F.col(STRETCH).eqNullSafe(F.lit(start)))
+        return _read(spark, paths[start]).where(inside).select(*columns), late.select(*columns)
+
+    def write_whole(month: date | None) -> None:
+        (start,), count = stretches[month], shares[month]
+        own, late = read(start)
         splits = own.rdd.getNumPartitions() if count > 1 else 1
         # Merged splits make even files only if there are enough, and the strays fit into one more.
         if splits >= count and (sizes[month] - at_home[month]) * count <= sizes[month] / 2:
             merged = own.union(late.coalesce(1)).coalesce(count)
         else:
             merged = own.union(late).repartition(count)
-        merged.sortWithinPartitions("event_ts").write.parquet(posixpath.join(draft, _folder(month)))
+        in_order = merged.sortWithinPartitions("event_ts") if month else merged
+        in_order.write.parquet(posixpath.join(draft, _folder(month)))
+
+    def write_in_stretches(month: date) -> None:
+        with Files(spark, spare).temporary_folder(spare) as runs:
+
+            def sort(start: date) -> None:
+                in_order = _sorted_by_time(union_all(read(start)), stretches[month][start])
+                in_order.write.parquet(posixpath.join(runs, str(start)))
+
+            run_together(spark, sort, stretches[month], STRETCHES_AT_ONCE)
+            target = posixpath.join(draft, _folder(month))
+            _concatenate(rows.select(*columns), runs, shares[month], target)
+
+    small = [month for month, _ in sizes.most_common() if month not in large]
+    run_together(spark, write_in_stretches, large)
+    run_together(spark, write_whole, small, CONCURRENT_FILE_OPERATIONS)
+
+
+def _tally(rows: DataFrame) -> tuple[list[Row], list[Row]]:
+    """The rows per file and month, with their main day and its rows; and the rows per day."""
+    with cached(with_day(rows, "event_ts").groupBy("source_file", MONTH, DAY).count()) as counts:
+        loads = counts.groupBy("source_file", MONTH).agg(
+            F.sum("count").alias("count"), F.max_by(DAY, "count"), F.max("count")
+        )
+        return loads.collect(), counts.groupBy(MONTH, DAY).sum("count").collect()
+
+
+def _stretches(days: Sequence[Row], divided: Collection[date]) -> tuple[dict, dict]:
+    """The first day of each day's stretch, and for each month the rows of its stretches."""
+    starts, stretches, start = {}, defaultdict(Counter), None
+    for month, day, count in sorted(days, key=lambda row: (row[DAY] is None, row[DAY])):
+        own = stretches[month]
+        if not own or (month in divided and own[start] + count > ROWS_PER_SORT):
+            start = day
+        starts[day] = start
+        own[start] += count
+    return starts, stretches
+
+
+def _set_strays_aside(rows: DataFrame, homes: dict, starts: dict, folder: str) -> DataFrame:
+    """Store, by stretch, the rows that lie outside the stretch which is their file's home."""
+    spark = rows.sparkSession
+    files = small_table(spark, homes.items(), "source_file string, home date")
+    days = small_table(spark, starts.items(), f"{DAY} date, {STRETCH} date")
+    strays = (
+        with_day(rows, "event_ts")
+        .join(F.broadcast(days), DAY, "left")
+        .join(F.broadcast(files), "source_file")
+        .where(f"NOT {STRETCH} <=> home")
+        .select(*SCHEMAS["events"], STRETCH)
+    )
+    strays.write.partitionBy(STRETCH).parquet(folder)
+    return read_like(strays, folder)
+
+
+def _sorted_by_time(rows: DataFrame, row_count: int) -> DataFrame:
+    """The rows in order. They are shuffled only if they are too many for one task."""
+    if row_count <= ROWS_PER_SORT:
+        return rows.coalesce(1).sortWithinPartitions("event_ts")
+    # The input partition separates even identical rows, and stays the same if a task runs again.
+    return (
+        rows.withColumn("split", F.spark_partition_id())
+        .repartitionByRange(math.ceil(row_count / ROWS_PER_SORT), "event_ts", "split")
+        .drop("split")
+        .sortWithinPartitions("event_ts")
+    )
+
+
+def _concatenate(like: DataFrame, runs: str, count: int, target: str) -> None:
+    """Stream the files below ``runs``, in the order of their paths, into ``count`` new ones."""
+    spark = like.sparkSession
+    files, paths = Files(spark, runs), file_paths(spark, runs)
+    count = min(count, len(paths))
+    files.make_folder(target)
+
+    def write(number: int) -> None:
+        own = paths[len(paths) * number // count : len(paths) * (number + 1) // count]
+        # Jobs that run at the same time cannot write to one folder.
+        folder = posixpath.join(runs, f"joined-{number}")
+        joined = union_all(read_like(like, path) for path in literally(own))
+        joined.coalesce(1).write.parquet(folder)
+        for path in file_paths(spark, folder):
+            files.move(path, posixpath.join(target, posixpath.basename(path)))
 
-    largest_first = [month for month, _ in sizes.most_common()]
-    run_together(spark, write, largest_first, CONCURRENT_FILE_OPERATIONS)
+    run_together(spark, write, range(count))
 
 
-def _describe(rows: DataFrame) -> DataFrame:
+def _describe(rows: DataFrame, least_tasks: int) -> DataFrame:
     """The figures of each month. Ids are counted apart, so that nothing else travels with them."""
     ids = rows.where("event_id IS NOT NULL").select(MONTH, "event_id")
-    id_counts = dealt_by(ids, ids.columns).distinct().groupBy(MONTH).agg(F.count("*").alias("ids"))
+    distinct_ids = dealt_by(ids, ids.columns, least_tasks).distinct()
+    id_counts = distinct_ids.groupBy(MONTH).agg(F.count("*").alias("ids"))
     loads = rows.groupBy(MONTH, "source_file", F.to_date("loaded_at").alias("load_day")).agg(
         F.count("*").alias("n"), F.max("loaded_at").alias("loaded_at")
     )
@@ -136,6 +248,8 @@ def _entries_to_rewrite(
     for file in data_files(spark, table_path):
         entries[file.path.removeprefix(root + "/").split("/")[0]].append(file)
     months = {name: own for name, own in entries.items() if name.startswith(f"{MONTH}=")}
+    if not months:
+        return entries
     loose = [file.path for name in entries.keys() - months.keys() for file in entries[name]]
     gaining = _read(spark, loose).select(MONTH).distinct().collect()
     untouched = months.keys() - {_folder(month) for (month,) in gaining}

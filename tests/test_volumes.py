@@ -9,7 +9,7 @@ from tallywind.fleet.queries import fill_missing_wind
 from tallywind.operators import dealing
 from tallywind.operators.checks import check_unique
 from tallywind.operators.differences import differences
-from tallywind.plans import quarantine
+from tallywind.plans import compaction, quarantine
 from tallywind.plans.compaction import compact_events
 from tallywind.plans.quarantine import screen
 from tallywind.product.queries import signup_funnel
@@ -101,6 +101,35 @@ def test_loads_are_compacted_without_a_shuffle_of_their_rows(spark, tmp_path):
     assert [month.file_count for month in months] == [1, 1, 1]
 
 
+@pytest.mark.parametrize("rows_per_load", [72, ROWS])
+@pytest.mark.parametrize("files_needed", [1, 2])
+def test_a_large_month_is_sorted_in_pieces(
+    spark, tmp_path, monkeypatch, rows_per_load, files_needed
+):
+    monkeypatch.setattr(compaction, "ROWS_PER_SORT", 300, raising=False)
+    folder, days = tmp_path / "daily loads", EVENTS[: 72 * 20]
+    for first in range(0, len(days), rows_per_load):
+        deliver(folder, "events", days[first : first + rows_per_load][::-1])
+    # Made up for the test: copies that crowd one instant, late copies and incomplete rows.
+    odd = [(None, None, None, TIMES[9], TIMES[-1]), ("E", "U1", " Login", None, TIMES[-1])]
+    more = [EVENTS[500:501] * 150] * 4 + [days[::100] + odd]
+    for rows in more:
+        deliver(folder, "events", rows)
+    store = folder / "raw_events.parquet"
+    target = sum(file.stat().st_size for file in store.iterdir()) // files_needed + 1
+    before = support.tuples(pq.read_table(store))
+
+    stages = support.stages_run_by(spark, lambda: compact_events(spark, str(store), target))
+    sorts = [stage for stage in stages if stage.peakExecutionMemory() and stage.outputRecords()]
+    assert max(stage.outputRecords() / stage.numTasks() for stage in sorts) <= 300
+    assert support.tuples(pq.read_table(store, partitioning=None)) == before
+    files = list(store.glob("month_start=2025-10-01/*.parquet"))
+    assert len(files) == files_needed
+    for file in files:
+        times = pq.ParquetFile(file).read()["event_ts"].to_pylist()
+        assert times == sorted(times)
+
+
 @pytest.fixture
 def rows_per_task(strict_spark, monkeypatch):
     """Tells the most shuffled rows per task in any stage of an action, with tasks scaled down."""
